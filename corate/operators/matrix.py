@@ -5,6 +5,7 @@ Comparing vectors shuffles many times more rows than there are ratings. So ids a
 and the skew is measured before any plan is chosen.
 """
 
+from contextvars import copy_context
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -80,6 +81,7 @@ class RatingMatrix:
 
     def __init__(self, ratings: DataFrame) -> None:
         spark = ratings.sparkSession
+        self._scope = copy_context()
         stars = "stars" if "stars" in ratings.columns else "1D AS stars"
         self.ratings = materialize(ratings.selectExpr(*PAIR, stars))
         self.ids, totals = materialize_measured(
@@ -123,7 +125,8 @@ class RatingMatrix:
     @cached_property
     def entries(self) -> DataFrame:
         """The ratings by code, in the columns that ``locate`` adds."""
-        return materialize(self.locate(self.ratings).drop(*PAIR))
+        # The first use may fall in a shorter-lived scratch scope than the matrix's own.
+        return self._scope.copy().run(materialize, self.locate(self.ratings).drop(*PAIR))
 
     @property
     def fallback(self) -> str:

@@ -1,6 +1,7 @@
 """The Parquet input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 LINES_SCHEMA = "line_no bigint, file_name string, line_text string"
 
@@ -26,22 +27,34 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan the Parquet files at ``path``, which have the schema of table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one of the tables in ``folder``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return read_files(spark, table_path(folder, name), name)
 
 
 def stream_files(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive at ``path`` and have the schema of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _stream_reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
+
+
+def stream_text(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the lines of the text files that arrive at ``path``."""
+    return _stream_reader(spark, files_per_batch).text(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Stream one of the tables in ``folder``."""
     # A file source refuses the plain path of a single file, but takes a pattern that matches it.
     return stream_files(spark, table_path(folder, f"{{{name}}}"), name)
+
+
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -1,15 +1,52 @@
-"""Comparing results, and running DuckDB statements over a folder of tables."""
+"""Building inputs, computing expectations by brute force, and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import combinations
 from pathlib import Path
+from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from corate.queries import sql_parts
 from corate.sources.tables import SCHEMAS, table_path
 
+RATINGS_SCHEMA = "user_id string, business_id string, stars double"
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = RATINGS_SCHEMA) -> DataFrame:
+    """A DataFrame of the given rows."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    """A separate session with further settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def run_together(calls: dict) -> dict[Any, Future]:
+    """Run independent calls at once. On small tables each one mostly waits for Spark to plan."""
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(call) for key, call in calls.items()}
+
+
+def collect_together(spark: SparkSession, folder: str, *queries: Callable) -> dict[Any, list[Row]]:
+    """The rows of each query on one folder of tables."""
+    runs = run_together({query: lambda q=query: q(spark, folder).collect() for query in queries})
+    return {query: run.result() for query, run in runs.items()}
+
 
 def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
     """The rows as plain tuples."""
@@ -37,6 +74,37 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def stored_ratings(folder: str) -> dict[tuple[str, str], float]:
+    """The stars of each (user, business) in the training table."""
+    rows = rows_of(run_sql(folder, f"WITH {sql_parts.RATINGS} SELECT u, b, s FROM ratings"))
+    return {(user, business): stars for user, business, stars in rows}
+
+
+def audiences(pairs: Iterable[tuple]) -> dict[str, set[str]]:
+    """The users of each business, from (user, business) pairs that may lack an id."""
+    users = defaultdict(set)
+    for user, business in pairs:
+        if user is not None and business is not None:
+            users[business].add(user)
+    return dict(users)
+
+
+def jaccard_indices(sets: dict[str, set]) -> dict[tuple[str, str], float]:
+    """The Jaccard index of every two overlapping sets, smaller name first."""
+    return {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in combinations(sorted(sets), 2)
+        if not sets[a].isdisjoint(sets[b])
+    }
+
+
+def ridge(evidence: list[tuple]) -> list[float]:
+    """The best vector for (other side's vector, stars) pairs, at a penalty of 0.1 per pair."""
+    inputs, stars = (np.array(column) for column in zip(*evidence))
+    penalty = 0.1 * len(evidence) * np.eye(inputs.shape[1])
+    return list(np.linalg.solve(inputs.T @ inputs + penalty, inputs.T @ stars))
+
+
 def _sort_key(row: tuple) -> tuple:
     floats = [value for value in row if isinstance(value, float)]
     exact = [str(value) for value in row if not isinstance(value, float)]
