@@ -13,7 +13,7 @@ from corate.operators.matrix import RatingMatrix
 from corate.operators.predict import predict_item_cf, predict_item_jaccard, predict_user_cf
 from corate.operators.predict_from_weights import predict_item_lsh
 from corate.operators.ratings import PAIR, prepare_ratings
-from corate.plans.concurrency import side_by_side
+from corate.plans.concurrency import both, side_by_side
 from corate.plans.scratch import materialize, materialize_measured
 from corate.sources.lines import HAS_IDS, accepted_lines
 from corate.sources.results import write_predictions
@@ -75,20 +75,25 @@ def run_cases(
 def _read_inputs(
     spark: SparkSession, train_path: str, validation_path: str, output: str
 ) -> tuple[RatingMatrix, DataFrame]:
-    train = read_and_report(spark, train_path, f"{output}/rejected_lines/dataset=train")
-    validation = read_and_report(spark, validation_path, f"{output}/rejected_lines/dataset=val")
-    return (
-        RatingMatrix(prepare_ratings(accepted_lines(train), order_by="line_no")),
-        materialize(validation.where(HAS_IDS).select(*PAIR, "stars")),
-    )
+    def read_training() -> RatingMatrix:
+        lines = read_and_report(spark, train_path, f"{output}/rejected_lines/dataset=train")
+        return RatingMatrix(prepare_ratings(accepted_lines(lines), order_by="line_no"))
+
+    def read_validation() -> DataFrame:
+        lines = read_and_report(spark, validation_path, f"{output}/rejected_lines/dataset=val")
+        return materialize(lines.where(HAS_IDS).select(*PAIR, "stars"))
+
+    return both(read_training, read_validation)
 
 
 def _run(matrix: RatingMatrix, validation: DataFrame, method: str, output: str) -> PredictionRun:
     predictions, written = materialize_measured(
         PREDICTORS[method](matrix, validation), n="count(*)"
     )
-    write_predictions(predictions, f"{output}/predictions", mode=REPLACE)
-    error, n_scored = rmse(predictions, validation).first()
+    (error, n_scored), _ = both(
+        rmse(predictions, validation).first,
+        lambda: write_predictions(predictions, f"{output}/predictions", mode=REPLACE),
+    )
     logger.info("%s: RMSE %s over %d validation lines", method, error, n_scored)
     report = validation.sparkSession.sql(
         "SELECT ? AS method, bigint(?) AS n_predictions, bigint(?) AS n_scored, double(?) AS rmse",

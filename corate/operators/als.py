@@ -114,10 +114,10 @@ class FactorModel:
         new = self.hot.join(ratings.select(*PAIR, "stars"), self.lookup("user"), "user_id", "anti")
         known = self.lookup("business").select("business_id", "business_factors")
         evidence = materialize(self.hot.join(new, known, "business_id"))
-        solved = solve_factors(evidence, "user", "user_id", self.params)
+        solved = solve_factors(evidence.withColumnRenamed("user_id", "user"), "user", self.params)
         return (
             HotKeys.of(evidence, "user_id")
-            .join(evidence, solved, "user_id")
+            .join(evidence, solved.withColumnRenamed("user", "user_id"), "user_id")
             .select(*PAIR, "stars", "user_factors", "business_factors")
         )
 
@@ -148,10 +148,10 @@ def predict_als(model: FactorModel, requests: DataFrame) -> DataFrame:
     return model.score(distinct_pairs(requests)).where(HAS_FACTORS).select(*PAIR, "prediction")
 
 
-def solve_factors(evidence: DataFrame, axis: str, key: str, params: AlsParams) -> DataFrame:
-    """Per ``key``, the best vector on ``axis`` given each rating's vector on the other axis."""
+def solve_factors(evidence: DataFrame, axis: str, params: AlsParams) -> DataFrame:
+    """The best vector for each value of the column ``axis``, given those of the other axis."""
     solution = ridge_solution(f"{other_axis(axis)}_factors", "stars", params.rank, params.reg_param)
-    return evidence.groupBy(key).agg(solution.alias(f"{axis}_factors"))
+    return evidence.groupBy(axis).agg(solution.alias(f"{axis}_factors"))
 
 
 def alternate(matrix: RatingMatrix, params: AlsParams) -> Iterator[DataFrame]:
@@ -161,14 +161,16 @@ def alternate(matrix: RatingMatrix, params: AlsParams) -> Iterator[DataFrame]:
     """
     draws = (f"0.5 + xxhash64(business_id, {params.seed}, {i}) / 2e19" for i in range(params.rank))
     start = f"array({', '.join(draws)}) AS business_factors"
-    vectors = {"business": matrix.lookup("business").selectExpr("business", start)}
+    businesses = matrix.lookup("business").selectExpr("business", start)
     entries = matrix.entries.select(*AXES, "stars")
-    for _ in range(params.iterations):
-        for axis in AXES:
-            other = other_axis(axis)
-            evidence = matrix.hot.join(entries, vectors[other], other)
-            vectors[axis] = materialize(solve_factors(evidence, axis, axis, params))
-        yield vectors["user"].union(vectors["business"]).toDF("code", "factors")
+    with (
+        matrix.hot.repeated_join(entries, "user", matrix.n_ids) as with_users,
+        matrix.hot.repeated_join(entries, "business", matrix.n_ids) as with_businesses,
+    ):
+        for _ in range(params.iterations):
+            users = materialize(solve_factors(with_businesses(businesses), "user", params))
+            businesses = materialize(solve_factors(with_users(users), "business", params))
+            yield users.union(businesses).toDF("code", "factors")
 
 
 def _fit_by_aggregation(matrix: RatingMatrix, params: AlsParams) -> DataFrame:
@@ -181,9 +183,9 @@ def _fit_in_blocks(
 ) -> list[DataFrame]:
     dictionary = materialize(with_codes(matrix.ids.drop("code")))
     coded = materialize(encode_ids(matrix.ratings, dictionary, matrix.hot))
-    n_blocks = math.ceil(
-        max(math.sqrt(matrix.n_ratings / RATINGS_PER_BLOCK_PAIR), matrix.n_ratings / block_ratings)
-    )
+    # The starting vectors depend on the blocks, so their number follows the data, not the cluster.
+    worthwhile = 2 ** round(math.log2(matrix.n_ratings / RATINGS_PER_BLOCK_PAIR) / 2)
+    n_blocks = math.ceil(max(worthwhile, matrix.n_ratings / block_ratings))
 
     def fit(params: AlsParams) -> DataFrame:
         model = ALS(

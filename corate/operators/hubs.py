@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.measures import Measure, optional_moment_terms
+from corate.functions.measures import MOMENTS, Measure, optional_moment_terms
 from corate.functions.scalars import named
 from corate.operators.matrix import Vectors
 from corate.operators.overlap import ID_PAIR, SIZES, all_overlaps
@@ -40,7 +40,7 @@ def hub_sums(vectors: Vectors) -> dict[str, str]:
         optional_moment_terms(f"profile_1[{slot}]", f"profile_2[{slot}]")
         for slot in range(len(vectors.hubs))
     ]
-    return {name: " + ".join(terms[name] for terms in per_hub) for name in per_hub[0]}
+    return {name: " + ".join(terms[name] for terms in per_hub) or "0" for name in MOMENTS}
 
 
 def first_hub(vectors: Vectors, *profile_columns: str) -> str:

@@ -7,7 +7,7 @@ and the skew is measured before any plan is chosen.
 
 from contextvars import copy_context
 from dataclasses import dataclass, replace
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,12 +34,15 @@ class Vectors:
 
     ``entries`` has the columns id, size, mean, feature, feature_size and value. Two vectors meet
     once in every feature that they share, ``n_meetings`` times in all. ``hubs`` maps the few
-    features in which a large part of that happens to their sizes.
+    features in which a large part of that happens to their sizes. No other feature is larger than
+    ``widest_tail``, and no vector than ``longest``.
     """
 
     entries: DataFrame
     hot: HotKeys
     hubs: dict[int, int]
+    widest_tail: int
+    longest: int
     n_entries: int
     n_meetings: float
 
@@ -48,9 +51,17 @@ class Vectors:
         """Whether there are too many meetings, for the number of entries, to list them all."""
         return self.n_meetings > settings.pairs_per_row(self.entries.sparkSession) * self.n_entries
 
+    @property
+    def group_bound(self) -> str:
+        """The ``bound`` for a tiled join on the feature: a constant if no group needs tiles."""
+        widest = max(self.hubs.values(), default=self.widest_tail)
+        fits_a_tile = widest <= settings.tile_rows(self.entries.sparkSession)
+        return str(widest) if fits_a_tile else "feature_size"
+
     def is_hub(self, column: str = "feature") -> str:
         """SQL condition: the feature in ``column`` is a hub."""
-        return f"{column} IN ({', '.join(f'{hub}L' for hub in self.hubs)})" if self.hubs else "false"
+        codes = ", ".join(f"{hub}L" for hub in self.hubs)
+        return f"{column} IN ({codes})" if codes else "false"
 
     def tail(self) -> "Vectors":
         """The entries outside the hubs. Sizes and means remain those of the whole vectors."""
@@ -81,7 +92,8 @@ class RatingMatrix:
 
     def __init__(self, ratings: DataFrame) -> None:
         spark = ratings.sparkSession
-        self._scope = copy_context()
+        self._scope, self._lock = copy_context(), Lock()
+        self._entries: DataFrame | None = None
         stars = "stars" if "stars" in ratings.columns else "1D AS stars"
         self.ratings = materialize(ratings.selectExpr(*PAIR, stars))
         self.ids, totals = materialize_measured(
@@ -100,33 +112,30 @@ class RatingMatrix:
         self.largest: int = totals["largest"]
         self.mean: float | None = totals["mean"]
         self._meetings_in = {axis: totals[axis] or 0.0 for axis in AXES}
+        self._hub_meetings = HUB_SHARE * settings.pairs_per_row(spark) * self.n_ratings
 
-        hub_pairs = HUB_SHARE * settings.pairs_per_row(spark) * self.n_ratings
-        heavy = (
-            self.ids.selectExpr(
-                "axis",
-                "code",
-                "size",
-                f"size / 2 * (size - 1) > {double(hub_pairs)} AS is_hub",
-                "array(xxhash64(id), xxhash64(code)) AS hashes",
-            )
-            .where(f"is_hub OR size > {settings.hot_key_rows(spark)}")
+        self._heaviest = (
+            self.ids.selectExpr("axis", "code", "size", "array(xxhash64(id), xxhash64(code))")
             .orderBy(F.desc("size"), "code")
             .take(MAX_HOT_KEYS)
         )
-        self.hot = HotKeys.from_hashes(spark, [(h, row.size) for row in heavy for h in row.hashes])
-        self._hubs = [row for row in heavy if row.is_hub]
+        self.hot = HotKeys.from_hashes(
+            spark, [(key, size) for _, _, size, hashes in self._heaviest for key in hashes]
+        )
 
     @classmethod
     def of(cls, ratings: "Ratings") -> "RatingMatrix":
         """Prepare a table of ratings, or reuse a matrix that is prepared already."""
         return ratings if isinstance(ratings, cls) else cls(ratings)
 
-    @cached_property
+    @property
     def entries(self) -> DataFrame:
-        """The ratings by code, in the columns that ``locate`` adds."""
-        # The first use may fall in a shorter-lived scratch scope than the matrix's own.
-        return self._scope.copy().run(materialize, self.locate(self.ratings).drop(*PAIR))
+        """The ratings by code, in the columns that ``locate`` adds. Written on first use."""
+        with self._lock:
+            if self._entries is None:
+                # That use may fall in a shorter-lived scratch scope than the matrix's own.
+                self._entries = self._scope.run(materialize, self.locate(self.ratings).drop(*PAIR))
+            return self._entries
 
     @property
     def fallback(self) -> str:
@@ -144,9 +153,18 @@ class RatingMatrix:
             f"{other}_size AS feature_size",
             "stars AS value",
         )
-        hubs = [(row.code, row.size) for row in self._hubs if row.axis == other]
-        largest = dict(hubs[: settings.max_hubs(entries.sparkSession)])
-        return Vectors(entries, self.hot, largest, self.n_ratings, self._meetings_in[other])
+        features = [(row.code, row.size) for row in self._heaviest if row.axis == other]
+        hubs = [(code, n) for code, n in features if n * (n - 1) / 2 > self._hub_meetings]
+        hubs = hubs[: settings.max_hubs(entries.sparkSession)]
+        return Vectors(
+            entries,
+            self.hot,
+            hubs=dict(hubs),
+            widest_tail=self._size_bound(other, skipping=len(hubs)),
+            longest=self._size_bound(axis),
+            n_entries=self.n_ratings,
+            n_meetings=self._meetings_in[other],
+        )
 
     def lookup(self, axis: str) -> DataFrame:
         """The ids of an axis with code, size and mean, as in (user_id, user, user_size, ...)."""
@@ -177,6 +195,11 @@ class RatingMatrix:
         first, second = f"{axis}_id_1", f"{axis}_id_2"
         return self.decode(pairs, axis, id_1=first, id_2=second).selectExpr(first, second, *columns)
 
+    def _size_bound(self, axis: str, skipping: int = 0) -> int:
+        """A size that no id of ``axis`` exceeds, but for the ``skipping`` largest."""
+        sizes = [row.size for row in self._heaviest if row.axis == axis][skipping:]
+        return sizes[0] if sizes else min((row.size for row in self._heaviest), default=0)
+
     def _axis(self, axis: str) -> DataFrame:
         return self.ids.where(f"axis = '{axis}'")
 

@@ -60,12 +60,12 @@ def _acquaintances(sources: Vectors, candidates: Vectors, measure: Measure) -> D
             return vectors.entries
         return materialize(vectors.tail().join(profiles(vectors), "left").entries)
 
-    symmetric = candidates is sources
+    symmetric, bound = candidates is sources, sources.tail().group_bound
     if symmetric:
-        met = tiled_self_join(tail_entries(sources), ["feature"], "feature_size")
+        met = tiled_self_join(tail_entries(sources), ["feature"], bound)
     else:
         left, right = tail_entries(sources), tail_entries(candidates)
-        met = tiled_join(left, right, ["feature"], "feature_size")
+        met = tiled_join(left, right, ["feature"], bound)
     if sources.hubs:
         shared_hub = first_hub(sources, "profile_1", "profile_2")
         overlaps = summed_with_hubs(sources, met, target=f"max({shared_hub})")

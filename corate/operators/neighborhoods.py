@@ -13,16 +13,27 @@ from pyspark.sql import functions as F
 from corate.functions.measures import Measure
 from corate.functions.scalars import named
 from corate.operators.hubs import first_strangers, hub_entries, hub_sums, profiles, summed_with_hubs
-from corate.operators.matrix import HUB_SHARE, Vectors
-from corate.operators.overlap import ID_PAIR, all_overlaps, listed_overlaps
+from corate.operators.matrix import Vectors
+from corate.operators.overlap import (
+    ID_PAIR,
+    all_overlaps,
+    intersected,
+    listed_overlaps,
+    packed,
+    summed,
+)
 from corate.plans import settings
+from corate.plans.concurrency import side_by_side
 from corate.plans.ordering import top_k
-from corate.plans.scratch import materialize, materialize_measured
+from corate.plans.scratch import materialize
 from corate.plans.skew import side, tiled_join
 
 REQUEST = ["id_1", "target"]
 _NEIGHBOR = [*REQUEST, "id_2", "vote", "n_common", "weight"]
 
+# Looking up one pair costs about as much as this many meetings in a pass over all of them.
+LOOKUP_COST = 8
+
 # What ``n`` neighbours of one weight, whose votes add up to ``votes``, contribute to a tally.
 _TALLY = {
     "n_neighbors": "n",
@@ -52,25 +63,40 @@ class Neighborhoods:
     def of(
         cls, vectors: Vectors, requests: DataFrame, measure: Measure, vote: str
     ) -> "Neighborhoods":
-        """``requests`` are distinct (id, size, target, target_size); ``vote`` is SQL on entries."""
+        """``requests`` are distinct (id, size, target, target_size); ``vote`` is SQL on entries.
+
+        For ordinary targets, counts choose how the neighbours are weighed. If the requests need
+        many of all pairs, one pass over all meetings weighs them. If not, short vectors are packed
+        into rows and compared where they meet. Pairs with a long vector, and all pairs of a few
+        requests, are looked up entry by entry.
+        """
+        spark = requests.sparkSession
         ordinary = requests.where(f"NOT {vectors.is_hub('target')}")
-        listed = _all_neighbors(vectors, ordinary, measure, vote)
+        n_possible = ordinary.agg(F.sum("target_size")).first()[0] or 0
+        if vectors.n_meetings <= min(LOOKUP_COST, settings.pairs_per_row(spark)) * n_possible:
+            possible = _possible_neighbors(vectors, ordinary, vote)
+            listed = _weighed(possible, all_overlaps(vectors, with_self=True), measure)
+        elif n_possible < vectors.n_entries:
+            possible = _possible_neighbors(vectors, ordinary, vote)
+            listed = _weighed(possible, listed_overlaps(vectors, possible), measure)
+        else:
+            listed = _by_length(vectors, ordinary, measure, vote, settings.tile_rows(spark))
+        listed = listed.selectExpr("*", "double(NULL) AS hub_weight")
         if not vectors.hubs:
             return cls(vectors, measure, listed)
 
         for_hubs = requests.where(vectors.is_hub("target")).select("id", "size", "target")
-        askers, counts = materialize_measured(
-            for_hubs.join(profiles(vectors), "id", "left"), n_with_profile="count(profile)"
+        votes = hub_entries(vectors).selectExpr(
+            "feature AS target", "id", "size", "profile", f"{vote} AS vote"
         )
-        voters = materialize(
-            hub_entries(vectors).selectExpr(
-                "feature AS target", "id", "size", "profile", f"{vote} AS vote"
-            )
+        askers, voters = side_by_side(
+            materialize, [for_hubs.join(profiles(vectors), "id", "left"), votes]
         )
         listed = listed.unionByName(_acquaintances(vectors, askers, voters, measure))
-        if not counts["n_with_profile"]:
+        with_profile = askers.where("profile IS NOT NULL")
+        if with_profile.isEmpty():
             return cls(vectors, measure, listed)
-        return cls(vectors, measure, listed, askers.where("profile IS NOT NULL"), voters)
+        return cls(vectors, measure, listed, with_profile, voters)
 
     def materialized(self) -> "Neighborhoods":
         """The same neighbourhoods, for use more than once."""
@@ -134,11 +160,12 @@ class Neighborhoods:
         )
 
 
-def _all_neighbors(vectors: Vectors, requests: DataFrame, measure: Measure, vote: str) -> DataFrame:
+def _possible_neighbors(vectors: Vectors, requests: DataFrame, vote: str) -> DataFrame:
+    """Each asker with each voter of its target, smaller id first; ``in_order`` if it is the asker."""
     voters = vectors.entries.selectExpr(
         "feature AS target", "id AS voter", "size AS voter_size", f"{vote} AS vote"
     )
-    asked = vectors.hot.join(voters, requests.drop("target_size"), "target").selectExpr(
+    return vectors.hot.join(voters, requests, "target").selectExpr(
         "target",
         "vote",
         "id <= voter AS in_order",
@@ -147,40 +174,53 @@ def _all_neighbors(vectors: Vectors, requests: DataFrame, measure: Measure, vote
         "IF(id <= voter, size, voter_size) AS size_1",
         "IF(id <= voter, voter_size, size) AS size_2",
     )
-    if _needs_most_pairs(vectors, requests):
-        overlaps = all_overlaps(vectors, with_self=True)
-    else:
-        overlaps = listed_overlaps(vectors, asked)
+
+
+def _weighed(possible: DataFrame, overlaps: DataFrame, measure: Measure) -> DataFrame:
     weights = overlaps.selectExpr(*ID_PAIR, "n_common", f"{measure.weight()} AS weight")
-    return asked.join(weights, ID_PAIR).selectExpr(
+    return possible.join(weights, ID_PAIR).selectExpr(
         "IF(in_order, id_1, id_2) AS id_1",
         "target",
         "IF(in_order, id_2, id_1) AS id_2",
         "vote",
         "n_common",
         "weight",
-        "double(NULL) AS hub_weight",
     )
 
 
-def _needs_most_pairs(vectors: Vectors, requests: DataFrame) -> bool:
-    """Whether one pass over all meetings is cheaper than looking up each pair that is asked for."""
-    if vectors.crowded:
-        return False
-    n_asked = requests.agg(F.sum("target_size")).first()[0] or 0
-    return vectors.n_meetings <= HUB_SHARE * settings.pairs_per_row(requests.sparkSession) * n_asked
+def _by_length(
+    vectors: Vectors, requests: DataFrame, measure: Measure, vote: str, limit: int
+) -> DataFrame:
+    """Compare vectors of up to ``limit`` entries whole, and look up the pairs with a longer one."""
+    short = materialize(packed(vectors, limit))
+    voters = (
+        short.selectExpr("*", "inline(arrays_zip(features, values)) AS (target, value)")
+        .where(f"NOT {vectors.is_hub('target')}")
+        .selectExpr(*short.columns, "target", f"{vote} AS vote")
+    )
+    askers = vectors.hot.join(requests.select("id", "target"), short, "id")
+    # A broadcast would bring each request's voters together only after one more shuffle.
+    met = tiled_join(askers.hint("merge"), voters, ["target"], str(vectors.widest_tail))
+    overlaps = summed(intersected(met), ["target", "tile", *ID_PAIR], vote="max(vote_2)")
+    neighbors = overlaps.withColumn("weight", F.expr(measure.weight())).select(*_NEIGHBOR)
+    if vectors.longest <= limit:
+        return neighbors
+
+    is_long = f"size > {limit}"
+    possible = _possible_neighbors(vectors, requests.where(is_long), vote).union(
+        _possible_neighbors(vectors.where(is_long), requests.where(f"NOT {is_long}"), vote)
+    )
+    return neighbors.unionByName(_weighed(possible, listed_overlaps(vectors, possible), measure))
 
 
 def _acquaintances(
     vectors: Vectors, askers: DataFrame, voters: DataFrame, measure: Measure
 ) -> DataFrame:
-    tail = vectors.tail().entries.select("id", "feature", "feature_size", "value")
-    met = tiled_join(
-        vectors.hot.join(tail, askers, "id"),
-        vectors.hot.join(tail, voters, "id"),
-        ["feature", "target"],
-        "feature_size",
-    )
+    """For hub targets, the voters who also meet the asker outside the hubs."""
+    tail = vectors.tail()
+    entries = tail.entries.select("id", "feature", "feature_size", "value")
+    left, right = (vectors.hot.join(entries, rows, "id") for rows in (askers, voters))
+    met = tiled_join(left, right, ["feature", "target"], tail.group_bound)
     return summed_with_hubs(vectors, met, ["target", *ID_PAIR], vote="max(vote_2)").selectExpr(
         *REQUEST,
         "id_2",

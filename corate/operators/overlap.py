@@ -3,12 +3,14 @@
 An overlap is a row (id_1, id_2, size_1, size_2) with the sums of ``functions.measures``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from corate.functions.measures import moment_terms
 from corate.functions.scalars import named
 from corate.operators.matrix import Vectors
-from corate.plans.skew import HotKeys, tiled_join
+from corate.plans.skew import HotKeys, spread, tiled_join
 
 ID_PAIR = ["id_1", "id_2"]
 SIZED_PAIR = [*ID_PAIR, "size_1", "size_2"]
@@ -41,10 +43,28 @@ def shared_entries(entries: DataFrame, pairs: DataFrame, hot: HotKeys) -> DataFr
     )
 
 
-def summed(shared: DataFrame) -> DataFrame:
+def packed(vectors: Vectors, limit: int) -> DataFrame:
+    """(id, size, mean, features, values): one row for each vector of at most ``limit`` entries."""
+    short = vectors.entries.where(f"size <= {limit}")
+    return (
+        spread(short, "id")
+        .groupBy("id", "size", "mean")
+        .agg(*named({"cells": "collect_list(struct(feature, value))"}))
+        .selectExpr("id", "size", "mean", "cells.feature AS features", "cells.value AS values")
+    )
+
+
+def intersected(pairs: DataFrame) -> DataFrame:
+    """Like ``shared_entries``, for rows that hold two ``packed`` vectors."""
+    values = (f"values_{n}[array_position(features_{n}, feature) - 1] AS value_{n}" for n in (1, 2))
+    shared = pairs.selectExpr("*", "explode(array_intersect(features_1, features_2)) AS feature")
+    return shared.selectExpr("*", *values)
+
+
+def summed(shared: DataFrame, keys: Sequence[str] = tuple(ID_PAIR), **extra: str) -> DataFrame:
     """Reduce shared entries to one overlap per pair. Spark drops the sums that nobody reads."""
     sums = {name: f"sum({term})" for name, term in moment_terms("value_1", "value_2").items()}
-    return shared.groupBy(*ID_PAIR).agg(*named(SIZES | sums))
+    return shared.groupBy(*keys).agg(*named(SIZES | sums | extra))
 
 
 def listed_overlaps(vectors: Vectors, pairs: DataFrame) -> DataFrame:
@@ -59,7 +79,7 @@ def all_overlaps(vectors: Vectors, with_self: bool = False) -> DataFrame:
     This costs one row per meeting. Unless that is the size of the result itself, check first that
     the vectors are not ``crowded``.
     """
-    met = tiled_join(vectors.entries, vectors.entries, ["feature"], "feature_size")
+    met = tiled_join(vectors.entries, vectors.entries, ["feature"], vectors.group_bound)
     return summed(met.where("id_1 <= id_2" if with_self else "id_1 < id_2"))
 
 

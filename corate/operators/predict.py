@@ -19,6 +19,7 @@ from corate.functions.scalars import double, named
 from corate.operators.matrix import FALLBACK_BASIS, IS_WARM, RatingMatrix, Ratings
 from corate.operators.neighborhoods import REQUEST, Neighborhoods
 from corate.operators.ratings import AXES, PAIR, distinct_pairs, other_axis
+from corate.plans.concurrency import both
 from corate.plans.scratch import materialize
 
 _BASIS = """CASE
@@ -54,7 +55,8 @@ class Requests:
 
     def __init__(self, ratings: Ratings, requests: DataFrame) -> None:
         self.matrix = RatingMatrix.of(ratings)
-        self.located = materialize(self.matrix.locate(distinct_pairs(requests)))
+        located = self.matrix.locate(distinct_pairs(requests))
+        self.located, _ = both(lambda: materialize(located), lambda: self.matrix.entries)
 
     def neighborhoods(self, method: Method) -> Neighborhoods:
         """The neighbours of the requests whose user and business both have ratings."""

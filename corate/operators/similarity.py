@@ -26,7 +26,7 @@ def similar_vectors(vectors: Vectors, threshold: float) -> DataFrame:
     if vectors.crowded:
         overlaps = listed_overlaps(vectors, _candidates_by_rare_features(vectors, threshold))
     else:
-        met = tiled_self_join(vectors.entries, ["feature"], "feature_size")
+        met = tiled_self_join(vectors.entries, ["feature"], vectors.group_bound)
         overlaps = summed(met.where(F.expr(jaccard_ceiling()) >= threshold))
     scored = overlaps.withColumn("similarity", F.expr(jaccard()))
     return scored.where(F.col("similarity") >= threshold)
@@ -88,7 +88,7 @@ def _candidates_by_rare_features(vectors: Vectors, threshold: float) -> DataFram
     rare = by_rarity.selectExpr("*", "size - n_rarer AS n_left").where(
         (F.expr("n_left / size") >= threshold) & F.expr("feature_size > 1")
     )
-    met = tiled_self_join(materialize(rare), ["feature"], "feature_size")
+    met = tiled_self_join(materialize(rare), ["feature"], vectors.group_bound)
     at_best = met.selectExpr("*", "least(n_left_1, n_left_2) AS n_common")
     return at_best.where(F.expr(jaccard()) >= threshold)
 

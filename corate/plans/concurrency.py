@@ -20,3 +20,9 @@ def side_by_side(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(copy_context().run, inheriting(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def both(first: Callable[[], Item], second: Callable[[], Result]) -> tuple[Item, Result]:
+    """The results of two independent steps, run side by side."""
+    one, other = side_by_side(lambda step: step(), [first, second])
+    return one, other

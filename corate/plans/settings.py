@@ -15,7 +15,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def tile_rows(spark: SparkSession) -> int:
     """Side length of the tiles into which a many-to-many join cuts a large group."""
-    return int(spark.conf.get("spark.corate.tileRows", "500"))
+    return int(spark.conf.get("spark.corate.tileRows", "1000"))
 
 
 def broadcast_rows(spark: SparkSession) -> int:

@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ class HotKeys:
     def from_hashes(cls, spark: SparkSession, counts: Iterable[tuple[int, int]]) -> "HotKeys":
         """Build from (``xxhash64`` of a value, its number of rows) pairs."""
         limit, tasks = settings.hot_key_rows(spark), settings.shuffle_partitions(spark)
-        heavy = sorted((rows, key) for key, rows in counts if rows > limit)
+        heavy = sorted((rows, key) for key, rows in counts if rows > limit)[::-1]
         return cls({key: min(math.ceil(rows / limit), 4 * tasks) for rows, key in heavy})
 
     @classmethod
@@ -60,18 +61,41 @@ class HotKeys:
         keys = [on] if isinstance(on, str) else list(on)
         if not self.spreads:
             return rows.join(table, keys, how)
-        key_hash = f"xxhash64({keys[0]})"
-        is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in self.spreads)})"
-        entries = ", ".join(f"{key}L, {tasks}" for key, tasks in reversed(self.spreads.items()))
-        n_salts = f"element_at(map({entries}), {key_hash})"
-        salted = rows.selectExpr(
-            "*", f"IF({is_hot}, int(pmod({_content_hash(rows)}, {n_salts})), 0) AS _salt"
-        )
-        repeated = table.selectExpr(
-            "*", f"explode(sequence(0, IF({is_hot}, {n_salts} - 1, 0))) AS _salt"
-        )
+        salted, repeated = self._salted(rows, keys[0]), self._repeated(table, keys[0])
         return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
+    @contextmanager
+    def repeated_join(
+        self, rows: DataFrame, key: str, n_keys: int
+    ) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """For loops: a function that joins ``rows`` to a narrow table with one row per key.
+
+        Only that table moves each time. It is broadcast if ``n_keys`` allows. Otherwise ``rows``
+        are salted, partitioned and sorted once, and stay cached until the block ends.
+        """
+        if n_keys <= settings.broadcast_rows(rows.sparkSession):
+            yield lambda table: rows.join(F.broadcast(table), key)
+            return
+        keys = [key, "_salt"]
+        laid_out = spread(self._salted(rows, key), *keys).sortWithinPartitions(*keys).persist()
+        try:
+            yield lambda table: laid_out.hint("merge").join(self._repeated(table, key), keys)
+        finally:
+            laid_out.unpersist()
+
+    def _salted(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.selectExpr("*", f"int(pmod({_content_hash(rows)}, {self._n_salts(key)})) AS _salt")
+
+    def _repeated(self, table: DataFrame, key: str) -> DataFrame:
+        return table.selectExpr("*", f"explode(sequence(0, {self._n_salts(key)} - 1)) AS _salt")
+
+    def _n_salts(self, key: str) -> str:
+        if not self.spreads:
+            return "1"
+        hashes = ", ".join(f"{value}L" for value in self.spreads)
+        entries = ", ".join(f"{value}L, {tasks}" for value, tasks in self.spreads.items())
+        return f"IF(xxhash64({key}) IN ({hashes}), map({entries})[xxhash64({key})], 1)"
+
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Add the named SQL aggregates of its group to each row, without gathering the group."""
@@ -85,17 +109,17 @@ def side(rows: DataFrame, number: int, shared: Sequence[str] = ()) -> DataFrame:
 
 
 def tiles(
-    left: DataFrame, right: DataFrame, on: Sequence[str], length: int, bound: str | None = None
+    left: DataFrame, right: DataFrame, on: Sequence[str], length: int, *bounds: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``tile`` to both sides, so that two rows of a key meet in exactly one small tile.
 
     Each side of a large group is cut into blocks of about ``length`` rows, and a row is repeated
-    for every block of the other side. ``bound`` names a column that is at least the group's size,
-    which spares counting the small groups.
+    for every block of the other side. ``bounds`` are SQL for values that a group's size is not
+    expected to exceed; they spare counting the small groups.
     """
 
     def members(rows: DataFrame, n_left: int, n_right: int) -> DataFrame:
-        suspects = rows.where(f"{bound} > {length}") if bound else rows
+        suspects = rows.where(" AND ".join(f"{bound} > {length}" for bound in bounds) or "true")
         return suspects.selectExpr(*on, f"{n_left} AS _height", f"{n_right} AS _width")
 
     grids = F.broadcast(
@@ -119,23 +143,21 @@ def tiles(
     )
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], bound: str | None = None
-) -> DataFrame:
-    """Many-to-many equi-join in bounded tiles; other columns get the suffixes ``_1`` and ``_2``."""
-    left, right = tiles(left, right, on, settings.tile_rows(left.sparkSession), bound)
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], *bounds: str) -> DataFrame:
+    """Many-to-many join on ``on`` and ``tile``; other columns get the suffix ``_1`` or ``_2``."""
+    left, right = tiles(left, right, on, settings.tile_rows(left.sparkSession), *bounds)
     keys = [*on, "tile"]
-    return side(left, 1, keys).join(side(right, 2, keys), keys).drop("tile")
+    return side(left, 1, keys).join(side(right, 2, keys), keys)
 
 
-def tiled_self_join(members: DataFrame, on: Sequence[str], bound: str | None = None) -> DataFrame:
+def tiled_self_join(members: DataFrame, on: Sequence[str], *bounds: str) -> DataFrame:
     """Match rows that share a key and differ in ``id``, once each, with ``id_1 < id_2``.
 
     If there is a ``fresh`` column, only matches that involve a fresh row are formed.
     """
     if "fresh" not in members.columns:
-        return tiled_join(members, members, on, bound).where("id_1 < id_2")
-    met = tiled_join(members.where("fresh"), members, on, bound)
+        return tiled_join(members, members, on, *bounds).where("id_1 < id_2")
+    met = tiled_join(members.where("fresh"), members, on, *bounds)
     return met.where("id_1 < id_2 OR NOT fresh_2").selectExpr(
         *on,
         *[
