@@ -36,7 +36,7 @@ def _check_pairs(spark: SparkSession, args: Arguments) -> None:
 
 
 def _predict(spark: SparkSession, args: Arguments) -> None:
-    """Write predictions for the validation pairs to OUTPUT/predictions, and print their RMSE."""
+    """Write predictions for the validation pairs to OUTPUT/<method>, and print their RMSE."""
     run = predict_ratings.predict_ratings(
         spark, args.train, args.validation, args.method, args.output
     )

@@ -44,6 +44,14 @@ class MinHash:
         )
         return f"inline(array({', '.join(bands)})) AS (band_rows, band)"
 
+    def share_a_band(self, first: str, second: str) -> str:
+        """Condition: the two signatures agree on all values of some band."""
+        return " OR ".join(
+            f"exists(sequence(1, {self.num_hashes}, {width}), "
+            f"start -> slice({first}, start, {width}) = slice({second}, start, {width}))"
+            for width in self.band_rows
+        )
+
     def collision_chance(self, similarity: str, width: int) -> str:
         """The probability that two sets of this similarity agree on a band of this width."""
         return f"1 - pow(1 - pow({similarity}, {width}), {self.num_hashes} / {width})"

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from corate.jobs.common import REPLACE
 from corate.operators.dictionary import decode_ids, encode_ids, id_dictionary
 from corate.plans.scratch import materialize
-from corate.sources.lines import accepted_lines, file_report, parse_lines, read_lines, rejected_lines
+from corate.sources.lines import (
+    accepted_lines,
+    file_report,
+    parse_lines,
+    read_lines,
+    rejected_lines,
+)
 
 
 def load_rating_files(spark: SparkSession, paths: Mapping[str, str], output: str) -> DataFrame:

@@ -48,10 +48,11 @@ def method_for_case(case_no: int) -> str:
 def predict_ratings(
     spark: SparkSession, train_path: str, validation_path: str, method: str, output: str
 ) -> PredictionRun:
-    """Predict every validation pair into ``output/predictions``, with the RMSE in ``report``.
+    """Predict every validation pair into ``output/<method>/predictions``, beside a ``report``.
 
     Of repeated training lines the last valid one counts. Validation stars are used only for the
-    RMSE, so a line without them is still predicted. Unusable lines go to ``rejected_lines``.
+    RMSE, so a line without them is still predicted. Unusable lines go to ``output/rejected_lines``.
+    The output of other methods is left alone.
     """
     if method not in PREDICTORS:
         raise ValueError(f"method must be one of {list(PREDICTORS)}, not {method!r}")
@@ -61,12 +62,12 @@ def predict_ratings(
 def run_cases(
     spark: SparkSession, train_path: str, validation_path: str, cases: Sequence[int], output: str
 ) -> DataFrame:
-    """Run numbered methods, each into ``output/case_<number>``, and return their reports."""
+    """Like ``predict_ratings`` for several numbered methods; returns their reports."""
     methods = {case_no: method_for_case(case_no) for case_no in cases}
     matrix, validation = _read_inputs(spark, train_path, validation_path, output)
 
     def run(case_no: int) -> DataFrame:
-        report = _run(matrix, validation, methods[case_no], f"{output}/case_{case_no}").report
+        report = _run(matrix, validation, methods[case_no], output).report
         return report.selectExpr(f"{case_no} AS case_no", "*")
 
     return reduce(DataFrame.unionByName, side_by_side(run, methods))
@@ -92,12 +93,12 @@ def _run(matrix: RatingMatrix, validation: DataFrame, method: str, output: str)
     )
     (error, n_scored), _ = both(
         rmse(predictions, validation).first,
-        lambda: write_predictions(predictions, f"{output}/predictions", mode=REPLACE),
+        lambda: write_predictions(predictions, f"{output}/{method}/predictions", mode=REPLACE),
     )
     logger.info("%s: RMSE %s over %d validation lines", method, error, n_scored)
     report = validation.sparkSession.sql(
         "SELECT ? AS method, bigint(?) AS n_predictions, bigint(?) AS n_scored, double(?) AS rmse",
         args=[method, written["n"], n_scored, error],
     )
-    report.write.json(f"{output}/report", mode=REPLACE, ignoreNullFields=False)
+    report.write.json(f"{output}/{method}/report", mode=REPLACE, ignoreNullFields=False)
     return PredictionRun(predictions, report)

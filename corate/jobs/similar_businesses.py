@@ -39,7 +39,8 @@ def find_similar_businesses(
 
 def compare_pair_files(spark: SparkSession, found_path: str, truth_path: str) -> DataFrame:
     """Precision and recall of one pairs CSV against another."""
-    return pair_quality(read_similar_pairs(spark, found_path), read_similar_pairs(spark, truth_path))
+    found, truth = (read_similar_pairs(spark, path) for path in (found_path, truth_path))
+    return pair_quality(found, truth)
 
 
 def check_against_exact(spark: SparkSession, input_path: str, output: str) -> DataFrame:

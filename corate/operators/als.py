@@ -19,7 +19,9 @@ from corate.plans.concurrency import side_by_side
 from corate.plans.scratch import materialize
 from corate.plans.skew import HotKeys
 
-FACTORS_SCHEMA = "axis string, id string, n_ratings bigint, mean_stars double, factors array<double>"
+FACTORS_SCHEMA = (
+    "axis string, id string, n_ratings bigint, mean_stars double, factors array<double>"
+)
 HAS_FACTORS = "user_factors IS NOT NULL AND business_factors IS NOT NULL"
 
 # Spark's solver addresses users and businesses by 32-bit integers.

@@ -22,16 +22,13 @@ from corate.plans.skew import count_up, side, tiled_join, tiled_self_join
 
 def hub_entries(vectors: Vectors) -> DataFrame:
     """The entries in hubs, each with its vector's ``profile``: one value or null per hub."""
-    values = (f"max(IF(feature = {hub}L, value, NULL)) OVER (PARTITION BY id)" for hub in vectors.hubs)
     in_hubs = vectors.entries.where(vectors.is_hub())
-    return in_hubs.selectExpr("*", f"array({', '.join(values)}) AS profile")
+    return in_hubs.selectExpr("*", _profile(vectors, "OVER (PARTITION BY id)"))
 
 
 def profiles(vectors: Vectors) -> DataFrame:
     """(id, profile) for every vector that has an entry in some hub."""
-    values = (f"max(IF(feature = {hub}L, value, NULL))" for hub in vectors.hubs)
-    in_hubs = vectors.entries.where(vectors.is_hub())
-    return in_hubs.groupBy("id").agg(F.expr(f"array({', '.join(values)}) AS profile"))
+    return vectors.entries.where(vectors.is_hub()).groupBy("id").agg(F.expr(_profile(vectors)))
 
 
 def hub_sums(vectors: Vectors) -> dict[str, str]:
@@ -40,15 +37,15 @@ def hub_sums(vectors: Vectors) -> dict[str, str]:
         optional_moment_terms(f"profile_1[{slot}]", f"profile_2[{slot}]")
         for slot in range(len(vectors.hubs))
     ]
-    return {name: " + ".join(terms[name] for terms in per_hub) or "0" for name in MOMENTS}
+    return {name: " + ".join(terms[name] for terms in per_hub) for name in MOMENTS}
 
 
 def first_hub(vectors: Vectors, *profile_columns: str) -> str:
     """SQL for the largest hub in which all of the given profiles have a value."""
-    cases = (
-        f"WHEN {' AND '.join(f'{name}[{slot}] IS NOT NULL' for name in profile_columns)} THEN {hub}L"
-        for slot, hub in enumerate(vectors.hubs)
-    )
+    cases = []
+    for slot, hub in enumerate(vectors.hubs):
+        in_all = " AND ".join(f"{name}[{slot}] IS NOT NULL" for name in profile_columns)
+        cases.append(f"WHEN {in_all} THEN {hub}L")
     return f"CASE {' '.join(cases)} END"
 
 
@@ -122,3 +119,8 @@ def first_strangers(
         .join(acquainted, ["target", *ID_PAIR], "left_anti")
         .withColumn("weight", F.expr(measure.weight()))
     )
+
+
+def _profile(vectors: Vectors, window: str = "") -> str:
+    values = (f"max(IF(feature = {hub}L, value, NULL)) {window}" for hub in vectors.hubs)
+    return f"array({', '.join(values)}) AS profile"

@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 from corate.functions.measures import jaccard, jaccard_ceiling
 from corate.functions.minhash import MinHash, band_values
 from corate.functions.scalars import named
-from corate.operators.overlap import ID_PAIR, SIZED_PAIR, shared_entries, summed
+from corate.operators.overlap import ID_PAIR, SIZED_PAIR, shared_entries, summed, with_both_sides
+from corate.operators.ratings import BUSINESS_PAIR
+from corate.operators.similarity import check_threshold, similar_pairs
 from corate.plans import settings
 from corate.plans.scratch import materialize, materialize_measured
 from corate.plans.skew import HotKeys, broadcast_if_small, side, tiled_self_join, with_group_totals
 
 _BAND_KEY = f"array_join({band_values('signature')}, ',') AS band_key"
+_AS_BUSINESSES = ("id_1 AS business_id_1", "id_2 AS business_id_2")
 
 
-def minhash_signatures(raters: DataFrame, family: MinHash = MinHash()) -> DataFrame:
-    """(business_id, n_users, signature). Minima combine on the map side, however big a business."""
+def minhash_signatures(
+    raters: DataFrame, family: MinHash = MinHash(), hot: HotKeys | None = None
+) -> DataFrame:
+    """(business_id, n_users, signature). A big business is reduced in parts, by several tasks."""
     hashed = raters.selectExpr("business_id", f"{family.element_hash('user_id')} AS user_hash")
+    clustered = (hot or HotKeys.of(raters, "business_id")).clustered(hashed, "business_id")
     columns = {"n_users": "count(*)", "signature": family.signature("user_hash")}
-    return hashed.groupBy("business_id").agg(*named(columns))
+    return clustered.groupBy("business_id").agg(*named(columns))
 
 
 def lsh_bands(signatures: DataFrame, family: MinHash = MinHash()) -> DataFrame:
@@ -47,9 +53,10 @@ def lsh_buckets(signatures: DataFrame, family: MinHash = MinHash()) -> DataFrame
 
 def lsh_candidates(signatures: DataFrame, family: MinHash = MinHash()) -> DataFrame:
     """(business_id_1, business_id_2, n_bands) for the pairs that agree on a whole band."""
-    return _candidates(_as_sets(materialize(signatures)), family).selectExpr(
-        "id_1 AS business_id_1", "id_2 AS business_id_2", "int(n_bands) AS n_bands"
-    )
+    sets = _as_sets(materialize(signatures))
+    shared, crowded = _shared_bands(sets, family)
+    pairs = _candidates_among_copies(sets, family) if crowded else _counted(_collisions(shared))
+    return pairs.selectExpr(*_AS_BUSINESSES, "int(n_bands) AS n_bands")
 
 
 def similar_businesses_lsh(
@@ -59,24 +66,45 @@ def similar_businesses_lsh(
 
     Similarities are exact. A true pair is missed only if it agrees on no band.
     """
+    check_threshold(threshold)
     raters = materialize(raters)
-    return verified_pairs(raters, materialize(minhash_signatures(raters, family)), threshold, family)
+    signatures = materialize(minhash_signatures(raters, family))
+    return verified_pairs(raters, signatures, threshold, family)
 
 
 def verified_pairs(
-    raters: DataFrame, signatures: DataFrame, threshold: float, family: MinHash
+    raters: DataFrame,
+    signatures: DataFrame,
+    threshold: float,
+    family: MinHash,
+    needed: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``similar_businesses_lsh``, from stored raters and signatures.
 
-    If the signatures have a ``fresh`` column, only pairs with a fresh business are returned.
+    If the signatures have a ``fresh`` column, only pairs with a fresh business are returned. If
+    ``needed`` lists pairs (id_1, id_2), smaller id first, others may be left out.
+
+    A very active user, or many copies, fill some buckets with far too many pairs. Then the test is
+    turned around: the needed pairs, or else the exactly similar ones, are checked for a common
+    band. The result is the same.
     """
-    candidates = _candidates(_as_sets(signatures), family)
+    sets = _as_sets(signatures)
+    shared, crowded = _shared_bands(sets, family)
+    if not crowded:
+        candidates = _counted(_collisions(shared))
+    elif needed is not None:
+        candidates = _sharing_a_band(needed, sets, family)
+    else:
+        fresh = signatures.where("fresh") if "fresh" in signatures.columns else None
+        exact = similar_pairs(raters, "business", threshold, involving=fresh)
+        candidates = _sharing_a_band(exact.select(*BUSINESS_PAIR).toDF(*ID_PAIR), sets, family)
+
     plausible = candidates.where(F.expr(jaccard_ceiling()) >= threshold)
     entries = raters.selectExpr("business_id AS id", "user_id AS feature", "1D AS value")
     hot = HotKeys.from_counts(signatures, "business_id", "n_users")
     return (
         summed(shared_entries(entries, plausible, hot))
-        .selectExpr("id_1 AS business_id_1", "id_2 AS business_id_2", f"{jaccard()} AS similarity")
+        .selectExpr(*_AS_BUSINESSES, f"{jaccard()} AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
@@ -115,37 +143,23 @@ def _counted(collisions: DataFrame) -> DataFrame:
     return collisions.groupBy(*SIZED_PAIR).agg(F.expr("count(*) AS n_bands"))
 
 
-def _candidates(sets: DataFrame, family: MinHash) -> DataFrame:
-    shared, crowded = _shared_bands(sets, family)
-    return _candidates_among_copies(sets, family) if crowded else _counted(_collisions(shared))
+def _sharing_a_band(pairs: DataFrame, sets: DataFrame, family: MinHash) -> DataFrame:
+    both = with_both_sides(materialize(pairs), sets)
+    return both.where(family.share_a_band("signature_1", "signature_2"))
 
 
 def _candidates_among_copies(sets: DataFrame, family: MinHash) -> DataFrame:
     """Equal signatures collide in every band, so one leader enters the buckets for all of them."""
-    if "fresh" not in sets.columns:
-        sets = sets.withColumn("fresh", F.lit(True))
-    grouped = materialize(
-        with_group_totals(sets, ["signature"], leader="min(id)", any_fresh="bool_or(fresh)")
-    )
-    leaders = grouped.where("id = leader").selectExpr(
-        "id", "size", "signature", "any_fresh AS fresh"
-    )
-    members = grouped.select("leader", "id", "size", "fresh")
+    grouped = materialize(with_group_totals(sets, ["signature"], leader="min(id)"))
+    members = grouped.select("leader", "id")
     hot = HotKeys.of(members, "leader")
 
-    across = _counted(band_collisions(leaders, family)).selectExpr(
+    across = _counted(band_collisions(grouped.where("id = leader"), family)).selectExpr(
         "id_1 AS leader_1", "id_2 AS leader_2", "n_bands"
     )
     for number in (1, 2):
         across = hot.join(side(members, number), across, f"leader_{number}")
-    across = across.where("fresh_1 OR fresh_2").selectExpr(
-        "least(id_1, id_2) AS id_1",
-        "greatest(id_1, id_2) AS id_2",
-        "IF(id_1 < id_2, size_1, size_2) AS size_1",
-        "IF(id_1 < id_2, size_2, size_1) AS size_2",
-        "n_bands",
-    )
-    within = tiled_self_join(members, ["leader"]).selectExpr(
-        *ID_PAIR, "size_1", "size_2", f"{family.n_bands}L AS n_bands"
+    within = tiled_self_join(members, ["leader"])
+    return within.selectExpr(*ID_PAIR, f"{family.n_bands}L AS n_bands").union(
+        across.selectExpr("least(id_1, id_2)", "greatest(id_1, id_2)", "n_bands")
     )
-    return across.unionByName(within)

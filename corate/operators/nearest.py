@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from corate.functions.measures import Measure
 from corate.operators.copies import copy_groups
-from corate.operators.hubs import first_hub, first_strangers, hub_entries, profiles, summed_with_hubs
+from corate.operators.hubs import (
+    first_hub,
+    first_strangers,
+    hub_entries,
+    profiles,
+    summed_with_hubs,
+)
 from corate.operators.matrix import Vectors
 from corate.operators.overlap import ID_PAIR, both_ways, summed
 from corate.plans.ordering import top_k

@@ -63,24 +63,9 @@ class Neighborhoods:
     def of(
         cls, vectors: Vectors, requests: DataFrame, measure: Measure, vote: str
     ) -> "Neighborhoods":
-        """``requests`` are distinct (id, size, target, target_size); ``vote`` is SQL on entries.
-
-        For ordinary targets, counts choose how the neighbours are weighed. If the requests need
-        many of all pairs, one pass over all meetings weighs them. If not, short vectors are packed
-        into rows and compared where they meet. Pairs with a long vector, and all pairs of a few
-        requests, are looked up entry by entry.
-        """
-        spark = requests.sparkSession
+        """``requests`` are distinct (id, size, target, target_size); ``vote`` is SQL on entries."""
         ordinary = requests.where(f"NOT {vectors.is_hub('target')}")
-        n_possible = ordinary.agg(F.sum("target_size")).first()[0] or 0
-        if vectors.n_meetings <= min(LOOKUP_COST, settings.pairs_per_row(spark)) * n_possible:
-            possible = _possible_neighbors(vectors, ordinary, vote)
-            listed = _weighed(possible, all_overlaps(vectors, with_self=True), measure)
-        elif n_possible < vectors.n_entries:
-            possible = _possible_neighbors(vectors, ordinary, vote)
-            listed = _weighed(possible, listed_overlaps(vectors, possible), measure)
-        else:
-            listed = _by_length(vectors, ordinary, measure, vote, settings.tile_rows(spark))
+        listed = _all_neighbors(vectors, ordinary, measure, vote)
         listed = listed.selectExpr("*", "double(NULL) AS hub_weight")
         if not vectors.hubs:
             return cls(vectors, measure, listed)
@@ -119,7 +104,7 @@ class Neighborhoods:
             singles = self.listed.selectExpr(*REQUEST, "weight", "1L AS n", "vote AS votes")
             return added(terms(singles, REQUEST), REQUEST)
 
-        # A listed neighbour is taken back out of its profile's crowd, and counted at its own weight.
+        # A listed neighbour is taken back out of its crowd, and counted at its own weight.
         corrections = self.listed.selectExpr(
             *REQUEST, "stack(2, weight, 1L, vote, hub_weight, -1L, -vote) AS (weight, n, votes)"
         )
@@ -160,8 +145,39 @@ class Neighborhoods:
         )
 
 
+def _all_neighbors(vectors: Vectors, requests: DataFrame, measure: Measure, vote: str) -> DataFrame:
+    """Every neighbour for ordinary targets, weighed in the way that the counts make cheapest.
+
+    If the requests need many of all pairs, one pass over all meetings weighs them. If they need
+    very few, each is looked up entry by entry. In between, short vectors are packed into rows and
+    compared where they meet, and only the pairs with a long vector are looked up.
+    """
+    spark = requests.sparkSession
+    n_possible, most_askers = (
+        requests.groupBy("target", "target_size")
+        .count()
+        .selectExpr("coalesce(sum(count * target_size), 0)", "coalesce(max(count), 0)")
+        .first()
+    )
+    possible = _possible_neighbors(vectors, requests, vote)
+    if vectors.n_meetings <= min(LOOKUP_COST, settings.pairs_per_row(spark)) * n_possible:
+        return _weighed(possible, all_overlaps(vectors, with_self=True), measure)
+    if n_possible < vectors.n_entries:
+        return _weighed(possible, listed_overlaps(vectors, possible), measure)
+
+    limit = settings.tile_rows(spark)
+    neighbors = _among_short_vectors(vectors, requests, measure, vote, limit, most_askers)
+    if vectors.longest <= limit:
+        return neighbors
+    is_long = f"size > {limit}"
+    possible = _possible_neighbors(vectors, requests.where(is_long), vote).union(
+        _possible_neighbors(vectors.where(is_long), requests.where(f"NOT {is_long}"), vote)
+    )
+    return neighbors.unionByName(_weighed(possible, listed_overlaps(vectors, possible), measure))
+
+
 def _possible_neighbors(vectors: Vectors, requests: DataFrame, vote: str) -> DataFrame:
-    """Each asker with each voter of its target, smaller id first; ``in_order`` if it is the asker."""
+    """Askers with their target's voters, smaller id first; ``in_order`` if that is the asker."""
     voters = vectors.entries.selectExpr(
         "feature AS target", "id AS voter", "size AS voter_size", f"{vote} AS vote"
     )
@@ -188,10 +204,9 @@ def _weighed(possible: DataFrame, overlaps: DataFrame, measure: Measure) -> Data
     )
 
 
-def _by_length(
-    vectors: Vectors, requests: DataFrame, measure: Measure, vote: str, limit: int
+def _among_short_vectors(
+    vectors: Vectors, requests: DataFrame, measure: Measure, vote: str, limit: int, most_askers: int
 ) -> DataFrame:
-    """Compare vectors of up to ``limit`` entries whole, and look up the pairs with a longer one."""
     short = materialize(packed(vectors, limit))
     voters = (
         short.selectExpr("*", "inline(arrays_zip(features, values)) AS (target, value)")
@@ -199,18 +214,11 @@ def _by_length(
         .selectExpr(*short.columns, "target", f"{vote} AS vote")
     )
     askers = vectors.hot.join(requests.select("id", "target"), short, "id")
-    # A broadcast would bring each request's voters together only after one more shuffle.
-    met = tiled_join(askers.hint("merge"), voters, ["target"], str(vectors.widest_tail))
+    # Unlike a broadcast, a merge join leaves the pairs partitioned as their aggregation needs them.
+    bound = str(max(vectors.widest_tail, most_askers))
+    met = tiled_join(askers.hint("merge"), voters, ["target"], bound)
     overlaps = summed(intersected(met), ["target", "tile", *ID_PAIR], vote="max(vote_2)")
-    neighbors = overlaps.withColumn("weight", F.expr(measure.weight())).select(*_NEIGHBOR)
-    if vectors.longest <= limit:
-        return neighbors
-
-    is_long = f"size > {limit}"
-    possible = _possible_neighbors(vectors, requests.where(is_long), vote).union(
-        _possible_neighbors(vectors.where(is_long), requests.where(f"NOT {is_long}"), vote)
-    )
-    return neighbors.unionByName(_weighed(possible, listed_overlaps(vectors, possible), measure))
+    return overlaps.withColumn("weight", F.expr(measure.weight())).select(*_NEIGHBOR)
 
 
 def _acquaintances(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from corate.functions.measures import moment_terms
 from corate.functions.scalars import named
 from corate.operators.matrix import Vectors
-from corate.plans.skew import HotKeys, spread, tiled_join
+from corate.plans.skew import HotKeys, side, spread, tiled_join
 
 ID_PAIR = ["id_1", "id_2"]
 SIZED_PAIR = [*ID_PAIR, "size_1", "size_2"]
@@ -86,3 +86,11 @@ def all_overlaps(vectors: Vectors, with_self: bool = False) -> DataFrame:
 def both_ways(pairs: DataFrame, *columns: str) -> DataFrame:
     """Each pair of different ids in both orders, with ``columns`` that don't depend on order."""
     return pairs.selectExpr("stack(2, id_1, id_2, id_2, id_1) AS (id_1, id_2)", *columns)
+
+
+def with_both_sides(pairs: DataFrame, per_id: DataFrame) -> DataFrame:
+    """Add the columns of a table with one row per ``id`` for both ids; null where it has none."""
+    hot = HotKeys.of(pairs, *ID_PAIR)
+    for number in (1, 2):
+        pairs = hot.join(pairs, side(per_id, number), f"id_{number}", "left")
+    return pairs

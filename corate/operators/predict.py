@@ -62,15 +62,18 @@ class Requests:
         """The neighbours of the requests whose user and business both have ratings."""
         own, other = method.axis, other_axis(method.axis)
         warm = self.located.where(IS_WARM).selectExpr(
-            f"{own} AS id", f"{own}_size AS size", f"{other} AS target", f"{other}_size AS target_size"
+            f"{own} AS id",
+            f"{own}_size AS size",
+            f"{other} AS target",
+            f"{other}_size AS target_size",
         )
         vote = "value - mean" if method.centered else "value"
         return Neighborhoods.of(self.matrix.by(own), warm, method.measure, vote)
 
     def attach(self, results: DataFrame, method: Method) -> DataFrame:
         """Left-join what was computed per neighbourhood. Cold requests bypass the join."""
-        by_code = results.withColumnsRenamed({"id_1": method.axis, "target": other_axis(method.axis)})
-        warm = self.located.where(IS_WARM).join(by_code, list(AXES), "left")
+        axes = {"id_1": method.axis, "target": other_axis(method.axis)}
+        warm = self.located.where(IS_WARM).join(results.withColumnsRenamed(axes), [*AXES], "left")
         return warm.unionByName(self.located.where(f"NOT ({IS_WARM})"), allowMissingColumns=True)
 
     def predict(self, method: Method) -> DataFrame:

@@ -9,6 +9,7 @@ from corate.plans.skew import HotKeys
 
 AXES = ("user", "business")
 PAIR = ["user_id", "business_id"]
+BUSINESS_PAIR = ["business_id_1", "business_id_2"]
 HAS_IDS = "user_id IS NOT NULL AND business_id IS NOT NULL"
 IS_RATING = f"{HAS_IDS} AND {is_finite('stars')}"
 
@@ -82,20 +83,19 @@ def matrix_profile(ratings: DataFrame) -> DataFrame:
     )
 
 
-def estimate_neighbor_counts(raters: DataFrame, precision_bits: int = 12) -> DataFrame:
+def estimate_neighbor_counts(raters: DataFrame, precision_bits: int = 11) -> DataFrame:
     """(user_id, n_businesses, n_neighbors): about how many users rated any of a user's businesses.
 
     ``raters`` holds distinct (user_id, business_id). Each business is reduced to a HyperLogLog
-    sketch of bounded size, and a user's sketches are merged. At 12 bits the standard error is 1.6%.
+    sketch of bounded size, and a user's sketches are merged. At 11 bits the standard error is 2.3%.
     """
     # The sketch would skip an empty id, but not its hash.
-    audience = {"n": "count(*)", "sketch": f"hll_sketch_agg(xxhash64(user_id), {precision_bits})"}
+    sketch = {"sketch": f"hll_sketch_agg(xxhash64(user_id), {precision_bits})"}
+    reach = {
+        "n_businesses": "count(*)",
+        "n_neighbors": "hll_sketch_estimate(hll_union_agg(sketch))",
+    }
     raters = materialize(raters)
-    sketches = materialize(raters.groupBy("business_id").agg(*named(audience)))
-    reach = {"n_businesses": "count(*)", "n_neighbors": "hll_sketch_estimate(hll_union_agg(sketch))"}
-    return (
-        HotKeys.from_counts(sketches, "business_id", "n")
-        .join(raters, sketches, "business_id")
-        .groupBy("user_id")
-        .agg(*named(reach))
-    )
+    hot = HotKeys.of(raters, "business_id")
+    audiences = hot.clustered(raters, "business_id").groupBy("business_id").agg(*named(sketch))
+    return hot.join(raters, audiences, "business_id").groupBy("user_id").agg(*named(reach))

@@ -51,7 +51,8 @@ def recommend_by_user_neighbors(ratings: Ratings, k: int = 10, n_neighbors: int
             "id_2 AS id", "id_1 AS user", "mean AS own_mean", "weight"
         )
     )
-    offers = matrix.hot.join(users.entries, neighbors, "id").withColumnRenamed("feature", "business")
+    rated = users.entries.withColumnRenamed("feature", "business")
+    offers = matrix.hot.join(rated, neighbors, "id")
     score = "max(own_mean) + sum(weight * (value - mean)) / sum(weight)"
     return _best_unrated(matrix, offers, score, k)
 

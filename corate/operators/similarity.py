@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.measures import JACCARD, jaccard, jaccard_ceiling
+from corate.functions.scalars import double
 from corate.operators.copies import copy_groups
 from corate.operators.matrix import RatingMatrix, Ratings, Vectors
 from corate.operators.nearest import nearest
@@ -14,6 +15,12 @@ from corate.plans.scratch import materialize
 from corate.plans.skew import HotKeys, tiled_self_join
 
 
+def check_threshold(threshold: float) -> None:
+    """Refuse a threshold that no pair, or every pair, would reach."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+
+
 def similar_vectors(vectors: Vectors, threshold: float) -> DataFrame:
     """The overlaps, with ``similarity``, of all pairs whose Jaccard index reaches ``threshold``.
 
@@ -21,8 +28,7 @@ def similar_vectors(vectors: Vectors, threshold: float) -> DataFrame:
     Crowded ones are matched on their rarest features alone and then verified (Xiao, Wang, Lin and
     Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008). No pair is lost.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+    check_threshold(threshold)
     if vectors.crowded:
         overlaps = listed_overlaps(vectors, _candidates_by_rare_features(vectors, threshold))
     else:
@@ -83,14 +89,21 @@ def identical_audience_groups(ratings: Ratings) -> DataFrame:
 
 
 def _candidates_by_rare_features(vectors: Vectors, threshold: float) -> DataFrame:
-    """Pairs that could still reach the threshold if they shared all from a common feature on."""
+    """Pairs that could still reach the threshold if they shared all from a common feature on.
+
+    Features are taken from the rarest. At a pair's first common one, both vectors must have enough
+    left for a match with a subset, and the shorter enough for one of its own size.
+    """
     by_rarity = numbered(vectors.entries, ["id"], ["feature_size", "feature"], "n_rarer")
-    rare = by_rarity.selectExpr("*", "size - n_rarer AS n_left").where(
-        (F.expr("n_left / size") >= threshold) & F.expr("feature_size > 1")
+    wanted = "fresh" if "fresh" in by_rarity.columns else "true"
+    rare = (
+        by_rarity.selectExpr("*", "size - n_rarer AS n_left", f"{wanted} AS wanted")
+        .where(f"feature_size > 1 AND n_left / size >= {double(threshold)}")
+        .withColumn("fresh", F.expr("n_left / (2 * size - n_left)") >= threshold)
     )
     met = tiled_self_join(materialize(rare), ["feature"], vectors.group_bound)
     at_best = met.selectExpr("*", "least(n_left_1, n_left_2) AS n_common")
-    return at_best.where(F.expr(jaccard()) >= threshold)
+    return at_best.where(f"(wanted_1 OR wanted_2) AND {jaccard()} >= {double(threshold)}")
 
 
 def _ranked(matrix: RatingMatrix, neighbors: DataFrame, name: str) -> DataFrame:

@@ -40,7 +40,7 @@ class HotKeys:
     def from_hashes(cls, spark: SparkSession, counts: Iterable[tuple[int, int]]) -> "HotKeys":
         """Build from (``xxhash64`` of a value, its number of rows) pairs."""
         limit, tasks = settings.hot_key_rows(spark), settings.shuffle_partitions(spark)
-        heavy = sorted((rows, key) for key, rows in counts if rows > limit)[::-1]
+        heavy = sorted(((rows, key) for key, rows in counts if rows > limit), reverse=True)
         return cls({key: min(math.ceil(rows / limit), 4 * tasks) for rows, key in heavy})
 
     @classmethod
@@ -83,8 +83,17 @@ class HotKeys:
         finally:
             laid_out.unpersist()
 
+    def clustered(self, rows: DataFrame, key: str) -> DataFrame:
+        """Bring the rows of each key together, and those of a hot key into several tasks.
+
+        This goes before an aggregate whose state is much larger than a row. On scattered rows the
+        map side would shuffle one such state for nearly every row.
+        """
+        return spread(self._salted(rows, key), key, "_salt").drop("_salt")
+
     def _salted(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.selectExpr("*", f"int(pmod({_content_hash(rows)}, {self._n_salts(key)})) AS _salt")
+        salt = f"int(pmod({_content_hash(rows)}, {self._n_salts(key)}))"
+        return rows.selectExpr("*", f"{salt} AS _salt")
 
     def _repeated(self, table: DataFrame, key: str) -> DataFrame:
         return table.selectExpr("*", f"explode(sequence(0, {self._n_salts(key)} - 1)) AS _salt")
@@ -109,17 +118,17 @@ def side(rows: DataFrame, number: int, shared: Sequence[str] = ()) -> DataFrame:
 
 
 def tiles(
-    left: DataFrame, right: DataFrame, on: Sequence[str], length: int, *bounds: str
+    left: DataFrame, right: DataFrame, on: Sequence[str], length: int, bound: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``tile`` to both sides, so that two rows of a key meet in exactly one small tile.
 
     Each side of a large group is cut into blocks of about ``length`` rows, and a row is repeated
-    for every block of the other side. ``bounds`` are SQL for values that a group's size is not
-    expected to exceed; they spare counting the small groups.
+    for every block of the other side. ``bound`` is SQL for a value that a row's group does not
+    exceed in size, which spares counting the small groups.
     """
 
     def members(rows: DataFrame, n_left: int, n_right: int) -> DataFrame:
-        suspects = rows.where(" AND ".join(f"{bound} > {length}" for bound in bounds) or "true")
+        suspects = rows.where(f"{bound} > {length}") if bound else rows
         return suspects.selectExpr(*on, f"{n_left} AS _height", f"{n_right} AS _width")
 
     grids = F.broadcast(
@@ -143,21 +152,23 @@ def tiles(
     )
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], *bounds: str) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], bound: str | None = None
+) -> DataFrame:
     """Many-to-many join on ``on`` and ``tile``; other columns get the suffix ``_1`` or ``_2``."""
-    left, right = tiles(left, right, on, settings.tile_rows(left.sparkSession), *bounds)
+    left, right = tiles(left, right, on, settings.tile_rows(left.sparkSession), bound)
     keys = [*on, "tile"]
     return side(left, 1, keys).join(side(right, 2, keys), keys)
 
 
-def tiled_self_join(members: DataFrame, on: Sequence[str], *bounds: str) -> DataFrame:
+def tiled_self_join(members: DataFrame, on: Sequence[str], bound: str | None = None) -> DataFrame:
     """Match rows that share a key and differ in ``id``, once each, with ``id_1 < id_2``.
 
     If there is a ``fresh`` column, only matches that involve a fresh row are formed.
     """
     if "fresh" not in members.columns:
-        return tiled_join(members, members, on, *bounds).where("id_1 < id_2")
-    met = tiled_join(members.where("fresh"), members, on, *bounds)
+        return tiled_join(members, members, on, bound).where("id_1 < id_2")
+    met = tiled_join(members.where("fresh"), members, on, bound)
     return met.where("id_1 < id_2 OR NOT fresh_2").selectExpr(
         *on,
         *[

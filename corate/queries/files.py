@@ -69,7 +69,7 @@ def check_pairs_against_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def predict_ratings_als(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Case 1: the factor model's predictions for validation pairs with a known user and business."""
+    """Case 1: predict the validation pairs with a known user and business from their factors."""
     return _predictions(spark, sf_dir, "als")
 
 

@@ -62,8 +62,8 @@ def predict_user_cf_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 PREDICTION_REASONS_SQL = f"""WITH {_INPUTS}, {sql.ITEM_CF}
 SELECT u AS user_id, b AS business_id,
-       (row_number() OVER (
-           PARTITION BY u, b ORDER BY round(weight, 9) DESC, n_common DESC, neighbor))::INT AS rank_no,
+       (row_number() OVER (PARTITION BY u, b
+           ORDER BY round(weight, 9) DESC, n_common DESC, neighbor))::INT AS rank_no,
        neighbor AS neighbor_id, vote AS stars, n_common, weight,
        weight / sum(weight) OVER (PARTITION BY u, b) AS weight_share
 FROM item_cf_votes WHERE weight > 0 QUALIFY rank_no <= 3"""

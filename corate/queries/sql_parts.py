@@ -42,7 +42,8 @@ def parsed(name: str) -> str:
     """``name``: the fields of the table ``<name>_lines``, null where empty or invalid."""
     return f"""{name} AS (
     SELECT line_no, file_name, len(f) AS n_fields, nullif(f[1], '') AS u, nullif(f[2], '') AS b,
-           if(regexp_full_match(f[3], ' *-?[0-9]+([.][0-9]+)? *'), try_cast(f[3] AS DOUBLE), NULL) AS s,
+           if(regexp_full_match(f[3], ' *-?[0-9]+([.][0-9]+)? *'),
+              try_cast(f[3] AS DOUBLE), NULL) AS s,
            line_text = (SELECT arg_min(line_text, line_no) FROM {name}_lines) AS is_header
     FROM (SELECT *, string_split(line_text, ',') AS f FROM {name}_lines))"""
 
@@ -72,7 +73,8 @@ def pearson(name: str, table: str, of: str = "b") -> str:
     FROM {table} x JOIN {table} y USING ({_other(of)}) GROUP BY x.{of}, y.{of})"""
 
 
-KNOWN = """user_means AS (SELECT u, avg(s) AS user_mean, count(*) AS n_rated FROM ratings GROUP BY u),
+KNOWN = """user_means AS (
+    SELECT u, avg(s) AS user_mean, count(*) AS n_rated FROM ratings GROUP BY u),
 business_means AS (SELECT b, avg(s) AS business_mean FROM ratings GROUP BY b),
 known AS (
     SELECT *, (SELECT avg(s) FROM ratings) AS global_mean,

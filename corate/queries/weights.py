@@ -55,7 +55,8 @@ def user_pearson_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 ITEM_PEARSON_SQL = f"""WITH {sql.RATINGS}, {sql.pearson("pairs", "ratings")}
-SELECT id_1 AS business_id_1, id_2 AS business_id_2, n_common, weight FROM pairs WHERE id_1 < id_2"""
+SELECT id_1 AS business_id_1, id_2 AS business_id_2, n_common, weight
+FROM pairs WHERE id_1 < id_2"""
 
 
 def item_pearson_weights(spark: SparkSession, sf_dir: str) -> DataFrame:

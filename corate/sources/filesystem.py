@@ -1,5 +1,6 @@
 """Access to paths on any file system that the session is configured for."""
 
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,3 +17,9 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     filesystem, markers = locate(spark, f"{parent}/*/_SUCCESS")
     found = filesystem.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
+
+
+def stored_bytes(spark: SparkSession, folders: Iterable[str]) -> int:
+    """The size of all files in the folders."""
+    located = (locate(spark, folder) for folder in folders)
+    return sum(filesystem.getContentSummary(path).getLength() for filesystem, path in located)

@@ -14,7 +14,7 @@ _ANSWERS_SCHEMA = f"{SCHEMAS['score_requests']}, prediction double"
 
 
 class RequestScorer(StreamingJob):
-    """Appends one prediction per request to ``answers``; those without an id go to ``set_aside``."""
+    """Appends one prediction per request to ``answers``, or without an id to ``set_aside``."""
 
     def __init__(
         self, spark: SparkSession, folder: str, ratings: Ratings, method: Method = ITEM_CF

@@ -47,10 +47,10 @@ def test_prediction_by_case_number(spark, tmp_path, capsys):
     train = text_file(tmp_path / "t.csv", "u,a,1", "u,a,4", "u,a,bad", "v,a,2", "v,b,5")
     validation = text_file(tmp_path / "v.csv", "u,b,3", "u,b,3", "w,b,", "short")
     main(["predict", train, validation, "3", str(tmp_path / "out")])
-    header, *rows = csv_rows(tmp_path / "out/predictions")
+    header, *rows = csv_rows(tmp_path / "out/item_cf/predictions")
     assert header == ["user_id", "business_id", "prediction"]
     assert sorted(rows) == [["u", "b", "4.0"], ["w", "b", "5.0"]]
-    (report,) = (tmp_path / "out/report").glob("*.json")
+    (report,) = (tmp_path / "out/item_cf/report").glob("*.json")
     expected = {"method": "item_cf", "n_predictions": 2, "n_scored": 2, "rmse": 1.0}
     assert json.loads(report.read_text()) == expected
     assert "item_cf" in capsys.readouterr().out
@@ -74,7 +74,7 @@ def test_each_case_reports_on_its_own_file_and_a_rerun_keeps_the_others(
     truth = rows_of(run_sql(market_tables, f"WITH {sql.FILE_INPUTS} FROM truth"))
     expected = []
     for case, method in enumerate(["als", "user_cf", "item_cf", "item_jaccard"], start=1):
-        written = read_predictions(spark, f"{tmp_path}/case_{case}/predictions").collect()
+        written = read_predictions(spark, f"{tmp_path}/{method}/predictions").collect()
         predicted = {(u, b): value for u, b, value in written}
         squares = [(s - predicted[u, b]) ** 2 for u, b, s in truth if (u, b) in predicted]
         error = math.sqrt(sum(squares) / len(squares))
@@ -83,9 +83,9 @@ def test_each_case_reports_on_its_own_file_and_a_rerun_keeps_the_others(
     exact = run_sql(market_tables, files.JACCARD_FILE_PREDICTIONS_SQL).drop_columns("basis")
     assert_same_rows(written, exact)
 
-    before = set(tmp_path.glob("case_*/predictions/*.csv"))
+    before = set(tmp_path.glob("*/predictions/*.csv"))
     run_cases(spark, *paths, [4], str(tmp_path))
-    assert {part.parent.parent.name for part in before if not part.exists()} == {"case_4"}
+    assert {part.parent.parent.name for part in before if not part.exists()} == {"item_jaccard"}
 
 
 def test_loading_twice_leaves_the_same_tables(spark, tmp_path, capsys):

@@ -61,7 +61,7 @@ class Index:
             similarity.lsh_band_tuning,
             similarity.estimate_jaccard_for_pairs,
         )
-        self.signatures = {name: values for name, _, values in self.rows[similarity.minhash_signatures]}
+        self.signatures = {row[0]: row[2] for row in self.rows[similarity.minhash_signatures]}
 
     def agreement(self, first, second):
         return np.equal(self.signatures[first], self.signatures[second]).mean()
@@ -135,9 +135,9 @@ def test_the_file_job_finds_nearly_all_pairs_and_no_false_one(spark, medium_tabl
     assert_same_rows(report, [(len(truth), len(found), len(found), 1.0, len(found) / len(truth))])
 
 
-def test_prediction_uses_the_rated_businesses_that_share_a_band(strained, market_tables):
-    ratings, requests = training_and_validation(strained, market_tables)
-    stars = stored_ratings(market_tables)
+def test_prediction_uses_the_rated_businesses_that_share_a_band(index):
+    ratings, requests = training_and_validation(index.session, index.folder)
+    stars = stored_ratings(index.folder)
     sets = audiences(stars)
     signatures = {name: values for name, _, values in lsh.minhash_signatures(ratings).collect()}
     exact = jaccard_indices(sets)

@@ -40,7 +40,8 @@ def local_files(table) -> list[Path]:
 def test_salted_join_equals_the_plain_join(shuffling, how):
     rows = frame(shuffling, [*ROWS, (None, -1)], SCHEMA)
     table = frame(shuffling, [("hot", 1), ("hot", 2), ("k1", 3), (None, 4)], "key string, x int")
-    assert_same_rows(HotKeys.of(rows, "key").join(rows, table, "key", how), rows.join(table, "key", how))
+    salted = HotKeys.of(rows, "key").join(rows, table, "key", how)
+    assert_same_rows(salted, rows.join(table, "key", how))
 
 
 def test_salted_join_spreads_the_hot_key_over_tasks(shuffling):

@@ -164,6 +164,10 @@ def test_factor_updates_fit_the_feed_better_than_the_mean(spark, small_tables):
     rows = streams.stream_factor_updates(spark, small_tables).collect()
     vectors = {(row.axis, row.id): row.factors for row in rows}
     merged = rows_of(run_sql(small_tables, upkeep.MERGED_RATINGS_SQL))
-    fed = [(s, np.dot(vectors["user", u], vectors["business", b])) for u, b, s, o in merged if o != "kept"]
+    fed = [
+        (s, np.dot(vectors["user", u], vectors["business", b]))
+        for u, b, s, origin in merged
+        if origin != "kept"
+    ]
     stars, predictions = np.array(fed).T
     assert np.sqrt(np.mean((stars - predictions) ** 2)) < 0.6 * stars.std()

@@ -1,15 +1,17 @@
 """Nineteen ratings, small enough to follow by hand, that reach every branch of the predictors."""
 
+from itertools import combinations
+
 import pytest
 
 from corate.operators import predict, weights
 from corate.operators.evaluate import pair_quality, rmse
-from corate.operators.listed_pairs import pearson_for_pairs
+from corate.operators.listed_pairs import co_ratings, pearson_for_pairs
 from corate.operators.matrix import RatingMatrix
 from corate.operators.predict_from_weights import predict_from_weights
 from corate.operators.ratings import prepare_ratings
 from corate.operators.similarity import similar_pairs
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, rows_of
 
 STARS = {
     "u1": {"A": 5, "B": 3, "C": 4},
@@ -83,6 +85,15 @@ def test_stored_weights_predict_like_the_item_based_method(spark, matrix):
     assert_same_rows(actual, expected, tolerance=1e-6)
 
 
+def test_without_a_list_all_co_ratings_are_returned(matrix):
+    expected = [
+        (u, v, b, STARS[u][b], STARS[v][b])
+        for u, v in combinations(STARS, 2)
+        for b in STARS[u].keys() & STARS[v].keys()
+    ]
+    assert set(rows_of(co_ratings(matrix.ratings, None, "user"))) == set(expected)
+
+
 def test_rounding_noise_is_not_taken_for_a_correlation(spark):
     stars = {"flat": [3.3, 3.3, 3.3], "rising": [1.1, 2.2, 3.3], "falling": [4.7, 3.1, 1.5]}
     ratings = frame(spark, [(u, str(b), s) for u in stars for b, s in enumerate(stars[u])])
@@ -98,6 +109,7 @@ def test_any_table_can_be_prepared_and_without_an_order_repeats_are_averaged(spa
 
 def test_pair_quality_ignores_order_and_repeats(spark):
     schema = "business_id_1 string, business_id_2 string"
-    found, truth = frame(spark, ["ab", "ba", "cd"], schema), frame(spark, ["ab", "ef", "gh"], schema)
+    found = frame(spark, ["ab", "ba", "cd"], schema)
+    truth = frame(spark, ["ab", "ef", "gh"], schema)
     assert_same_rows(pair_quality(found, truth), [(3, 2, 1, 0.5, 1 / 3)])
     assert_same_rows(pair_quality(found.limit(0), truth), [(3, 0, 0, None, 0.0)])
