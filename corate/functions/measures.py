@@ -73,10 +73,13 @@ class Measure:
 
     weight: Callable[..., str]
     uses_sizes: bool
-    best_first: str
+    merit: tuple[str, ...]
 
+    @property
+    def best_first(self) -> str:
+        """SQL order of neighbours: by falling merit, then by id."""
+        return ", ".join([*(f"{term} DESC" for term in self.merit), "id_2"])
 
-JACCARD = Measure(jaccard, uses_sizes=True, best_first="weight DESC, id_2")
-PEARSON = Measure(
-    pearson_weight, uses_sizes=False, best_first=f"{billionths('weight')} DESC, n_common DESC, id_2"
-)
+
+JACCARD = Measure(jaccard, uses_sizes=True, merit=("weight",))
+PEARSON = Measure(pearson_weight, uses_sizes=False, merit=(billionths("weight"), "n_common"))

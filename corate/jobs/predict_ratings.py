@@ -1,31 +1,21 @@
 """From training and validation text to a CSV of predicted ratings and its RMSE."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from corate.jobs.common import REPLACE, logger, read_and_report
-from corate.operators.als import fit_als, predict_als
 from corate.operators.evaluate import rmse
 from corate.operators.matrix import RatingMatrix
-from corate.operators.predict import predict_item_cf, predict_item_jaccard, predict_user_cf
-from corate.operators.predict_from_weights import predict_item_lsh
+from corate.operators.predictors import PREDICTORS
 from corate.operators.ratings import PAIR, prepare_ratings
 from corate.plans.concurrency import both, side_by_side
 from corate.plans.scratch import materialize, materialize_measured
 from corate.sources.lines import HAS_IDS, accepted_lines
 from corate.sources.results import write_predictions
 
-PREDICTORS: dict[str, Callable[[RatingMatrix, DataFrame], DataFrame]] = {
-    "als": lambda ratings, requests: predict_als(fit_als(ratings), requests),
-    "user_cf": predict_user_cf,
-    "item_cf": predict_item_cf,
-    "item_jaccard": predict_item_jaccard,
-    "item_lsh": predict_item_lsh,
-}
-
 # The methods that can also be chosen by number.
 CASES = {1: "als", 2: "user_cf", 3: "item_cf", 4: "item_jaccard"}
 

@@ -17,13 +17,17 @@ from corate.operators.matrix import Vectors
 from corate.operators.overlap import ID_PAIR, SIZES, all_overlaps
 from corate.plans.ordering import numbered
 from corate.plans.scratch import materialize
-from corate.plans.skew import count_up, side, tiled_join, tiled_self_join
+from corate.plans.skew import count_up, side, spread, tiled_join, tiled_self_join
 
 
-def hub_entries(vectors: Vectors) -> DataFrame:
-    """The entries in hubs, each with its vector's ``profile``: one value or null per hub."""
+def hub_members(vectors: Vectors, *columns: str) -> DataFrame:
+    """(target, id, size, profile) and the SQL ``columns`` for each entry in a hub, the target.
+
+    A profile holds the vector's value, or null, for every hub.
+    """
+    profile = _profile(vectors, "OVER (PARTITION BY id)")
     in_hubs = vectors.entries.where(vectors.is_hub())
-    return in_hubs.selectExpr("*", _profile(vectors, "OVER (PARTITION BY id)"))
+    return in_hubs.selectExpr("feature AS target", "id", "size", profile, *columns)
 
 
 def profiles(vectors: Vectors) -> DataFrame:
@@ -84,9 +88,9 @@ def first_strangers(
     askers: DataFrame,
     members: DataFrame,
     acquainted: DataFrame,
-    measure: Measure,
+    measure: Measure | None,
     k: int,
-    condition: str,
+    condition: str = "true",
 ) -> DataFrame:
     """Enough of each asker's strangers to include the ``k`` best of them, and the asker itself.
 
@@ -96,28 +100,46 @@ def first_strangers(
 
     Members with one profile rank in the same order for any stranger: by size if the measure uses
     it, then by id. So an asker reads only the head of that queue, lengthened by the number of its
-    acquaintances there. Members' columns are returned with the suffix ``_2``.
+    acquaintances there. Without a ``measure``, the heads of all queues are returned.
+
+    The result has the sums over the hubs, and the members' columns with the suffix ``_2``.
     """
     queue_key = ["target", "profile_2"]
-    order = ["size", "id"] if measure.uses_sizes else ["id"]
+    order = ["size", "id"] if measure and measure.uses_sizes else ["id"]
     queues = materialize(numbered(members, ["target", "profile"], order, "place"))
     queued = side(queues, 2, ["target", "place"])
 
-    n_acquainted = acquainted.join(queued, ["target", "id_2"]).groupBy("id_1", *queue_key).count()
+    lengths = queues.groupBy("target", "profile").agg(*named({"id": "min(id)", "n": "count(*)"}))
+    n_known = (
+        acquainted.join(queued, ["target", "id_2"])
+        .groupBy("id_1", *queue_key)
+        .agg(F.expr("count(*) AS n_known"))
+    )
     visits = (
-        tiled_join(askers, queues.where("place = 0").select("target", "id", "profile"), ["target"])
-        .select("id_1", "size_1", "profile_1", *queue_key, *named(hub_sums(vectors)))
+        tiled_join(spread(askers, "id"), spread(lengths, "id"), ["target"])
+        .select("id_1", "size_1", "profile_1", "n_2", *queue_key, *named(hub_sums(vectors)))
         .where(f"n_common > 0 AND {condition}")
-        .join(n_acquainted, ["id_1", *queue_key], "left")
+        .join(n_known, ["id_1", *queue_key], "left")
+        .fillna(0, "n_known")
+    )
+    if measure and not measure.uses_sizes:
+        visits = _not_outranked(visits, measure, k + 1)
+    wanted = count_up(visits, f"least({k + 1} + n_known, n_2)", "place")
+    heads = wanted.join(queued, [*queue_key, "place"])
+    return heads.join(acquainted, ["target", *ID_PAIR], "left_anti")
+
+
+def _not_outranked(visits: DataFrame, measure: Measure, n_wanted: int) -> DataFrame:
+    """Where profiles alone settle the merit, skip those behind enough better strangers."""
+    order = ", ".join(f"{term} DESC" for term in measure.merit)
+    as_good, tied = (
+        f"sum(n_2 - n_known) OVER (PARTITION BY id_1, target ORDER BY {order} RANGE {start})"
+        for start in ("UNBOUNDED PRECEDING", "CURRENT ROW")
     )
-    wanted = materialize(count_up(visits, f"{k + 1} + coalesce(count, 0)", "place"))
-
-    place = [*queue_key, "place"]
-    heads = queued.join(wanted.select(*place).distinct(), place, "left_semi")
     return (
-        vectors.hot.join(wanted, heads, place)
-        .join(acquainted, ["target", *ID_PAIR], "left_anti")
-        .withColumn("weight", F.expr(measure.weight()))
+        visits.withColumn("weight", F.expr(measure.weight()))
+        .selectExpr("*", f"{as_good} - {tied} AS n_better")
+        .where(f"n_better < {n_wanted}")
     )
 
 

@@ -8,7 +8,7 @@ from corate.operators.copies import copy_groups
 from corate.operators.hubs import (
     first_hub,
     first_strangers,
-    hub_entries,
+    hub_members,
     profiles,
     summed_with_hubs,
 )
@@ -46,13 +46,13 @@ def nearest(
         pairs = materialize(pairs)
         strangers = first_strangers(
             sources,
-            _hub_members(sources),
-            _hub_members(candidates),
+            hub_members(sources),
+            hub_members(candidates),
             pairs.where("target IS NOT NULL").select("target", *ID_PAIR),
             measure,
             k,
             f"n_common >= {min_common} AND target = {first_hub(sources, 'profile_1', 'profile_2')}",
-        )
+        ).withColumn("weight", F.expr(measure.weight()))
         pairs = pairs.select(*_COLUMNS).unionByName(strangers.select(*_COLUMNS))
     eligible = pairs.where(f"id_1 != id_2 AND n_common >= {min_common} AND {condition}")
     return top_k(eligible.select(*_COLUMNS), ["id_1"], measure.best_first, k)
@@ -82,10 +82,6 @@ def _acquaintances(sources: Vectors, candidates: Vectors, measure: Measure) -> D
     return both_ways(weighted, *columns) if symmetric else weighted.select(*ID_PAIR, *columns)
 
 
-def _hub_members(vectors: Vectors) -> DataFrame:
-    return hub_entries(vectors).selectExpr("feature AS target", "id", "size", "profile")
-
-
 def _without_late_copies(vectors: Vectors, n_kept: int) -> Vectors:
     members = materialize(copy_groups(vectors))
     first = top_k(members, ["leader"], "id", n_kept)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.measures import Measure
 from corate.functions.scalars import named
-from corate.operators.hubs import first_strangers, hub_entries, hub_sums, profiles, summed_with_hubs
+from corate.operators.hubs import first_strangers, hub_members, hub_sums, profiles, summed_with_hubs
 from corate.operators.matrix import Vectors
 from corate.operators.overlap import (
     ID_PAIR,
@@ -26,7 +26,7 @@ from corate.plans import settings
 from corate.plans.concurrency import side_by_side
 from corate.plans.ordering import top_k
 from corate.plans.scratch import materialize
-from corate.plans.skew import side, tiled_join
+from corate.plans.skew import HotKeys, side, tiled_join
 
 REQUEST = ["id_1", "target"]
 _NEIGHBOR = [*REQUEST, "id_2", "vote", "n_common", "weight"]
@@ -71,12 +71,9 @@ class Neighborhoods:
             return cls(vectors, measure, listed)
 
         for_hubs = requests.where(vectors.is_hub("target")).select("id", "size", "target")
-        votes = hub_entries(vectors).selectExpr(
-            "feature AS target", "id", "size", "profile", f"{vote} AS vote"
-        )
-        askers, voters = side_by_side(
-            materialize, [for_hubs.join(profiles(vectors), "id", "left"), votes]
-        )
+        askers = for_hubs.join(profiles(vectors), "id", "left")
+        voters = hub_members(vectors, f"{vote} AS vote")
+        askers, voters = side_by_side(materialize, [askers, voters])
         listed = listed.unionByName(_acquaintances(vectors, askers, voters, measure))
         with_profile = askers.where("profile IS NOT NULL")
         if with_profile.isEmpty():
@@ -108,9 +105,10 @@ class Neighborhoods:
         corrections = self.listed.selectExpr(
             *REQUEST, "stack(2, weight, 1L, vote, hub_weight, -1L, -vote) AS (weight, n, votes)"
         )
-        kind = ["target", "profile_1", *(["size_1"] if self.measure.uses_sizes else [])]
+        kind = ["profile_1", "target", *(["size_1"] if self.measure.uses_sizes else [])]
         per_kind = added(terms(self._crowds(), kind), kind)
-        implied = self.vectors.hot.join(side(self.askers, 1, ["target"]), per_kind, kind)
+        askers = side(self.askers, 1, ["target"])
+        implied = HotKeys.of(askers, "profile_1").join(askers, per_kind, kind)
         both = terms(corrections, REQUEST).unionByName(implied.select(*REQUEST, "level", *_TALLY))
         return added(both, REQUEST).where("n_neighbors > 0")
 
@@ -125,8 +123,8 @@ class Neighborhoods:
             listed = materialize(self.listed)
             acquainted = listed.where("hub_weight IS NOT NULL").select("target", *ID_PAIR)
             strangers = first_strangers(
-                self.vectors, self.askers, self.voters, acquainted, self.measure, k, "true"
-            ).withColumnRenamed("vote_2", "vote")
+                self.vectors, self.askers, self.voters, acquainted, self.measure, k
+            ).withColumns({"vote": F.col("vote_2"), "weight": F.expr(self.measure.weight())})
             neighbors = listed.select(*_NEIGHBOR).unionByName(strangers.select(*_NEIGHBOR))
         eligible = neighbors.where(f"weight > 0 AND {condition}")
         return top_k(eligible, REQUEST, self.measure.best_first, k)

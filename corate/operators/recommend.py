@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from corate.functions.measures import JACCARD, PEARSON
 from corate.functions.scalars import billionths, named
-from corate.operators.matrix import RatingMatrix, Ratings
+from corate.operators.hubs import first_strangers, hub_members
+from corate.operators.matrix import RatingMatrix, Ratings, Vectors
 from corate.operators.nearest import nearest
+from corate.operators.overlap import ID_PAIR
+from corate.operators.ratings import AXES
 from corate.plans.ordering import numbered, top_k
 from corate.plans.scratch import materialize
 from corate.plans.skew import HotKeys, count_up
@@ -52,7 +55,13 @@ def recommend_by_user_neighbors(ratings: Ratings, k: int = 10, n_neighbors: int
         )
     )
     rated = users.entries.withColumnRenamed("feature", "business")
-    offers = matrix.hot.join(rated, neighbors, "id")
+    businesses = matrix.by("business")
+    offers = matrix.hot.join(rated, neighbors.where(f"NOT {businesses.is_hub('id')}"), "id")
+    if businesses.hubs:
+        fans = neighbors.where(businesses.is_hub("id"))
+        seen = offers.select(*AXES).union(matrix.entries.select(*AXES))
+        wanted = _worth_asking_hubs_about(businesses, fans, seen, k).join(fans, "user")
+        offers = offers.unionByName(wanted.join(rated, ["id", "business"]))
     score = "max(own_mean) + sum(weight * (value - mean)) / sum(weight)"
     return _best_unrated(matrix, offers, score, k)
 
@@ -76,6 +85,27 @@ def recommend_popular(ratings: Ratings, k: int = 10, users: DataFrame | None = N
     return HotKeys.of(lists, "place").join(lists, chart, "place").select(*LIST_COLUMNS)
 
 
+def _worth_asking_hubs_about(
+    businesses: Vectors, fans: DataFrame, seen: DataFrame, k: int
+) -> DataFrame:
+    """(user, business) for users with a very active neighbour, in place of all it has rated.
+
+    Businesses that only such neighbours offer score alike if their profiles are equal. So beside
+    those ``seen`` anyway, the first few of each profile are enough.
+    """
+    askers = fans.selectExpr(
+        "id AS target",
+        "user AS id",
+        "0L AS size",
+        f"array_repeat(1D, {len(businesses.hubs)}) AS profile",
+    )
+    known = materialize(
+        seen.toDF(*ID_PAIR).join(askers.selectExpr("target", "id AS id_1"), "id_1").distinct()
+    )
+    others = first_strangers(businesses, askers, hub_members(businesses), known, None, k)
+    return known.select(*ID_PAIR).union(others.select(*ID_PAIR)).distinct().toDF(*AXES)
+
+
 def _best_unrated(matrix: RatingMatrix, offers: DataFrame, score: str, k: int) -> DataFrame:
     # The user's own ratings join the aggregation as vetoes, which saves a shuffle of the offers.
     vetoes = matrix.entries.selectExpr("user", "business", "true AS is_rated")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, TimestampType
 
@@ -180,7 +180,7 @@ def tiled_self_join(members: DataFrame, on: Sequence[str], bound: str | None = N
     )
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """Use every task for rows that are about to fan out, however few bytes they are now."""
     return rows.repartition(settings.shuffle_partitions(rows.sparkSession), *columns)
 
@@ -195,7 +195,7 @@ def count_up(rows: DataFrame, stop: str, name: str) -> DataFrame:
     step = settings.hot_key_rows(rows.sparkSession)
     runs = rows.selectExpr("*", f"explode(sequence(0L, {stop} - 1, {step})) AS _start")
     numbers = f"sequence(_start, least(_start + {step}, {stop}) - 1)"
-    runs = spread(runs, *runs.columns)
+    runs = spread(runs, F.expr(_content_hash(runs)))
     return runs.selectExpr("*", f"explode({numbers}) AS {name}").drop("_start")
 
 

@@ -60,19 +60,23 @@ def split_fields(lines: DataFrame) -> DataFrame:
     A field that is missing, empty or invalid is null. The status is the first of ``FAULTS`` that
     applies, or ``valid``. Ids keep their quotes and spaces, and further fields are ignored.
     """
-    stars = "get(fields, 2)"
-    fields = lines.selectExpr("*", "split(line_text, ',', 4) AS fields").selectExpr(
-        "*",
-        "nullif(get(fields, 0), '') AS user_id",
-        "nullif(get(fields, 1), '') AS business_id",
-        f"IF({stars} RLIKE r'{STARS_PATTERN}', try_cast({stars} AS double), NULL) AS stars",
-    )
+    parsed = f"""struct(
+        nullif(get(fields, 0), '') AS user_id,
+        nullif(get(fields, 1), '') AS business_id,
+        try_cast(IF(get(fields, 2) RLIKE r'{STARS_PATTERN}', fields[2], NULL) AS double) AS stars,
+        size(fields) AS n_fields)"""
     status = """CASE
-        WHEN size(fields) < 3 THEN 'short'
+        WHEN n_fields < 3 THEN 'short'
         WHEN user_id IS NULL OR business_id IS NULL THEN 'missing_id'
         WHEN stars IS NULL THEN 'bad_stars'
         ELSE 'valid' END"""
-    return fields.selectExpr("*", f"{status} AS status").drop("fields")
+    # Filters stop at the generator. Pushed further, each would split the line again.
+    return (
+        lines.selectExpr("*", "split(line_text, ',', 4) AS fields")
+        .selectExpr("*", f"inline(array({parsed}))")
+        .selectExpr("*", f"{status} AS status")
+        .drop("fields", "n_fields")
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from corate.operators.graph import connected_components, dense_core
+from corate.operators.predictors import PREDICTORS
 from corate.queries import evaluation, ratings
 from corate.queries import sql_parts as sql
 from tests.helpers import assert_same_rows, audiences, frame, rows_of, run_sql, stored_ratings
@@ -89,3 +90,18 @@ def test_the_blend_is_the_ridge_solution(spark, market_tables):
         for term in zip(terms, solution, [None, *map(error, features)])
     ]
     assert_same_rows(evaluation.blend_predictions(spark, market_tables), expected)
+
+
+def test_all_methods_are_judged_on_the_same_warm_rows(spark, small_tables):
+    rows = evaluation.rmse_on_warm_rows(spark, small_tables).collect()
+    actual = {method: (n, error) for method, n, error in rows}
+    assert actual.keys() == PREDICTORS.keys()
+    sources = {"user_cf": "x.prediction", "item_cf": "y.prediction", "means": "x.fallback"}
+    for method, prediction in sources.items():
+        query = f"""SELECT count(*), sqrt(avg(pow(s - {prediction}, 2)))
+            FROM truth ANTI JOIN ratings USING (u, b)
+            JOIN user_cf x USING (u, b) JOIN item_cf y USING (u, b)
+            WHERE x.basis NOT LIKE 'cold%'"""
+        assert_same_rows([actual[method]], run_sql(small_tables, f"{PREDICTED} {query}"))
+    n_warm, baseline = actual["means"]
+    assert all(n == n_warm and error < 1.5 * baseline for n, error in actual.values())
