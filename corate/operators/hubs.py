@@ -17,7 +17,7 @@ from corate.operators.matrix import Vectors
 from corate.operators.overlap import ID_PAIR, SIZES, all_overlaps
 from corate.plans.ordering import numbered
 from corate.plans.scratch import materialize
-from corate.plans.skew import count_up, side, spread, tiled_join, tiled_self_join
+from corate.plans.skew import count_up, side, tiled_join, tiled_self_join
 
 
 def hub_members(vectors: Vectors, *columns: str) -> DataFrame:
@@ -116,7 +116,7 @@ def first_strangers(
         .agg(F.expr("count(*) AS n_known"))
     )
     visits = (
-        tiled_join(spread(askers, "id"), spread(lengths, "id"), ["target"])
+        tiled_join(askers, lengths, ["target"])
         .select("id_1", "size_1", "profile_1", "n_2", *queue_key, *named(hub_sums(vectors)))
         .where(f"n_common > 0 AND {condition}")
         .join(n_known, ["id_1", *queue_key], "left")

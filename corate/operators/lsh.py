@@ -11,7 +11,7 @@ from corate.functions.measures import jaccard, jaccard_ceiling
 from corate.functions.minhash import MinHash, band_values
 from corate.functions.scalars import named
 from corate.operators.overlap import ID_PAIR, SIZED_PAIR, shared_entries, summed, with_both_sides
-from corate.operators.ratings import BUSINESS_PAIR
+from corate.operators.ratings import BUSINESS_PAIR, HAS_IDS, PAIR
 from corate.operators.similarity import check_threshold, similar_pairs
 from corate.plans import settings
 from corate.plans.scratch import materialize, materialize_measured
@@ -22,13 +22,17 @@ _AS_BUSINESSES = ("id_1 AS business_id_1", "id_2 AS business_id_2")
 
 
 def minhash_signatures(
-    raters: DataFrame, family: MinHash = MinHash(), hot: HotKeys | None = None
+    rows: DataFrame, family: MinHash = MinHash(), hot: HotKeys | None = None
 ) -> DataFrame:
-    """(business_id, n_users, signature). A big business is reduced in parts, by several tasks."""
+    """(business_id, n_users, signature) from rows that may repeat or lack an id.
+
+    A big business is reduced in parts, by several tasks.
+    """
+    pairs = rows.where(HAS_IDS).select(*PAIR)
+    raters = (hot or HotKeys.of(pairs, "business_id")).clustered(pairs, "business_id").distinct()
     hashed = raters.selectExpr("business_id", f"{family.element_hash('user_id')} AS user_hash")
-    clustered = (hot or HotKeys.of(raters, "business_id")).clustered(hashed, "business_id")
     columns = {"n_users": "count(*)", "signature": family.signature("user_hash")}
-    return clustered.groupBy("business_id").agg(*named(columns))
+    return hashed.groupBy("business_id").agg(*named(columns))
 
 
 def lsh_bands(signatures: DataFrame, family: MinHash = MinHash()) -> DataFrame:
@@ -89,13 +93,15 @@ def verified_pairs(
     band. The result is the same.
     """
     sets = _as_sets(signatures)
-    shared, crowded = _shared_bands(sets, family)
+    fresh = signatures.where("fresh") if "fresh" in signatures.columns else None
+    limit = settings.broadcast_rows(raters.sparkSession)
+    few_fresh = fresh is not None and fresh.count() * family.n_bands <= limit
+    shared, crowded = _shared_bands(sets, family, few_fresh)
     if not crowded:
         candidates = _counted(_collisions(shared))
     elif needed is not None:
         candidates = _sharing_a_band(needed, sets, family)
     else:
-        fresh = signatures.where("fresh") if "fresh" in signatures.columns else None
         exact = similar_pairs(raters, "business", threshold, involving=fresh)
         candidates = _sharing_a_band(exact.select(*BUSINESS_PAIR).toDF(*ID_PAIR), sets, family)
 
@@ -103,7 +109,7 @@ def verified_pairs(
     entries = raters.selectExpr("business_id AS id", "user_id AS feature", "1D AS value")
     hot = HotKeys.from_counts(signatures, "business_id", "n_users")
     return (
-        summed(shared_entries(entries, plausible, hot))
+        summed(shared_entries(entries, plausible, hot, few_fresh))
         .selectExpr(*_AS_BUSINESSES, f"{jaccard()} AS similarity")
         .where(F.col("similarity") >= threshold)
     )
@@ -119,11 +125,18 @@ def _as_sets(signatures: DataFrame) -> DataFrame:
     return signatures.withColumnsRenamed({"business_id": "id", "n_users": "size"})
 
 
-def _shared_bands(signatures: DataFrame, family: MinHash) -> tuple[DataFrame, bool]:
-    """The bands whose ``bucket`` holds several rows, and whether those buckets are crowded."""
+def _shared_bands(
+    signatures: DataFrame, family: MinHash, few_fresh: bool = False
+) -> tuple[DataFrame, bool]:
+    """The bands whose ``bucket`` holds several rows, and whether those buckets are crowded.
+
+    With ``few_fresh``, the fresh rows' buckets are few enough to broadcast, and only they count.
+    """
     bands = signatures.selectExpr("*", family.bands()).selectExpr(
         "*", f"xxhash64(band_rows, band, {band_values('signature')}) AS bucket"
     )
+    if few_fresh:
+        bands = bands.join(F.broadcast(bands.where("fresh").select("bucket")), "bucket", "semi")
     buckets, totals = materialize_measured(
         bands.groupBy("bucket").agg(F.expr("count(*) AS bucket_size")).where("bucket_size > 1"),
         n_buckets="count(*)",

@@ -52,11 +52,11 @@ class Vectors:
         return self.n_meetings > settings.pairs_per_row(self.entries.sparkSession) * self.n_entries
 
     @property
-    def group_bound(self) -> str:
+    def group_bound(self) -> str | int:
         """The ``bound`` for a tiled join on the feature: a constant if no group needs tiles."""
         widest = max(self.hubs.values(), default=self.widest_tail)
         fits_a_tile = widest <= settings.tile_rows(self.entries.sparkSession)
-        return str(widest) if fits_a_tile else "feature_size"
+        return widest if fits_a_tile else "feature_size"
 
     def is_hub(self, column: str = "feature") -> str:
         """SQL condition: the feature in ``column`` is a hub."""

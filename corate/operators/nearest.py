@@ -32,7 +32,7 @@ def nearest(
     """(id_1, id_2, n_common, weight, rank_no): each source's best ``k`` other vectors.
 
     Neighbours are taken from ``candidates``, by default the sources themselves. They share at
-    least ``min_common`` features and satisfy the SQL ``condition``.
+    least ``min_common`` features, and ``condition`` is SQL for a lower limit on their ``weight``.
 
     Two kinds of pair are numerous and are mostly never formed, because enough others are known to
     rank ahead of them: those with a late member of a group of copies, and those with a late

@@ -161,7 +161,8 @@ def _all_neighbors(vectors: Vectors, requests: DataFrame, measure: Measure, vote
     if vectors.n_meetings <= min(LOOKUP_COST, settings.pairs_per_row(spark)) * n_possible:
         return _weighed(possible, all_overlaps(vectors, with_self=True), measure)
     if n_possible < vectors.n_entries:
-        return _weighed(possible, listed_overlaps(vectors, possible), measure)
+        possible = materialize(possible)
+        return _weighed(possible, listed_overlaps(vectors, possible, few=True), measure)
 
     limit = settings.tile_rows(spark)
     neighbors = _among_short_vectors(vectors, requests, measure, vote, limit, most_askers)
@@ -213,7 +214,7 @@ def _among_short_vectors(
     )
     askers = vectors.hot.join(requests.select("id", "target"), short, "id")
     # Unlike a broadcast, a merge join leaves the pairs partitioned as their aggregation needs them.
-    bound = str(max(vectors.widest_tail, most_askers))
+    bound = max(vectors.widest_tail, most_askers)
     met = tiled_join(askers.hint("merge"), voters, ["target"], bound)
     overlaps = summed(intersected(met), ["target", "tile", *ID_PAIR], vote="max(vote_2)")
     return overlaps.withColumn("weight", F.expr(measure.weight())).select(*_NEIGHBOR)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from corate.functions.measures import moment_terms
 from corate.functions.scalars import named
 from corate.operators.matrix import Vectors
+from corate.plans.scratch import materialize
 from corate.plans.skew import HotKeys, side, spread, tiled_join
 
 ID_PAIR = ["id_1", "id_2"]
@@ -17,13 +18,19 @@ SIZED_PAIR = [*ID_PAIR, "size_1", "size_2"]
 SIZES = {"size_1": "max(size_1)", "size_2": "max(size_2)"}
 
 
-def shared_entries(entries: DataFrame, pairs: DataFrame, hot: HotKeys) -> DataFrame:
+def shared_entries(
+    entries: DataFrame, pairs: DataFrame, hot: HotKeys, few: bool = False
+) -> DataFrame:
     """Add a (feature, value_1, value_2) for each feature that both vectors of a listed pair have.
 
     ``entries`` has id, feature and value, and ``pairs`` has the columns ``SIZED_PAIR``. Only the
     shorter vector is walked, and the longer one is probed by (id, feature). So a pair costs the
     smaller of its sizes, and no vector is ever gathered into one row or task.
+
+    If the pairs are ``few`` beside the entries, each step is written out. Spark then knows its size
+    and can filter the entries in their scan, where it would otherwise shuffle all of them.
     """
+    staged = materialize if few else lambda rows: rows
 
     def by_size(shorter: str, longer: str) -> str:
         return f"IF(size_1 <= size_2, {shorter}, {longer})"
@@ -31,7 +38,7 @@ def shared_entries(entries: DataFrame, pairs: DataFrame, hot: HotKeys) -> DataFr
     directed = pairs.selectExpr(
         f"{by_size('id_1', 'id_2')} AS id", f"{by_size('id_2', 'id_1')} AS other", *SIZES
     )
-    walked = hot.join(entries.select("id", "feature", "value"), directed, "id")
+    walked = staged(hot.join(entries.select("id", "feature", "value"), staged(directed), "id"))
     probed = entries.selectExpr("id AS other", "feature", "value AS other_value")
     return walked.join(probed, ["other", "feature"]).selectExpr(
         f"{by_size('id', 'other')} AS id_1",
@@ -67,10 +74,10 @@ def summed(shared: DataFrame, keys: Sequence[str] = tuple(ID_PAIR), **extra: str
     return shared.groupBy(*keys).agg(*named(SIZES | sums | extra))
 
 
-def listed_overlaps(vectors: Vectors, pairs: DataFrame) -> DataFrame:
+def listed_overlaps(vectors: Vectors, pairs: DataFrame, few: bool = False) -> DataFrame:
     """The overlaps of those listed pairs that share anything, once per pair."""
     distinct = pairs.select(*SIZED_PAIR).distinct()
-    return summed(shared_entries(vectors.entries, distinct, vectors.hot))
+    return summed(shared_entries(vectors.entries, distinct, vectors.hot, few))
 
 
 def all_overlaps(vectors: Vectors, with_self: bool = False) -> DataFrame:

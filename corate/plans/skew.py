@@ -87,9 +87,10 @@ class HotKeys:
         """Bring the rows of each key together, and those of a hot key into several tasks.
 
         This goes before an aggregate whose state is much larger than a row. On scattered rows the
-        map side would shuffle one such state for nearly every row.
+        map side would shuffle one such state for nearly every row. Equal rows get the same
+        ``_salt`` column, so dropping them takes no further shuffle.
         """
-        return spread(self._salted(rows, key), key, "_salt").drop("_salt")
+        return spread(self._salted(rows, key), key, "_salt")
 
     def _salted(self, rows: DataFrame, key: str) -> DataFrame:
         salt = f"int(pmod({_content_hash(rows)}, {self._n_salts(key)}))"
@@ -123,8 +124,8 @@ def tiles(
     """Add a ``tile`` to both sides, so that two rows of a key meet in exactly one small tile.
 
     Each side of a large group is cut into blocks of about ``length`` rows, and a row is repeated
-    for every block of the other side. ``bound`` is SQL for a value that a row's group does not
-    exceed in size, which spares counting the small groups.
+    for every block of the other side. Both sides come back partitioned by key and tile. ``bound``
+    names a column that is at least the size of the row's group, which spares counting small ones.
     """
 
     def members(rows: DataFrame, n_left: int, n_right: int) -> DataFrame:
@@ -144,7 +145,8 @@ def tiles(
     def tiled(rows: DataFrame, blocks: str, numbers: str) -> DataFrame:
         block = f"pmod({_content_hash(rows)}, {blocks})"
         tile = f"explode(coalesce({numbers.format(block=block)}, array(0L))) AS tile"
-        return rows.join(grids, list(on), "left").selectExpr(*rows.columns, tile)
+        repeated = rows.join(grids, list(on), "left").selectExpr(*rows.columns, tile)
+        return spread(repeated, *on, "tile")
 
     return (
         tiled(left, "_height", "sequence({block} * _width, ({block} + 1) * _width - 1)"),
@@ -153,15 +155,23 @@ def tiles(
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], bound: str | None = None
+    left: DataFrame, right: DataFrame, on: Sequence[str], bound: str | int | None = None
 ) -> DataFrame:
-    """Many-to-many join on ``on`` and ``tile``; other columns get the suffix ``_1`` or ``_2``."""
-    left, right = tiles(left, right, on, settings.tile_rows(left.sparkSession), bound)
-    keys = [*on, "tile"]
+    """Many-to-many join on ``on`` and ``tile``; other columns get the suffix ``_1`` or ``_2``.
+
+    ``bound`` may also be a number that no group exceeds. If that fits a tile, nothing is cut.
+    """
+    length, keys = settings.tile_rows(left.sparkSession), [*on, "tile"]
+    if isinstance(bound, int) and bound <= length:
+        left, right = (rows.selectExpr("*", "0L AS tile") for rows in (left, right))
+    else:
+        left, right = tiles(left, right, on, length, bound if isinstance(bound, str) else None)
     return side(left, 1, keys).join(side(right, 2, keys), keys)
 
 
-def tiled_self_join(members: DataFrame, on: Sequence[str], bound: str | None = None) -> DataFrame:
+def tiled_self_join(
+    members: DataFrame, on: Sequence[str], bound: str | int | None = None
+) -> DataFrame:
     """Match rows that share a key and differ in ``id``, once each, with ``id_1 < id_2``.
 
     If there is a ``fresh`` column, only matches that involve a fresh row are formed.

@@ -8,7 +8,9 @@ import pytest
 
 from corate.cli import main
 from corate.jobs.predict_ratings import run_cases
-from corate.queries import files
+from corate.jobs.rating_store import RatingStore
+from corate.jobs.refresh import item_weights_table, similar_pairs_table
+from corate.queries import files, upkeep
 from corate.queries import sql_parts as sql
 from corate.sources.results import read_predictions
 from corate.sources.tables import table_path
@@ -105,3 +107,11 @@ def test_a_stream_runs_until_it_has_caught_up(spark, market_tables, tmp_path):
         main(["stream", "current-ratings", str(tmp_path)])
     main(["stream", "current-ratings", str(tmp_path), "--feed", f"{market_tables}/rating_feed*"])
     assert CurrentRatings(spark, str(tmp_path)).current.read().count() > 0
+
+
+def test_merging_builds_the_store_and_its_derived_tables(spark, market_tables, tmp_path):
+    inputs = [table_path(market_tables, name) for name in ("ratings_train", "rating_feed")]
+    main(["merge", *inputs, str(tmp_path)])
+    store = RatingStore(spark, str(tmp_path))
+    assert_same_rows(store.ratings(), run_sql(market_tables, upkeep.MERGED_RATINGS_SQL))
+    assert similar_pairs_table(store).latest() == item_weights_table(store).latest() == 1

@@ -9,6 +9,7 @@ import pytest
 from corate.functions.minhash import MinHash
 from corate.operators import lsh
 from corate.operators.predict_from_weights import predict_item_lsh
+from corate.plans.scratch import materialize
 from corate.queries import files, similarity
 from corate.queries.inputs import training_and_validation, training_raters
 from tests.helpers import (
@@ -103,6 +104,14 @@ def test_similar_pairs_are_the_candidates_that_reach_the_threshold(index):
     assert_same_rows(found, expected, tolerance=0)
 
 
+def test_a_search_for_fresh_businesses_returns_just_their_pairs(index):
+    raters = training_raters(index.session, index.folder)
+    signatures = lsh.minhash_signatures(raters).selectExpr("*", "business_id < 'copy2' AS fresh")
+    candidates = [pair for pair in collisions_of(index.signatures) if pair[0] < "copy2"]
+    expected = [(*pair, index.exact[pair]) for pair in candidates if index.exact[pair] >= 0.5]
+    assert_same_rows(lsh.verified_pairs(raters, materialize(signatures), 0.5, MinHash()), expected)
+
+
 def test_estimates_for_listed_pairs(index):
     listed = rows_of(run_sql(index.folder, "FROM business_pairs"))
     expected = []
