@@ -1,4 +1,4 @@
-"""Command line for the jobs. Spark settings come from ``spark-submit`` or its defaults file."""
+"""Command line for the jobs. Spark settings come from spark-submit or its defaults file."""
 
 import argparse
 import logging
@@ -20,6 +20,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments, and only then start Spark and run the command."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("corate").setLevel(logging.INFO)
     arguments.run(SparkSession.builder.appName("corate").getOrCreate(), arguments)
 
 

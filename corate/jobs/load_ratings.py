@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.jobs.common import REPLACE
 from corate.operators.dictionary import decode_ids, encode_ids, id_dictionary
 from corate.plans.scratch import materialize
 from corate.sources.lines import (
@@ -16,18 +15,19 @@ from corate.sources.lines import (
     read_lines,
     rejected_lines,
 )
+from corate.sources.outputs import replace_table
 
 
 def load_rating_files(spark: SparkSession, paths: Mapping[str, str], output: str) -> DataFrame:
     """Load each named dataset into ``output/ratings`` and its faulty lines into ``quarantine``.
 
-    Both tables are partitioned by dataset. Returns the stored ratings.
+    Both tables are partitioned by dataset, and a rerun replaces them. Returns the stored ratings.
     """
     parsed = _parsed_datasets(spark, paths)
     accepted = accepted_lines(parsed).drop("file_name")
-    for name, rows in (("ratings", accepted), ("quarantine", rejected_lines(parsed))):
-        rows.write.parquet(f"{output}/{name}", mode=REPLACE, partitionBy="dataset")
-    return spark.read.schema(accepted.schema).parquet(f"{output}/ratings").select(*accepted.columns)
+    replace_table(rejected_lines(parsed), f"{output}/quarantine", "dataset")
+    folder = replace_table(accepted, f"{output}/ratings", "dataset")
+    return spark.read.schema(accepted.schema).parquet(folder).select(*accepted.columns)
 
 
 def validate_rating_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

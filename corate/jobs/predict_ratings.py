@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corate.jobs.common import REPLACE, logger, read_and_report
+from corate.jobs.common import logger, read_and_report
 from corate.operators.evaluate import rmse
 from corate.operators.matrix import RatingMatrix
 from corate.operators.predictors import PREDICTORS
@@ -14,6 +14,7 @@ from corate.operators.ratings import PAIR, prepare_ratings
 from corate.plans.concurrency import both, side_by_side
 from corate.plans.scratch import materialize, materialize_measured
 from corate.sources.lines import HAS_IDS, accepted_lines
+from corate.sources.outputs import replace_table
 from corate.sources.results import write_predictions
 
 # The methods that can also be chosen by number.
@@ -42,7 +43,7 @@ def predict_ratings(
 
     Of repeated training lines the last valid one counts. Validation stars are used only for the
     RMSE, so a line without them is still predicted. Unusable lines go to ``output/rejected_lines``.
-    The output of other methods is left alone.
+    A rerun replaces the output of this method and of no other.
     """
     if method not in PREDICTORS:
         raise ValueError(f"method must be one of {list(PREDICTORS)}, not {method!r}")
@@ -67,11 +68,11 @@ def _read_inputs(
     spark: SparkSession, train_path: str, validation_path: str, output: str
 ) -> tuple[RatingMatrix, DataFrame]:
     def read_training() -> RatingMatrix:
-        lines = read_and_report(spark, train_path, f"{output}/rejected_lines/dataset=train")
+        lines = read_and_report(spark, train_path, f"{output}/rejected_lines/train")
         return RatingMatrix(prepare_ratings(accepted_lines(lines), order_by="line_no"))
 
     def read_validation() -> DataFrame:
-        lines = read_and_report(spark, validation_path, f"{output}/rejected_lines/dataset=val")
+        lines = read_and_report(spark, validation_path, f"{output}/rejected_lines/val")
         return materialize(lines.where(HAS_IDS).select(*PAIR, "stars"))
 
     return both(read_training, read_validation)
@@ -81,14 +82,14 @@ def _run(matrix: RatingMatrix, validation: DataFrame, method: str, output: str)
     predictions, written = materialize_measured(
         PREDICTORS[method](matrix, validation), n="count(*)"
     )
-    (error, n_scored), _ = both(
+    (error, n_scored), folder = both(
         rmse(predictions, validation).first,
-        lambda: write_predictions(predictions, f"{output}/{method}/predictions", mode=REPLACE),
+        lambda: write_predictions(predictions, f"{output}/{method}/predictions"),
     )
-    logger.info("%s: RMSE %s over %d validation lines", method, error, n_scored)
+    logger.info("RMSE %s over %d validation lines; predictions are in %s", error, n_scored, folder)
     report = validation.sparkSession.sql(
         "SELECT ? AS method, bigint(?) AS n_predictions, bigint(?) AS n_scored, double(?) AS rmse",
         args=[method, written["n"], n_scored, error],
     )
-    report.write.json(f"{output}/{method}/report", mode=REPLACE, ignoreNullFields=False)
+    replace_table(report, f"{output}/{method}/report")
     return PredictionRun(predictions, report)

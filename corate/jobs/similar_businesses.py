@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from corate.functions.minhash import MinHash
-from corate.jobs.common import REPLACE, read_and_report
+from corate.jobs.common import logger, read_and_report
 from corate.operators.evaluate import pair_quality
 from corate.operators.lsh import similar_businesses_lsh
 from corate.operators.ratings import distinct_pairs
@@ -24,7 +24,8 @@ def find_similar_businesses(
 ) -> DataFrame:
     """Write the pairs to ``output/pairs`` and the lines without both ids to ``rejected_lines``.
 
-    Stars play no part. MinHash banding finds the pairs, unless ``exact`` asks for all of them.
+    Stars play no part. MinHash banding finds the pairs, unless ``exact`` asks for all of them. A
+    rerun replaces both outputs.
     """
     parsed = read_and_report(spark, input_path, f"{output}/rejected_lines", needs_stars=False)
     raters = distinct_pairs(parsed.where(HAS_IDS))
@@ -33,7 +34,8 @@ def find_similar_businesses(
     else:
         found = similar_businesses_lsh(raters, threshold, family)
     pairs = materialize(found.select(*PAIR_COLUMNS))
-    write_similar_pairs(pairs, f"{output}/pairs", mode=REPLACE)
+    folder = write_similar_pairs(pairs, f"{output}/pairs")
+    logger.info("the pairs are in %s", folder)
     return pairs
 
 

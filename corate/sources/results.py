@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corate.sources.outputs import MARK_SUCCESS, current_folder, replacement_folder
+
 PAIR_COLUMNS = ("business_id_1", "business_id_2", "similarity")
 PREDICTION_COLUMNS = ("user_id", "business_id", "prediction")
 
@@ -14,37 +16,37 @@ _DIALECT = {
 }
 
 
-def write_similar_pairs(
-    pairs: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists"
-) -> None:
-    """Write pairs sorted by both ids; the part files follow that order by name.
+def write_similar_pairs(pairs: DataFrame, path: str, single_file: bool = False) -> str:
+    """Replace the output at ``path`` with the pairs, and return the folder of their files.
 
-    ``single_file`` writes through one task and suits small results only.
+    The pairs are sorted by both ids, and the files follow that order by name. ``single_file``
+    writes through one task and suits small results only.
     """
-    _write(pairs.select(*PAIR_COLUMNS).orderBy(*PAIR_COLUMNS[:2]), path, single_file, mode)
+    return _write(pairs.select(*PAIR_COLUMNS).orderBy(*PAIR_COLUMNS[:2]), path, single_file)
 
 
-def write_predictions(
-    predictions: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists"
-) -> None:
-    """Write predictions in no particular order."""
-    _write(predictions.select(*PREDICTION_COLUMNS), path, single_file, mode)
+def write_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> str:
+    """Like ``write_similar_pairs``, for predictions in no particular order."""
+    return _write(predictions.select(*PREDICTION_COLUMNS), path, single_file)
 
 
 def read_similar_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """Read a pairs file by position, however its header is spelled."""
+    """Read a job's pairs, or any CSV of pairs, by position and however its header is spelled."""
     return _read(spark, path, PAIR_COLUMNS)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Read a predictions file by position, however its header is spelled."""
+    """Like ``read_similar_pairs``, for predictions."""
     return _read(spark, path, PREDICTION_COLUMNS)
 
 
-def _write(rows: DataFrame, path: str, single_file: bool, mode: str) -> None:
-    (rows.coalesce(1) if single_file else rows).write.csv(path, mode=mode, **_DIALECT)
+def _write(rows: DataFrame, path: str, single_file: bool) -> str:
+    folder = replacement_folder(rows.sparkSession, path)
+    writer = (rows.coalesce(1) if single_file else rows).write
+    writer.options(**MARK_SUCCESS).csv(folder, **_DIALECT)
+    return folder
 
 
 def _read(spark: SparkSession, path: str, columns: tuple[str, str, str]) -> DataFrame:
-    schema = "{} string, {} string, {} double".format(*columns)
-    return spark.read.csv(path, schema=schema, multiLine=True, mode="FAILFAST", **_DIALECT)
+    reader = spark.read.schema("{} string, {} string, {} double".format(*columns))
+    return reader.csv(current_folder(spark, path), multiLine=True, mode="FAILFAST", **_DIALECT)

@@ -1,8 +1,8 @@
 """The jobs as a user runs them: from text files to output folders."""
 
 import csv
-import json
 import math
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +12,7 @@ from corate.jobs.rating_store import RatingStore
 from corate.jobs.refresh import item_weights_table, similar_pairs_table
 from corate.queries import files, upkeep
 from corate.queries import sql_parts as sql
+from corate.sources.outputs import current_folder
 from corate.sources.results import read_predictions
 from corate.sources.tables import table_path
 from corate.streaming.ratings import CurrentRatings
@@ -24,8 +25,13 @@ def text_file(path, *lines):
     return str(path)
 
 
-def csv_rows(folder):
-    """The header that all parts share, followed by their rows."""
+def table_at(spark, path):
+    return spark.read.parquet(current_folder(spark, str(path)))
+
+
+def csv_rows(spark, path):
+    """The header that all parts of an output share, followed by their rows."""
+    folder = Path(current_folder(spark, str(path)))
     parts = [list(csv.reader(part.open(newline=""))) for part in sorted(folder.glob("*.csv"))]
     (header,) = {tuple(part[0]) for part in parts}
     return [list(header), *(row for part in parts for row in part[1:])]
@@ -36,12 +42,12 @@ def test_a_rerun_replaces_the_pairs_and_nothing_else(spark, tmp_path, options):
     header = ["business_id_1", "business_id_2", "similarity"]
     source = text_file(tmp_path / "in.csv", "u,b", "u,a,none", HEADER, "v,a,3", "u,a,1", ",a,3")
     main(["similar", source, str(tmp_path), *options])
-    assert csv_rows(tmp_path / "pairs") == [header, ["a", "b", "0.5"]]
-    rejected = spark.read.parquet(str(tmp_path / "rejected_lines")).drop("file_name")
+    assert csv_rows(spark, tmp_path / "pairs") == [header, ["a", "b", "0.5"]]
+    rejected = table_at(spark, tmp_path / "rejected_lines").drop("file_name")
     assert_same_rows(rejected, [(7, ",a,3", "missing_id")])
 
     main(["similar", text_file(tmp_path / "in.csv"), str(tmp_path), *options])
-    assert csv_rows(tmp_path / "pairs") == [header]
+    assert csv_rows(spark, tmp_path / "pairs") == [header]
     assert (tmp_path / "in.csv").read_text() == HEADER
 
 
@@ -49,15 +55,14 @@ def test_prediction_by_case_number(spark, tmp_path, capsys):
     train = text_file(tmp_path / "t.csv", "u,a,1", "u,a,4", "u,a,bad", "v,a,2", "v,b,5")
     validation = text_file(tmp_path / "v.csv", "u,b,3", "u,b,3", "w,b,", "short")
     main(["predict", train, validation, "3", str(tmp_path / "out")])
-    header, *rows = csv_rows(tmp_path / "out/item_cf/predictions")
+    header, *rows = csv_rows(spark, tmp_path / "out/item_cf/predictions")
     assert header == ["user_id", "business_id", "prediction"]
     assert sorted(rows) == [["u", "b", "4.0"], ["w", "b", "5.0"]]
-    (report,) = (tmp_path / "out/item_cf/report").glob("*.json")
-    expected = {"method": "item_cf", "n_predictions": 2, "n_scored": 2, "rmse": 1.0}
-    assert json.loads(report.read_text()) == expected
+    assert_same_rows(table_at(spark, tmp_path / "out/item_cf/report"), [("item_cf", 2, 2, 1.0)])
     assert "item_cf" in capsys.readouterr().out
-    rejected = spark.read.parquet(str(tmp_path / "out/rejected_lines")).select("dataset", "reason")
-    assert_same_rows(rejected, [("train", "bad_stars"), ("val", "bad_stars"), ("val", "short")])
+    for name, reasons in {"train": ["bad_stars"], "val": ["bad_stars", "short"]}.items():
+        rejected = table_at(spark, tmp_path / "out/rejected_lines" / name)
+        assert sorted(row.reason for row in rejected.collect()) == reasons
 
 
 @pytest.mark.parametrize("case", ["0", "5", "best"])
@@ -85,18 +90,21 @@ def test_each_case_reports_on_its_own_file_and_a_rerun_keeps_the_others(
     exact = run_sql(market_tables, files.JACCARD_FILE_PREDICTIONS_SQL).drop_columns("basis")
     assert_same_rows(written, exact)
 
-    before = set(tmp_path.glob("*/predictions/*.csv"))
+    def folders():
+        return [current_folder(spark, f"{tmp_path}/{row.method}/predictions") for row in reports]
+
+    before = folders()
     run_cases(spark, *paths, [4], str(tmp_path))
-    assert {part.parent.parent.name for part in before if not part.exists()} == {"item_jaccard"}
+    assert [old != new for old, new in zip(before, folders())] == [r.case_no == 4 for r in reports]
 
 
 def test_loading_twice_leaves_the_same_tables(spark, tmp_path, capsys):
     train, validation = text_file(tmp_path / "t", "u,a,1", "u"), text_file(tmp_path / "v", "u,b,2")
     for _ in range(2):
         main(["load", train, validation, str(tmp_path / "out")])
-    ratings = spark.read.parquet(str(tmp_path / "out/ratings"))
+    ratings = table_at(spark, tmp_path / "out/ratings")
     assert_same_rows(ratings, [(2, "u", "a", 1.0, "train"), (2, "u", "b", 2.0, "val")])
-    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine")).drop("file_name")
+    quarantine = table_at(spark, tmp_path / "out/quarantine").drop("file_name")
     assert_same_rows(quarantine, [(3, "u", "short", "train")])
     main(["validate", train])
     assert train in capsys.readouterr().out
