@@ -163,7 +163,7 @@ def tiled_join(
     """
     length, keys = settings.tile_rows(left.sparkSession), [*on, "tile"]
     if isinstance(bound, int) and bound <= length:
-        left, right = (rows.selectExpr("*", "0L AS tile") for rows in (left, right))
+        left, right = (spread(rows, *on).selectExpr("*", "0L AS tile") for rows in (left, right))
     else:
         left, right = tiles(left, right, on, length, bound if isinstance(bound, str) else None)
     return side(left, 1, keys).join(side(right, 2, keys), keys)
