@@ -116,10 +116,10 @@ class FactorModel:
         new = self.hot.join(ratings.select(*PAIR, "stars"), self.lookup("user"), "user_id", "anti")
         known = self.lookup("business").select("business_id", "business_factors")
         evidence = materialize(self.hot.join(new, known, "business_id"))
-        solved = solve_factors(evidence.withColumnRenamed("user_id", "user"), "user", self.params)
+        solved = solve_factors(evidence, "user", self.params, key="user_id")
         return (
             HotKeys.of(evidence, "user_id")
-            .join(evidence, solved.withColumnRenamed("user", "user_id"), "user_id")
+            .join(evidence, solved, "user_id")
             .select(*PAIR, "stars", "user_factors", "business_factors")
         )
 
@@ -150,10 +150,10 @@ def predict_als(model: FactorModel, requests: DataFrame) -> DataFrame:
     return model.score(distinct_pairs(requests)).where(HAS_FACTORS).select(*PAIR, "prediction")
 
 
-def solve_factors(evidence: DataFrame, axis: str, params: AlsParams) -> DataFrame:
-    """The best vector for each value of the column ``axis``, given those of the other axis."""
+def solve_factors(evidence: DataFrame, axis: str, params: AlsParams, key: str = "") -> DataFrame:
+    """The best vector on ``axis`` per ``key``, by default its code, given the other axis."""
     solution = ridge_solution(f"{other_axis(axis)}_factors", "stars", params.rank, params.reg_param)
-    return evidence.groupBy(axis).agg(solution.alias(f"{axis}_factors"))
+    return evidence.groupBy(key or axis).agg(solution.alias(f"{axis}_factors"))
 
 
 def alternate(matrix: RatingMatrix, params: AlsParams) -> Iterator[DataFrame]:
