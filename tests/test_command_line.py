@@ -1,4 +1,4 @@
-"""The jobs as a user runs them: from text files to output folders."""
+"""The jobs as a user runs them. The text files, faults included, are made up for the tests."""
 
 import csv
 import math
