@@ -10,7 +10,7 @@ from corate.operators.overlap import ID_PAIR, both_ways
 from corate.operators.ratings import AXES, PAIR
 from corate.operators.similarity import similar_vectors
 from corate.plans import settings
-from corate.plans.scratch import materialize, materialize_measured
+from corate.plans.scratch import discard, materialize, materialize_measured
 from corate.plans.skew import HotKeys, broadcast_if_small, with_group_totals
 
 
@@ -24,8 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("greatest(id_1, id_2) AS high", "least(id_1, id_2) AS low")
     edges, state = _tidied(ordered.where("high != low").selectExpr("*", "true AS moved"))
     while state["n_moved"]:
-        edges, first = _tidied(_large_star(edges, state["n_edges"]))
-        edges, state = _tidied(_small_star(edges, first["n_edges"]))
+        halfway, first = _tidied(_large_star(edges, state["n_edges"]))
+        discard(edges)
+        edges, state = _tidied(_small_star(halfway, first["n_edges"]))
+        discard(halfway)
         state["n_moved"] += first["n_moved"]
     return edges.selectExpr("explode(array(high, low)) AS id", "low AS root").distinct()
 
@@ -105,8 +107,9 @@ def _tidied(edges: DataFrame) -> tuple[DataFrame, dict[str, int]]:
 
 def _with_least_neighbor(arcs: DataFrame, n_edges: int) -> DataFrame:
     least = arcs.groupBy("node").agg(F.expr("least(node, min(neighbor)) AS lowest"))
-    may_be_hot = n_edges > settings.hot_key_rows(arcs.sparkSession)
-    return (HotKeys.of(arcs, "node") if may_be_hot else HotKeys()).join(arcs, least, "node")
+    if 2 * n_edges <= settings.broadcast_rows(arcs.sparkSession):
+        return arcs.join(F.broadcast(least), "node")
+    return HotKeys.of(arcs, "node").join(arcs, least, "node")
 
 
 def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:

@@ -6,10 +6,12 @@ Parquet. That cuts its lineage, outlives any executor, and gives the optimizer i
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -18,6 +20,7 @@ from corate.sources.filesystem import locate
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,29 +44,35 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts until the enclosing scope, or else the application, ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the intermediate tables written inside the block when it ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Free the intermediate tables written inside the block when it ends.
+
+    The block gets a version of ``materialize`` for results that have to outlast it.
+    """
+    keep = partial(copy_context().run, materialize)
     folder = fresh_folder(spark, "scratch")
     filesystem, path = locate(spark, folder)
     filesystem.mkdirs(path)
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _scope_folder.reset(token)
         filesystem.delete(path, True)
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` now and return a scan of the result, in ``session`` if one is given."""
     spark = session or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.options(**options).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _written[table] = path
+    return table
 
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -72,7 +81,16 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *named(aggregates))), observation.get
 
 
-def _application_folder(spark: SparkSession) -> str:
+def discard(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once a loop has moved past them."""
+    for table in tables:
+        if table in _written:
+            filesystem, path = locate(table.sparkSession, _written.pop(table))
+            filesystem.delete(path, True)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """A folder of this application's own, which goes when the application ends."""
     key = (spark.sparkContext.applicationId, checkpoint_root(spark))
     if key not in _application_folders:
         folder = fresh_folder(spark, "scratch")

@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType, StringType, TimestampType
 
 from corate.functions.scalars import named
 from corate.plans import settings
+from corate.plans.scratch import materialize_measured
 
 # A key that misses this list holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -113,6 +114,27 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -
     return HotKeys.of(rows, keys[0]).join(rows, totals, keys)
 
 
+def counted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    width: str = "1",
+    frequency: str | None = None,
+) -> DataFrame:
+    """Store and count ``table``, then join it to ``rows``: by broadcast if it proved small.
+
+    ``width`` says in SQL for how many narrow rows one of its rows counts. ``frequency`` names its
+    column that counts the ``rows`` of each key; a shuffled join then salts the frequent keys.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    table, measured = materialize_measured(table, size=f"coalesce(sum({width}), 0)")
+    if measured["size"] <= settings.broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(table), keys, how)
+    hot = HotKeys.from_counts(table, keys[0], frequency) if frequency else HotKeys()
+    return hot.join(rows, table, keys, how)
+
+
 def side(rows: DataFrame, number: int, shared: Sequence[str] = ()) -> DataFrame:
     """Prepare ``rows`` as one side of a pair: all but the ``shared`` columns get a suffix."""
     return rows.toDF(*[name if name in shared else f"{name}_{number}" for name in rows.columns])
