@@ -89,8 +89,8 @@ def _ipv4(value: str, permutation: Permutation) -> str:
 def _date(value: str, permutation: Permutation) -> str:
     """Permutes the day itself, so that it stays linked across the ways of writing it.
 
-    With slashes the month comes first, unless the first number is over 12. Those dates are
-    permuted among the ones that can only be read that way.
+    A month or a day of one digit stays one, and a day over 12 stays over 12, so that any spelling
+    keeps its form and its reading. With slashes the month comes first, unless it cannot.
     """
     fields = re.findall(r"\w+", value)
     day_first = "/" in value and 12 < int(fields[0]) < 100
@@ -100,20 +100,20 @@ def _date(value: str, permutation: Permutation) -> str:
     names = [name[:3] if len(written["m"]) == 3 else name for name in MONTHS]
     try:
         month = int(written["m"]) if written["m"].isdigit() else names.index(written["m"]) + 1
-        day = date(int(written["y"]), month, int(written["d"])).toordinal()
+        old = date(int(written["y"]), month, int(written["d"])).toordinal()
     except ValueError:
         return value
-    if day not in DAYS:
+    if old not in DAYS:
         return value
 
-    def readable(days: list[int]) -> bool:
-        return not day_first or date.fromordinal(days[0]).day > 12
+    def form(number: int) -> tuple[bool, bool, bool]:
+        day = date.fromordinal(number)
+        return day.month > 9, day.day > 9, day.day > 12
 
-    new = date.fromordinal(*permutation.apply("date", [day], [DAYS], readable))
-    named = written["m"].isalpha()
-    padded = written["d"].startswith("0") if named else min(map(len, fields)) == 2
-    parts = {"y": str(new.year), "m": f"{new.month:0{1 + padded}}", "d": f"{new.day:0{1 + padded}}"}
-    if named:
+    (number,) = permutation.apply("date", [old], [DAYS], lambda other: form(*other) == form(old))
+    new = date.fromordinal(number)
+    parts = {key: str(n).zfill(len(written[key])) for key, n in zip("ymd", new.timetuple())}
+    if written["m"].isalpha():
         parts["m"] = names[new.month - 1]
     return re.sub(r"\w+", "{}", value).format(*map(parts.get, order))
 

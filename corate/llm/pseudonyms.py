@@ -31,7 +31,7 @@ def pseudonymize(
 
     A number that fails its checksum, or a date that the calendar lacks, stays as it is. The list
     gives the kind, and the start and length in code points of the new text. ``reverse`` turns
-    pseudonyms back into the values; a date may then gain a leading zero or lose a month's ending.
+    pseudonyms back into the values; only the name of a month may come back abbreviated.
 
     A null or empty text stays what it is, with an empty list. Long texts are searched whole, in
     linear time. Rows are rewritten one by one, so ids and repeated rows do not matter. Other

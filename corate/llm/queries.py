@@ -36,8 +36,8 @@ WITH texts AS (
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), starts AS (
-    SELECT doc_id, unnest(list_transform(range(1, len(words) - 6), i -> words[i : i + 7])) AS run,
-        unnest(range(1, len(words) - 6)) AS start
+    SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
+        unnest([words[i : i + 7] FOR i IN range(1, len(words) - 6)]) AS run
     FROM texts
 ), repeated AS (
     SELECT doc_id, start FROM starts QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
@@ -45,8 +45,7 @@ WITH texts AS (
     SELECT doc_id, count(DISTINCT start + step) AS n FROM repeated, range(8) AS steps(step)
     GROUP BY doc_id
 ), lined AS (
-    SELECT *, list_filter(string_split(text, chr(10)), l -> regexp_matches(l, '[^\x20\x09-\x0D]'))
-        AS lines
+    SELECT *, [l FOR l IN split(text, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM texts
 )
 SELECT doc_id, len(words) AS n_words,

@@ -114,7 +114,8 @@ def kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
     own = [weight * node["content"] for weight, node in zip(weights, nodes)]
     chars = [node["chars"] for node in nodes]
     mass = [importance * length for importance, length in zip(own, chars)]
-    core = mass.index(max(mass))
+    # Variety counts for more than length here, or a long template would outweigh a short article.
+    core = max(range(len(nodes)), key=lambda i: mass[i] * nodes[i]["content"] ** 2)
     holds_core, branch = {core}, [0.0] * len(nodes)
     for i, node in reversed(list(enumerate(nodes))):
         share = ATTENUATION ** node["n_styles"] if node["n_styles"] > 1 else 1
