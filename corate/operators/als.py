@@ -1,22 +1,18 @@
 """Matrix factorisation by alternating least squares: fitting, saving and scoring."""
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.functions.ridge import ridge_solution
 from corate.functions.scalars import dot, double
-from corate.operators.dictionary import encode_ids, with_codes
 from corate.operators.matrix import FALLBACK_BASIS, RatingMatrix, Ratings
 from corate.operators.ratings import AXES, PAIR, distinct_pairs, other_axis
-from corate.plans import settings
 from corate.plans.concurrency import side_by_side
-from corate.plans.scratch import materialize
+from corate.plans.scratch import discard, materialize, scratch_scope
 from corate.plans.skew import HotKeys
 
 FACTORS_SCHEMA = (
@@ -24,11 +20,6 @@ FACTORS_SCHEMA = (
 )
 HAS_FACTORS = "user_factors IS NOT NULL AND business_factors IS NOT NULL"
 
-# Spark's solver addresses users and businesses by 32-bit integers.
-MAX_BLOCKED_IDS = 2**31 - 1
-# Each pair of a user block and a business block exchanges one message; this keeps them worthwhile.
-RATINGS_PER_BLOCK_PAIR = 25_000
-
 
 @dataclass(frozen=True)
 class AlsParams:
@@ -130,19 +121,18 @@ def fit_als(ratings: Ratings, params: AlsParams = AlsParams()) -> FactorModel:
 
 
 def fit_models(ratings: Ratings, choices: Sequence[AlsParams]) -> list[FactorModel]:
-    """Fit one model for each choice of parameters, preparing the ratings once.
-
-    Spark's blocked solver is used where it fits. It keeps all ratings of one id in one task's
-    memory, so if an id has more than a block's worth, ``alternate`` takes over. Both minimise the
-    same objective.
-    """
+    """Fit one model for each choice of parameters, preparing the ratings once."""
     matrix = RatingMatrix.of(ratings)
-    block_ratings = settings.block_ratings(matrix.ratings.sparkSession)
-    if 0 < matrix.largest <= block_ratings and matrix.n_ids <= MAX_BLOCKED_IDS:
-        tables = _fit_in_blocks(matrix, choices, block_ratings)
-    else:
-        tables = [_fit_by_aggregation(matrix, params) for params in choices]
-    return [FactorModel(table, params, matrix.mean) for table, params in zip(tables, choices)]
+
+    def fit(params: AlsParams) -> FactorModel:
+        with scratch_scope(matrix.ratings.sparkSession) as keep:
+            *_, last = alternate(matrix, params)
+            table = matrix.ids.join(last, "code").selectExpr(
+                "axis", "id", "size AS n_ratings", "mean AS mean_stars", "factors"
+            )
+            return FactorModel(keep(table), params, matrix.mean)
+
+    return side_by_side(fit, choices)
 
 
 def predict_als(model: FactorModel, requests: DataFrame) -> DataFrame:
@@ -159,59 +149,24 @@ def solve_factors(evidence: DataFrame, axis: str, params: AlsParams, key: str =
 def alternate(matrix: RatingMatrix, params: AlsParams) -> Iterator[DataFrame]:
     """Yield the (code, factors) of both axes after each iteration, computed by joins and sums.
 
-    Businesses start from small positive values that depend only on their id and the seed.
+    Businesses start from small positive values that depend only on their id and the seed. So the
+    result does not depend on the size of the data or the cluster, and ratings that are linked to no
+    others change no other vector. Spark's own ``ALS`` has neither property, and holds all ratings
+    of an id in one task.
+
+    An iteration writes only the business vectors. What it yields is valid until the next is asked
+    for, since the loop keeps just the last two tables.
     """
     draws = (f"0.5 + xxhash64(business_id, {params.seed}, {i}) / 2e19" for i in range(params.rank))
     start = f"array({', '.join(draws)}) AS business_factors"
-    businesses = matrix.lookup("business").selectExpr("business", start)
+    previous = businesses = matrix.lookup("business").selectExpr("business", start)
     entries = matrix.entries.select(*AXES, "stars")
     with (
         matrix.hot.repeated_join(entries, "user", matrix.n_ids) as with_users,
         matrix.hot.repeated_join(entries, "business", matrix.n_ids) as with_businesses,
     ):
         for _ in range(params.iterations):
-            users = materialize(solve_factors(with_businesses(businesses), "user", params))
+            discard(previous)
+            previous, users = businesses, solve_factors(with_businesses(businesses), "user", params)
             businesses = materialize(solve_factors(with_users(users), "business", params))
             yield users.union(businesses).toDF("code", "factors")
-
-
-def _fit_by_aggregation(matrix: RatingMatrix, params: AlsParams) -> DataFrame:
-    *_, last = alternate(matrix, params)
-    return _as_model_table(matrix.ids.join(last, "code"))
-
-
-def _fit_in_blocks(
-    matrix: RatingMatrix, choices: Sequence[AlsParams], block_ratings: int
-) -> list[DataFrame]:
-    dictionary = materialize(with_codes(matrix.ids.drop("code")))
-    coded = materialize(encode_ids(matrix.ratings, dictionary, matrix.hot))
-    # The starting vectors depend on the blocks, so their number follows the data, not the cluster.
-    worthwhile = 2 ** round(math.log2(matrix.n_ratings / RATINGS_PER_BLOCK_PAIR) / 2)
-    n_blocks = math.ceil(max(worthwhile, matrix.n_ratings / block_ratings))
-
-    def fit(params: AlsParams) -> DataFrame:
-        model = ALS(
-            rank=params.rank,
-            maxIter=params.iterations,
-            regParam=params.reg_param,
-            seed=params.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            userCol="user_code",
-            itemCol="business_code",
-            ratingCol="stars",
-        ).fit(coded)
-        users, businesses = (
-            side.selectExpr(f"'{axis}' AS axis", "id AS code", "features AS factors")
-            for axis, side in zip(AXES, (model.userFactors, model.itemFactors))
-        )
-        return _as_model_table(dictionary.join(users.union(businesses), ["axis", "code"]))
-
-    return side_by_side(fit, choices)
-
-
-def _as_model_table(ids: DataFrame) -> DataFrame:
-    factors = "cast(factors AS array<double>) AS factors"
-    return materialize(
-        ids.selectExpr("axis", "id", "size AS n_ratings", "mean AS mean_stars", factors)
-    )

@@ -31,8 +31,3 @@ def pairs_per_row(spark: SparkSession) -> float:
 def max_hubs(spark: SparkSession) -> int:
     """The most users, and the most businesses, that are treated as hubs."""
     return int(spark.conf.get("spark.corate.maxHubs", "32"))
-
-
-def block_ratings(spark: SparkSession) -> int:
-    """The most ratings that one block of the factor solver should hold in memory."""
-    return int(spark.conf.get("spark.corate.blockRatings", "4000000"))

@@ -65,17 +65,17 @@ def vectors(results):
     return vectors_of(results[factors.als_factors])
 
 
-def test_the_fit_is_close_and_each_user_vector_is_optimal(results, stars, vectors):
+def test_the_fit_is_close_and_each_business_vector_is_optimal(results, stars, vectors):
     users, businesses = vectors
     errors = [s - users[u] @ businesses[b] for (u, b), s in stars.items()]
     assert root_mean_square(errors) < 0.6 * np.std(list(stars.values()))
     evidence = defaultdict(list)
     for (u, b), s in stars.items():
-        evidence[u].append((businesses[b], s))
+        evidence[b].append((users[u], s))
     for row in results[factors.als_factors]:
-        if row.axis == "user":
+        if row.axis == "business":
             assert row.n_ratings == len(evidence[row.id])
-            assert row.factors == pytest.approx(ridge(evidence[row.id]), abs=1e-3)
+            assert row.factors == pytest.approx(ridge(evidence[row.id]), abs=1e-9)
 
 
 def test_the_file_job_predicts_just_the_warm_pairs_and_beats_chance(results, medium_tables):
@@ -135,14 +135,27 @@ def test_the_grid_reports_true_errors_and_marks_the_lowest(results, stars, vecto
     assert best.val_rmse == min(row.val_rmse for row in rows.values()) < best.baseline_rmse
 
 
-def test_the_loss_never_rises(results, stars):
+def test_the_loss_never_rises_and_the_curve_ends_at_the_model(results, stars, vectors):
+    users, businesses = vectors
     curve = sorted(results[factors.als_training_curve])
     assert [row.round_no for row in curve] == list(range(1, 16))
     assert all(later.loss <= earlier.loss for earlier, later in zip(curve, curve[1:]))
     assert curve[-1].train_rmse < 0.6 * np.std(list(stars.values()))
+    errors = [s - users[u] @ businesses[b] for (u, b), s in stars.items()]
+    assert curve[-1].train_rmse == pytest.approx(root_mean_square(errors), rel=1e-9)
+
+
+def test_neither_settings_nor_unrelated_ratings_move_a_vector(spark, strained, market_tables):
+    rows = [(*pair, stars) for pair, stars in stored_ratings(market_tables).items()]
+    unrelated = [(f"0 user {n}", f"0 business {n}", 1.0) for n in range(3)]
+    plain, padded = (
+        fit_als(table, AlsParams(iterations=4)).factors
+        for table in (frame(spark, rows), frame(strained, rows + unrelated).repartition(5))
+    )
+    assert_same_rows(padded.where("id NOT LIKE '0 %'"), plain, tolerance=1e-7)
 
 
-def test_the_curve_ends_at_the_model_fitted_for_oversized_ids(strained, market_tables):
+def test_the_curve_and_the_model_agree_where_hot_ids_are_split(strained, market_tables):
     params, stars = AlsParams(iterations=2), stored_ratings(market_tables)
     ratings, validation = training_and_validation(strained, market_tables)
     users, businesses = vectors_of(fit_als(ratings, params).factors.collect())
