@@ -26,8 +26,8 @@ def load_rating_files(spark: SparkSession, paths: Mapping[str, str], output: str
     parsed = _parsed_datasets(spark, paths)
     accepted = accepted_lines(parsed).drop("file_name")
     replace_table(rejected_lines(parsed), f"{output}/quarantine", "dataset")
-    folder = replace_table(accepted, f"{output}/ratings", "dataset")
-    return spark.read.schema(accepted.schema).parquet(folder).select(*accepted.columns)
+    replace_table(accepted, f"{output}/ratings", "dataset")
+    return spark.read.schema(accepted.schema).parquet(f"{output}/ratings").select(*accepted.columns)
 
 
 def validate_rating_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

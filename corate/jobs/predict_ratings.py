@@ -42,12 +42,13 @@ def predict_ratings(
     """Predict every validation pair into ``output/<method>/predictions``, beside a ``report``.
 
     Of repeated training lines the last valid one counts. Validation stars are used only for the
-    RMSE, so a line without them is still predicted. Unusable lines go to ``output/rejected_lines``.
+    RMSE, so a line without them is still predicted. Unusable lines go to ``rejected_lines`` there.
     A rerun replaces the output of this method and of no other.
     """
     if method not in PREDICTORS:
         raise ValueError(f"method must be one of {list(PREDICTORS)}, not {method!r}")
-    return _run(*_read_inputs(spark, train_path, validation_path, output), method, output)
+    inputs = _read_inputs(spark, train_path, validation_path, [f"{output}/{method}"])
+    return _run(*inputs, method, output)
 
 
 def run_cases(
@@ -55,7 +56,8 @@ def run_cases(
 ) -> DataFrame:
     """Like ``predict_ratings`` for several numbered methods; returns their reports."""
     methods = {case_no: method_for_case(case_no) for case_no in cases}
-    matrix, validation = _read_inputs(spark, train_path, validation_path, output)
+    folders = [f"{output}/{method}" for method in methods.values()]
+    matrix, validation = _read_inputs(spark, train_path, validation_path, folders)
 
     def run(case_no: int) -> DataFrame:
         report = _run(matrix, validation, methods[case_no], output).report
@@ -65,15 +67,17 @@ def run_cases(
 
 
 def _read_inputs(
-    spark: SparkSession, train_path: str, validation_path: str, output: str
+    spark: SparkSession, train_path: str, validation_path: str, folders: Sequence[str]
 ) -> tuple[RatingMatrix, DataFrame]:
+    def read(name: str, path: str) -> DataFrame:
+        return read_and_report(spark, path, [f"{own}/rejected_lines/{name}" for own in folders])
+
     def read_training() -> RatingMatrix:
-        lines = read_and_report(spark, train_path, f"{output}/rejected_lines/train")
-        return RatingMatrix(prepare_ratings(accepted_lines(lines), order_by="line_no"))
+        lines = accepted_lines(read("train", train_path))
+        return RatingMatrix(prepare_ratings(lines, order_by="line_no"))
 
     def read_validation() -> DataFrame:
-        lines = read_and_report(spark, validation_path, f"{output}/rejected_lines/val")
-        return materialize(lines.where(HAS_IDS).select(*PAIR, "stars"))
+        return materialize(read("val", validation_path).where(HAS_IDS).select(*PAIR, "stars"))
 
     return both(read_training, read_validation)
 
@@ -82,9 +86,9 @@ def _run(matrix: RatingMatrix, validation: DataFrame, method: str, output: str)
     predictions, written = materialize_measured(
         PREDICTORS[method](matrix, validation), n="count(*)"
     )
-    (error, n_scored), folder = both(
-        rmse(predictions, validation).first,
-        lambda: write_predictions(predictions, f"{output}/{method}/predictions"),
+    folder = f"{output}/{method}/predictions"
+    (error, n_scored), _ = both(
+        rmse(predictions, validation).first, lambda: write_predictions(predictions, folder)
     )
     logger.info("RMSE %s over %d validation lines; predictions are in %s", error, n_scored, folder)
     report = validation.sparkSession.sql(

@@ -27,15 +27,14 @@ def find_similar_businesses(
     Stars play no part. MinHash banding finds the pairs, unless ``exact`` asks for all of them. A
     rerun replaces both outputs.
     """
-    parsed = read_and_report(spark, input_path, f"{output}/rejected_lines", needs_stars=False)
+    parsed = read_and_report(spark, input_path, [f"{output}/rejected_lines"], needs_stars=False)
     raters = distinct_pairs(parsed.where(HAS_IDS))
     if exact:
         found = similar_pairs(raters, "business", threshold)
     else:
         found = similar_businesses_lsh(raters, threshold, family)
     pairs = materialize(found.select(*PAIR_COLUMNS))
-    folder = write_similar_pairs(pairs, f"{output}/pairs")
-    logger.info("the pairs are in %s", folder)
+    write_similar_pairs(pairs, f"{output}/pairs")
     return pairs
 
 

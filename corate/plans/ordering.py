@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from corate.plans.scratch import materialize
@@ -73,3 +73,11 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame
     """
     rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
     return rows.selectExpr("*", f"{rank} AS rank_no").where(f"rank_no <= {k}")
+
+
+def first_rows(rows: DataFrame, order: Sequence[str | Column], n: int) -> list[Row]:
+    """The first ``n`` rows by ``order``, and no others, on the driver.
+
+    ``take`` would send it ``n`` rows of every partition. Here a task merges those instead.
+    """
+    return rows.orderBy(*order).limit(n).coalesce(1).collect()

@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType, StringType, TimestampType
 
 from corate.functions.scalars import named
 from corate.plans import settings
+from corate.plans.ordering import first_rows
 from corate.plans.scratch import materialize_measured
 
 # A key that misses this list holds under a thousandth of the rows.
@@ -48,7 +49,7 @@ class HotKeys:
     def _heaviest(cls, counts: DataFrame) -> "HotKeys":
         spark = counts.sparkSession
         heavy = counts.where(f"count > {settings.hot_key_rows(spark)}")
-        return cls.from_hashes(spark, heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+        return cls.from_hashes(spark, first_rows(heavy, [F.desc("count")], MAX_HOT_KEYS))
 
     def join(
         self, rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -135,6 +136,24 @@ def counted_join(
     return hot.join(rows, table, keys, how)
 
 
+def key_filter(listed: DataFrame, *keys: str) -> Callable[..., DataFrame]:
+    """A function that keeps the rows whose ``keys`` occur in ``listed``, or with ``anti`` the rest.
+
+    The distinct keys are stored and counted once. Few of them filter a table in its scan, and many
+    are joined with the table's hot keys salted. ``on`` gives the table's names for the keys.
+    """
+    distinct, found = materialize_measured(listed.select(*keys).distinct(), n_keys="count(*)")
+
+    def filtered(rows: DataFrame, on: Sequence[str] = keys, how: str = "semi") -> DataFrame:
+        if found["n_keys"] <= settings.broadcast_rows(rows.sparkSession):
+            matched = rows.join(F.broadcast(distinct.toDF(*on)), list(on), how)
+        else:
+            matched = HotKeys.of(rows, on[0]).join(rows, distinct.toDF(*on), on, how)
+        return matched.select(*rows.columns)
+
+    return filtered
+
+
 def side(rows: DataFrame, number: int, shared: Sequence[str] = ()) -> DataFrame:
     """Prepare ``rows`` as one side of a pair: all but the ``shared`` columns get a suffix."""
     return rows.toDF(*[name if name in shared else f"{name}_{number}" for name in rows.columns])

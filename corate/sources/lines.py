@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.plans.ordering import preceding
-from corate.plans.scratch import materialize_measured
-from corate.plans.skew import broadcast_if_small
+from corate.plans.scratch import materialize
+from corate.plans.skew import counted_join
 from corate.sources.tables import LINES_SCHEMA
 
 # Valid stars: a plain decimal number, possibly padded with spaces.
@@ -39,17 +39,15 @@ def with_origin(text: DataFrame) -> DataFrame:
 def number_lines(text: DataFrame, per_file: bool = False) -> DataFrame:
     """Number the lines of ``with_origin`` from 1, file after file in the order of their names.
 
-    With ``per_file`` each file starts at 1 again. Only one row per split is sorted; the text stays
-    in the tasks that read it.
+    With ``per_file`` each file starts at 1 again. Only one row per split is sorted, and the text is
+    not shuffled. It is stored as it was scanned, because another scan may cut the files elsewhere:
+    Spark sizes splits by the cores that it has at the time.
     """
     split = ["file_name", "split"]
-    lines = text.withColumn("position", F.monotonically_increasing_id())
+    lines = materialize(text.withColumn("position", F.monotonically_increasing_id()))
     splits = lines.groupBy(*split).agg(F.min("position").alias("start"), F.count("*").alias("n"))
-    starts, totals = materialize_measured(
-        preceding(splits, ["file_name"] if per_file else [], split, sums={"n_before": "n"}),
-        n_splits="count(*)",
-    )
-    return lines.join(broadcast_if_small(starts, totals["n_splits"]), split).selectExpr(
+    starts = preceding(splits, ["file_name"] if per_file else [], split, sums={"n_before": "n"})
+    return counted_join(lines, starts, split).selectExpr(
         "n_before + position - start + 1 AS line_no", "file_name", "line_text"
     )
 

@@ -1,42 +1,43 @@
-"""Job outputs that a rerun replaces in one step.
+"""Job outputs at a fixed path, which a rerun replaces without deleting a file.
 
-Each run writes a new numbered folder inside the output's path. It becomes the output when Spark
-completes it with a ``_SUCCESS`` marker, and from then on readers see nothing of the earlier one. A
-rerun that fails leaves the earlier output in force, and no file is ever deleted.
+A run writes beside the path, in ``_<name>-runs``, and only a complete write takes the path over.
+The output that was there is kept in that folder, which Spark's readers skip for its underscore. So
+a rerun that fails leaves the earlier output in force, and one that succeeds can be undone.
 """
 
-import re
 import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corate.sources.filesystem import finished_folders
+from corate.sources.filesystem import locate
 
-# Makes a write leave its marker, even where the cluster has turned markers off.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Tells an output of this library from a folder of the user's, which is never touched.
+OWNER_MARK = "_CORATE_OUTPUT"
 
-_RUN = re.compile(r"run-(\d+)-\w+")
 
+def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Make what ``write`` puts into a new folder the output at ``path``."""
 
-def replacement_folder(spark: SparkSession, path: str) -> str:
-    """A new folder whose content, once written, replaces the output at ``path``."""
-    number = max(_runs(spark, path), default=0) + 1
-    return f"{path}/run-{number:06d}-{uuid.uuid4().hex[:8]}"
+    def at(name: str):
+        return locate(spark, name)[1]
 
+    filesystem, target = locate(spark, path)
+    target = filesystem.makeQualified(target)
+    if filesystem.exists(target) and not filesystem.exists(at(f"{target}/{OWNER_MARK}")):
+        raise FileExistsError(f"{path} exists, and is not the output of an earlier run")
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run = f"{target.getParent()}/_{target.getName()}-runs/{stamp}"
+    write(f"{run}-new")
+    filesystem.createNewFile(at(f"{run}-new/{OWNER_MARK}"))
 
-def current_folder(spark: SparkSession, path: str) -> str:
-    """Where the output at ``path`` lies now. For files that no job wrote, that is ``path``."""
-    runs = _runs(spark, path)
-    return f"{path}/{runs[max(runs)]}" if runs else path
+    moves = [(target, at(f"{run}-superseded"))] if filesystem.exists(target) else []
+    for source, destination in [*moves, (at(f"{run}-new"), target)]:
+        if not filesystem.rename(source, destination):
+            raise OSError(f"could not move {source} to {destination}")
 
 
-def replace_table(rows: DataFrame, path: str, *partition_by: str) -> str:
-    """Make ``rows`` the Parquet output at ``path``, and return the folder that holds them."""
-    folder = replacement_folder(rows.sparkSession, path)
-    rows.write.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(folder)
-    return folder
-
-
-def _runs(spark: SparkSession, path: str) -> dict[int, str]:
-    matches = (_RUN.fullmatch(name) for name in finished_folders(spark, path))
-    return {int(match[1]): match[0] for match in matches if match}
+def replace_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Make ``rows`` the Parquet output at ``path``."""
+    replace_output(rows.sparkSession, path, rows.write.partitionBy(*partition_by).parquet)

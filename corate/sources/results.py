@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corate.sources.outputs import MARK_SUCCESS, current_folder, replacement_folder
+from corate.sources.outputs import replace_output
 
 PAIR_COLUMNS = ("business_id_1", "business_id_2", "similarity")
 PREDICTION_COLUMNS = ("user_id", "business_id", "prediction")
@@ -16,18 +16,18 @@ _DIALECT = {
 }
 
 
-def write_similar_pairs(pairs: DataFrame, path: str, single_file: bool = False) -> str:
-    """Replace the output at ``path`` with the pairs, and return the folder of their files.
+def write_similar_pairs(pairs: DataFrame, path: str, single_file: bool = False) -> None:
+    """Replace the output at ``path`` with the pairs.
 
     The pairs are sorted by both ids, and the files follow that order by name. ``single_file``
     writes through one task and suits small results only.
     """
-    return _write(pairs.select(*PAIR_COLUMNS).orderBy(*PAIR_COLUMNS[:2]), path, single_file)
+    _write(pairs.select(*PAIR_COLUMNS).orderBy(*PAIR_COLUMNS[:2]), path, single_file)
 
 
-def write_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> str:
+def write_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> None:
     """Like ``write_similar_pairs``, for predictions in no particular order."""
-    return _write(predictions.select(*PREDICTION_COLUMNS), path, single_file)
+    _write(predictions.select(*PREDICTION_COLUMNS), path, single_file)
 
 
 def read_similar_pairs(spark: SparkSession, path: str) -> DataFrame:
@@ -40,13 +40,11 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, PREDICTION_COLUMNS)
 
 
-def _write(rows: DataFrame, path: str, single_file: bool) -> str:
-    folder = replacement_folder(rows.sparkSession, path)
-    writer = (rows.coalesce(1) if single_file else rows).write
-    writer.options(**MARK_SUCCESS).csv(folder, **_DIALECT)
-    return folder
+def _write(rows: DataFrame, path: str, single_file: bool) -> None:
+    writer = (rows.coalesce(1) if single_file else rows).write.options(**_DIALECT)
+    replace_output(rows.sparkSession, path, writer.csv)
 
 
 def _read(spark: SparkSession, path: str, columns: tuple[str, str, str]) -> DataFrame:
     reader = spark.read.schema("{} string, {} string, {} double".format(*columns))
-    return reader.csv(current_folder(spark, path), multiLine=True, mode="FAILFAST", **_DIALECT)
+    return reader.csv(path, multiLine=True, mode="FAILFAST", **_DIALECT)
