@@ -14,25 +14,29 @@ from pyspark.sql import functions as F
 from corate.functions.measures import MOMENTS, Measure, optional_moment_terms
 from corate.functions.scalars import named
 from corate.operators.matrix import Vectors
-from corate.operators.overlap import ID_PAIR, SIZES, all_overlaps
+from corate.operators.overlap import ID_PAIR, SIZES
 from corate.plans.ordering import numbered
 from corate.plans.scratch import materialize
-from corate.plans.skew import count_up, side, tiled_join, tiled_self_join
+from corate.plans.skew import HotKeys, count_up, side, tiled_join
 
 
-def hub_members(vectors: Vectors, *columns: str) -> DataFrame:
-    """(target, id, size, profile) and the SQL ``columns`` for each entry in a hub, the target.
+def profile_of(vectors: Vectors, window: str = "") -> str:
+    """SQL aggregate over a vector's entries: its value, or null, for every hub."""
+    values = (f"max(IF(feature = {hub}L, value, NULL)) {window}" for hub in vectors.hubs)
+    return f"array({', '.join(values)})"
 
-    A profile holds the vector's value, or null, for every hub.
-    """
-    profile = _profile(vectors, "OVER (PARTITION BY id)")
+
+def hub_members(vectors: Vectors, *columns: str) -> DataFrame:
+    """(target, id, size, profile) and the SQL ``columns`` for each entry in a hub, the target."""
+    profile = f"{profile_of(vectors, 'OVER (PARTITION BY id)')} AS profile"
     in_hubs = vectors.entries.where(vectors.is_hub())
     return in_hubs.selectExpr("feature AS target", "id", "size", profile, *columns)
 
 
 def profiles(vectors: Vectors) -> DataFrame:
     """(id, profile) for every vector that has an entry in some hub."""
-    return vectors.entries.where(vectors.is_hub()).groupBy("id").agg(F.expr(_profile(vectors)))
+    in_hubs = vectors.entries.where(vectors.is_hub())
+    return in_hubs.groupBy("id").agg(F.expr(f"{profile_of(vectors)} AS profile"))
 
 
 def hub_sums(vectors: Vectors) -> dict[str, str]:
@@ -66,23 +70,6 @@ def summed_with_hubs(
     return shared.groupBy(*keys).agg(*named(SIZES | sums | extra))
 
 
-def repeated_overlaps(vectors: Vectors) -> DataFrame:
-    """The overlaps of all pairs that share at least two features, smaller id first.
-
-    Such a pair also shares a feature that is the largest hub of neither vector, so each vector's
-    largest hub stays out of the join. What remains there grows only as the result does.
-    """
-    if not vectors.hubs:
-        return all_overlaps(vectors).where("n_common >= 2")
-    seeds = (
-        vectors.join(profiles(vectors), "left")
-        .entries.where(f"feature IS DISTINCT FROM {first_hub(vectors, 'profile')}")
-        .withColumn("value", F.expr(f"IF({vectors.is_hub()}, NULL, value)"))
-    )
-    met = tiled_self_join(materialize(seeds), ["feature"], "feature_size")
-    return summed_with_hubs(vectors, met).where("n_common >= 2")
-
-
 def first_strangers(
     vectors: Vectors,
     askers: DataFrame,
@@ -124,8 +111,11 @@ def first_strangers(
     )
     if measure and not measure.uses_sizes:
         visits = _not_outranked(visits, measure, k + 1)
-    wanted = count_up(visits, f"least({k + 1} + n_known, n_2)", "place")
-    heads = wanted.join(queued, [*queue_key, "place"])
+    wanted = count_up(materialize(visits), f"least({k + 1} + n_known, n_2)", "place")
+    # Nearly every asker wants the same first places.
+    spot = [*queue_key, "place"]
+    wanted, queued = (rows.withColumn("spot", F.xxhash64(*spot)) for rows in (wanted, queued))
+    heads = HotKeys.of(wanted, "spot").join(wanted, queued, ["spot", *spot]).drop("spot")
     return heads.join(acquainted, ["target", *ID_PAIR], "left_anti")
 
 
@@ -141,8 +131,3 @@ def _not_outranked(visits: DataFrame, measure: Measure, n_wanted: int) -> DataFr
         .selectExpr("*", f"{as_good} - {tied} AS n_better")
         .where(f"n_better < {n_wanted}")
     )
-
-
-def _profile(vectors: Vectors, window: str = "") -> str:
-    values = (f"max(IF(feature = {hub}L, value, NULL)) {window}" for hub in vectors.hubs)
-    return f"array({', '.join(values)}) AS profile"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from corate.functions.scalars import double
 from corate.operators.ratings import AXES, PAIR, mean_ratings, other_axis
 from corate.plans import settings
+from corate.plans.ordering import first_rows
 from corate.plans.scratch import materialize, materialize_measured
 from corate.plans.skew import MAX_HOT_KEYS, HotKeys
 
@@ -102,23 +103,24 @@ class RatingMatrix:
             .orderBy("axis", "id")
             .withColumn("code", F.monotonically_increasing_id()),
             n_ids="count(*)",
-            largest="coalesce(max(size), 0)",
             n_ratings="coalesce(sum(size), 0) DIV 2",
             mean="try_divide(sum(mean * size), sum(size))",
             **{axis: f"sum(IF(axis = '{axis}', size / 2 * (size - 1), 0))" for axis in AXES},
         )
         self.n_ids: int = totals["n_ids"]
         self.n_ratings: int = totals["n_ratings"]
-        self.largest: int = totals["largest"]
         self.mean: float | None = totals["mean"]
         self._meetings_in = {axis: totals[axis] or 0.0 for axis in AXES}
         self._hub_meetings = HUB_SHARE * settings.pairs_per_row(spark) * self.n_ratings
 
-        self._heaviest = (
-            self.ids.selectExpr("axis", "code", "size", "array(xxhash64(id), xxhash64(code))")
-            .orderBy(F.desc("size"), "code")
-            .take(MAX_HOT_KEYS)
+        # However many ids there are, only a fixed number can be larger than this.
+        self._light_size = self.n_ratings // (10 * MAX_HOT_KEYS)
+        heavy = self.ids.where(f"size > {self._light_size}").selectExpr(
+            "axis", "code", "size", "array(xxhash64(id), xxhash64(code))"
         )
+        self._heaviest = first_rows(heavy, [F.desc("size"), "code"], MAX_HOT_KEYS)
+        if len(self._heaviest) == MAX_HOT_KEYS:
+            self._light_size = self._heaviest[-1].size
         self.hot = HotKeys.from_hashes(
             spark, [(key, size) for _, _, size, hashes in self._heaviest for key in hashes]
         )
@@ -198,7 +200,7 @@ class RatingMatrix:
     def _size_bound(self, axis: str, skipping: int = 0) -> int:
         """A size that no id of ``axis`` exceeds, but for the ``skipping`` largest."""
         sizes = [row.size for row in self._heaviest if row.axis == axis][skipping:]
-        return sizes[0] if sizes else min((row.size for row in self._heaviest), default=0)
+        return sizes[0] if sizes else self._light_size
 
     def _axis(self, axis: str) -> DataFrame:
         return self.ids.where(f"axis = '{axis}'")

@@ -14,6 +14,7 @@ from corate.operators.hubs import (
 )
 from corate.operators.matrix import Vectors
 from corate.operators.overlap import ID_PAIR, both_ways, summed
+from corate.operators.repeated import repeated_overlaps
 from corate.plans.ordering import top_k
 from corate.plans.scratch import materialize
 from corate.plans.skew import tiled_join, tiled_self_join
@@ -38,10 +39,11 @@ def nearest(
     rank ahead of them: those with a late member of a group of copies, and those with a late
     member of a hub profile.
     """
-    candidates = candidates or sources
+    among_sources, candidates = candidates is None, candidates or sources
     if sources.tail().crowded:
         candidates = _without_late_copies(candidates, k + 1)
-    pairs = _acquaintances(sources, candidates, measure)
+    find = _close_acquaintances if among_sources and min_common > 1 else _acquaintances
+    pairs = find(sources, candidates, measure)
     if len(sources.hubs) >= min_common:
         pairs = materialize(pairs)
         strangers = first_strangers(
@@ -82,6 +84,15 @@ def _acquaintances(sources: Vectors, candidates: Vectors, measure: Measure) -> D
     return both_ways(weighted, *columns) if symmetric else weighted.select(*ID_PAIR, *columns)
 
 
+def _close_acquaintances(sources: Vectors, candidates: Vectors, measure: Measure) -> DataFrame:
+    """The ``_acquaintances`` that share two features, for candidates among the sources."""
+    if candidates is not sources:
+        sources = sources.marked(candidates.entries.select("id").distinct())
+    overlaps = repeated_overlaps(sources, with_strangers=False)
+    weighted = overlaps.withColumn("weight", F.expr(measure.weight()))
+    return both_ways(weighted, "n_common", "weight", "target")
+
+
 def _without_late_copies(vectors: Vectors, n_kept: int) -> Vectors:
     members = materialize(copy_groups(vectors))
     first = top_k(members, ["leader"], "id", n_kept)

@@ -151,10 +151,10 @@ def _all_neighbors(vectors: Vectors, requests: DataFrame, measure: Measure, vote
     compared where they meet, and only the pairs with a long vector are looked up.
     """
     spark = requests.sparkSession
-    n_possible, most_askers = (
+    n_possible, most_askers, n_targets = (
         requests.groupBy("target", "target_size")
         .count()
-        .selectExpr("coalesce(sum(count * target_size), 0)", "coalesce(max(count), 0)")
+        .selectExpr("coalesce(sum(count * target_size), 0)", "coalesce(max(count), 0)", "count(*)")
         .first()
     )
     possible = _possible_neighbors(vectors, requests, vote)
@@ -165,7 +165,7 @@ def _all_neighbors(vectors: Vectors, requests: DataFrame, measure: Measure, vote
         return _weighed(possible, listed_overlaps(vectors, possible, few=True), measure)
 
     limit = settings.tile_rows(spark)
-    neighbors = _among_short_vectors(vectors, requests, measure, vote, limit, most_askers)
+    neighbors = _among_short_vectors(vectors, requests, measure, vote, n_targets, most_askers)
     if vectors.longest <= limit:
         return neighbors
     is_long = f"size > {limit}"
@@ -204,14 +204,22 @@ def _weighed(possible: DataFrame, overlaps: DataFrame, measure: Measure) -> Data
 
 
 def _among_short_vectors(
-    vectors: Vectors, requests: DataFrame, measure: Measure, vote: str, limit: int, most_askers: int
+    vectors: Vectors,
+    requests: DataFrame,
+    measure: Measure,
+    vote: str,
+    n_targets: int,
+    most_askers: int,
 ) -> DataFrame:
-    short = materialize(packed(vectors, limit))
+    short = materialize(packed(vectors, settings.tile_rows(requests.sparkSession)))
     voters = (
         short.selectExpr("*", "inline(arrays_zip(features, values)) AS (target, value)")
         .where(f"NOT {vectors.is_hub('target')}")
         .selectExpr(*short.columns, "target", f"{vote} AS vote")
     )
+    # Each voter's row holds its whole vector, so those for targets that nobody asks about go early.
+    if n_targets <= settings.broadcast_rows(requests.sparkSession):
+        voters = voters.join(F.broadcast(requests.select("target").distinct()), "target", "semi")
     askers = vectors.hot.join(requests.select("id", "target"), short, "id")
     # Unlike a broadcast, a merge join leaves the pairs partitioned as their aggregation needs them.
     bound = max(vectors.widest_tail, most_askers)

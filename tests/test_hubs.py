@@ -4,6 +4,7 @@ The lists here are short and the stars have few values, so that many ids share a
 of each queue is never read.
 """
 
+import math
 import random
 from collections import defaultdict
 from statistics import StatisticsError, correlation, mean
@@ -16,7 +17,9 @@ from corate.operators.matrix import RatingMatrix
 from corate.operators.nearest import nearest
 from corate.operators.predict import USER_CF, Requests, predict_user_cf_top_k
 from corate.operators.recommend import recommend_by_user_neighbors
-from tests.helpers import assert_same_rows, audiences, frame, run_together
+from corate.operators.repeated import couple_matches, prepared_entries, walk_matches
+from corate.operators.weights import user_pearson_weights
+from tests.helpers import assert_same_rows, audiences, frame, run_together, session_with
 
 K = 2
 
@@ -131,3 +134,24 @@ def test_a_business_that_everyone_rated_and_asks_about_lists_no_strangers(spark)
     neighborhoods = Requests(ratings, ratings.where("business_id = 'hub'")).neighborhoods(USER_CF)
     assert neighborhoods.listed.count() == 2 * n_users
     assert_same_rows(neighborhoods.tally().groupBy("n_neighbors").count(), [(n_users, n_users)])
+
+
+@pytest.mark.parametrize("n_users", [2_000, 8_000])
+def test_users_who_share_just_one_business_are_never_paired(spark, n_users):
+    """Users sit on a grid, and each row and each column of it is a business of middling size."""
+    side = math.isqrt(n_users)
+    users = spark.range(n_users).selectExpr("id", "string(id) AS user_id", "3D AS stars")
+    visits = f"stack(2, 'row ' || (id DIV {side}), 'column ' || (id % {side})) AS business_id"
+    vectors = RatingMatrix(users.selectExpr("user_id", visits, "stars")).by("user")
+    entries = prepared_entries(vectors)
+    assert vectors.n_meetings > 20 * n_users and not vectors.hubs
+    assert all(find(vectors, entries, True).isEmpty() for find in (couple_matches, walk_matches))
+
+
+@pytest.mark.parametrize("max_hubs", [0, 1, 3])
+def test_user_weights_are_the_same_for_any_number_of_hubs(spark, max_hubs):
+    settings = {"pairsPerRow": 0, "maxHubs": max_hubs, "tileRows": 4}
+    session = session_with(spark, {f"spark.corate.{name}": n for name, n in settings.items()})
+    ratings = frame(session, [(u, *item) for u in STARS for item in STARS[u].items()])
+    expected = [(u, v, n, w) for u in STARS for v, n, w in like_minded(u) if u < v and n > 1]
+    assert_same_rows(user_pearson_weights(ratings), expected)

@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from corate.plans.concurrency import side_by_side
-from corate.plans.ordering import preceding, top_k
-from corate.plans.scratch import checkpoint_root, materialize, scratch_scope
-from corate.plans.skew import HotKeys, count_up, tiled_self_join, tiles
+from corate.plans.ordering import first_rows, preceding, top_k
+from corate.plans.scratch import checkpoint_root, discard, materialize, scratch_scope
+from corate.plans.skew import HotKeys, count_up, counted_join, key_filter, tiled_self_join, tiles
 from tests.helpers import assert_same_rows, frame, rows_of, session_with
 
 ROWS = [("hot" if n % 3 == 0 else f"k{n % 50}", n) for n in range(600)]
@@ -26,6 +26,7 @@ def shuffling(spark):
     settings = {
         "spark.corate.hotKeyRows": 12,
         "spark.corate.tileRows": 20,
+        "spark.corate.broadcastRows": 10,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
@@ -51,6 +52,36 @@ def test_salted_join_spreads_the_hot_key_over_tasks(shuffling):
     assert max(n for (key, _), n in tasks.items() if key == "hot") < 80
 
 
+@pytest.mark.parametrize("how", ["semi", "anti"])
+def test_a_long_list_of_keys_filters_without_gathering_the_hot_one(shuffling, how):
+    rows = frame(shuffling, ROWS, SCHEMA)
+    listed = rows.where("key != 'k1'" if how == "semi" else "key LIKE 'k%'")
+    filtered = key_filter(listed, "key")(rows, how=how)
+    assert_same_rows(filtered, rows.join(listed, "key", how))
+    tasks = Counter(rows_of(filtered.where("key = 'hot'").select(F.spark_partition_id())))
+    assert max(tasks.values()) < 80
+
+
+@pytest.mark.parametrize("width, broadcast", [("0", True), ("1", False)])
+def test_a_counted_table_is_broadcast_only_if_it_is_small(shuffling, capsys, width, broadcast):
+    rows = frame(shuffling, ROWS, SCHEMA)
+    counts = rows.groupBy("key").count()
+    joined = counted_join(rows, counts, "key", width=width, frequency="count")
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert ("Broadcast" in plan, "_salt" in plan) == (broadcast, not broadcast)
+    assert_same_rows(joined, rows.join(counts, "key"))
+
+
+def test_the_first_rows_reach_the_driver_from_one_task_however_many_hold_them(spark):
+    rows = spark.range(0, 1000, 1, 50).selectExpr("id % 500 AS n")
+    spark.sparkContext.setJobGroup("first rows", "first rows")
+    assert first_rows(rows, [F.desc("n")], 3) == [(499,), (499,), (498,)]
+    status = spark.sparkContext.statusTracker()
+    last_job = status.getJobInfo(max(status.getJobIdsForGroup("first rows")))
+    assert status.getStageInfo(max(last_job.stageIds)).numTasks == 1
+
+
 def test_tiles_are_small_and_a_short_side_does_not_multiply_the_long_one(shuffling):
     rows = frame(shuffling, ROWS, SCHEMA)
     for tiled in tiles(rows, rows, ["key"], 20):
@@ -116,3 +147,13 @@ def test_a_scope_frees_only_its_own_tables(spark):
         inside = [file for table in tables for file in local_files(table)]
     assert inside and not any(file.exists() for file in inside)
     assert outside.count() == 3
+
+
+def test_a_result_can_outlast_its_scope_and_only_intermediate_tables_are_discarded(spark, tmp_path):
+    with scratch_scope(spark) as keep:
+        result = keep(materialize(spark.range(3)))
+    result.write.parquet(str(tmp_path / "mine"))
+    mine, files = spark.read.parquet(str(tmp_path / "mine")), local_files(result)
+    discard(result, mine)
+    assert not any(file.exists() for file in files)
+    assert mine.count() == 3
