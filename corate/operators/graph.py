@@ -65,33 +65,30 @@ def similar_business_groups(ratings: Ratings, threshold: float = 0.5) -> DataFra
 def dense_core(ratings: Ratings, min_ratings: int = 5) -> DataFrame:
     """The largest subset of the ratings in which every user and business has ``min_ratings``.
 
-    Each pass removes the ids that fell short and lowers the degrees of their partners. It shuffles
-    only the degrees and the ratings just lost. The links that it scans are rewritten whenever half
-    of them are gone.
+    Ids that fall short are removed pass by pass, which lowers the degrees of their partners. A pass
+    writes only the ids that have lost links so far. Links and degrees are rewritten only once those
+    are a good part of all ids, and tables that the loop has moved past are freed.
     """
     matrix = RatingMatrix.of(ratings)
-    survives = f"degree >= {min_ratings}"
-    progress = {"n_falling": f"count_if(NOT {survives})", "n_links": "coalesce(sum(degree), 0)"}
     links = both_ways(matrix.entries.selectExpr("user AS id_1", "business AS id_2"))
-    degrees, state = materialize_measured(
-        matrix.ids.selectExpr("code AS id_1", "size AS degree"), **progress
-    )
-    n_scanned = state["n_links"]
-    while state["n_falling"]:
-        if 2 * state["n_links"] < n_scanned:
-            links = materialize(matrix.hot.join(links, degrees, "id_1", "left_semi"))
-            n_scanned = state["n_links"]
-        falling = broadcast_if_small(degrees.where(f"NOT {survives}"), state["n_falling"])
-        losses = matrix.hot.join(links, falling, "id_1", "left_semi")
-        degrees, state = materialize_measured(
-            degrees.where(survives)
-            .union(losses.selectExpr("id_2", "-1L"))
-            .groupBy("id_1")
-            .agg(*named({"degree": "sum(degree)", "was_alive": "max(degree) > 0"}))
-            .where("was_alive")
-            .drop("was_alive"),
-            **progress,
+    degrees, n_ids = matrix.ids.selectExpr("code AS id_1", "size AS degree"), matrix.n_ids
+    while True:
+        worn, settled = _wear_down(links, degrees, min_ratings, n_ids // 4, matrix.hot)
+        left = degrees.join(worn.select("id_1", "lost", "fallen"), "id_1", "left")
+        remaining, found = materialize_measured(
+            left.where("fallen IS NOT TRUE").selectExpr("id_1", "degree - nvl(lost, 0) AS degree"),
+            n_ids="count(*)",
         )
+        discard(worn, degrees)
+        degrees, n_ids, old_links = remaining, found["n_ids"], links
+        if settled:
+            discard(links)
+            break
+        for end in ID_PAIR:
+            alive = broadcast_if_small(degrees.selectExpr(f"id_1 AS {end}"), n_ids)
+            links = matrix.hot.join(links, alive, end, "left_semi")
+        links = materialize(links)
+        discard(old_links)
 
     core = matrix.ratings
     for axis in AXES:
@@ -100,6 +97,41 @@ def dense_core(ratings: Ratings, min_ratings: int = 5) -> DataFrame:
     return core.select(*PAIR, "stars", "user_degree", "business_degree")
 
 
+def _wear_down(
+    links: DataFrame, degrees: DataFrame, least: int, max_worn: int, hot: HotKeys
+) -> tuple[DataFrame, bool]:
+    """Run passes until no id falls, which is the flag, or else until ``max_worn`` ids are worn.
+
+    The table tells how many links each of those has ``lost``, and whether it has ``fallen`` and
+    been taken off its partners' degrees.
+    """
+    progress = {
+        "n_worn": "count(*)",
+        "n_falling": "count_if(falling)",
+        "reach": "sum(IF(falling, degree, 0))",
+    }
+    short = degrees.where(f"degree < {least}")
+    worn, state = materialize_measured(
+        short.selectExpr("*", "0L AS lost", "false AS fallen", "true AS falling"), **progress
+    )
+    while state["n_falling"]:
+        falling = broadcast_if_small(worn.where("falling").select("id_1"), state["n_falling"])
+        losses = hot.join(links, falling, "id_1", "left_semi").selectExpr("id_2", "1L", "false")
+        totals = (
+            worn.selectExpr("id_1", "lost", "fallen OR falling AS fallen")
+            .union(losses)
+            .groupBy("id_1")
+            .agg(*named({"lost": "sum(lost)", "fallen": "bool_or(fallen)"}))
+        )
+        updated = degrees.join(broadcast_if_small(totals, state["n_worn"] + state["reach"]), "id_1")
+        previous, falls = worn, F.expr(f"NOT fallen AND degree - lost < {least}")
+        worn, state = materialize_measured(updated.withColumn("falling", falls), **progress)
+        discard(previous)
+        if state["n_worn"] > max_worn:
+            break
+    return worn, not state["n_falling"]
+
+
 def _tidied(edges: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     distinct = edges.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
     return materialize_measured(distinct, n_edges="count(*)", n_moved="count_if(moved)")

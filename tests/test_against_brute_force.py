@@ -2,12 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
+from corate.operators.als import AlsParams, alternate
 from corate.operators.graph import connected_components, dense_core
+from corate.operators.matrix import RatingMatrix
 from corate.operators.predictors import PREDICTORS
+from corate.plans.scratch import scratch_path, scratch_scope
 from corate.queries import evaluation, ratings
 from corate.queries import sql_parts as sql
 from tests.helpers import assert_same_rows, audiences, frame, rows_of, run_sql, stored_ratings
@@ -37,6 +42,17 @@ def test_dense_core_unravels_a_chain_and_keeps_a_ring(spark):
     assert_same_rows(actual, [(*pair, 2.0, 2, 2) for pair in ring])
 
 
+def test_loops_keep_a_fixed_number_of_tables(spark):
+    chain = [(f"u{n}", f"b{n + step}", 1.0) for n in range(8) for step in (0, 1)]
+    matrix = RatingMatrix(frame(spark, chain))
+    with scratch_scope(spark):
+        folder = Path(urlparse(scratch_path(spark)).path).parent
+        held = [len(list(folder.iterdir())) for _ in alternate(matrix, AlsParams(iterations=4))]
+        assert held == [1, 2, 2, 2]
+        assert dense_core(matrix, 2).count() == 0
+        assert len(list(folder.iterdir())) == 3
+
+
 def test_components_of_long_chains_and_a_large_star(strained):
     shuffled = random.Random(3).sample(range(1000, 1300), 300)
     edges = [(n, n + 1) for n in range(100)] + list(zip(shuffled, shuffled[1:]))
