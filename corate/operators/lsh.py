@@ -4,20 +4,24 @@
 here: it has one hash per band, and it drops pairs that lie exactly on the threshold.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.measures import jaccard, jaccard_ceiling
 from corate.functions.minhash import MinHash, band_values
 from corate.functions.scalars import named
+from corate.operators.listings import PAGE_SIZE, pages
 from corate.operators.overlap import ID_PAIR, SIZED_PAIR, shared_entries, summed, with_both_sides
 from corate.operators.ratings import BUSINESS_PAIR, HAS_IDS, PAIR
 from corate.operators.similarity import check_threshold, similar_pairs
 from corate.plans import settings
 from corate.plans.scratch import materialize, materialize_measured
-from corate.plans.skew import HotKeys, broadcast_if_small, side, tiled_self_join, with_group_totals
+from corate.plans.skew import HotKeys, side, tiled_self_join, with_group_totals
 
 _BAND_KEY = f"array_join({band_values('signature')}, ',') AS band_key"
+_BUCKET = ["band_rows", "band", "band_key"]
 _AS_BUSINESSES = ("id_1 AS business_id_1", "id_2 AS business_id_2")
 
 
@@ -41,25 +45,34 @@ def lsh_bands(signatures: DataFrame, family: MinHash = MinHash()) -> DataFrame:
     return bands.selectExpr("business_id", "band_rows", "band", _BAND_KEY)
 
 
+def band_postings(signatures: DataFrame, family: MinHash = MinHash()) -> DataFrame:
+    """The compact band index: a row per band, with the ``bucket`` that it hashes to."""
+    return _bucketed(signatures, family).drop("signature", "band")
+
+
 def lsh_buckets(signatures: DataFrame, family: MinHash = MinHash()) -> DataFrame:
     """One row per band key that several businesses hold, with the sorted list of them.
 
-    This is a report. The search for pairs never gathers a bucket.
+    This is a report. The search for pairs never gathers a bucket. Use ``lsh_bucket_pages`` where a
+    group of copies may be too large for one row.
     """
-    shared, _ = _shared_bands(materialize(signatures), family)
     members = {"businesses": "sort_array(collect_list(business_id))", "n_businesses": "count(*)"}
-    return (
-        shared.selectExpr("*", _BAND_KEY)
-        .groupBy("band_rows", "band", "band_key")
-        .agg(*named(members))
-    )
+    return _bucket_members(signatures, family).groupBy(*_BUCKET).agg(*named(members))
+
+
+def lsh_bucket_pages(
+    signatures: DataFrame, family: MinHash = MinHash(), page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Like ``lsh_buckets``, with each list cut into pages numbered by ``page_no``."""
+    members = materialize(_bucket_members(signatures, family))
+    return pages(members, _BUCKET, "business_id", "businesses", page_size).where("n_businesses > 1")
 
 
 def lsh_candidates(signatures: DataFrame, family: MinHash = MinHash()) -> DataFrame:
     """(business_id_1, business_id_2, n_bands) for the pairs that agree on a whole band."""
     sets = _as_sets(materialize(signatures))
-    shared, crowded = _shared_bands(sets, family)
-    pairs = _candidates_among_copies(sets, family) if crowded else _counted(_collisions(shared))
+    shared = _Buckets.of(band_postings(sets, family))
+    pairs = _candidates_among_copies(sets, family) if shared.crowded else _counted(shared.pairs())
     return pairs.selectExpr(*_AS_BUSINESSES, "int(n_bands) AS n_bands")
 
 
@@ -82,11 +95,13 @@ def verified_pairs(
     threshold: float,
     family: MinHash,
     needed: DataFrame | None = None,
+    postings: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``similar_businesses_lsh``, from stored raters and signatures.
 
     If the signatures have a ``fresh`` column, only pairs with a fresh business are returned. If
-    ``needed`` lists pairs (id_1, id_2), smaller id first, others may be left out.
+    ``needed`` lists pairs (id_1, id_2), smaller id first, others may be left out. ``postings``
+    are the signatures' ``band_postings``, if those in the buckets that matter are at hand.
 
     A very active user, or many copies, fill some buckets with far too many pairs. Then the test is
     turned around: the needed pairs, or else the exactly similar ones, are checked for a common
@@ -94,11 +109,9 @@ def verified_pairs(
     """
     sets = _as_sets(signatures)
     fresh = signatures.where("fresh") if "fresh" in signatures.columns else None
-    limit = settings.broadcast_rows(raters.sparkSession)
-    few_fresh = fresh is not None and fresh.count() * family.n_bands <= limit
-    shared, crowded = _shared_bands(sets, family, few_fresh)
-    if not crowded:
-        candidates = _counted(_collisions(shared))
+    shared = _Buckets.of(_as_sets(postings or band_postings(signatures, family)))
+    if not shared.crowded:
+        candidates = _counted(shared.pairs())
     elif needed is not None:
         candidates = _sharing_a_band(needed, sets, family)
     else:
@@ -109,7 +122,7 @@ def verified_pairs(
     entries = raters.selectExpr("business_id AS id", "user_id AS feature", "1D AS value")
     hot = HotKeys.from_counts(signatures, "business_id", "n_users")
     return (
-        summed(shared_entries(entries, plausible, hot, few_fresh))
+        summed(shared_entries(entries, plausible, hot))
         .selectExpr(*_AS_BUSINESSES, f"{jaccard()} AS similarity")
         .where(F.col("similarity") >= threshold)
     )
@@ -117,39 +130,55 @@ def verified_pairs(
 
 def band_collisions(sets: DataFrame, family: MinHash) -> DataFrame:
     """One row per band on which two rows with an ``id`` and a ``signature`` agree."""
-    shared, _ = _shared_bands(sets, family)
-    return _collisions(shared)
+    return _Buckets.of(band_postings(sets, family)).pairs()
 
 
 def _as_sets(signatures: DataFrame) -> DataFrame:
     return signatures.withColumnsRenamed({"business_id": "id", "n_users": "size"})
 
 
-def _shared_bands(
-    signatures: DataFrame, family: MinHash, few_fresh: bool = False
-) -> tuple[DataFrame, bool]:
-    """The bands whose ``bucket`` holds several rows, and whether those buckets are crowded.
-
-    With ``few_fresh``, the fresh rows' buckets are few enough to broadcast, and only they count.
-    """
-    bands = signatures.selectExpr("*", family.bands()).selectExpr(
-        "*", f"xxhash64(band_rows, band, {band_values('signature')}) AS bucket"
-    )
-    if few_fresh:
-        bands = bands.join(F.broadcast(bands.where("fresh").select("bucket")), "bucket", "semi")
-    buckets, totals = materialize_measured(
-        bands.groupBy("bucket").agg(F.expr("count(*) AS bucket_size")).where("bucket_size > 1"),
-        n_buckets="count(*)",
-        pairs_per_row="coalesce(sum(bucket_size / 2 * (bucket_size - 1)) / sum(bucket_size), 0)",
-    )
-    hot = HotKeys.from_counts(buckets, "bucket", "bucket_size")
-    shared = hot.join(bands, broadcast_if_small(buckets, totals["n_buckets"]), "bucket")
-    return shared, totals["pairs_per_row"] > settings.pairs_per_row(signatures.sparkSession)
-
-
-def _collisions(shared: DataFrame) -> DataFrame:
-    members = materialize(shared.drop("signature", "band"))
-    return tiled_self_join(members, ["bucket", "band_rows"], "bucket_size")
+def _bucketed(signatures: DataFrame, family: MinHash) -> DataFrame:
+    bucket = f"xxhash64(band_rows, band, {band_values('signature')}) AS bucket"
+    return signatures.selectExpr("*", family.bands()).selectExpr("*", bucket)
+
+
+def _bucket_members(signatures: DataFrame, family: MinHash) -> DataFrame:
+    shared = _Buckets.of(_bucketed(materialize(signatures), family))
+    return shared.members.selectExpr("band_rows", "band", _BAND_KEY, "business_id")
+
+
+class _Buckets(NamedTuple):
+    """The rows that share their ``bucket``, the size of the largest, and if they are crowded."""
+
+    members: DataFrame
+    largest: int
+    crowded: bool
+
+    @classmethod
+    def of(cls, postings: DataFrame) -> "_Buckets":
+        """Count the buckets. That one pass sizes every later join."""
+        spark = postings.sparkSession
+        sizes = postings.groupBy("bucket").agg(F.expr("count(*) AS bucket_size"))
+        sizes, totals = materialize_measured(
+            sizes.where("bucket_size > 1"),
+            n_buckets="count(*)",
+            largest="coalesce(max(bucket_size), 0)",
+            n_pairs="coalesce(sum(bucket_size / 2 * (bucket_size - 1)), 0)",
+            n_members="coalesce(sum(bucket_size), 0)",
+        )
+        if totals["n_buckets"] <= settings.broadcast_rows(spark):
+            members = postings.join(F.broadcast(sizes), "bucket")
+        else:
+            hot = HotKeys.from_counts(sizes, "bucket", "bucket_size")
+            members = hot.join(postings, sizes, "bucket")
+        crowded = totals["n_pairs"] > settings.pairs_per_row(spark) * totals["n_members"]
+        return cls(members, totals["largest"], crowded)
+
+    def pairs(self) -> DataFrame:
+        """One row for every two members of a bucket."""
+        fits_a_tile = self.largest <= settings.tile_rows(self.members.sparkSession)
+        bound = self.largest if fits_a_tile else "bucket_size"
+        return tiled_self_join(materialize(self.members), ["bucket", "band_rows"], bound)
 
 
 def _counted(collisions: DataFrame) -> DataFrame:

@@ -130,11 +130,5 @@ class DailyActivity(StreamingJob):
 
 def _added_to(table: VersionedTable, rows: DataFrame, version: int, **amounts: str) -> DataFrame:
     """New totals, and the new mean, for the keys of ``table`` that occur in ``rows``."""
-    increments = rows.groupBy(*table.keys).agg(*named(amounts))
-    stored = table.lookup(rows, version - 1).select(*increments.columns)
-    return (
-        increments.union(stored)
-        .groupBy(*table.keys)
-        .agg(*named({name: f"sum({name})" for name in amounts}))
-        .withColumn("mean_stars", F.try_divide("total_stars", "n_ratings"))
-    )
+    totals = table.totals_with(rows, version - 1, **amounts)
+    return totals.withColumn("mean_stars", F.try_divide("total_stars", "n_ratings"))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corate.functions.scalars import named, root_mean_square, utc_date
+from corate.functions.scalars import utc_date
 from corate.operators.feed import GIVES_STARS, with_outcomes
 from corate.operators.matrix import RatingMatrix, Ratings
 from corate.operators.predict import ITEM_CF, Method, predict
 from corate.operators.ratings import HAS_IDS, PAIR
+from corate.plans.skew import key_filter
 from corate.sources.tables import SCHEMAS
 from corate.streaming.job import StreamingJob
 
@@ -38,7 +39,7 @@ class PredictionFeedback(StreamingJob):
 
     Run it on ``together(requests, feed)``. Either side may arrive first, and a late event may
     replace a request's outcome with an earlier one, so both sides are stored. A batch revisits
-    only the pairs that it names and the days of their requests.
+    only the pairs that it names, and adds the difference that they make to the totals of each day.
     """
 
     def __init__(
@@ -65,7 +66,7 @@ class PredictionFeedback(StreamingJob):
         )
         self.daily = self.table(
             "daily",
-            "requested_on date, n_requests bigint, n_answered bigint, rmse double",
+            "requested_on date, n_requests bigint, n_answered bigint, squares double, rmse double",
             "requested_on",
         )
 
@@ -80,22 +81,27 @@ class PredictionFeedback(StreamingJob):
         self.answers.write_changes(_answered(self.matrix, requests, self.method), version)
         self.events.write_changes(batch.where("event_id IS NOT NULL").distinct(), version)
 
-        answers, events = (
-            table.read(version).join(batch, PAIR, "left_semi")
-            for table in (self.answers, self.events)
-        )
+        named_in_batch = key_filter(batch, *PAIR)
+        answers, events = (named_in_batch(t.read(version)) for t in (self.answers, self.events))
         outcomes = with_outcomes(answers, events, self.within_hours)
         day = f"{utc_date('requested_at')} AS requested_on"
         self.outcomes.write_changes(outcomes.selectExpr("*", day), version)
 
-        figures = {
-            "n_requests": "count(*)",
-            "n_answered": "count(stars)",
-            "rmse": root_mean_square("stars - prediction"),
-        }
-        days = self.outcomes.changes(version - 1, version).select("requested_on").distinct()
-        daily = self.outcomes.read(version).groupBy("requested_on").agg(*named(figures))
-        self.daily.write_changes(daily.join(days, "requested_on"), version)
+        totals = self.daily.totals_with(
+            self.differences(version),
+            version - 1,
+            n_requests="sum(sign)",
+            n_answered="sum(IF(stars IS NULL, 0, sign))",
+            squares="coalesce(sum(sign * pow(stars - prediction, 2)), 0)",
+        )
+        rmse = "sqrt(try_divide(greatest(squares, 0), n_answered)) AS rmse"
+        self.daily.write_changes(totals.selectExpr("*", rmse), version)
+
+    def differences(self, version: int) -> DataFrame:
+        """The outcomes that ``version`` wrote, with ``sign`` 1, and those they replace, with -1."""
+        new = self.outcomes.changes(version - 1, version)
+        old = self.outcomes.lookup(new, version - 1)
+        return new.selectExpr("*", "1 AS sign").union(old.selectExpr("*", "-1"))
 
 
 def _answered(matrix: RatingMatrix, requests: DataFrame, method: Method) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams that get their input in several shuffled batches and are stopped in the middle of one."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,7 @@ from corate.operators.lsh import similar_businesses_lsh
 from corate.operators.ratings import PAIR, distinct_pairs
 from corate.queries import streams, upkeep
 from corate.queries.inputs import training_ratings
-from corate.sources.tables import read_table, stream_files, stream_text
+from corate.sources.tables import SCHEMAS, read_table, stream_files, stream_text
 from corate.sources.versioned import VersionedTable
 from corate.streaming.models import FactorUpdates, SimilarBusinesses
 from corate.streaming.ratings import (
@@ -125,17 +127,38 @@ def test_each_request_is_answered_or_set_aside_once(finished, market, market_tab
 
 def test_feedback_finds_the_earliest_outcome_whenever_it_arrives(finished, market_tables):
     expected = run_sql(market_tables, streams.DAILY_ACCURACY_SQL)
-    assert_same_rows(finished(PredictionFeedback).daily.read(), expected)
+    assert_same_rows(finished(PredictionFeedback).daily.read(N_BATCHES).drop("squares"), expected)
 
 
 def test_the_streamed_index_equals_one_built_at_once(spark, finished, market_tables):
     train, feed = (read_table(spark, market_tables, n) for n in ("ratings_train", "rating_feed"))
     raters = distinct_pairs(train.select(*PAIR).union(feed.where("NOT withdrawn").select(*PAIR)))
     expected = similar_businesses_lsh(raters).collect()
-    assert_same_rows(finished(SimilarBusinesses).pairs.read(), expected)
+    assert_same_rows(finished(SimilarBusinesses).pairs.read(N_BATCHES), expected)
     assert_same_rows(streams.stream_similar_businesses(spark, market_tables), expected)
 
 
+def test_a_batch_of_one_event_touches_no_other_day_or_business(spark, finished, market):
+    requests = [row for row in set(market["score_requests"]) if None not in row]
+    times_asked = Counter(row[1:3] for row in requests)
+    number, user, business, asked_at = min(row for row in requests if times_asked[row[1:3]] == 1)
+
+    def event(rater):
+        row = (-1, rater, business, 2.0, False, asked_at, asked_at)
+        return frame(spark, [row], SCHEMAS["rating_feed"])
+
+    version, job = N_BATCHES + 1, finished(PredictionFeedback)
+    job.apply(job.together(frame(spark, [], SCHEMAS["score_requests"]), event(user)), version)
+    regrouped = job.differences(version).select("request_id", "sign")
+    assert_same_rows(regrouped, [(number, 1), (number, -1)])
+    assert [row[0] for row in job.daily.changes(N_BATCHES, version).collect()] == [asked_at.date()]
+
+    job = finished(SimilarBusinesses)
+    job.apply(event("a new user"), version)
+    banded = job.postings.changes(N_BATCHES, version).select("business_id")
+    assert_same_rows(banded, [(business,)] * 70)
+
+
 def test_factor_updates_solve_the_touched_ids_and_leave_the_rest(finished, market_tables):
     job = finished(FactorUpdates)
     ratings = [row[:3] for row in rows_of(run_sql(market_tables, upkeep.MERGED_RATINGS_SQL))]
