@@ -3,18 +3,25 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from corate.jobs import load_ratings, predict_ratings, refresh, similar_businesses
 from corate.jobs.nightly import NightlyRefresh
 from corate.jobs.rating_store import RatingStore
-from corate.operators.ratings import prepare_ratings
+from corate.operators.als import FactorModel, fit_als
+from corate.operators.ratings import distinct_pairs, prepare_ratings
+from corate.sources.results import write_predictions
 from corate.sources.tables import read_files, stream_files, stream_text
 from corate.streaming import models, ratings, scoring
 
 Arguments = argparse.Namespace
 
+# Stream state grows with the events, so it is kept on disk unless the session says otherwise.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments, and only then start Spark and run the command."""
@@ -56,6 +63,18 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     load_ratings.load_rating_files(spark, paths, args.output)
 
 
+def _fit(spark: SparkSession, args: Arguments) -> None:
+    """Fit the factor model to stored RATINGS, and save it in the new folder MODEL."""
+    fit_als(_stored_ratings(spark, args)).save(args.model)
+
+
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Write the predictions of a saved MODEL for stored REQUESTS to OUTPUT/predictions."""
+    requests = distinct_pairs(read_files(spark, args.requests, "score_requests"))
+    scored = FactorModel.load(spark, args.model).score(requests)
+    write_predictions(scored, f"{args.output}/predictions")
+
+
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a feed into STORE, first made from RATINGS, and refresh its pairs and weights."""
     store = RatingStore(spark, args.store)
@@ -73,6 +92,16 @@ def _nightly(spark: SparkSession, args: Arguments) -> None:
     nightly.run(args.night, feed, read_files(spark, args.validation, "ratings_val")).show()
 
 
+def _revert(spark: SparkSession, args: Arguments) -> None:
+    """Back a day of the feed, or the feed of a night, out of the ratings in STORE for good."""
+    store = RatingStore(spark, args.store)
+    if args.day:
+        version = store.revert_day(args.day, args.number)
+    else:
+        version = store.revert_merge(args.night, args.number)
+    print(f"version {version} changes {store.changes(version - 1, version).count()} ratings")
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job whose tables and checkpoint lie in FOLDER."""
 
@@ -109,6 +138,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         stream = job.together(requests, arriving("feed", "rating_feed"))
     else:
         stream = arriving("feed", "rating_feed")
+    spark.conf.set(STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKSDB))
     job.start(stream, args.interval).awaitTermination()
 
 
@@ -155,12 +185,20 @@ def _parser() -> argparse.ArgumentParser:
 
     command("validate", _validate, "input")
     command("load", _load, "train", "validation", "output")
+    command("fit", _fit, "ratings", "model")
+    command("score", _score, "model", "requests", "output")
     command("merge", _merge, "ratings", "feed", "store")
 
     nightly = command("nightly", _nightly, "ratings", "feed", "validation", "store")
-    nightly.add_argument("--night", type=int, required=True, help="a rising number, as 20250331")
+    nightly.add_argument("--night", type=int, required=True, help="a rising number, as 2025033100")
     nightly.add_argument("--tolerance", type=float, default=0.02, help="allowed rise in RMSE")
 
+    revert = command("revert", _revert, "store")
+    what = revert.add_mutually_exclusive_group(required=True)
+    what.add_argument("--day", type=date.fromisoformat, help="UTC day of receipt, as 2025-03-16")
+    what.add_argument("--night", type=int, help="the number of a night or a merge")
+    revert.add_argument("--number", type=int, help="the revert's own number; by default the next")
+
     stream = command("stream", _stream)
     jobs = "load current-ratings daily-activity business-means similar factors score feedback"
     stream.add_argument("job", choices=jobs.split())

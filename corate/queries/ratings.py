@@ -73,6 +73,28 @@ def user_baskets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return train.union(val)
 
 
+BASKET_PAGES_SQL = f"""WITH rated AS (
+    SELECT 'train' AS dataset, user_id, business_id FROM ratings_train
+    UNION SELECT 'val', user_id, business_id FROM ratings_val
+    UNION SELECT 'imported', user_id, business_id FROM ratings_imported)
+SELECT dataset, user_id, page_no, list(business_id ORDER BY business_id) AS businesses, n_businesses
+FROM (SELECT *, ((row_number() OVER (basket ORDER BY business_id) - 1) // 1000)::INT AS page_no,
+             count(*) OVER basket AS n_businesses
+      FROM rated WHERE {sql.HAS_IDS} WINDOW basket AS (PARTITION BY dataset, user_id))
+GROUP BY ALL"""
+
+
+def user_baskets_paged(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each user's businesses in all three rating tables, in pages so that the most active fits."""
+    train, val, imported = (
+        listings.user_basket_pages(read_table(spark, sf_dir, f"ratings_{name}")).selectExpr(
+            f"'{name}' AS dataset", "*"
+        )
+        for name in ("train", "val", "imported")
+    )
+    return train.union(val).union(imported)
+
+
 RATER_PAGES_SQL = f"""WITH {sql.RATERS}
 SELECT b AS business_id, page_no, list(u ORDER BY u) AS users, n_users
 FROM (SELECT *, ((row_number() OVER (PARTITION BY b ORDER BY u) - 1) // 1000)::INT AS page_no,

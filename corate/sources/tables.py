@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 LINES_SCHEMA = "line_no bigint, file_name string, line_text string"
+_STORED_SCHEMA = "rating_id bigint, user_id string, business_id string, stars double"
 
 SCHEMAS = {
     "train_lines": LINES_SCHEMA,
     "val_lines": LINES_SCHEMA,
-    "ratings_train": "rating_id bigint, user_id string, business_id string, stars double",
+    "ratings_train": _STORED_SCHEMA,
+    "ratings_imported": _STORED_SCHEMA,
     "ratings_val": "user_id string, business_id string, stars double",
     "rating_feed": (
         "event_id bigint, user_id string, business_id string, stars double, withdrawn boolean, "

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.helpers import session_with
+from tests.helpers import plans_checked, session_with
 from tests.market import awkward_market, write_tables
 
 # Thousands of tiny stages finish sooner without the optimising compiler.
@@ -15,6 +15,7 @@ JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseP
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    """The session. Whatever test runs a plan that cannot scale, at any step, fails."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -31,7 +32,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    yield session
+    with plans_checked(session):
+        yield session
     session.stop()
 
 
@@ -44,7 +46,6 @@ def strained(spark) -> SparkSession:
         "spark.corate.pairsPerRow": 0,
         "spark.corate.maxHubs": 3,
         "spark.corate.broadcastRows": 10,
-        "spark.corate.blockRatings": 20,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
     }
     return session_with(spark, settings)

@@ -1,9 +1,11 @@
 """Building inputs, computing expectations by brute force, and comparing results."""
 
 import math
+import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import combinations
 from pathlib import Path
 from typing import Any
@@ -11,6 +13,7 @@ from typing import Any
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +45,28 @@ def run_together(calls: dict) -> dict[Any, Future]:
         return {key: pool.submit(call) for key, call in calls.items()}
 
 
+def planned_to_scale(table: DataFrame) -> DataFrame:
+    """Fail if the plan compares all rows with all, or calls Python row by row."""
+    plan = table._jdf.queryExecution().sparkPlan().toString()
+    assert not re.findall("CartesianProduct|NestedLoop|BatchEvalPython", plan)
+    return table
+
+
+@contextmanager
+def plans_checked(spark: SparkSession) -> Iterator[None]:
+    """Put every table that is written or fetched inside the block through ``planned_to_scale``."""
+    kind = type(spark.range(1))
+
+    def checked(action: Callable) -> Callable:
+        return lambda table: action(planned_to_scale(table))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "write", property(checked(kind.write.fget)))
+        patch.setattr(kind, "collect", checked(kind.collect))
+        patch.setattr(kind, "toArrow", checked(kind.toArrow))
+        yield
+
+
 def collect_together(spark: SparkSession, folder: str, *queries: Callable) -> dict[Any, list[Row]]:
     """The rows of each query on one folder of tables."""
     runs = run_together({query: lambda q=query: q(spark, folder).collect() for query in queries})

@@ -124,4 +124,5 @@ def awkward_market(seed: int = 7) -> dict[str, list[tuple]]:
         "score_requests": rng.sample(requests + requests[:20], 220),
         "business_pairs": [(any_business(), any_business()) for _ in range(300)],
         "user_pairs": [(any_user(), any_user()) for _ in range(300)],
+        "ratings_imported": train[:100] + [(n, "bulk", f"clone{n % 30}", 3.0) for n in range(40)],
     }

@@ -2,17 +2,15 @@
 
 import csv
 import math
-from pathlib import Path
 
 import pytest
 
-from corate.cli import main
+from corate.cli import STATE_STORE_SETTING, main
 from corate.jobs.predict_ratings import run_cases
 from corate.jobs.rating_store import RatingStore
 from corate.jobs.refresh import item_weights_table, similar_pairs_table
 from corate.queries import files, upkeep
 from corate.queries import sql_parts as sql
-from corate.sources.outputs import current_folder
 from corate.sources.results import read_predictions
 from corate.sources.tables import table_path
 from corate.streaming.ratings import CurrentRatings
@@ -26,12 +24,11 @@ def text_file(path, *lines):
 
 
 def table_at(spark, path):
-    return spark.read.parquet(current_folder(spark, str(path)))
+    return spark.read.parquet(str(path))
 
 
-def csv_rows(spark, path):
+def csv_rows(folder):
     """The header that all parts of an output share, followed by their rows."""
-    folder = Path(current_folder(spark, str(path)))
     parts = [list(csv.reader(part.open(newline=""))) for part in sorted(folder.glob("*.csv"))]
     (header,) = {tuple(part[0]) for part in parts}
     return [list(header), *(row for part in parts for row in part[1:])]
@@ -42,12 +39,13 @@ def test_a_rerun_replaces_the_pairs_and_nothing_else(spark, tmp_path, options):
     header = ["business_id_1", "business_id_2", "similarity"]
     source = text_file(tmp_path / "in.csv", "u,b", "u,a,none", HEADER, "v,a,3", "u,a,1", ",a,3")
     main(["similar", source, str(tmp_path), *options])
-    assert csv_rows(spark, tmp_path / "pairs") == [header, ["a", "b", "0.5"]]
+    assert csv_rows(tmp_path / "pairs") == [header, ["a", "b", "0.5"]]
     rejected = table_at(spark, tmp_path / "rejected_lines").drop("file_name")
     assert_same_rows(rejected, [(7, ",a,3", "missing_id")])
 
     main(["similar", text_file(tmp_path / "in.csv"), str(tmp_path), *options])
-    assert csv_rows(spark, tmp_path / "pairs") == [header]
+    assert csv_rows(tmp_path / "pairs") == [header]
+    assert spark.read.csv(str(tmp_path / "pairs"), header=True).count() == 0
     assert (tmp_path / "in.csv").read_text() == HEADER
 
 
@@ -55,16 +53,37 @@ def test_prediction_by_case_number(spark, tmp_path, capsys):
     train = text_file(tmp_path / "t.csv", "u,a,1", "u,a,4", "u,a,bad", "v,a,2", "v,b,5")
     validation = text_file(tmp_path / "v.csv", "u,b,3", "u,b,3", "w,b,", "short")
     main(["predict", train, validation, "3", str(tmp_path / "out")])
-    header, *rows = csv_rows(spark, tmp_path / "out/item_cf/predictions")
+    header, *rows = csv_rows(tmp_path / "out/item_cf/predictions")
     assert header == ["user_id", "business_id", "prediction"]
     assert sorted(rows) == [["u", "b", "4.0"], ["w", "b", "5.0"]]
     assert_same_rows(table_at(spark, tmp_path / "out/item_cf/report"), [("item_cf", 2, 2, 1.0)])
     assert "item_cf" in capsys.readouterr().out
     for name, reasons in {"train": ["bad_stars"], "val": ["bad_stars", "short"]}.items():
-        rejected = table_at(spark, tmp_path / "out/rejected_lines" / name)
+        rejected = table_at(spark, tmp_path / "out/item_cf/rejected_lines" / name)
         assert sorted(row.reason for row in rejected.collect()) == reasons
 
 
+def test_banded_prediction_from_text_to_csv(spark, tmp_path):
+    rated = ["u,a,4", "u,far,1", *(f"{user},{name},3" for user in "mnopqrst" for name in "ab")]
+    rated += [f"other{n},far,2" for n in range(200)]
+    train, validation = text_file(tmp_path / "t", *rated), text_file(tmp_path / "v", "u,b,5")
+    main(["predict", train, validation, "item_lsh", str(tmp_path)])
+    assert csv_rows(tmp_path / "item_lsh/predictions")[1:] == [["u", "b", "4.0"]]
+    assert_same_rows(table_at(spark, tmp_path / "item_lsh/report"), [("item_lsh", 1, 1, 1.0)])
+
+
+def test_a_second_run_scores_with_the_model_that_the_first_saved(spark, market_tables, tmp_path):
+    model, requests = str(tmp_path / "model"), table_path(market_tables, "score_requests")
+    main(["fit", table_path(market_tables, "ratings_train"), model])
+    main(["score", model, requests, str(tmp_path)])
+    vectors = {row[:2]: row.factors for row in table_at(spark, f"{model}/factors").collect()}
+    pairs = {(("user", u), ("business", b)): p for u, b, p in csv_rows(tmp_path / "predictions")}
+    warm = [pair for pair in pairs if vectors.keys() >= set(pair)]
+    assert len(warm) > 10
+    products = [math.sumprod(*map(vectors.get, pair)) for pair in warm]
+    assert [float(pairs[pair]) for pair in warm] == pytest.approx(products)
+
+
 @pytest.mark.parametrize("case", ["0", "5", "best"])
 def test_an_unknown_case_fails_before_any_work(case):
     with pytest.raises(SystemExit, match="2"):
@@ -91,7 +110,7 @@ def test_each_case_reports_on_its_own_file_and_a_rerun_keeps_the_others(
     assert_same_rows(written, exact)
 
     def folders():
-        return [current_folder(spark, f"{tmp_path}/{row.method}/predictions") for row in reports]
+        return [set((tmp_path / row.method).rglob("*")) for row in reports]
 
     before = folders()
     run_cases(spark, *paths, [4], str(tmp_path))
@@ -115,6 +134,8 @@ def test_a_stream_runs_until_it_has_caught_up(spark, market_tables, tmp_path):
         main(["stream", "current-ratings", str(tmp_path)])
     main(["stream", "current-ratings", str(tmp_path), "--feed", f"{market_tables}/rating_feed*"])
     assert CurrentRatings(spark, str(tmp_path)).current.read().count() > 0
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
+    spark.conf.unset(STATE_STORE_SETTING)
 
 
 def test_merging_builds_the_store_and_its_derived_tables(spark, market_tables, tmp_path):
@@ -123,3 +144,5 @@ def test_merging_builds_the_store_and_its_derived_tables(spark, market_tables, t
     store = RatingStore(spark, str(tmp_path))
     assert_same_rows(store.ratings(), run_sql(market_tables, upkeep.MERGED_RATINGS_SQL))
     assert similar_pairs_table(store).latest() == item_weights_table(store).latest() == 1
+    main(["revert", str(tmp_path), "--night", "1"])
+    assert_same_rows(store.ratings(), store.ratings(0))
