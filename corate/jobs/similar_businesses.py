@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from corate.functions.minhash import MinHash
-from corate.jobs.common import logger, read_and_report
+from corate.jobs.common import read_and_report
 from corate.operators.evaluate import pair_quality
 from corate.operators.lsh import similar_businesses_lsh
 from corate.operators.ratings import distinct_pairs

@@ -22,7 +22,7 @@ from corate.streaming.ratings import (
     TextLoader,
 )
 from corate.streaming.scoring import PredictionFeedback, RequestScorer
-from tests.helpers import assert_same_rows, ridge, rows_of, run_sql, run_together
+from tests.helpers import assert_same_rows, frame, ridge, rows_of, run_sql, run_together
 from tests.market import HEADER, write_rows
 
 N_BATCHES = 3
