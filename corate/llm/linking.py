@@ -4,6 +4,8 @@ A *member* is a 64-bit name for one distinct thing: a paragraph, a fingerprint o
 copies are one member, so a group of copies costs no comparison however large it is.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,47 +13,38 @@ from pyspark.sql import functions as F
 from corate.functions.scalars import named
 from corate.operators.graph import connected_components
 from corate.plans import settings
-from corate.plans.scratch import materialize
-from corate.plans.skew import counted_join, spread
+from corate.plans.scratch import materialize, materialize_measured
+from corate.plans.skew import count_up, counted_join, spread
 
 LINKS_SCHEMA = "id_1 bigint, id_2 bigint"
 # A list that just fills a block shows about this often in the sample that sizes the lists.
 SAMPLED_PER_BLOCK = 64
+# Up to this many blocks of a list, crossing them all costs less than a second search.
+MAX_CROSSED_BLOCKS = 8
 
 
-def candidate_tiles(index: DataFrame) -> DataFrame:
-    """Bounded, sorted arrays ``members`` such that any two members with a common key share one.
+def verified_links(index: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect every two members which have a common key and pass ``verify``.
 
     ``index`` is a stored table of (member, keys, weight); a member of weight 3 takes the room of
-    three. The list of a key is one tile if it is short. A longer one is hashed into blocks, and
-    every two of its blocks make a tile, so no task holds a long list and no pair is lost. Lengths
-    are estimated from a weighted sample, which decides only where lists are cut.
+    three. ``verify`` gets *tiles*, bounded and sorted arrays ``members``, and links the matches in
+    each. The list of a key is one tile if it is short. A longer one is hashed into blocks, and
+    every two of its blocks make a tile, so no task holds a long list.
+
+    For a very long list that would be quadratic. Such a list is mostly one group of near copies,
+    which a chain of neighbouring blocks already connects. Only the members that this leaves
+    outside the list's largest component are then compared with all the others.
     """
-    block_rows = settings.tile_rows(index.sparkSession)
-    stride = max(1, block_rows // SAMPLED_PER_BLOCK)
-    long_lists = (
-        index.where(f"pmod(xxhash64(member), {stride}) < weight")
-        .select(F.explode("keys").alias("key"), "weight")
-        .groupBy("key")
-        .agg(F.expr(f"int(ceil(sum(greatest(weight, {stride})) / {block_rows})) AS n_blocks"))
-        .where("n_blocks > 1")
-    )
-    postings = index.select(F.explode("keys").alias("key"), "member")
-    block = Window.partitionBy("key", "n_blocks", "block")
-    blocks = materialize(
-        counted_join(postings, long_lists, "key", "left", frequency=f"n_blocks * {block_rows}L")
-        .withColumn("block", F.expr("pmod(hash(member), n_blocks)"))
-        .withColumn("collides", F.min("member").over(block) < F.max("member").over(block))
-        .where("collides OR n_blocks > 1")
-        .groupBy("key", "n_blocks", "block")
-        .agg(F.sort_array(F.collect_set("member")).alias("members"))
-    )
-    partners = blocks.where("block > 0").selectExpr(
-        "key", "block AS later", "members AS others", "explode(sequence(0, block - 1)) AS block"
-    )
-    crossings = partners.join(blocks.where("n_blocks > 1"), ["key", "block"])
-    across = spread(crossings, "key", "block", "later").selectExpr("sort_array(members || others)")
-    return blocks.where("size(members) > 1").select("members").union(across)
+    blocks, found = materialize_measured(_blocks(index), most="coalesce(max(n_blocks), 1)")
+    is_chained = f"n_blocks > {MAX_CROSSED_BLOCKS}"
+    first, count = f"IF({is_chained}, block - 1, 0)", f"IF({is_chained}, 3, n_blocks)"
+    links = verify(_tiles(blocks, blocks.where("n_blocks > 1"), first, count))
+    if found["most"] <= MAX_CROSSED_BLOCKS:
+        return links
+    links = materialize(links)
+    blocks = materialize(_outsiders_first(blocks.where(is_chained), links))
+    count = "IF(block < n_outer, n_outer + n_blocks, n_outer)"
+    return links.union(verify(_tiles(blocks.where("block < n_outer"), blocks, "0", count)))
 
 
 def spanning_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,3 +101,60 @@ def shared_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     return counted_join(shared, classes, "root", "left", frequency="n_members").selectExpr(
         "member", "n_rows", "root", "coalesce(least_id, first_id) AS component_id"
     )
+
+
+def _blocks(index: DataFrame) -> DataFrame:
+    """(key, n_blocks, block, members) for keys of several members; a short list is not numbered.
+
+    Lengths are estimated from a weighted sample, which decides only where lists are cut.
+    """
+    block_rows = settings.tile_rows(index.sparkSession)
+    stride = max(1, block_rows // SAMPLED_PER_BLOCK)
+    long_lists = (
+        index.where(f"pmod(xxhash64(member), {stride}) < weight")
+        .select(F.explode("keys").alias("key"), "weight")
+        .groupBy("key")
+        .agg(F.expr(f"int(ceil(sum(greatest(weight, {stride})) / {block_rows})) AS n_blocks"))
+        .where("n_blocks > 1")
+    )
+    postings = index.select(F.explode("keys").alias("key"), "member")
+    block = Window.partitionBy("key", "n_blocks", "block")
+    return (
+        counted_join(postings, long_lists, "key", "left", frequency=f"n_blocks * {block_rows}L")
+        .withColumn("block", F.expr("pmod(hash(member), n_blocks)"))
+        .withColumn("collides", F.min("member").over(block) < F.max("member").over(block))
+        .where("collides OR n_blocks > 1")
+        .groupBy("key", "n_blocks", "block")
+        .agg(F.sort_array(F.collect_set("member")).alias("members"))
+    )
+
+
+def _tiles(alone: DataFrame, crossed: DataFrame, first: str, count: str) -> DataFrame:
+    """Each block of ``alone``, and each of ``crossed`` with ``count`` blocks from ``first`` on."""
+    ends = [f"{end}(block, {first} + turn) AS {end}" for end in ("least", "greatest")]
+    halves = count_up(crossed, count, "turn").selectExpr("key", "members", *ends)
+    across = (
+        spread(halves.where("least < greatest"), "key", "least", "greatest")
+        .groupBy("key", "least", "greatest")
+        .agg(F.collect_list("members").alias("halves"))
+        .where("size(halves) = 2")
+        .selectExpr("sort_array(flatten(halves))")
+    )
+    return alone.where("size(members) > 1").select("members").union(across)
+
+
+def _outsiders_first(blocks: DataFrame, links: DataFrame) -> DataFrame:
+    """Move the members outside each list's largest component into ``n_outer`` blocks before it."""
+    roots = connected_components(links).toDF("member", "root")
+    members = blocks.selectExpr("key", "n_blocks", "block", "explode(members) AS member")
+    members = materialize(counted_join(members, roots, "member", "left"))
+    totals = {"n_members": "sum(count)", "main": "max(struct(nvl2(root, count, 0) AS n, root))"}
+    lists = members.groupBy("key", "root").count().groupBy("key").agg(*named(totals))
+    block = "IF(root = main.root, n_outer + block, pmod(xxhash64(member), n_outer)) AS block"
+    return (
+        counted_join(members, lists, "key", frequency="n_members")
+        .withColumn("n_outer", F.expr("ceil(n_blocks * (1 - main.n / n_members))"))
+        .where("n_outer > 0")
+        .groupBy("key", "n_blocks", "n_outer", F.expr(block))
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+    )

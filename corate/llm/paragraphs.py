@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 from corate.functions.scalars import named
 from corate.llm.batches import Columns, map_batches, offsets, ranges, utf8
 from corate.llm.columns import let
-from corate.llm.linking import LINKS_SCHEMA, Forest, candidate_tiles, shared_classes
+from corate.llm.linking import LINKS_SCHEMA, Forest, shared_classes, verified_links
 from corate.llm.spans import DOCUMENT, edition, window_hashes, word_hashes
 from corate.plans.scratch import materialize
 from corate.plans.skew import counted_join
@@ -64,18 +64,18 @@ def repeated_paragraphs(docs: DataFrame, banding: Banding = Banding()) -> DataFr
     index = paragraphs.selectExpr(
         "member", "keys", f"1 + (stop - start) div {WORDS_PER_WEIGHT} AS weight"
     )
-    tiles = materialize(
-        candidate_tiles(index)
-        .distinct()
-        .select(F.xxhash64("members").alias("tile"), F.explode("members").alias("member"))
-    )
-    filled = (
-        tiles.join(_texts_of(tiles.select("member").distinct(), paragraphs, texts), "member")
-        .groupBy("tile")
-        .agg(F.collect_list(F.struct("member", F.col("text").cast("binary"))).alias("paragraphs"))
-    )
-    links = map_batches(filled, partial(_verified, banding), LINKS_SCHEMA)
 
+    def verify(tiles: DataFrame) -> DataFrame:
+        places = [F.xxhash64("members").alias("tile"), F.explode("members").alias("member")]
+        tiles = materialize(tiles.distinct().select(*places))
+        filled = (
+            tiles.join(_texts_of(tiles.select("member").distinct(), paragraphs, texts), "member")
+            .groupBy("tile")
+            .agg(F.expr("collect_list(struct(member, binary(text))) AS paragraphs"))
+        )
+        return map_batches(filled, partial(_verified, banding), LINKS_SCHEMA)
+
+    links = verified_links(index, verify)
     members = paragraphs.groupBy("member").agg(
         *named({"first_id": "min(doc_id)", "n_rows": "count(*)"})
     )

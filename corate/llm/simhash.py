@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from corate.functions.scalars import named
 from corate.llm.batches import Columns, map_batches, offsets, ranges, utf8
 from corate.llm.columns import restored, whole_row
-from corate.llm.linking import LINKS_SCHEMA, Forest, candidate_tiles, shared_classes
+from corate.llm.linking import LINKS_SCHEMA, Forest, shared_classes, verified_links
 from corate.plans.scratch import materialize, materialize_measured, scratch_scope
 from corate.plans.skew import broadcast_if_small, counted_join
 
@@ -99,7 +99,8 @@ def fingerprint_links(prints: DataFrame, n_prints: int, max_distance: int) -> Da
         for number, places in enumerate(combinations(range(max_distance + depth), depth))
     ]
     index = prints.select("member", F.array(*keys).alias("keys"), F.lit(1).alias("weight"))
-    return map_batches(candidate_tiles(index), partial(_verified, max_distance), LINKS_SCHEMA)
+    kernel = partial(_verified, max_distance)
+    return verified_links(index, lambda tiles: map_batches(tiles, kernel, LINKS_SCHEMA))
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
