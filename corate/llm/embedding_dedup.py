@@ -25,7 +25,7 @@ from corate.plans.ordering import numbered
 from corate.plans.scratch import materialize, materialize_measured, scratch_scope
 from corate.plans.skew import counted_join, spread, tiled_self_join
 
-# The matrix of second moments goes to the driver, and the axes to every task.
+# The matrix of second moments is collected, and the axes go to every task.
 MAX_DIMENSIONS = 4096
 # The most numbers in one tile, whatever the length of the vectors.
 TILE_NUMBERS = 1 << 21

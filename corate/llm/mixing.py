@@ -28,7 +28,7 @@ from corate.plans.scratch import materialize, materialize_measured, scratch_scop
 # The weight of each value of a column, or a function from its sorted values (null last) to them.
 Weights = Mapping[Any, float] | Callable[[Sequence], Sequence[float]]
 
-# Cells are broadcast, and the Newton system is solved on the driver. More are an error.
+# Cells are broadcast, and the sums of the Newton system are collected. More are an error.
 MAX_CELLS = 500_000
 MAX_NEWTON_STEPS = 60
 # The relative error in a group's words at which the rates count as balanced.

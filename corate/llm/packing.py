@@ -18,7 +18,7 @@ from corate.llm.columns import restored, whole_row
 from corate.llm.cutting_stock import Pattern, cutting_plan
 from corate.llm.tokens import ID_TYPE, Vocabulary, as_binary
 from corate.plans.ordering import numbered
-from corate.plans.scratch import discard, materialize_measured
+from corate.plans.scratch import materialize_measured
 
 PIECES_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -37,7 +37,8 @@ def pack(pieces: DataFrame, sequence_length: int = 2048, length_classes: int = 5
     """Add ``sequence_id`` and ``offset`` to rows of (doc_id, start, length), both gapless from 0.
 
     For the linear program, lengths are rounded up to ``length_classes`` equal steps. That bounds
-    the driver's work, and costs half a step of padding per piece.
+    its size, and costs half a step of padding per piece. Only the lengths are ranked; the rest of
+    each row is stored once and joined to its place.
 
     Every row is placed once, repeated rows and rows without an id included. Pieces of one class
     are ranked by a hash, so reruns agree. Other columns pass through, unless they have the name
@@ -45,18 +46,17 @@ def pack(pieces: DataFrame, sequence_length: int = 2048, length_classes: int = 5
     """
     capacity = min(length_classes, sequence_length)
     step = f"int((length * {capacity}L + {sequence_length - 1}) div {sequence_length}) AS class"
+    ticket = F.xxhash64("doc_id", "start").alias("ticket")
+    serial = F.monotonically_increasing_id().alias("serial")
     classed, found = materialize_measured(
-        pieces.select(
-            whole_row(), "length", F.expr(step), F.xxhash64("doc_id", "start").alias("ticket")
-        ),
+        pieces.select(whole_row(), "length", F.expr(step), ticket, serial),
         n_unfit=f"count_if(length IS NULL OR length NOT BETWEEN 1 AND {sequence_length})",
     )
     if found["n_unfit"]:
         raise ValueError(f"{found['n_unfit']} pieces are not 1 to {sequence_length} tokens long")
     histogram = dict(classed.groupBy("class").count().collect())
     places = _places(pieces.sparkSession, cutting_plan(histogram, capacity))
-    ranked = numbered(classed, ["class"], ["ticket", "length"], "rank")
-    discard(classed)
+    ranked = numbered(classed.drop("row"), ["class"], ["ticket", "length", "serial"], "rank")
 
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("class"), "rank")
     placed = (
@@ -65,7 +65,7 @@ def pack(pieces: DataFrame, sequence_length: int = 2048, length_classes: int = 5
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) % n_sequences"))
         .withColumn("offset", F.sum("length").over(earlier) - F.col("length"))
     )
-    return restored(placed, "sequence_id", "offset")
+    return restored(placed.join(classed.select("serial", "row"), "serial"), "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
