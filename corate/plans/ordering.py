@@ -76,8 +76,8 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame
 
 
 def first_rows(rows: DataFrame, order: Sequence[str | Column], n: int) -> list[Row]:
-    """The first ``n`` rows by ``order``, and no others, on the driver.
+    """The first ``n`` rows by ``order``, without fetching any others.
 
-    ``take`` would send it ``n`` rows of every partition. Here a task merges those instead.
+    ``take`` would fetch ``n`` rows of every partition. Here a task merges those instead.
     """
     return rows.orderBy(*order).limit(n).coalesce(1).collect()

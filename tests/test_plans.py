@@ -73,7 +73,7 @@ def test_a_counted_table_is_broadcast_only_if_it_is_small(shuffling, capsys, wid
     assert_same_rows(joined, rows.join(counts, "key"))
 
 
-def test_the_first_rows_reach_the_driver_from_one_task_however_many_hold_them(spark):
+def test_the_first_rows_are_fetched_from_one_task_however_many_hold_them(spark):
     rows = spark.range(0, 1000, 1, 50).selectExpr("id % 500 AS n")
     spark.sparkContext.setJobGroup("first rows", "first rows")
     assert first_rows(rows, [F.desc("n")], 3) == [(499,), (499,), (498,)]
