@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
 last return the columns of ``documents``. Every result is written to the shared checkpoint folder
 and read again, so a lost executor costs no more than tasks of the stage under way.
+
+Every stage reads texts whole however long they are, and turns an empty table into an empty one.
+Extra columns, whatever their names, pass unchanged through all stages but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +20,47 @@ from corate.plans.scratch import discard, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or unlike any language of the corpus."""
+    """Drop texts that are null, short, repetitive or unlike any language of the corpus.
+
+    An empty text is short. A null language is tried against all. Rows are judged one by one, so
+    other nulls and repeated rows make no difference.
+    """
     return keep_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of each class of near copies or repeated rows."""
+    """Keep one row, that of the least id, of each class of near copies or repeated rows.
+
+    Null and empty texts form one class. Of rows that tie on the id one stays, and a row without an
+    id stays only if no row of its class has one.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with pseudonyms in its text and ``n_chars`` moved by any change in length."""
+    """Keep every row, with pseudonyms in its text and ``n_chars`` moved by any change in length.
+
+    Nulls stay null and empty texts empty. Repeated rows stay repeated, with equal pseudonyms.
+    """
     rows = pseudonymize(docs.select(whole_row(), "text"), pseudonym_secret(spark))
     growth = F.coalesce(F.length("text") - F.length("row.text"), F.lit(0))
     return restored(rows.withColumn("n_chars", F.col("row.n_chars") + growth), "text", "n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each row up to three times, or drop it, so that the sources meet their weights."""
+    """Repeat each row up to three times, or drop it, so that the sources meet their weights.
+
+    Copies keep their ``doc_id``. Null is the last source, and a null or empty text has no words.
+    Repeated rows each count, and are taken equally often.
+    """
     return source_mix(docs).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, and so of every copy, in sequences: one row per piece."""
+    """Place the tokens of every row, and so of every copy, in sequences: one row per piece.
+
+    A null or empty text is its end id alone. Ids may be null or repeat; a hash breaks ties.
+    """
     return packing_index(docs)
 
 
