@@ -92,9 +92,10 @@ class PredictionFeedback(StreamingJob):
             version - 1,
             n_requests="sum(sign)",
             n_answered="sum(IF(stars IS NULL, 0, sign))",
-            squares="coalesce(sum(sign * pow(stars - prediction, 2)), 0)",
+            squares="sum(sign * pow(stars - prediction, 2))",
         )
-        rmse = "sqrt(try_divide(greatest(squares, 0), n_answered)) AS rmse"
+        # Taking squares back out can leave a total of 0 a rounding error below it.
+        rmse = "sqrt(try_divide(abs(squares), n_answered)) AS rmse"
         self.daily.write_changes(totals.selectExpr("*", rmse), version)
 
     def differences(self, version: int) -> DataFrame:
