@@ -36,9 +36,10 @@ WITH texts AS (
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), starts AS (
-    SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-        unnest([words[i : i + 7] FOR i IN range(1, len(words) - 6)]) AS run
-    FROM texts
+    SELECT doc_id, start, list(word) OVER (PARTITION BY doc_id ORDER BY start
+        ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts)
+    QUALIFY len(run) = 8
 ), repeated AS (
     SELECT doc_id, start FROM starts QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), covered AS (

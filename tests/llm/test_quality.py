@@ -1,5 +1,6 @@
 """Quality counts against SQL, distances against NumPy, and verdicts against held-out labels."""
 
+import os
 import re
 from collections import Counter
 
@@ -10,8 +11,8 @@ import pytest
 
 from corate.llm import queries
 from corate.llm.quality import COUNTS, fit_references, judge_quality, keep_quality
-from tests.helpers import assert_same_rows, frame
-from tests.llm.corpus import odd_texts, prose, stored, with_clashes, words_of
+from tests.helpers import assert_same_rows, frame, rows_of
+from tests.llm.corpus import odd_texts, prose, with_clashes, words_of
 
 LABELLED = "doc_id bigint, text string, lang string"
 CLEAN = [(n, prose(n, 60 + 20 * (n % 9), lang), lang) for n, lang in enumerate(["en", "de"] * 30)]
@@ -87,14 +88,19 @@ def test_a_corpus_too_small_for_a_reference(spark, rows):
     assert_same_rows(keep_quality(frame(spark, rows, LABELLED)), rows)
 
 
-def test_the_query_equals_sql_and_agrees_with_the_labels(spark, medium_tables, capsys):
+def test_the_query_equals_sql_without_a_shuffle_or_python(spark, medium_tables, capsys):
     verdicts = queries.quality_verdicts(spark, medium_tables)
     verdicts.explain()
     assert not re.search("Python|Exchange", capsys.readouterr().out)
-    rows = {row.doc_id: row for row in verdicts.collect()}
     expected = by_sql(queries.read_corpus(spark, medium_tables).toArrow())
-    assert_same_rows([row[:7] for row in rows.values()], expected)
-    labels = stored(medium_tables, "labels", "doc_id", "quality")
-    outcomes = Counter((good, rows[n].kept) for n, good in labels if not rows[n].base_failed)
+    assert_same_rows(verdicts.select(*expected.column_names), expected)
+
+
+def test_verdicts_agree_with_labels_that_the_references_never_saw(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (queries.read_corpus(spark, folder, name) for name in ("documents", "labels"))
+    references = fit_references(docs.join(labels, "doc_id", "anti").repartition(8))
+    judged = judge_quality(docs.join(labels, "doc_id").repartition(8), references)
+    outcomes = Counter(rows_of(judged.where("NOT base_failed").select("quality", "kept")))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.15 * outcomes[0, False]
