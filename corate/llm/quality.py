@@ -149,35 +149,35 @@ def fit_references(
         weighted = texts.join(copied, "digest", "left").selectExpr(
             "lang", "text", "1 / coalesce(count, 1) AS weight"
         )
-        n_classes = len(CHARACTER_CLASSES) + 1
-        counts = F.array_append(class_counts(F.col("text")), F.size(words(F.col("text"))))
-        sums = [_weighted_sum(F.col("counts")[i]) for i in range(n_classes + 1)]
-        languages = (
-            weighted.select("lang", "weight", F.explode(F.array(counts)).alias("counts"))
-            .groupBy("lang")
-            .agg(F.array(*sums[:-1]).alias("chars"), sums[-1].alias("n_words"))
-            .where(F.col("n_words") >= max(min_words, 1))
-            .take(MAX_LANGUAGES + 1)
+        word_counts = materialize(
+            weighted.select("lang", "weight", F.explode(words(F.col("text"))).alias("word"))
+            .groupBy("lang", "word")
+            .agg(_weighted_sum(F.lit(1)).alias("n"))
         )
-        if len(languages) > MAX_LANGUAGES:
+        sizes = word_counts.groupBy("lang").agg(F.round(F.sum("n"), 3).alias("n_words"))
+        sizes = dict(sizes.where(F.col("n_words") >= min_words).take(MAX_LANGUAGES + 1))
+        if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"the lang column names over {MAX_LANGUAGES} languages")
-        languages = [row for row in languages if row.lang is not None] or languages
-        common = _common_words(weighted, [row.lang for row in languages], n_common)
+        languages = sorted(sizes.keys() - {None}) or list(sizes)
+        wanted = F.isnull("lang") if None in languages else F.col("lang").isin(languages)
+        common = _common_words(word_counts.where(wanted), n_common)
+        chars = _class_totals(weighted.where(wanted))
     return [
         LanguageReference(
             lang,
-            [count / sum(chars) for count in chars],
+            [count / sum(chars[lang]) for count in chars[lang]],
             list(common[lang]),
-            _shares_with_rest(list(common[lang].values()), n_words),
+            _shares_with_rest(list(common[lang].values()), sizes[lang]),
         )
-        for lang, chars, n_words in sorted(languages)
+        for lang in languages
     ]
 
 
 def class_counts(text: Column) -> Column:
     """The characters in each of the ``CHARACTER_CLASSES``, and in none of them.
 
-    Each class is deleted before the next is looked for, so most passes see a short remainder.
+    Each class is deleted before the next is looked for, so most passes see a short remainder. Plain
+    spaces go first, which lets one match of the first class take many words.
     """
 
     def lengths_left(rest: Column, patterns: Sequence[str]) -> Column:
@@ -187,11 +187,14 @@ def class_counts(text: Column) -> Column:
         later = let(shorter, lambda bound: lengths_left(bound, patterns[1:]))
         return F.concat(F.array(F.length(rest)), later)
 
-    steps = range(len(CHARACTER_CLASSES) + 1)
-    return let(
-        lengths_left(text, list(CHARACTER_CLASSES.values())),
-        lambda left: F.array(*[left[i] - left[i + 1] for i in steps]),
-    )
+    def differences(left: Column) -> Column:
+        counts = {name: left[i] - left[i + 1] for i, name in enumerate([*CHARACTER_CLASSES, None])}
+        counts["space"] += F.length(text) - left[0]
+        return F.array(*counts.values())
+
+    patterns = list(CHARACTER_CLASSES.values())
+    left = let(F.replace(text, F.lit(" ")), lambda dense: lengths_left(dense, patterns))
+    return let(left, differences)
 
 
 def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
@@ -297,16 +300,14 @@ def _repeated_words(tokens: Column) -> Column:
     )
 
 
-def _common_words(
-    weighted: DataFrame, languages: Sequence[str | None], n_common: int
-) -> Mapping[str | None, dict[str, float]]:
-    wanted = F.isnull("lang") if None in languages else F.col("lang").isin(languages)
-    counts = (
-        weighted.where(wanted)
-        .select("lang", "weight", F.explode(words(F.col("text"))).alias("word"))
-        .groupBy("lang", "word")
-        .agg(_weighted_sum(F.lit(1)).alias("n"))
-    )
+def _class_totals(weighted: DataFrame) -> dict[str | None, list[float]]:
+    counts = F.explode(F.array(class_counts(F.col("text")))).alias("counts")
+    sums = [_weighted_sum(F.col("counts")[i]) for i in range(len(CHARACTER_CLASSES) + 1)]
+    totals = weighted.select("lang", "weight", counts).groupBy("lang").agg(F.array(*sums))
+    return dict(totals.collect())
+
+
+def _common_words(counts: DataFrame, n_common: int) -> Mapping[str | None, dict[str, float]]:
     common = defaultdict(dict)
     ranked = top_k(counts, ["lang"], "n DESC, word", n_common).collect()
     for row in sorted(ranked, key=lambda row: row.rank_no):
