@@ -1,5 +1,7 @@
 """Iterative jobs on graphs: groups of similar businesses, and the dense core of the ratings."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +21,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until every component is a star (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014). The number of steps grows with the
-    logarithm of the longest chain, and the number of edges never grows.
+    logarithm of the longest chain, and the number of edges never grows. The search ends as soon as
+    two steps in a row, whichever came first, have moved no edge.
     """
     ordered = edges.selectExpr("greatest(id_1, id_2) AS high", "least(id_1, id_2) AS low")
     edges, state = _tidied(ordered.where("high != low").selectExpr("*", "true AS moved"))
-    while state["n_moved"]:
-        halfway, first = _tidied(_large_star(edges, state["n_edges"]))
-        discard(edges)
-        edges, state = _tidied(_small_star(halfway, first["n_edges"]))
-        discard(halfway)
-        state["n_moved"] += first["n_moved"]
+    steps, n_idle = cycle([_large_star, _small_star]), 0
+    while state["n_edges"] and n_idle < 2:
+        previous = edges
+        edges, state = _tidied(next(steps)(previous, state["n_edges"]))
+        discard(previous)
+        n_idle = 0 if state["n_moved"] else n_idle + 1
     return edges.selectExpr("explode(array(high, low)) AS id", "low AS root").distinct()
 
 
