@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,6 +154,9 @@ def alternate(matrix: RatingMatrix, params: AlsParams) -> Iterator[DataFrame]:
     others change no other vector. Spark's own ``ALS`` has neither property, and holds all ratings
     of an id in one task.
 
+    An id's ratings are brought together before they are summed. Scattered, nearly each of them
+    would send a whole system of equations through the shuffle.
+
     An iteration writes only the business vectors. What it yields is valid until the next is asked
     for, since the loop keeps just the last two tables.
     """
@@ -161,9 +164,10 @@ def alternate(matrix: RatingMatrix, params: AlsParams) -> Iterator[DataFrame]:
     start = f"array({', '.join(draws)}) AS business_factors"
     previous = businesses = matrix.lookup("business").selectExpr("business", start)
     entries = matrix.entries.select(*AXES, "stars")
+    by_user, by_business = (partial(matrix.clustered, axis=axis) for axis in AXES)
     with (
-        matrix.hot.repeated_join(entries, "user", matrix.n_ids) as with_users,
-        matrix.hot.repeated_join(entries, "business", matrix.n_ids) as with_businesses,
+        matrix.hot.repeated_join(entries, "user", matrix.n_ids, by_business) as with_users,
+        matrix.hot.repeated_join(entries, "business", matrix.n_ids, by_user) as with_businesses,
     ):
         for _ in range(params.iterations):
             discard(previous)

@@ -17,7 +17,7 @@ from corate.operators.ratings import AXES, PAIR, mean_ratings, other_axis
 from corate.plans import settings
 from corate.plans.ordering import first_rows
 from corate.plans.scratch import materialize, materialize_measured
-from corate.plans.skew import MAX_HOT_KEYS, HotKeys
+from corate.plans.skew import MAX_HOT_KEYS, HotKeys, spread
 
 IS_WARM = "user IS NOT NULL AND business IS NOT NULL"
 FALLBACK_BASIS = """CASE
@@ -168,6 +168,15 @@ class RatingMatrix:
             n_meetings=self._meetings_in[other],
         )
 
+    def clustered(self, rows: DataFrame, axis: str) -> DataFrame:
+        """Bring together the rows of each code of ``axis``, and those of a hot one in parts.
+
+        If the axis has no hot id, grouping by it then takes no further shuffle.
+        """
+        if self._size_bound(axis) <= settings.hot_key_rows(rows.sparkSession):
+            return spread(rows, axis)
+        return self.hot.clustered(rows, axis)
+
     def lookup(self, axis: str) -> DataFrame:
         """The ids of an axis with code, size and mean, as in (user_id, user, user_size, ...)."""
         return self._axis(axis).selectExpr(

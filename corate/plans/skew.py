@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,10 @@ MAX_HOT_KEYS = 1000
 # Bounds the broadcast list of tiled groups. A group that misses it is a negligible share.
 MAX_TILED_GROUPS = 50_000
 
+Step = Callable[[DataFrame], DataFrame]
+
+_loop_numbers = itertools.count()
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -68,22 +73,33 @@ class HotKeys:
 
     @contextmanager
     def repeated_join(
-        self, rows: DataFrame, key: str, n_keys: int
-    ) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        self, rows: DataFrame, key: str, n_keys: int, arrange: Step = lambda rows: rows
+    ) -> Iterator[Step]:
         """For loops: a function that joins ``rows`` to a narrow table with one row per key.
 
-        Only that table moves each time. It is broadcast if ``n_keys`` allows. Otherwise ``rows``
-        are salted, partitioned and sorted once, and stay cached until the block ends.
+        ``rows`` are laid out once and stay cached until the block ends, so only that table moves to
+        the join. It is broadcast if ``n_keys`` allows; otherwise ``rows`` are salted, partitioned
+        and sorted by the key. ``arrange`` repartitions the result by columns of ``rows``. Under a
+        broadcast, that too is done just once.
         """
-        if n_keys <= settings.broadcast_rows(rows.sparkSession):
-            yield lambda table: rows.join(F.broadcast(table), key)
-            return
-        keys = [key, "_salt"]
-        laid_out = spread(self._salted(rows, key), *keys).sortWithinPartitions(*keys).persist()
+        is_small, keys = n_keys <= settings.broadcast_rows(rows.sparkSession), [key, "_salt"]
+        if is_small:
+            laid_out = arrange(rows)
+        else:
+            laid_out = spread(self._salted(rows, key), *keys).sortWithinPartitions(*keys)
+        # Equal plans share a cache. The number keeps a loop from freeing that of one beside it.
+        cached = laid_out.withColumn("_loop", F.lit(next(_loop_numbers))).persist()
+
+        def joined(table: DataFrame) -> DataFrame:
+            if is_small:
+                return cached.join(F.broadcast(table), key).drop("_loop")
+            merged = cached.hint("merge").join(self._repeated(table, key), keys)
+            return arrange(merged.drop("_loop", "_salt"))
+
         try:
-            yield lambda table: laid_out.hint("merge").join(self._repeated(table, key), keys)
+            yield joined
         finally:
-            laid_out.unpersist()
+            cached.unpersist()
 
     def clustered(self, rows: DataFrame, key: str) -> DataFrame:
         """Bring the rows of each key together, and those of a hot key into several tasks.
