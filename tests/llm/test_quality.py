@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from corate.llm import queries
+from corate.llm import quality, queries
 from corate.llm.quality import COUNTS, fit_references, judge_quality, keep_quality
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import odd_texts, prose, with_clashes, words_of
@@ -83,6 +83,14 @@ def test_junk_goes_even_if_it_is_most_of_the_corpus_and_the_rest_stays_as_it_was
     assert_same_rows(kept, with_clashes(frame(spark, good, LABELLED)))
 
 
+def test_copies_count_once_from_their_share_of_the_rows_on(spark, monkeypatch):
+    monkeypatch.setattr(quality, "DISCOUNTED_SHARE", 0.25)
+    rows = [(1, "often", "en")] * 7 + [(2, "twice", "en")] * 2 + [(3, "once", "en")]
+    (english,) = fit_references(frame(spark, rows, LABELLED), min_words=1)
+    assert english.common_words == ["twice", "often", "once"]
+    assert english.word_shares == pytest.approx([0.5, 0.25, 0.25, 0])
+
+
 @pytest.mark.parametrize("rows", [[], CLEAN[:1]])
 def test_a_corpus_too_small_for_a_reference(spark, rows):
     assert_same_rows(keep_quality(frame(spark, rows, LABELLED)), rows)
