@@ -1,9 +1,12 @@
-"""Passages that repeat word for word inside paragraphs that are otherwise different.
+"""Passages that repeat word for word, wherever in a line they begin and end.
 
 Hashing every window of words would shuffle a row per word. Instead each window is stood for by
 the least hash among its shorter runs (winnowing: Schleimer, Wilkerson and Aiken, 2003). Neighbours
 mostly share that *anchor*, and equal windows always do. Only windows whose anchor occurs in
 several documents are then hashed in full, which misses no repeat.
+
+A run of windows with one anchor that an earlier document has whole is a repeat as it stands. Its
+first holder answers for its windows, so a long copy is taken apart only where it ends or differs.
 """
 
 from functools import partial
@@ -30,31 +33,41 @@ from corate.plans.skew import counted_join
 ANCHOR_SHARE = 0.4
 
 _SCHEMA = "doc_id bigint, edition int, start int, stop int, digest bigint"
+_ANCHORS_SCHEMA = f"{_SCHEMA}, content bigint"
 
 
 def repeated_passages(docs: DataFrame, n_words: int) -> DataFrame:
-    """The span of each window of ``n_words`` that also occurs in a document with a smaller id.
+    """Spans that cover just the windows of ``n_words`` which a document with a smaller id has too.
 
     Words are lower-cased in A-Z, and windows are compared by a 64-bit hash.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     texts = docs.select("*", edition())
-    anchors = materialize(map_batches(texts, partial(_anchors, n_words), _SCHEMA))
-    suspects = with_spans(docs, merged(_in_several_documents(anchors)), "inner")
-    discard(anchors)
+    anchors = materialize(map_batches(texts, partial(_anchors, n_words), _ANCHORS_SCHEMA))
+    shared = materialize(_in_several_documents(anchors).select(*anchors.columns))
+    runs = materialize(_in_several_documents(shared, "content", "left"))
+    discard(anchors, shared)
+    originals = runs.where("first_id IS NULL OR doc_id = first_id").select(*anchors.columns)
+    suspects = with_spans(docs, merged(_in_several_documents(originals)), "inner")
     windows = materialize(map_batches(suspects, partial(_windows, n_words), _SCHEMA))
-    later = _in_several_documents(windows).where("doc_id > first_id")
-    return later.select(*DOCUMENT, "start", "stop")
+    return _later(runs).union(_later(_in_several_documents(windows)))
 
 
-def _in_several_documents(spans: DataFrame) -> DataFrame:
+def _in_several_documents(spans: DataFrame, key: str = "digest", how: str = "inner") -> DataFrame:
     holders = {"first_id": "min(doc_id)", "last_id": "max(doc_id)", "n_rows": "count(*)"}
-    shared = spans.groupBy("digest").agg(*named(holders)).where("first_id < last_id")
-    return counted_join(spans, shared.drop("last_id"), "digest", frequency="n_rows")
+    shared = spans.groupBy(key).agg(*named(holders)).where("first_id < last_id")
+    return counted_join(spans, shared.drop("last_id"), key, how, frequency="n_rows")
+
+
+def _later(spans: DataFrame) -> DataFrame:
+    return spans.where("doc_id > first_id").select(*DOCUMENT, "start", "stop")
 
 
 def _anchors(n_words: int, docs: pa.RecordBatch) -> Columns:
-    """A row for each run of windows with one anchor, spanning all their words."""
+    """A row for each run of windows with one anchor, spanning all their words.
+
+    ``content`` is the sum of the windows' hashes, so runs that agree in it hold the same windows.
+    """
     hashes, bounds = _hashed(docs)
     anchor_words = max(1, round(ANCHOR_SHARE * n_words))
     runs = window_hashes(hashes, anchor_words)
@@ -64,7 +77,10 @@ def _anchors(n_words: int, docs: pa.RecordBatch) -> Columns:
     rows = np.searchsorted(bounds, starts, "right") - 1
     stops = np.minimum(changes[1:] + n_words - 1, bounds[rows + 1])
     whole = stops - starts >= n_words
-    return _spans(docs, bounds, rows[whole], starts[whole], stops[whole], least)
+    rows, starts, stops = rows[whole], starts[whole], stops[whole]
+    sums = np.insert(np.cumsum(window_hashes(hashes, n_words)), 0, 0)
+    content = (sums[stops - n_words + 1] - sums[starts]).view(np.int64)
+    return _spans(docs, bounds, rows, starts, stops, least) | {"content": content}
 
 
 def _windows(n_words: int, docs: pa.RecordBatch) -> Columns:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from corate.functions.scalars import named
 from corate.llm.batches import ship_library, utf8
 from corate.plans.skew import counted_join
 
@@ -45,30 +46,33 @@ def over_windows(values: np.ndarray, length: int, combine: Callable) -> np.ndarr
     return values
 
 
-def merged(spans: DataFrame) -> DataFrame:
-    """Join the spans of a document that touch or overlap. The work for one is within its length."""
+def merged(spans: DataFrame, **carried: str) -> DataFrame:
+    """Join the spans of a document that touch or overlap. The work for one is within its length.
+
+    ``carried`` names further columns of ``spans``, each with the SQL aggregate that joins it.
+    """
     in_order = Window.partitionBy(*DOCUMENT).orderBy("start", "stop")
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.select(*DOCUMENT, "start", "stop")
+        spans.select(*DOCUMENT, "start", "stop", *carried)
         .distinct()
         .withColumn("opens", F.coalesce(reach < F.col("start"), F.lit(True)))
         .withColumn("run", F.count_if("opens").over(in_order))
         .groupBy(*DOCUMENT, "run")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), *named(carried))
         .drop("run")
     )
 
 
-def with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Join the sorted array ``spans`` of each document to rows of (doc_id, text)."""
+def with_spans(docs: DataFrame, spans: DataFrame, how: str, **totals: str) -> DataFrame:
+    """Join each document's sorted array ``spans``, and SQL ``totals`` of them, to its rows."""
     listed = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
-    by_document = spans.groupBy(*DOCUMENT).agg(listed)
+    by_document = spans.groupBy(*DOCUMENT).agg(listed, *named(totals))
     return counted_join(docs.select("*", edition()), by_document, DOCUMENT, how, "size(spans)")
 
 
-def without(docs: DataFrame, spans: DataFrame, count: str) -> DataFrame:
-    """Cut ``merged`` spans out of ``text``, and add the number of words cut as column ``count``."""
+def without(docs: DataFrame, spans: DataFrame, **totals: str) -> DataFrame:
+    """Cut ``merged`` spans out of ``text``, and add SQL ``totals`` of them, 0 where none is cut."""
     ship_library(docs.sparkSession)
 
     @F.arrow_udf("string")
@@ -77,9 +81,9 @@ def without(docs: DataFrame, spans: DataFrame, count: str) -> DataFrame:
         return pa.array(results, pa.string())
 
     affected = F.when(F.isnotnull("spans"), F.col("text"))
-    n_cut = "coalesce(aggregate(spans, 0L, (total, span) -> total + span.stop - span.start), 0)"
-    results = {"text": F.coalesce(shortened(affected, "spans"), "text"), count: F.expr(n_cut)}
-    return with_spans(docs, spans, "left").withColumns(results).drop("edition", "spans")
+    results = {name: F.coalesce(name, F.lit(0)) for name in totals}
+    results["text"] = F.coalesce(shortened(affected, "spans"), "text")
+    return with_spans(docs, spans, "left", **totals).withColumns(results).drop("edition", "spans")
 
 
 def _cut(text: bytes, spans: list[dict[str, int]]) -> bytes:

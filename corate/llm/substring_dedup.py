@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from corate.llm.columns import restored, whole_row
 from corate.llm.paragraphs import Banding, repeated_paragraphs
 from corate.llm.passages import repeated_passages
-from corate.llm.spans import merged, without
-from corate.plans.scratch import scratch_scope
+from corate.llm.spans import DOCUMENT, merged, without
+from corate.plans.scratch import discard, scratch_scope
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50, banding: Banding = Banding()) -> DataFrame:
     """Every row of (doc_id, text), less the repeats of ``min_words`` or more in its text.
 
-    First go the paragraphs whose component of near copies begins in a document with a smaller id,
-    wherever they add up to ``min_words`` in a row. A short stock phrase on its own thus stays.
-    Then go the passages of ``min_words`` that are left inside paragraphs and that such a document
-    still has word for word. ``paragraph_words`` and ``passage_words`` count what each step
-    removed, and ``removed_words`` both.
+    Two searches read the texts as they came, and all that either finds is cut at once. One finds
+    the paragraphs whose component of near copies begins in a document with a smaller id, wherever
+    they add up to ``min_words`` in a row. A short stock phrase on its own thus stays.
+    The other finds the passages of ``min_words`` that such a document has word for word, across
+    line breaks too. ``paragraph_words`` counts what the first found, ``passage_words`` what only
+    the second found, and ``removed_words`` both.
 
     Repeats within one document stay, and so do those between rows that tie on their id, repeated
     rows among them. A row without an id takes no part. A null text stays null, and a text that is
@@ -30,9 +31,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, banding: Banding = Band
     rows = docs.select(others, F.col("doc_id").cast("bigint"), "text")
     with scratch_scope(docs.sparkSession) as keep:
         runs = merged(repeated_paragraphs(rows, banding)).where(f"stop - start >= {min_words}")
-        rows = keep(without(rows, runs, "paragraph_words"), compression="zstd")
+        runs = keep(runs.selectExpr(*DOCUMENT, "start", "stop", "stop - start AS paragraph_words"))
     with scratch_scope(docs.sparkSession) as keep:
-        passages = keep(merged(repeated_passages(rows, min_words)))
-    rows = without(rows, passages, "passage_words")
-    rows = rows.withColumn("removed_words", F.expr("paragraph_words + passage_words"))
+        passages = repeated_passages(rows, min_words).withColumn("paragraph_words", F.lit(0))
+        cuts = keep(merged(runs.unionByName(passages), paragraph_words="sum(paragraph_words)"))
+    discard(runs)
+    totals = {"removed_words": "sum(stop - start)", "paragraph_words": "sum(paragraph_words)"}
+    rows = without(rows, cuts, **totals)
+    rows = rows.withColumn("passage_words", F.expr("removed_words - paragraph_words"))
     return restored(rows, "text", "removed_words", "paragraph_words", "passage_words")
