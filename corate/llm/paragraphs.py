@@ -30,7 +30,8 @@ WORDS_PER_WEIGHT = 250
 SHINGLES_AT_ONCE = 2048
 
 _PARAGRAPHS_SCHEMA = (
-    "doc_id bigint, edition int, line int, start int, stop int, member bigint, keys array<bigint>"
+    "doc_id bigint, edition int, doc_words int, line int, start int, stop int, member bigint, "
+    "keys array<bigint>"
 )
 
 
@@ -58,7 +59,10 @@ class Banding:
 
 
 def repeated_paragraphs(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
-    """The span of each paragraph whose component also occurs in a document with a smaller id."""
+    """The span of each paragraph whose component also occurs in a document with a smaller id.
+
+    Beside it stands ``doc_words``, the length of its whole document.
+    """
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", edition(), "text")
     paragraphs = materialize(map_batches(texts, partial(_banded, banding), _PARAGRAPHS_SCHEMA))
     index = paragraphs.selectExpr(
@@ -79,9 +83,10 @@ def repeated_paragraphs(docs: DataFrame, banding: Banding = Banding()) -> DataFr
     members = paragraphs.groupBy("member").agg(
         *named({"first_id": "min(doc_id)", "n_rows": "count(*)"})
     )
-    places = paragraphs.select(*DOCUMENT, "start", "stop", "member")
+    span = [*DOCUMENT, "start", "stop", "doc_words"]
+    places = paragraphs.select(*span, "member")
     classed = counted_join(places, shared_classes(members, links), "member", frequency="n_rows")
-    return classed.where("doc_id > component_id").select(*DOCUMENT, "start", "stop")
+    return classed.where("doc_id > component_id").select(*span)
 
 
 def band_keys(shingles: np.ndarray, starts: np.ndarray, banding: Banding) -> np.ndarray:
@@ -119,6 +124,7 @@ def _banded(banding: Banding, docs: pa.RecordBatch) -> Columns:
     shingles = window_hashes(np.concatenate(hashes), banding.shingle_words)[inside]
     keys = band_keys(shingles, offsets(n_shingles[keyed])[:-1], banding)
     return {name: docs[name].take(rows) for name in DOCUMENT} | {
+        "doc_words": np.array(list(map(len, hashes[1:])), np.int32)[rows],
         "line": lines,
         "start": starts,
         "stop": stops,

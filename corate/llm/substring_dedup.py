@@ -1,6 +1,6 @@
 """Removing text that an earlier document already has, while the rest of each document stays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.llm.columns import restored, whole_row
@@ -15,7 +15,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, banding: Banding = Band
 
     Two searches read the texts as they came, and all that either finds is cut at once. One finds
     the paragraphs whose component of near copies begins in a document with a smaller id, wherever
-    they add up to ``min_words`` in a row. A short stock phrase on its own thus stays.
+    they add up to ``min_words`` in a row, or to over half of their document's words. A short copy
+    thus goes, while a stock phrase in otherwise new text stays.
+
     The other finds the passages of ``min_words`` that such a document has word for word, across
     line breaks too. ``paragraph_words`` counts what the first found, ``passage_words`` what only
     the second found, and ``removed_words`` both.
@@ -30,7 +32,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, banding: Banding = Band
     others = whole_row().withField("text", F.lit("")).alias("row")
     rows = docs.select(others, F.col("doc_id").cast("bigint"), "text")
     with scratch_scope(docs.sparkSession) as keep:
-        runs = merged(repeated_paragraphs(rows, banding)).where(f"stop - start >= {min_words}")
+        runs = _runs_to_cut(repeated_paragraphs(rows, banding), min_words)
         runs = keep(runs.selectExpr(*DOCUMENT, "start", "stop", "stop - start AS paragraph_words"))
     with scratch_scope(docs.sparkSession) as keep:
         passages = repeated_passages(rows, min_words).withColumn("paragraph_words", F.lit(0))
@@ -40,3 +42,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, banding: Banding = Band
     rows = without(rows, cuts, **totals)
     rows = rows.withColumn("passage_words", F.expr("removed_words - paragraph_words"))
     return restored(rows, "text", "removed_words", "paragraph_words", "passage_words")
+
+
+def _runs_to_cut(paragraphs: DataFrame, min_words: int) -> DataFrame:
+    n_repeated = F.sum(F.col("stop") - F.col("start")).over(Window.partitionBy(*DOCUMENT))
+    return (
+        merged(paragraphs, doc_words="max(doc_words)")
+        .withColumn("n_repeated", n_repeated)
+        .where(f"stop - start >= {min_words} OR 2 * n_repeated > doc_words")
+    )
