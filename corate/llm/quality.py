@@ -40,7 +40,8 @@ MAX_LANGUAGES = 1000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VERDICT = ("base_failed", "kept", "reference_lang", "char_distance", "word_distance")
 _MATCH_TYPE = (
-    "struct<excess: double, reference_lang: string, char_distance: double, word_distance: double>"
+    "struct<lacks_words: boolean, excess: double, reference_lang: string, char_distance: double, "
+    "word_distance: double>"
 )
 _REFERENCES_TYPE = (
     "array<struct<lang: string, char_shares: array<double>, common_words: array<string>, "
@@ -68,6 +69,11 @@ class QualityRules:
     A short sample strays from its distribution by chance, so a squared distance may exceed its
     limit's square by ``noise`` times the histogram's bins per word. Below ``min_words_compared``
     the common words are too few to say anything, and only the characters are judged.
+
+    That allowance alone would pass a short text without any common word. So from
+    ``min_words_compared`` on, a text needs at least one of its own language's. To pass as another
+    language, it needs ``min_common_ratio`` of as many as are usual there. Only a text that has no
+    label and is too short to compare is spared that.
     """
 
     min_words: int = 20
@@ -76,6 +82,7 @@ class QualityRules:
     max_word_distance: float = 0.2
     min_words_compared: int = 50
     noise: float = 0.5
+    min_common_ratio: float = 0.25
 
 
 def judge_quality(
@@ -86,8 +93,9 @@ def judge_quality(
     """Add the ``COUNTS`` and the ``VERDICT`` to rows of (text, lang).
 
     ``base_failed`` marks a text that is too short or repeats too much of itself. Any other is
-    ``kept`` if both its distances to a reference are within the limits. The reference of its own
-    ``lang`` is tried first and then the others, so a wrong or null label costs no clean text.
+    ``kept`` if both its distances to a reference are within the limits, and it holds enough of that
+    reference's common words. The reference of its own ``lang`` is tried first and then the others,
+    so a clean text with a wrong or null label is judged by the language that it is written in.
     A text whose label has no reference cannot be judged and is kept, with null distances.
     Without ``references``, they are fitted to ``docs``.
 
@@ -121,7 +129,8 @@ def judge_quality(
         # As a generator, the measures are computed once even if a filter on the verdict follows.
         rows.select("row", F.inline(F.array(measures)))
         .withColumn("base_failed", F.expr(f"n_words < {rules.min_words} OR {too_repetitive}"))
-        .selectExpr("*", "NOT base_failed AND coalesce(match.excess, 0) <= 1 AS kept", "match.*")
+        .withColumn("kept", ~F.col("base_failed") & (F.isnull("match") | _fits(F.col("match"))))
+        .select("*", "match.*")
     )
     return restored(judged, *COUNTS, *VERDICT)
 
@@ -215,7 +224,7 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
 def _best_match(
     tokens: Column, classes: Column, references: Sequence[LanguageReference], rules: QualityRules
 ) -> Column:
-    """The first reference that the text fits, else the nearest. It fits if ``excess`` <= 1."""
+    """The first reference that fits, else the nearest. Those whose words it lacks come last."""
     known = F.from_json(F.lit(json.dumps([asdict(r) for r in references])), _REFERENCES_TYPE)
     own = F.filter(known, lambda reference: reference["lang"].eqNullSafe(F.col("lang")))
     others = F.filter(known, lambda reference: ~reference["lang"].eqNullSafe(F.col("lang")))
@@ -233,25 +242,36 @@ def _best_match(
             with_rest = F.array_append(counts, n_words - _total(counts).cast("int"))
             return jensen_shannon_distance(with_rest, reference["word_shares"])
 
-        def match(distances: Column) -> Column:
+        def lacks_words(counts: Column) -> Column:
+            is_long = n_words >= rules.min_words_compared
+            usual = n_words * (1 - F.element_at(reference["word_shares"], -1))
+            too_few = _total(counts) < rules.min_common_ratio * usual
+            return F.when(
+                reference["lang"].eqNullSafe(F.col("lang")), is_long & (_total(counts) == 0)
+            ).otherwise((is_long | F.isnotnull("lang")) & too_few)
+
+        def match(counts: Column, distances: Column) -> Column:
             by_chars = distances[0] / limit(rules.max_char_distance, reference["char_shares"])
             by_words = distances[1] / limit(rules.max_word_distance, reference["word_shares"])
             excess = F.greatest(by_chars, F.when(n_words >= rules.min_words_compared, by_words))
             return F.struct(
+                lacks_words(counts).alias("lacks_words"),
                 excess.alias("excess"),
                 reference["lang"].alias("reference_lang"),
                 distances[0].alias("char_distance"),
                 distances[1].alias("word_distance"),
             )
 
-        by_class = jensen_shannon_distance(classes, reference["char_shares"])
-        by_word = let(F.transform(reference["common_words"], counted), word_distance)
-        return let(F.array(by_class, by_word), match)
+        def measured(counts: Column) -> Column:
+            by_class = jensen_shannon_distance(classes, reference["char_shares"])
+            return let(F.array(by_class, word_distance(counts)), lambda both: match(counts, both))
+
+        return let(F.transform(reference["common_words"], counted), measured)
 
     def search(common: Column) -> Column:
         def better(best: Column, reference: Column) -> Column:
             nearer = F.least(best, compared(common, reference))
-            return F.when(best["excess"] <= 1, best).otherwise(nearer)
+            return F.when(_fits(best), best).otherwise(nearer)
 
         return F.aggregate(F.concat(own, others), F.lit(None).cast(_MATCH_TYPE), better)
 
@@ -259,6 +279,10 @@ def _best_match(
     return F.when(judgeable, let(F.filter(tokens, lambda word: word.isin(vocabulary)), search))
 
 
+def _fits(match: Column) -> Column:
+    return ~match["lacks_words"] & (match["excess"] <= 1)
+
+
 def _duplicate_lines(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
     return let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))

@@ -83,6 +83,17 @@ def test_junk_goes_even_if_it_is_most_of_the_corpus_and_the_rest_stays_as_it_was
     assert_same_rows(kept, with_clashes(frame(spark, good, LABELLED)))
 
 
+def test_a_short_text_passes_only_as_a_language_whose_common_words_it_holds(spark, references):
+    # A table and a list of keywords, made up for the test.
+    keywords = [word for word in prose(600, 200).split() if len(word) > 5][:60]
+    table = " ".join(f"{word} by" for word in keywords[:35])
+    junk = [(text, lang) for text in (table, " ".join(keywords)) for lang in ("en", None)]
+    good = [(prose(601, 60, "de"), lang) for lang in ("de", "en", None)]
+    good += [(" ".join(keywords[:49]), lang) for lang in ("en", None)]
+    docs = frame(spark, junk + good, "text string, lang string")
+    assert_same_rows(keep_quality(docs, references), good)
+
+
 def test_copies_count_once_from_their_share_of_the_rows_on(spark, monkeypatch):
     monkeypatch.setattr(quality, "DISCOUNTED_SHARE", 0.25)
     rows = [(1, "often", "en")] * 7 + [(2, "twice", "en")] * 2 + [(3, "once", "en")]
@@ -104,8 +115,9 @@ def test_the_query_equals_sql_without_a_shuffle_or_python(spark, medium_tables,
     assert_same_rows(verdicts.select(*expected.column_names), expected)
 
 
-def test_verdicts_agree_with_labels_that_the_references_never_saw(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_verdicts_agree_with_labels_that_the_references_never_saw(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     docs, labels = (queries.read_corpus(spark, folder, name) for name in ("documents", "labels"))
     references = fit_references(docs.join(labels, "doc_id", "anti").repartition(8))
     judged = judge_quality(docs.join(labels, "doc_id").repartition(8), references)
