@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from corate.llm.columns import NOT_SPACE, SPACE, let, restored, text_or_empty, whole_row, words
 from corate.plans.ordering import top_k
-from corate.plans.scratch import materialize, materialize_measured, scratch_scope
+from corate.plans.scratch import materialize, scratch_scope
+from corate.plans.skew import counted_join
 
 # A character belongs to the first class that matches it. Any that are left form one more class.
 CHARACTER_CLASSES = {
@@ -32,9 +33,6 @@ CHARACTER_CLASSES = {
 }
 # A word is a repeat if it lies in a run of this many words that the text has twice.
 REPEAT_WINDOW = 8
-# A text whose copies exceed this share of the rows counts once, so that it cannot redefine its
-# language. Fewer texts than the inverse of the share can, which bounds their broadcast list.
-DISCOUNTED_SHARE = 1e-5
 MAX_LANGUAGES = 1000
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -150,16 +148,15 @@ def fit_references(
 ) -> list[LanguageReference]:
     """The histograms of each ``lang`` with at least ``min_words``, counted over all its texts.
 
-    Texts without a label may be in any language. They get a reference only if no label does. A text
-    that fills over ``DISCOUNTED_SHARE`` of the rows counts once.
+    Texts without a label may be in any language. They get a reference only if no label does. Each
+    distinct text of a language counts once, so that copies cannot redefine it.
     """
-    texts = docs.select("lang", text_or_empty(), F.xxhash64("lang", "text").alias("digest"))
+    # Copies agree in every column read here. A hot one is salted by the partition that it lies in.
+    digest, part = F.xxhash64("lang", "text").alias("digest"), F.spark_partition_id().alias("part")
+    texts = docs.select("lang", text_or_empty(), digest, part)
     with scratch_scope(docs.sparkSession):
-        copies, found = materialize_measured(
-            texts.groupBy("digest").count(), n_rows="coalesce(sum(count), 0)"
-        )
-        frequent = copies.where(F.col("count") > max(1, DISCOUNTED_SHARE * found["n_rows"]))
-        weighted = texts.join(F.broadcast(frequent), "digest", "left").selectExpr(
+        copies = texts.groupBy("digest").count().where("count > 1")
+        weighted = counted_join(texts, copies, "digest", "left", frequency="count").selectExpr(
             "lang", "text", "1 / coalesce(count, 1) AS weight"
         )
         word_counts = materialize(

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from corate.llm import quality, queries
+from corate.llm import queries
 from corate.llm.quality import COUNTS, fit_references, judge_quality, keep_quality
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import odd_texts, prose, with_clashes, words_of
@@ -94,12 +94,16 @@ def test_a_short_text_passes_only_as_a_language_whose_common_words_it_holds(spar
     assert_same_rows(keep_quality(docs, references), good)
 
 
-def test_copies_count_once_from_their_share_of_the_rows_on(spark, monkeypatch):
-    monkeypatch.setattr(quality, "DISCOUNTED_SHARE", 0.25)
-    rows = [(1, "often", "en")] * 7 + [(2, "twice", "en")] * 2 + [(3, "once", "en")]
-    (english,) = fit_references(frame(spark, rows, LABELLED), min_words=1)
-    assert english.common_words == ["twice", "often", "once"]
-    assert english.word_shares == pytest.approx([0.5, 0.25, 0.25, 0])
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_each_text_counts_once_however_many_rows_there_are(request, session):
+    session = request.getfixturevalue(session)
+    rows = [(n, f"twice{n:02}", "en") for n in range(14)] * 2 + [(20, "once", "en")]
+    often = session.range(300_000).selectExpr("id", "'often'", "'en'")
+    docs = frame(session, [*rows, (21, "often", "de")], LABELLED).union(often)
+    german, english = fit_references(docs, min_words=1)
+    assert (german.common_words, german.word_shares) == (["often"], [1, 0])
+    assert english.common_words == ["often", "once", *[f"twice{n:02}" for n in range(14)]]
+    assert english.word_shares == pytest.approx([1 / 16] * 16 + [0])
 
 
 @pytest.mark.parametrize("rows", [[], CLEAN[:1]])
