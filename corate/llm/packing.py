@@ -18,7 +18,7 @@ from corate.llm.columns import restored, whole_row
 from corate.llm.cutting_stock import Pattern, cutting_plan
 from corate.llm.tokens import ID_TYPE, Vocabulary, as_binary
 from corate.plans.ordering import numbered
-from corate.plans.scratch import materialize_measured
+from corate.plans.scratch import materialize
 
 PIECES_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -48,13 +48,15 @@ def pack(pieces: DataFrame, sequence_length: int = 2048, length_classes: int = 5
     step = f"int((length * {capacity}L + {sequence_length - 1}) div {sequence_length}) AS class"
     ticket = F.xxhash64("doc_id", "start").alias("ticket")
     serial = F.monotonically_increasing_id().alias("serial")
-    classed, found = materialize_measured(
-        pieces.select(whole_row(), "length", F.expr(step), ticket, serial),
-        n_unfit=f"count_if(length IS NULL OR length NOT BETWEEN 1 AND {sequence_length})",
+    # The ids are most of what is stored, and their high bytes are mostly zero.
+    classed = materialize(
+        pieces.select(whole_row(), "length", F.expr(step), ticket, serial), compression="zstd"
     )
-    if found["n_unfit"]:
-        raise ValueError(f"{found['n_unfit']} pieces are not 1 to {sequence_length} tokens long")
-    histogram = dict(classed.groupBy("class").count().collect())
+    unfit = F.expr(f"count_if(length IS NULL OR length NOT BETWEEN 1 AND {sequence_length})")
+    counts = classed.groupBy("class").agg(F.count("*"), unfit).collect()
+    if n_unfit := sum(n for _, _, n in counts):
+        raise ValueError(f"{n_unfit} pieces are not 1 to {sequence_length} tokens long")
+    histogram = {length: n for length, n, _ in counts}
     places = _places(pieces.sparkSession, cutting_plan(histogram, capacity))
     ranked = numbered(classed.drop("row"), ["class"], ["ticket", "length", "serial"], "rank")
 

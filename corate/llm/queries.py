@@ -87,11 +87,16 @@ def source_mix(docs: DataFrame) -> Mix:
     return fit_mix(docs, {"source": in_turn}, budget=1.0, max_copies=3)
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """Each piece of each document with its place in the packed sequences, its ids and their CRC."""
+    packed = pack(token_pieces(docs, byte_bpe(end_id=1), SEQUENCE_LENGTH), SEQUENCE_LENGTH)
+    digests = ["doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"]
+    return packed.selectExpr(*digests, "sequence_id", "offset", "ids")
+
+
 def packing_index(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, and its ids' checksum."""
-    pieces = token_pieces(docs, byte_bpe(end_id=1), SEQUENCE_LENGTH)
-    digests = ["doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"]
-    return pack(pieces.selectExpr(*digests), SEQUENCE_LENGTH)
+    return packed_tokens(docs).drop("ids")
 
 
 def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

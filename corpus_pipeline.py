@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from corate.llm.columns import restored, whole_row
 from corate.llm.pseudonyms import pseudonymize
 from corate.llm.quality import keep_quality
-from corate.llm.queries import packing_index, pseudonym_secret, read_corpus, source_mix
+from corate.llm.queries import packed_tokens, pseudonym_secret, read_corpus, source_mix
 from corate.llm.simhash import drop_near_duplicates
 from corate.plans.scratch import discard, scratch_scope
 
@@ -59,9 +59,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, and so of every copy, in sequences: one row per piece.
 
+    Each piece holds its token ``ids``, which ``packing.sequences`` lays out as padded rows.
     A null or empty text is its end id alone. Ids may be null or repeat; a hash breaks ties.
     """
-    return packing_index(docs)
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -1,10 +1,13 @@
 """The stages in a row. The junk and the personal data are made up for the tests."""
 
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from corate.llm.packing import sequences
 from corate.plans.scratch import materialize
 from corate.sources.tables import table_path
 from tests.helpers import assert_same_rows, frame
@@ -61,6 +64,17 @@ def test_mixing_repeats_and_drops_rows_and_packing_places_every_copy(stages):
     assert placed == expected
 
 
+def test_the_last_stage_holds_the_tokens_of_the_mixed_texts(spark, stages):
+    pieces = stages["packing"]
+    assert all(zlib.crc32(piece.ids) == piece.ids_crc32 for piece in pieces)
+    padded = sequences(spark.createDataFrame(pieces)).collect()
+    tokens = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in padded}
+    found = [(p.doc_id, tokens[p.sequence_id][p.offset : p.offset + p.length]) for p in pieces]
+    whole = [(row.doc_id, ids_of(row.text, 1)) for row in stages["mixing"]]
+    expected = [(n, own[s : s + 2048]) for n, own in whole for s in range(0, len(own), 2048)]
+    assert_same_rows(found, expected)
+
+
 def test_a_run_equals_its_stages(spark, documents, stages, tmp_path):
     documents.repartition(3).write.parquet(table_path(str(tmp_path), "documents"))
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), stages["packing"])
