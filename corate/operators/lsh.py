@@ -18,7 +18,7 @@ from corate.operators.ratings import BUSINESS_PAIR, HAS_IDS, PAIR
 from corate.operators.similarity import check_threshold, similar_pairs
 from corate.plans import settings
 from corate.plans.scratch import materialize, materialize_measured
-from corate.plans.skew import HotKeys, side, tiled_self_join, with_group_totals
+from corate.plans.skew import HotKeys, side, sieved, tiled_self_join, with_group_totals
 
 _BAND_KEY = f"array_join({band_values('signature')}, ',') AS band_key"
 _BUCKET = ["band_rows", "band", "band_key"]
@@ -143,8 +143,12 @@ def _bucketed(signatures: DataFrame, family: MinHash) -> DataFrame:
 
 
 def _bucket_members(signatures: DataFrame, family: MinHash) -> DataFrame:
-    shared = _Buckets.of(_bucketed(materialize(signatures), family))
-    return shared.members.selectExpr("band_rows", "band", _BAND_KEY, "business_id")
+    postings = _bucketed(materialize(signatures), family).selectExpr(
+        "bucket", "band_rows", "band", f"{band_values('signature')} AS minima", "business_id"
+    )
+    return _Buckets.of(postings).members.selectExpr(
+        "band_rows", "band", "array_join(minima, ',') AS band_key", "business_id"
+    )
 
 
 class _Buckets(NamedTuple):
@@ -170,7 +174,8 @@ class _Buckets(NamedTuple):
             members = postings.join(F.broadcast(sizes), "bucket")
         else:
             hot = HotKeys.from_counts(sizes, "bucket", "bucket_size")
-            members = hot.join(postings, sizes, "bucket")
+            likely = sieved(postings, sizes, "bucket", totals["n_buckets"])
+            members = hot.join(likely, sizes, "bucket")
         crowded = totals["n_pairs"] > settings.pairs_per_row(spark) * totals["n_members"]
         return cls(members, totals["largest"], crowded)
 

@@ -19,6 +19,9 @@ from corate.plans.scratch import materialize_measured
 MAX_HOT_KEYS = 1000
 # Bounds the broadcast list of tiled groups. A group that misses it is a negligible share.
 MAX_TILED_GROUPS = 50_000
+# The 64-bit words in one row of the bitmap that ``sieved`` broadcasts, and the keys it is made for.
+SIEVE_WORDS = 8
+SIEVE_KEYS = 32
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -170,6 +173,25 @@ def key_filter(listed: DataFrame, *keys: str) -> Callable[..., DataFrame]:
     return filtered
 
 
+def sieved(
+    rows: DataFrame, listed: DataFrame, key: str, n_keys: int, how: str = "semi"
+) -> DataFrame:
+    """Drop, without a shuffle, most rows whose ``key`` is not one of the ``n_keys`` in ``listed``.
+
+    This goes before a join with keys that are too many to broadcast. A bitmap of their hashes is
+    broadcast instead. Its size is bounded, so the more keys there are, the more other rows pass.
+    With ``anti``, the dropped rows are returned: their keys are certainly not listed.
+    """
+    n_slots = max(1, min(n_keys // SIEVE_KEYS, settings.broadcast_rows(rows.sparkSession)))
+    slot = f"pmod(shiftright(xxhash64({key}), 16), {n_slots})"
+    word = f"int(pmod(shiftright(xxhash64({key}), 6), {SIEVE_WORDS}))"
+    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    words = ", ".join(f"bit_or(IF({word} = {n}, {bit}, 0))" for n in range(SIEVE_WORDS))
+    bitmap = listed.groupBy(F.expr(f"{slot} AS _slot")).agg(F.expr(f"array({words}) AS _words"))
+    is_set = F.expr(f"{slot} = _slot AND (_words[{word}] & {bit}) != 0")
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def side(rows: DataFrame, number: int, shared: Sequence[str] = ()) -> DataFrame:
     """Prepare ``rows`` as one side of a pair: all but the ``shared`` columns get a suffix."""
     return rows.toDF(*[name if name in shared else f"{name}_{number}" for name in rows.columns])

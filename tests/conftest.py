@@ -51,6 +51,17 @@ def strained(spark) -> SparkSession:
     return session_with(spark, settings)
 
 
+@pytest.fixture(scope="session")
+def unbroadcast(spark) -> SparkSession:
+    """A session in which a few hundred rows are too many to broadcast, and some ids are hot."""
+    settings = {
+        "spark.corate.hotKeyRows": 20,
+        "spark.corate.broadcastRows": 10,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    return session_with(spark, settings)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -5,7 +5,8 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from itertools import combinations
 from pathlib import Path
 from typing import Any
@@ -31,6 +32,17 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = RATINGS_SCHE
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
 
 
+def random_ratings(n_users: int = 60, n_businesses: int = 40) -> list[tuple]:
+    """Made-up ratings: sparse, but for two very active users and three popular businesses."""
+    random = np.random.default_rng(7)
+    return [
+        (f"u{user:03d}", f"b{business:03d}", float(random.integers(1, 6)))
+        for user in range(n_users)
+        for business in range(n_businesses)
+        if random.random() < (0.7 if user < 2 or business < 3 else 0.08)
+    ]
+
+
 def session_with(spark: SparkSession, settings: dict) -> SparkSession:
     """A separate session with further settings."""
     session = spark.newSession()
@@ -52,6 +64,14 @@ def planned_to_scale(table: DataFrame) -> DataFrame:
     return table
 
 
+def shuffled_columns(table: DataFrame) -> list[set[str]]:
+    """The names of the columns that pass through each shuffle of the plan."""
+    with redirect_stdout(StringIO()) as plan:
+        table.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @contextmanager
 def plans_checked(spark: SparkSession) -> Iterator[None]:
     """Put every table that is written or fetched inside the block through ``planned_to_scale``."""
