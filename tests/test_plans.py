@@ -1,6 +1,7 @@
 """The shared plan shapes give the plain result, and spread a hot key while doing so."""
 
 import random
+import time
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
@@ -157,3 +158,18 @@ def test_a_result_can_outlast_its_scope_and_only_intermediate_tables_are_discard
     discard(result, mine)
     assert not any(file.exists() for file in files)
     assert mine.count() == 3
+
+
+def test_storing_a_table_frees_its_shuffle_files_and_leaves_the_settings(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        return {file for top in disk.localDirsString() for file in Path(top).glob("*/shuffle_*")}
+
+    earlier, settings = shuffle_files(), spark.conf.getAll
+    table = materialize(spark.range(1000).repartition(4, "id"))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert (table.count(), spark.conf.getAll) == (1000, settings)
