@@ -10,11 +10,14 @@ from corate.operators.matrix import RatingMatrix, Ratings, Vectors
 from corate.operators.nearest import nearest
 from corate.operators.overlap import ID_PAIR
 from corate.operators.ratings import AXES
+from corate.plans import settings
 from corate.plans.ordering import numbered, top_k
-from corate.plans.scratch import materialize
-from corate.plans.skew import HotKeys, count_up
+from corate.plans.scratch import materialize, materialize_measured
+from corate.plans.skew import HotKeys, count_up, spread
 
 LIST_COLUMNS = ["user_id", "rank_no", "business_id"]
+# A task scores about this many offers, which it can do without spilling them.
+OFFERS_PER_TASK = 1_500_000
 
 
 def recommend_by_item_neighbors(
@@ -27,15 +30,17 @@ def recommend_by_item_neighbors(
     """
     matrix = RatingMatrix.of(ratings)
     neighbors = materialize(
-        nearest(matrix.by("business").as_sets(), JACCARD, n_neighbors).selectExpr(
-            "id_1 AS feature", "id_2 AS business", "weight"
-        )
+        nearest(matrix.by("business").as_sets(), JACCARD, n_neighbors)
+        .groupBy("id_1")
+        .agg(F.expr("collect_list(struct(id_2, weight)) AS cells"))
+        .selectExpr("id_1 AS feature", "cells.id_2 AS businesses", "cells.weight AS amounts")
     )
     rated = matrix.by("user")
     if users is not None:
         rated = rated.join(matrix.codes(users, "user"), "left_semi")
-    offers = matrix.hot.join(rated.entries, neighbors, "feature").withColumnRenamed("id", "user")
-    return _best_unrated(matrix, offers, "sum(weight * value)", k)
+    bundles = matrix.hot.join(rated.entries, neighbors, "feature").withColumnRenamed("id", "user")
+    n_offers = n_neighbors * matrix.n_ratings
+    return _best_unrated(matrix, bundles, n_offers, "sum(amount * value)", k)
 
 
 def recommend_by_user_neighbors(ratings: Ratings, k: int = 10, n_neighbors: int = 20) -> DataFrame:
@@ -49,21 +54,28 @@ def recommend_by_user_neighbors(ratings: Ratings, k: int = 10, n_neighbors: int
     like_minded = nearest(
         users, PEARSON, n_neighbors, min_common=2, condition=f"{billionths('weight - 1')} > 0"
     )
-    neighbors = materialize(
+    neighbors, found = materialize_measured(
         like_minded.join(matrix.ids.selectExpr("code AS id_1", "mean"), "id_1").selectExpr(
             "id_2 AS id", "id_1 AS user", "mean AS own_mean", "weight"
-        )
+        ),
+        n="count(*)",
     )
     rated = users.entries.withColumnRenamed("feature", "business")
     businesses = matrix.by("business")
-    offers = matrix.hot.join(rated, neighbors.where(f"NOT {businesses.is_hub('id')}"), "id")
+    baskets = _baskets(rated.where(f"NOT {businesses.is_hub('id')}"))
+    bundles = HotKeys.of(neighbors, "id").join(neighbors, baskets, "id")
     if businesses.hubs:
         fans = neighbors.where(businesses.is_hub("id"))
-        seen = offers.select(*AXES).union(matrix.entries.select(*AXES))
+        seen = bundles.selectExpr("user", "explode(businesses)").union(matrix.entries.select(*AXES))
         wanted = _worth_asking_hubs_about(businesses, fans, seen, k).join(fans, "user")
-        offers = offers.unionByName(wanted.join(rated, ["id", "business"]))
-    score = "max(own_mean) + sum(weight * (value - mean)) / sum(weight)"
-    return _best_unrated(matrix, offers, score, k)
+        singles = wanted.join(rated, ["id", "business"]).withColumns(
+            {"businesses": F.array("business"), "amounts": F.array("value")}
+        )
+        bundles = bundles.union(singles.select(*bundles.columns))
+    # Users become neighbours about in proportion to their number of ratings.
+    usual_size = 1 + 2 * businesses.tail().n_meetings / max(matrix.n_ratings, 1)
+    score = "max(own_mean) + sum(weight * (amount - mean)) / sum(weight)"
+    return _best_unrated(matrix, bundles, found["n"] * usual_size, score, k)
 
 
 def recommend_popular(ratings: Ratings, k: int = 10, users: DataFrame | None = None) -> DataFrame:
@@ -106,17 +118,44 @@ def _worth_asking_hubs_about(
     return known.select(*ID_PAIR).union(others.select(*ID_PAIR)).distinct().toDF(*AXES)
 
 
-def _best_unrated(matrix: RatingMatrix, offers: DataFrame, score: str, k: int) -> DataFrame:
+def _baskets(rated: DataFrame) -> DataFrame:
+    """(id, mean, businesses, amounts): each user's ratings, in rows of bounded length."""
+    page = f"pmod(xxhash64(business), ceil(size / {settings.tile_rows(rated.sparkSession)}))"
+    return (
+        spread(rated.withColumn("page", F.expr(page)), "id", "page")
+        .groupBy("id", "mean", "page")
+        .agg(F.expr("sort_array(collect_list(struct(value, business))) AS cells"))
+        .selectExpr("id", "mean", "cells.business AS businesses", "cells.value AS amounts")
+    )
+
+
+def _best_unrated(
+    matrix: RatingMatrix, bundles: DataFrame, n_offers: float, score: str, k: int
+) -> DataFrame:
+    """The top lists from ``bundles`` that offer a ``user`` some ``businesses`` with ``amounts``.
+
+    Bundles are opened only in their user's task, so single offers are shuffled for hot users alone.
+    """
     # The user's own ratings join the aggregation as vetoes, which saves a shuffle of the offers.
-    vetoes = matrix.entries.selectExpr("user", "business", "true AS is_rated")
+    vetoes = matrix.entries.selectExpr("user", "array(business) AS businesses", "true AS is_rated")
+    bundles = bundles.unionByName(vetoes, allowMissingColumns=True)
     totals = {"score": score, "n_sources": "count(*)", "n_vetoes": "count(is_rated)"}
-    scored = (
-        offers.unionByName(vetoes, allowMissingColumns=True)
-        .groupBy("user", "business")
-        .agg(*named(totals))
-        .where("n_vetoes = 0")
-    )
-    best = top_k(scored, ["user"], f"{billionths('score')} DESC, business", k)
+
+    def best_of(rows: DataFrame) -> DataFrame:
+        scored = (
+            rows.selectExpr("*", "posexplode(businesses) AS (place, business)")
+            .selectExpr("*", "amounts[place] AS amount")
+            .groupBy("user", "business")
+            .agg(*named(totals))
+            .where("n_vetoes = 0")
+        )
+        return top_k(scored, ["user"], f"{billionths('score')} DESC, business", k)
+
+    n_tasks = max(settings.shuffle_partitions(bundles.sparkSession), n_offers // OFFERS_PER_TASK)
+    hot = matrix.hot_codes("user")
+    best = best_of(bundles.where(~F.col("user").isin(hot)).repartition(int(n_tasks), "user"))
+    if hot:
+        best = best.union(best_of(bundles.where(F.col("user").isin(hot))))
     best = matrix.decode(best, "user", user="user_id")
     best = matrix.decode(best, "business", business="business_id")
     return best.select(*LIST_COLUMNS, "score", "n_sources")
