@@ -4,18 +4,24 @@ In sparse data nearly all pairs that meet do so just once. So a short vector is
 *couple* of its features, and every match there is a wanted pair. A vector that has more couples
 than meetings *walks* through the holders of its features instead. It can leave out its largest
 feature, since a wanted pair shares another, and looks that one up for the pairs it has found.
+
+Both ways shuffle every wanted pair. Where the meetings are few enough to visit, vectors that fit a
+row are instead compared whole where they first meet, and their pairs are never shuffled.
 """
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from corate.functions.measures import MOMENTS, optional_moment_terms
+from corate.functions.measures import MOMENTS, moment_terms, optional_moment_terms
 from corate.functions.scalars import named
 from corate.operators.hubs import first_hub, hub_sums, profile_of
 from corate.operators.matrix import Vectors
 from corate.operators.overlap import ID_PAIR, SIZED_PAIR, SIZES
 from corate.plans import settings
 from corate.plans.scratch import materialize
-from corate.plans.skew import tiled_join, tiled_self_join
+from corate.plans.skew import spread, tiled_join, tiled_self_join
 
 # Two vectors that share c features match in c * (c - 1) / 2 couples, so longer ones always walk.
 MAX_COUPLED_SIZE = 64
@@ -30,10 +36,25 @@ def repeated_overlaps(vectors: Vectors, with_strangers: bool = True) -> DataFram
     Pairs that share nothing but hubs are left out unless ``with_strangers``. If the vectors are
     ``marked``, so are pairs without a fresh one.
     """
-    entries = prepared_entries(vectors)
-    coupled = _summed_couples(vectors, couple_matches(vectors, entries, with_strangers))
-    walked = _summed_walks(vectors, walk_matches(vectors, entries, with_strangers), entries)
-    return coupled.select(*_RESULT).union(walked.select(*_RESULT))
+    in_place, gathered = split_overlaps(vectors, with_strangers)
+    return reduce(DataFrame.union, (pairs.select(*_RESULT) for pairs in in_place + gathered))
+
+
+def split_overlaps(
+    vectors: Vectors, with_strangers: bool = True, labels: DataFrame | None = None
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The parts of ``repeated_overlaps`` that are summed in place, and those gathered by pair.
+
+    The former also have the columns of ``labels``, a table with one row per ``id``, for both ids.
+    """
+    if vectors.tail().crowded or "fresh" in vectors.entries.columns:
+        return [], [_gathered(vectors, with_strangers)]
+    limit = settings.tile_rows(vectors.entries.sparkSession)
+    in_place = _in_place(vectors.where(f"size <= {limit}"), with_strangers, labels)
+    if vectors.longest <= limit:
+        return [in_place], []
+    marked = replace(vectors, entries=vectors.entries.selectExpr("*", f"size > {limit} AS fresh"))
+    return [in_place], [_gathered(marked, with_strangers)]
 
 
 def prepared_entries(vectors: Vectors) -> DataFrame:
@@ -90,6 +111,59 @@ def walk_matches(vectors: Vectors, entries: DataFrame, with_strangers: bool) ->
     return met(fresh, entries).union(met(stale, entries.where("fresh")))
 
 
+def _in_place(vectors: Vectors, with_strangers: bool, labels: DataFrame | None) -> DataFrame:
+    """File each vector under all but its largest feature; a pair counts at its smallest common."""
+    cells = "sort_array(collect_list(struct(feature_size, -feature AS rank, feature, value)))"
+    shared = spread(vectors.entries.where("size > 1 AND feature_size > 1"), "id")
+    whole = shared.groupBy("id").agg(*named({"size": "max(size)", "cells": cells}))
+    if labels is not None:
+        whole = whole.join(labels, "id")
+    own = [name for name in whole.columns if name != "cells"]
+    filed = whole.selectExpr(
+        *own,
+        "cells.feature AS features",
+        "cells.value AS values",
+        "posexplode(slice(cells, 1, size(cells) - 1)) AS (place, cell)",
+    ).selectExpr(
+        *own,
+        "cell.feature",
+        "cell.feature_size",
+        "double(cell.value) AS value",
+        "slice(features, 1, place) AS smaller",
+        "slice(features, place + 2, size(features)) AS larger",
+        "slice(values, place + 2, size(features)) AS values",
+    )
+    if not with_strangers:
+        filed = filed.where(f"NOT {vectors.is_hub()}")
+    met = tiled_self_join(filed.hint("merge"), ["feature"], _group_bound(vectors, with_strangers))
+    pairs = met.where(
+        "IF(id_1 < id_2 AND arrays_overlap(larger_1, larger_2), "
+        "NOT arrays_overlap(smaller_1, smaller_2), false)"
+    )
+
+    first, further = moment_terms("value_1", "value_2"), moment_terms("v.x1", "v.x2")
+    start = ", ".join(f"{term} AS {name}" for name, term in first.items())
+    step = ", ".join(f"s.{name} + {term} AS {name}" for name, term in further.items())
+    values = ", ".join(f"values_{n}[array_position(larger_{n}, f) - 1] AS x{n}" for n in (1, 2))
+    sums = (
+        f"aggregate(transform(common, f -> struct({values})), "
+        f"struct({start}), (s, v) -> struct({step}))"
+    )
+    largest = "try_element_at(common, -1)"
+    return pairs.selectExpr("*", "array_intersect(larger_1, larger_2) AS common").selectExpr(
+        *(f"{name}_{n}" for name in own for n in (1, 2)),
+        f"IF({vectors.is_hub(largest)}, {largest}, NULL) AS target",
+        f"inline(array({sums}))",
+    )
+
+
+def _gathered(vectors: Vectors, with_strangers: bool) -> DataFrame:
+    entries = prepared_entries(vectors)
+    coupled = _summed_couples(vectors, couple_matches(vectors, entries, with_strangers))
+    walked = _summed_walks(vectors, walk_matches(vectors, entries, with_strangers), entries)
+    return coupled.select(*_RESULT).union(walked.select(*_RESULT))
+
+
 def _summed_couples(vectors: Vectors, matches: DataFrame) -> DataFrame:
     """Each of a pair's c shared features is in c - 1 couples, so the sums are divided by that."""
     first = optional_moment_terms("value_1", "value_2")
