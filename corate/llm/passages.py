@@ -26,11 +26,14 @@ from corate.llm.spans import (
     with_spans,
     word_hashes,
 )
-from corate.plans.scratch import discard, materialize
-from corate.plans.skew import counted_join
+from corate.plans import settings
+from corate.plans.scratch import discard, materialize, materialize_measured
+from corate.plans.skew import counted_join, key_filter
 
 # An anchor's share of the window. Shorter anchors are fewer, but more often shared by chance.
 ANCHOR_SHARE = 0.4
+# A key that is just hot shows about this often in the sample that looks for such keys.
+SAMPLED_PER_HOT_KEY = 32
 
 _SCHEMA = "doc_id bigint, edition int, start int, stop int, digest bigint"
 _ANCHORS_SCHEMA = f"{_SCHEMA}, content bigint"
@@ -54,9 +57,32 @@ def repeated_passages(docs: DataFrame, n_words: int) -> DataFrame:
 
 
 def _in_several_documents(spans: DataFrame, key: str = "digest", how: str = "inner") -> DataFrame:
+    """The spans whose ``key`` occurs in several documents, with the ``first_id`` of those.
+
+    With ``left``, the others stay and get null. One shuffle gathers the spans of each key. Keys
+    that a sample shows to be too frequent for that are aggregated and joined back.
+    """
+    limit = settings.hot_key_rows(spans.sparkSession)
+    stride = max(1, limit // SAMPLED_PER_HOT_KEY)
+    sample = spans.where(f"pmod(xxhash64(doc_id, start), {stride}) = 0")
+    hot, found = materialize_measured(
+        sample.groupBy(key).count().where(f"count * {stride} > {limit}"), n="count(*)"
+    )
+    if not found["n"]:
+        return _gathered(spans, key, how)
+    among = key_filter(hot, key)
     holders = {"first_id": "min(doc_id)", "last_id": "max(doc_id)", "n_rows": "count(*)"}
-    shared = spans.groupBy(key).agg(*named(holders)).where("first_id < last_id")
-    return counted_join(spans, shared.drop("last_id"), key, how, frequency="n_rows")
+    shared = among(spans).groupBy(key).agg(*named(holders)).where("first_id < last_id")
+    joined = counted_join(among(spans), shared.drop("last_id"), key, how, frequency="n_rows")
+    return _gathered(among(spans, how="anti"), key, how).unionByName(joined.drop("n_rows"))
+
+
+def _gathered(spans: DataFrame, key: str, how: str) -> DataFrame:
+    first, last = (f"{end}(doc_id) OVER (PARTITION BY {key})" for end in ("min", "max"))
+    marked = spans.selectExpr("*", f"{first} AS first_id", f"{last} AS last_id").selectExpr(
+        *spans.columns, "IF(first_id < last_id, first_id, NULL) AS first_id"
+    )
+    return marked if how == "left" else marked.where("first_id IS NOT NULL")
 
 
 def _later(spans: DataFrame) -> DataFrame:
