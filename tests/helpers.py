@@ -72,6 +72,21 @@ def shuffled_columns(table: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+@contextmanager
+def written_columns(spark: SparkSession) -> Iterator[list[set[str]]]:
+    """The column names of each table that is written inside the block."""
+    kind, written = type(spark.range(1)), []
+    writer = kind.write.fget
+
+    def noted(table: DataFrame) -> Any:
+        written.append(set(table.columns))
+        return writer(table)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "write", property(noted))
+        yield written
+
+
 @contextmanager
 def plans_checked(spark: SparkSession) -> Iterator[None]:
     """Put every table that is written or fetched inside the block through ``planned_to_scale``."""
