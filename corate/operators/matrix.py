@@ -100,7 +100,8 @@ class RatingMatrix:
         self._entries: DataFrame | None = None
         self._carried = carried
         stars = "stars" if "stars" in ratings.columns else "1D AS stars"
-        self.ratings = materialize(ratings.selectExpr(*PAIR, stars, *carried))
+        by_user = ratings.selectExpr(*PAIR, stars, *carried).sortWithinPartitions("user_id")
+        self.ratings = materialize(by_user, compression="zstd")
         self.ids, totals = materialize_measured(
             mean_ratings(self.ratings)
             .toDF("axis", "id", "mean", "size")
@@ -120,13 +121,13 @@ class RatingMatrix:
         # However many ids there are, only a fixed number can be larger than this.
         self._light_size = self.n_ratings // (10 * MAX_HOT_KEYS)
         heavy = self.ids.where(f"size > {self._light_size}").selectExpr(
-            "axis", "code", "size", "array(xxhash64(id), xxhash64(code))"
+            "axis", "code", "size", "array(xxhash64(id), xxhash64(code))", "xxhash64(xxhash64(id))"
         )
         self._heaviest = first_rows(heavy, [F.desc("size"), "code"], MAX_HOT_KEYS)
         if len(self._heaviest) == MAX_HOT_KEYS:
             self._light_size = self._heaviest[-1].size
         self.hot = HotKeys.from_hashes(
-            spark, [(key, size) for _, _, size, hashes in self._heaviest for key in hashes]
+            spark, [(key, size) for _, _, size, hashes, _ in self._heaviest for key in hashes]
         )
 
     @classmethod
@@ -140,7 +141,7 @@ class RatingMatrix:
         with self._lock:
             if self._entries is None:
                 # That use may fall in a shorter-lived scratch scope than the matrix's own.
-                self._entries = self._scope.run(materialize, self.locate(self.ratings).drop(*PAIR))
+                self._entries = self._scope.run(materialize, self._coded(), compression="zstd")
             return self._entries
 
     @property
@@ -222,6 +223,21 @@ class RatingMatrix:
         sizes = [row.size for row in self._heaviest if row.axis == axis][skipping:]
         return sizes[0] if sizes else self._light_size
 
+    def _coded(self) -> DataFrame:
+        """Where the ids are many, their hashes go to the joins instead, unless two are equal."""
+        spark = self.ratings.sparkSession
+        clashes = self.ids.groupBy("axis", F.xxhash64("id")).count().where("count > 1")
+        has_one_type = len({kind for _, kind in self.ratings.select(*PAIR).dtypes}) == 1
+        is_large = self.n_ids > settings.broadcast_rows(spark)
+        if not (is_large and has_one_type and clashes.isEmpty()):
+            return self.locate(self.ratings).drop(*PAIR)
+        hot = HotKeys.from_hashes(spark, [(key, size) for _, _, size, _, key in self._heaviest])
+        rows = self.ratings.withColumns({name: F.xxhash64(name) for name in PAIR})
+        for axis, name in zip(AXES, PAIR):
+            known = self.lookup(axis).where(f"{name} IS NOT NULL")
+            rows = hot.join(rows, known.withColumn(name, F.xxhash64(name)), name, "left")
+        return rows.drop(*PAIR)
+
     def _axis(self, axis: str) -> DataFrame:
         return self.ids.where(f"axis = '{axis}'")
 

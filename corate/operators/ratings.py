@@ -44,7 +44,9 @@ def prepare_ratings(
         resolved = [F.max_by("stars", order_by).alias("stars"), F.max(order_by).alias(order_by)]
     else:
         resolved = [F.avg("stars").alias("stars")]
-    return usable.groupBy(*PAIR).agg(*resolved, F.count("*").alias("n_versions"))
+    # Ranges keep a user's ratings together, where they compress well, yet split a very active one.
+    ranged = usable.repartitionByRange(*PAIR)
+    return ranged.groupBy(*PAIR).agg(*resolved, F.count("*").alias("n_versions"))
 
 
 def distinct_pairs(rows: DataFrame) -> DataFrame:
