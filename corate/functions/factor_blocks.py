@@ -18,18 +18,26 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARCELS_SCHEMA = "block int, kind string, part int, data binary"
+ERRORS_SCHEMA = "round_no int, split int, n bigint, squares double, lengths double"
 IDS_AT_ONCE = 4096
+# Labels fit 31 bits. Two communities that draw the same one merely share a block.
+MAX_LABEL_SIZE = 2000
+LABELS_PER_SIZE = 1_000_003
 
 Parcel = tuple[int, str, int, np.ndarray]
 
 
 class Side(NamedTuple):
-    """The blocks of one axis. ``hot`` and ``other_hot`` are the sorted hot codes of both axes."""
+    """The blocks of one axis. ``hot`` and ``other_hot`` are the sorted hot codes of both axes.
+
+    Each rating lies in one of ``n_splits``. The first is fitted, and any other is only measured.
+    """
 
     axis: str
     n_blocks: int
     hot: np.ndarray
     other_hot: np.ndarray
+    n_splits: int = 1
 
     def within(self, codes: np.ndarray, block: int) -> np.ndarray:
         """Those of the ``codes`` that belong to ``block``."""
@@ -37,12 +45,13 @@ class Side(NamedTuple):
 
 
 def lay_out(side: Side, block: int, ratings: pa.Table) -> pa.Table:
-    """Index a block's (own, other, stars) for solving its ids, and for sending their vectors.
+    """Index a block's (own, split, other, stars) for solving its ids and sending their vectors.
 
     A rating between an ordinary and a hot id lies only in the block of the ordinary one.
     """
-    ratings = ratings.drop_null().sort_by([("own", "ascending"), ("other", "ascending")])
-    own, other, stars = (ratings[name].to_numpy() for name in ("own", "other", "stars"))
+    order = ("own", "split", "other", "stars")
+    ratings = ratings.drop_null().sort_by([(name, "ascending") for name in order])
+    own, split, other, stars = (ratings[name].to_numpy() for name in order)
     hot = side.within(side.hot, block)
     codes = np.union1d(own, hot)
     rows, peers = np.searchsorted(codes, own).astype(np.int32), other % side.n_blocks
@@ -55,13 +64,14 @@ def lay_out(side: Side, block: int, ratings: pa.Table) -> pa.Table:
         n_slots += len(expected)
         sent = np.union1d(rows[shared[~summed_here[shared]]], np.searchsorted(codes, hot))
         summed = shared[summed_here[shared]]
+        owners = np.searchsorted(their_hot, other[summed]) * side.n_splits + split[summed]
         parcels += [
             (block, "sent", peer, sent.astype(np.int32)),
             (block, "hot_rows", peer, rows[summed]),
-            (block, "hot_owners", peer, np.searchsorted(their_hot, other[summed])),
+            (block, "hot_owners", peer, owners),
             (block, "hot_stars", peer, stars[summed]),
         ]
-    bounds = np.searchsorted(rows, np.arange(len(codes) + 1))
+    bounds = np.searchsorted(rows * side.n_splits + split, range(len(codes) * side.n_splits + 1))
     arrays = {"codes": codes, "bounds": bounds, "slots": slots, "stars": stars}
     return _table(parcels + [(block, kind, 0, values) for kind, values in arrays.items()])
 
@@ -87,37 +97,74 @@ def solve(
     *,
     send: bool,
     keep: bool,
+    measure_as: int | None = None,
 ) -> pa.Table:
     """Solve a block's ids, to ``send`` their vectors to the other axis or to ``keep`` them.
 
-    Kept vectors are parcels of their axis's kind. Those of the other axis are passed on.
+    Kept vectors are parcels of their axis's kind. Those of the other axis are passed on. So are
+    the block's ``errors``, which are kept as the part ``measure_as`` if that is given.
     """
     block, held, received = layout["block"][0].as_py(), _opened(layout), _opened(inbox)
     codes, bounds = (np.frombuffer(held[kind, 0], np.int64) for kind in ("codes", "bounds"))
     slots, stars = np.frombuffer(held["slots", 0], np.int32), np.frombuffer(held["stars", 0])
     inputs = _joined(received, "vectors", np.float64).reshape(-1, rank)
     hot = np.searchsorted(codes, side.within(side.hot, block))
-    hot_sums = np.zeros((len(hot), rank + 1, rank + 1))
+    shape = (side.n_splits, rank + 1, rank + 2)
+    hot_sums = np.zeros((len(hot), *shape))
     if len(hot):
         hot_sums += _joined(received, "sums", np.float64).reshape(-1, *hot_sums.shape).sum(axis=0)
 
-    solved, parcels = np.empty(len(codes), _record(rank)), []
+    solved, parcels, errors = np.empty(len(codes), _record(rank)), [], []
     solved["code"] = codes
     for first in range(0, len(codes), IDS_AT_ONCE):
         stop = min(first + IDS_AT_ONCE, len(codes))
-        span = slice(bounds[first], bounds[stop])
-        owners = np.repeat(np.arange(stop - first), np.diff(bounds[first : stop + 1]))
-        sums = _sums(owners, stop - first, inputs.take(slots[span], axis=0), stars[span])
+        edges = bounds[first * side.n_splits : stop * side.n_splits + 1]
+        span, owners = slice(edges[0], edges[-1]), _owners(edges)
+        sums = _sums(owners, len(edges) - 1, inputs.take(slots[span], axis=0), stars[span])
+        sums = sums.reshape(-1, *shape)
         inside = (first <= hot) & (hot < stop)
         sums[hot[inside] - first] += hot_sums[inside]
-        matrices = sums[:, :rank, :rank] + reg_param * sums[:, rank:, rank:] * np.eye(rank)
-        solved["factors"][first:stop] = np.linalg.solve(matrices, sums[:, :rank, rank:])[:, :, 0]
+        gram, moments, counts = np.split(sums[:, 0, :rank], [rank, rank + 1], axis=2)
+        factors = np.linalg.solve(gram + reg_param * counts * np.eye(rank), moments)[:, :, 0]
+        solved["factors"][first:stop] = factors
         if keep:
             parcels.append((block, side.axis, first, solved[first:stop]))
+        if measure_as is not None:
+            errors.append(_errors(sums, factors))
+    if errors:
+        parcels.append((block, "errors", measure_as, np.sum(errors, axis=0)))
     if send:
         parcels += _sent(side, held, solved["factors"])
-    result = _table(parcels)
-    return pa.concat_tables([result, passed_on(inbox).cast(result.schema)])
+    return _with_passed_on(parcels, inbox)
+
+
+def first_labels(side: Side, layout: pa.Table) -> pa.Table:
+    """Send a label of each id's own, which is the higher the more ratings it has."""
+    held = _opened(layout)
+    codes, bounds = (np.frombuffer(held[kind, 0], np.int64) for kind in ("codes", "bounds"))
+    labels = np.minimum(np.diff(bounds), MAX_LABEL_SIZE) * LABELS_PER_SIZE + codes % LABELS_PER_SIZE
+    return _table(_sent(side, held, labels.astype(np.int32)))
+
+
+def vote(side: Side, layout: pa.Table, inbox: pa.Table, *, send: bool, keep: bool) -> pa.Table:
+    """Like ``solve``, but each id takes the label that most of its partners have, or the highest.
+
+    What is kept of an id is a vector of two: its label and its number of ratings.
+    """
+    block, held = layout["block"][0].as_py(), _opened(layout)
+    codes, bounds = (np.frombuffer(held[kind, 0], np.int64) for kind in ("codes", "bounds"))
+    offered = _joined(_opened(inbox), "vectors", np.int32)
+    cast = _owners(bounds) << 32 | offered[np.frombuffer(held["slots", 0], np.int32)]
+    ballots, votes = np.unique(cast, return_counts=True)
+    starts = np.searchsorted(ballots >> 32, np.arange(len(codes)))
+    labels = np.maximum.reduceat(votes << 32 | ballots & 0xFFFFFFFF, starts).astype(np.int32)
+    parcels = list(_sent(side, held, labels)) if send else []
+    if keep:
+        kept = np.empty(len(codes), _record(2))
+        kept["code"], kept["factors"] = codes, np.column_stack([labels, np.diff(bounds)])
+        firsts = range(0, len(codes), IDS_AT_ONCE)
+        parcels += [(block, side.axis, n, kept[n : n + IDS_AT_ONCE]) for n in firsts]
+    return _with_passed_on(parcels, inbox)
 
 
 def passed_on(inbox: pa.Table) -> pa.Table:
@@ -129,12 +176,23 @@ def unpack(rank: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """The (code, factors) rows in parcels of kept vectors."""
     for batch in batches:
         for data in batch["data"]:
-            kept = np.frombuffer(data.as_buffer(), _record(rank))
+            kept = np.frombuffer(_inflated(data), _record(rank))
             offsets = np.arange(len(kept) + 1, dtype=np.int32) * rank
             factors = pa.ListArray.from_arrays(offsets, kept["factors"].flatten())
             yield pa.record_batch({"code": kept["code"].copy(), "factors": factors})
 
 
+def unpack_errors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``ERRORS_SCHEMA`` in parcels of errors."""
+    for batch in batches:
+        for part, data in zip(batch["part"].to_pylist(), batch["data"]):
+            n, squares, lengths = np.frombuffer(_inflated(data)).reshape(3, -1)
+            splits = np.arange(len(n), dtype=np.int32)
+            keys = {"round_no": np.full_like(splits, part), "split": splits}
+            sums = {"n": n.astype(np.int64), "squares": squares, "lengths": lengths}
+            yield pa.record_batch(keys | sums)
+
+
 def _sent(side: Side, held: dict, factors: np.ndarray) -> Iterator[Parcel]:
     """For each block of the other axis, the vectors that it needs and the sums of its hot ids."""
     part = int(np.frombuffer(held["codes", 0], np.int64)[0] % side.n_blocks)
@@ -144,27 +202,44 @@ def _sent(side: Side, held: dict, factors: np.ndarray) -> Iterator[Parcel]:
             owners = np.frombuffer(held["hot_owners", peer], np.int64)
             inputs = factors[np.frombuffer(held["hot_rows", peer], np.int32)]
             stars = np.frombuffer(held["hot_stars", peer])
-            yield peer, "sums", part, _sums(owners, n_hot, inputs, stars)
+            yield peer, "sums", part, _sums(owners, n_hot * side.n_splits, inputs, stars)
 
 
 def _sums(owners: np.ndarray, n_owners: int, inputs: np.ndarray, stars: np.ndarray) -> np.ndarray:
-    """Per owner, the Gram matrix of its inputs; a last column holds their moments and count."""
-    rank, columns = inputs.shape[1], [*np.ascontiguousarray(inputs.T), stars]
-    sums = np.empty((rank + 1, rank + 1, n_owners))
-    for i in range(rank):
-        for j in range(i, rank + 1):
-            sums[i, j] = sums[j, i] = np.bincount(owners, columns[i] * columns[j], n_owners)
-    sums[rank, rank] = np.bincount(owners, minlength=n_owners)
+    """Per owner, the Gram matrix of its inputs and stars; a last column holds their count."""
+    columns = [*np.ascontiguousarray(inputs.T), stars]
+    sums = np.empty((len(columns), len(columns) + 1, n_owners))
+    for i, j in zip(*np.triu_indices(len(columns))):
+        sums[i, j] = sums[j, i] = np.bincount(owners, columns[i] * columns[j], n_owners)
+    sums[:, -1] = np.bincount(owners, minlength=n_owners)
     return sums.transpose(2, 0, 1)
 
 
+def _errors(sums: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Per split: its ratings, their squared errors, and the squared lengths of their vectors."""
+    gram, counts = sums[..., :-1], sums[..., 0, -1]
+    less_stars = np.column_stack([factors, np.full(len(factors), -1.0)])
+    squares = np.einsum("ni,nsij,nj->s", less_stars, gram, less_stars)
+    lengths = np.einsum("nsii->s", gram[..., :-1, :-1]) + (factors**2).sum(axis=1) @ counts
+    return np.array([counts.sum(axis=0), np.maximum(squares, 0), lengths])
+
+
+def _owners(bounds: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def _with_passed_on(parcels: Iterable[Parcel], inbox: pa.Table) -> pa.Table:
+    result = _table(parcels)
+    return pa.concat_tables([result, passed_on(inbox).cast(result.schema)])
+
+
 def _record(rank: int) -> np.dtype:
     return np.dtype([("code", np.int64), ("factors", np.float64, (rank,))])
 
 
-def _opened(parcels: pa.Table) -> dict[tuple[str, int], pa.Buffer]:
+def _opened(parcels: pa.Table) -> dict[tuple[str, int], bytes]:
     labels = zip(parcels["kind"].to_pylist(), parcels["part"].to_pylist())
-    return {label: data.as_buffer() for label, data in zip(labels, parcels["data"])}
+    return {label: _inflated(data) for label, data in zip(labels, parcels["data"])}
 
 
 def _joined(opened: dict, kind: str, dtype: np.dtype) -> np.ndarray:
@@ -175,6 +250,19 @@ def _joined(opened: dict, kind: str, dtype: np.dtype) -> np.ndarray:
 def _table(parcels: Iterable[Parcel]) -> pa.Table:
     types = {"block": pa.int32(), "kind": pa.string(), "part": pa.int32(), "data": pa.binary()}
     return pa.Table.from_batches(
-        pa.record_batch([[block], [kind], [part], [values.tobytes()]], pa.schema(types))
+        pa.record_batch([[block], [kind], [part], [_deflated(values)]], pa.schema(types))
         for block, kind, part, values in parcels
     )
+
+
+def _deflated(values: np.ndarray) -> bytes:
+    """Compress numbers without loss. Bytes of equal place go together, where they are alike."""
+    planes = np.frombuffer(values.tobytes(), np.uint8).reshape(-1, min(values.itemsize, 8)).T
+    shape = np.array(planes.shape, np.int64).tobytes()
+    return shape + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _inflated(data: pa.BinaryScalar) -> bytes:
+    shape = np.frombuffer(data.as_buffer(), np.int64, 2)
+    planes = pa.decompress(data.as_buffer()[shape.nbytes :], shape.prod(), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(shape).T.tobytes()

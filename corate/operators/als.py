@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ from corate.operators.matrix import FALLBACK_BASIS, RatingMatrix, Ratings
 from corate.operators.ratings import AXES, PAIR, distinct_pairs, other_axis
 from corate.plans import settings
 from corate.plans.concurrency import side_by_side
-from corate.plans.scratch import discard, materialize, scratch_scope
-from corate.plans.skew import HotKeys
+from corate.plans.scratch import discard, materialize, materialize_measured, scratch_scope
+from corate.plans.skew import HotKeys, with_group_totals
 
 FACTORS_SCHEMA = (
     "axis string, id string, n_ratings bigint, mean_stars double, factors array<double>"
@@ -33,6 +33,9 @@ USUAL_BLOCKS = 6
 FAIR_BLOCK_RATINGS = 100_000
 # A write ends the lineage and frees the shuffles of the iterations before it.
 ITERATIONS_PER_WRITE = 3
+# Passes that look for communities, and into how many pieces one of a block's size is cut.
+LABEL_PASSES = 4
+PIECES_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,7 @@ class FactorModel:
 
     def save(self, path: str) -> None:
         """Write the model to a new folder. The parameters come last and mark it as complete."""
-        self.factors.write.parquet(f"{path}/factors")
+        self.factors.write.parquet(f"{path}/factors", compression="zstd")
         values = [F.lit(value).alias(name) for name, value in asdict(self.params).items()]
         mean = F.expr(f"{double(self.global_mean)} AS global_mean")
         self.factors.sparkSession.range(0, 1, 1, 1).select(*values, mean).write.parquet(
@@ -140,13 +143,13 @@ def fit_models(ratings: Ratings, choices: Sequence[AlsParams]) -> list[FactorMod
 
     def fit(params: AlsParams) -> FactorModel:
         with scratch_scope(matrix.ratings.sparkSession) as keep:
-            (last,) = _iterated(matrix, *blocks, params, yields_all=False)
-            table = matrix.ids.join(last, "code").selectExpr(
+            (last,) = _iterated(layout, params)
+            table = matrix.ids.join(layout.vectors(last, params.rank), "code").selectExpr(
                 "axis", "id", "size AS n_ratings", "mean AS mean_stars", "factors"
             )
-            return FactorModel(keep(table), params, matrix.mean)
+            return FactorModel(keep(table, compression="zstd"), params, matrix.mean)
 
-    with _laid_out(matrix) as blocks:
+    with _laid_out(matrix) as layout:
         return side_by_side(fit, choices)
 
 
@@ -171,13 +174,15 @@ def alternate(matrix: RatingMatrix, params: AlsParams) -> Iterator[DataFrame]:
 
     The ratings are shuffled into blocks once per axis, and stay there. After that only vectors
     move, each one once to every block that needs it. The ratings of a hot id stay with their other
-    ids, whose blocks send it the sums over them.
+    ids, whose blocks send it the sums over them. Where the ratings outgrow one block, users and the
+    businesses that they rate are put in the same one as far as possible, so few need each vector.
 
     What an iteration yields is valid until the next is asked for, since the loop keeps just the
     last two tables.
     """
-    with _laid_out(matrix) as blocks:
-        yield from _iterated(matrix, *blocks, params, yields_all=True)
+    with _laid_out(matrix) as layout:
+        for kept in _iterated(layout, params, yields_all=True):
+            yield layout.vectors(kept, params.rank)
 
 
 @dataclass(frozen=True)
@@ -188,16 +193,16 @@ class _Blocks:
     layout: DataFrame
 
     @classmethod
-    def of(cls, matrix: RatingMatrix, n_blocks: int, axis: str) -> "_Blocks":
-        """Deal the ratings to the blocks of ``axis``."""
-        hot = [matrix.hot_codes(name) for name in (axis, other_axis(axis))]
-        side = kernels.Side(axis, n_blocks, *(np.array(codes, np.int64) for codes in hot))
-        entries = matrix.entries.selectExpr(
-            f"{axis} AS own", f"{other_axis(axis)} AS other", "double(stars) AS stars"
+    def of(cls, ratings: DataFrame, side: kernels.Side) -> "_Blocks":
+        """Deal (user, business, stars, split) to the blocks of ``side``."""
+        n_blocks, hot = side.n_blocks, side.hot.tolist()
+        entries = ratings.selectExpr(
+            f"{side.axis} AS own", f"{other_axis(side.axis)} AS other", "stars", "split"
         )
-        held = entries.where(~F.col("own").isin(hot[0]) | F.col("other").isin(hot[1]))
+        held = entries.where(~F.col("own").isin(hot) | F.col("other").isin(side.other_hot.tolist()))
         # A hot id needs its block even if that holds no rating.
-        homes = matrix.ids.where(F.col("code").isin(hot[0])).selectExpr("code AS own")
+        one_row = ratings.sparkSession.range(0, 1, 1, 1)
+        homes = one_row.select(F.explode(F.lit(hot).cast("array<bigint>")).alias("own"))
         layout = (
             held.unionByName(homes, allowMissingColumns=True)
             .withColumn("block", F.expr(f"int(own % {n_blocks})"))
@@ -225,27 +230,108 @@ class _Blocks:
         return paired.applyInArrow(in_block, kernels.PARCELS_SCHEMA)
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """The blocks of both axes, and the ``business`` code in them of each of the ``business_ids``.
+
+    A code in the blocks is ``stride`` times that in the matrix, plus a remainder.
+    """
+
+    users: _Blocks
+    businesses: _Blocks
+    business_ids: DataFrame
+    stride: int
+
+    def vectors(self, kept: DataFrame, rank: int) -> DataFrame:
+        """The (code, factors) among ``kept`` parcels, by the codes of the matrix."""
+        return _unpacked(kept, rank).selectExpr(f"code DIV {self.stride} AS code", "factors")
+
+
+def _unpacked(kept: DataFrame, rank: int) -> DataFrame:
+    vectors = kept.where(F.col("kind").isin(*AXES))
+    return vectors.mapInArrow(partial(kernels.unpack, rank), "code bigint, factors array<double>")
+
+
 @contextmanager
-def _laid_out(matrix: RatingMatrix) -> Iterator[list[_Blocks]]:
-    n_blocks = max(
-        min(matrix.n_ratings // FAIR_BLOCK_RATINGS + 1, USUAL_BLOCKS),
-        math.ceil(matrix.n_ratings / settings.block_ratings(matrix.ratings.sparkSession)),
-    )
-    sides = [_Blocks.of(matrix, n_blocks, axis) for axis in AXES]
+def _laid_out(matrix: RatingMatrix, *held_out: DataFrame) -> Iterator[_Layout]:
+    n_rows = matrix.n_ratings + sum(rows.count() for rows in held_out)
+    n_needed = math.ceil(n_rows / settings.block_ratings(matrix.ratings.sparkSession))
+    n_blocks = max(min(n_rows // FAIR_BLOCK_RATINGS + 1, USUAL_BLOCKS), n_needed)
+    splits = [
+        rows.selectExpr(*AXES, "double(stars) AS stars", f"{number} AS split")
+        for number, rows in enumerate([matrix.entries, *held_out])
+    ]
+    ratings, business_ids = reduce(DataFrame.union, splits), matrix.lookup("business")
+    hot, stride = {axis: np.array(matrix.hot_codes(axis), np.int64) for axis in AXES}, 1
+    if n_needed > 1:
+        ratings, business_ids = _regrouped(matrix, ratings, n_blocks)
+        hot, stride = {a: codes * n_blocks + codes % n_blocks for a, codes in hot.items()}, n_blocks
+    sides = [kernels.Side(a, n_blocks, hot[a], hot[other_axis(a)], len(splits)) for a in AXES]
+    with _cached(ratings, sides) as blocks:
+        yield _Layout(*blocks, business_ids, stride)
+    discard(ratings, business_ids)
+
+
+@contextmanager
+def _cached(ratings: DataFrame, sides: Sequence[kernels.Side]) -> Iterator[list[_Blocks]]:
+    both = [_Blocks.of(ratings, side) for side in sides]
     try:
         # Spark relies on the partitioning of a cache only once that is filled.
-        side_by_side(lambda blocks: blocks.layout.persist().count(), sides)
-        yield sides
+        side_by_side(lambda blocks: blocks.layout.persist().count(), both)
+        yield both
     finally:
-        for blocks in sides:
+        for blocks in both:
             blocks.layout.unpersist()
 
 
+def _regrouped(matrix: RatingMatrix, ratings: DataFrame, n_blocks: int) -> list[DataFrame]:
+    """The ratings and the (business, business_id), by codes that deal a community to one block."""
+    with scratch_scope(ratings.sparkSession) as keep:
+        homes = _community_blocks(matrix, n_blocks)
+
+        def moved(rows: DataFrame, axis: str) -> DataFrame:
+            code = F.expr(f"{axis} * {n_blocks} + coalesce(block, {axis} % {n_blocks})")
+            placed = matrix.hot.join(rows, homes.toDF(axis, "block"), axis, "left")
+            return placed.withColumn(axis, code).drop("block")
+
+        business_ids = matrix.lookup("business").select("business", "business_id")
+        return [keep(reduce(moved, AXES, ratings)), keep(moved(business_ids, "business"))]
+
+
+def _community_blocks(matrix: RatingMatrix, n_blocks: int) -> DataFrame:
+    """(code, block) that keeps together ids which mostly rate one another, as those of a town do.
+
+    Such communities are found by label propagation (Raghavan, Albert and Kumara, 2007). Hot ids
+    would link them all, so they take no part. A large community is spread over several blocks.
+    """
+    links = matrix.entries.selectExpr(*AXES, "0D AS stars", "0 AS split")
+    for axis in AXES:
+        links = links.where(~F.col(axis).isin(matrix.hot_codes(axis)))
+    none = np.empty(0, np.int64)
+    sides = [kernels.Side(axis, n_blocks, none, none) for axis in AXES]
+    with scratch_scope(links.sparkSession) as keep, _cached(links, sides) as (users, businesses):
+        side = businesses.side
+        parcels = businesses.layout.groupBy("block").applyInArrow(
+            lambda layout: kernels.first_labels(side, layout), kernels.PARCELS_SCHEMA
+        )
+        for is_last in [False] * (LABEL_PASSES - 1) + [True]:
+            parcels = users.receive(parcels, kernels.vote, send=True, keep=is_last)
+            parcels = businesses.receive(parcels, kernels.vote, send=not is_last, keep=is_last)
+        members, found = materialize_measured(
+            _unpacked(parcels, 2).selectExpr("code", "int(factors[0]) AS label", "factors[1] AS n"),
+            total="coalesce(sum(n), 1)",
+        )
+        n_pieces = f"ceil(total * {PIECES_PER_BLOCK * n_blocks} / {double(found['total'])})"
+        block = f"pmod(hash(label) + pmod(xxhash64(code), {n_pieces}), {n_blocks}) AS block"
+        return keep(with_group_totals(members, ["label"], total="sum(n)").selectExpr("code", block))
+
+
 def _iterated(
-    matrix: RatingMatrix, users: _Blocks, businesses: _Blocks, params: AlsParams, yields_all: bool
+    layout: _Layout, params: AlsParams, yields_all: bool = False, measures: bool = False
 ) -> Iterator[DataFrame]:
+    users, businesses = layout.users, layout.businesses
     draws = (f"0.5 + xxhash64(business_id, {params.seed}, {i}) / 2e19" for i in range(params.rank))
-    start = matrix.lookup("business").selectExpr(
+    start = layout.business_ids.selectExpr(
         f"int(business % {businesses.side.n_blocks}) AS block",
         "business AS code",
         f"array({', '.join(draws)}) AS factors",
@@ -256,13 +342,17 @@ def _iterated(
     for number in range(1, params.iterations + 1):
         is_wanted = yields_all or number == params.iterations
         is_written = is_wanted or number % ITERATIONS_PER_WRITE == 0
+        part = number if measures else None
         parcels = users.receive(parcels, *solve, send=True, keep=is_wanted)
-        parcels = businesses.receive(parcels, *solve, send=not is_written, keep=is_written)
+        parcels = businesses.receive(
+            parcels, *solve, send=not is_written, keep=is_written, measure_as=part
+        )
         if not is_written:
             continue
         discard(previous)
         previous, kept = kept, materialize(parcels)
         if is_wanted:
-            unpack = partial(kernels.unpack, params.rank)
-            yield kept.mapInArrow(unpack, "code bigint, factors array<double>")
+            yield kept
         parcels = businesses.receive(kept.where("kind = 'business'"), kernels.resume, params.rank)
+        if measures:
+            parcels = parcels.union(kept.where("kind = 'errors'"))

@@ -34,3 +34,19 @@ def test_blocks_give_the_plain_fit_with_few_writes(spark, monkeypatch, rows, blo
     model = als.fit_als(ratings, als.AlsParams(iterations=4))
     assert_same_rows(model.factors.select("id", "factors"), (users | businesses).items())
     assert len(writes) == 2
+
+
+def test_a_vector_is_sent_once_where_towns_do_not_mix(spark):
+    rows = [
+        (f"u{user}-{town}", f"b{town}-{business}", 1.0 + (user + business + town) % 5)
+        for town in range(60)
+        for user in range(3)
+        for business in range(3)
+    ]
+    session = session_with(spark, {"spark.corate.blockRatings": 200})
+    with als._laid_out(als.RatingMatrix(frame(session, rows))) as layout:
+        for blocks in (layout.users, layout.businesses):
+            lists = blocks.layout.where("kind = 'sent'").toArrow()
+            sent = [np.frombuffer(als.kernels._inflated(data), np.int32) for data in lists["data"]]
+            assert sum(map(len, sent)) == 180
+            assert set(lists["block"].to_pylist()) == {0, 1, 2}
