@@ -18,7 +18,7 @@ from corate.operators.ratings import BUSINESS_PAIR, HAS_IDS, PAIR
 from corate.operators.similarity import check_threshold, similar_pairs
 from corate.plans import settings
 from corate.plans.scratch import materialize, materialize_measured
-from corate.plans.skew import HotKeys, side, sieved, tiled_self_join, with_group_totals
+from corate.plans.skew import HotKeys, side, sieved, spread, tiled_self_join, with_group_totals
 
 _BAND_KEY = f"array_join({band_values('signature')}, ',') AS band_key"
 _BUCKET = ["band_rows", "band", "band_key"]
@@ -30,13 +30,23 @@ def minhash_signatures(
 ) -> DataFrame:
     """(business_id, n_users, signature) from rows that may repeat or lack an id.
 
-    A big business is reduced in parts, by several tasks.
+    A signature is made where its raters are gathered, and is not shuffled. Only a big business is
+    reduced in parts, by several tasks.
     """
     pairs = rows.where(HAS_IDS).select(*PAIR)
-    raters = (hot or HotKeys.of(pairs, "business_id")).clustered(pairs, "business_id").distinct()
-    hashed = raters.selectExpr("business_id", f"{family.element_hash('user_id')} AS user_hash")
+    hot = hot or HotKeys.of(pairs, "business_id")
     columns = {"n_users": "count(*)", "signature": family.signature("user_hash")}
-    return hashed.groupBy("business_id").agg(*named(columns))
+
+    def reduced(gathered: DataFrame) -> DataFrame:
+        user_hash = f"{family.element_hash('user_id')} AS user_hash"
+        hashed = gathered.distinct().selectExpr("business_id", user_hash)
+        return hashed.groupBy("business_id").agg(*named(columns))
+
+    is_big = F.expr(hot.contains("business_id"))
+    signatures = reduced(spread(pairs.where(~is_big), "business_id"))
+    if not hot.spreads:
+        return signatures
+    return signatures.union(reduced(hot.clustered(pairs.where(is_big), "business_id")))
 
 
 def lsh_bands(signatures: DataFrame, family: MinHash = MinHash()) -> DataFrame:
@@ -71,7 +81,7 @@ def lsh_bucket_pages(
 def lsh_candidates(signatures: DataFrame, family: MinHash = MinHash()) -> DataFrame:
     """(business_id_1, business_id_2, n_bands) for the pairs that agree on a whole band."""
     sets = _as_sets(materialize(signatures))
-    shared = _Buckets.of(band_postings(sets, family))
+    shared = _Buckets.of(band_postings(sets, family), sets.count() * family.n_bands)
     pairs = _candidates_among_copies(sets, family) if shared.crowded else _counted(shared.pairs())
     return pairs.selectExpr(*_AS_BUSINESSES, "int(n_bands) AS n_bands")
 
@@ -109,7 +119,8 @@ def verified_pairs(
     """
     sets = _as_sets(signatures)
     fresh = signatures.where("fresh") if "fresh" in signatures.columns else None
-    shared = _Buckets.of(_as_sets(postings or band_postings(signatures, family)))
+    postings = _as_sets(postings or band_postings(signatures, family))
+    shared = _Buckets.of(postings, signatures.count() * family.n_bands)
     if not shared.crowded:
         candidates = _counted(shared.pairs())
     elif needed is not None:
@@ -130,7 +141,7 @@ def verified_pairs(
 
 def band_collisions(sets: DataFrame, family: MinHash) -> DataFrame:
     """One row per band on which two rows with an ``id`` and a ``signature`` agree."""
-    return _Buckets.of(band_postings(sets, family)).pairs()
+    return _Buckets.of(band_postings(sets, family), sets.count() * family.n_bands).pairs()
 
 
 def _as_sets(signatures: DataFrame) -> DataFrame:
@@ -143,10 +154,11 @@ def _bucketed(signatures: DataFrame, family: MinHash) -> DataFrame:
 
 
 def _bucket_members(signatures: DataFrame, family: MinHash) -> DataFrame:
-    postings = _bucketed(materialize(signatures), family).selectExpr(
+    signatures = materialize(signatures)
+    postings = _bucketed(signatures, family).selectExpr(
         "bucket", "band_rows", "band", f"{band_values('signature')} AS minima", "business_id"
     )
-    return _Buckets.of(postings).members.selectExpr(
+    return _Buckets.of(postings, signatures.count() * family.n_bands).members.selectExpr(
         "band_rows", "band", "array_join(minima, ',') AS band_key", "business_id"
     )
 
@@ -159,10 +171,12 @@ class _Buckets(NamedTuple):
     crowded: bool
 
     @classmethod
-    def of(cls, postings: DataFrame) -> "_Buckets":
+    def of(cls, postings: DataFrame, n_postings: int) -> "_Buckets":
         """Count the buckets. That one pass sizes every later join."""
         spark = postings.sparkSession
-        sizes = postings.groupBy("bucket").agg(F.expr("count(*) AS bucket_size"))
+        # Nearly all buckets are single, so counting them before the shuffle would only spill them.
+        buckets = spread(postings.select("bucket"), "bucket", n_rows=n_postings)
+        sizes = buckets.groupBy("bucket").agg(F.expr("count(*) AS bucket_size"))
         sizes, totals = materialize_measured(
             sizes.where("bucket_size > 1"),
             n_buckets="count(*)",
