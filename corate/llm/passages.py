@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from corate.functions.scalars import named
 from corate.llm.batches import Columns, map_batches, offsets, ranges, utf8
@@ -28,12 +29,13 @@ from corate.llm.spans import (
 )
 from corate.plans import settings
 from corate.plans.scratch import discard, materialize, materialize_measured
-from corate.plans.skew import counted_join, key_filter
 
 # An anchor's share of the window. Shorter anchors are fewer, but more often shared by chance.
 ANCHOR_SHARE = 0.4
 # A key that is just hot shows about this often in the sample that looks for such keys.
 SAMPLED_PER_HOT_KEY = 32
+# Bounds the broadcast list of such keys. One that misses it holds a negligible share of the spans.
+MAX_SPREAD_KEYS = 50_000
 
 _SCHEMA = "doc_id bigint, edition int, start int, stop int, digest bigint"
 _ANCHORS_SCHEMA = f"{_SCHEMA}, content bigint"
@@ -59,8 +61,9 @@ def repeated_passages(docs: DataFrame, n_words: int) -> DataFrame:
 def _in_several_documents(spans: DataFrame, key: str = "digest", how: str = "inner") -> DataFrame:
     """The spans whose ``key`` occurs in several documents, with the ``first_id`` of those.
 
-    With ``left``, the others stay and get null. One shuffle gathers the spans of each key. Keys
-    that a sample shows to be too frequent for that are aggregated and joined back.
+    With ``left``, the others stay and get null. One shuffle gathers the spans of each key. Those
+    of a key that a sample shows to be too frequent for that are spread by document instead, and
+    bring along the first and last holder that an aggregation found.
     """
     limit = settings.hot_key_rows(spans.sparkSession)
     stride = max(1, limit // SAMPLED_PER_HOT_KEY)
@@ -68,23 +71,29 @@ def _in_several_documents(spans: DataFrame, key: str = "digest", how: str = "inn
     hot, found = materialize_measured(
         sample.groupBy(key).count().where(f"count * {stride} > {limit}"), n="count(*)"
     )
-    if not found["n"]:
-        return _gathered(spans, key, how)
-    among = key_filter(hot, key)
-    holders = {"first_id": "min(doc_id)", "last_id": "max(doc_id)", "n_rows": "count(*)"}
-    shared = among(spans).groupBy(key).agg(*named(holders)).where("first_id < last_id")
-    joined = counted_join(among(spans), shared.drop("last_id"), key, how, frequency="n_rows")
-    return _gathered(among(spans, how="anti"), key, how).unionByName(joined.drop("n_rows"))
-
-
-def _gathered(spans: DataFrame, key: str, how: str) -> DataFrame:
-    first, last = (f"{end}(doc_id) OVER (PARTITION BY {key})" for end in ("min", "max"))
-    marked = spans.selectExpr("*", f"{first} AS first_id", f"{last} AS last_id").selectExpr(
+    ends = {"first_id": "min", "last_id": "max"}
+    if found["n"]:
+        rows = spans.join(F.broadcast(_holders(spans, hot, key)), key, "left")
+        group = f"OVER (PARTITION BY {key}, IF(first_id IS NULL, NULL, doc_id))"
+        holders = {name: f"coalesce({name}, {end}(doc_id) {group})" for name, end in ends.items()}
+    else:
+        rows = spans
+        holders = {name: f"{end}(doc_id) OVER (PARTITION BY {key})" for name, end in ends.items()}
+    marked = rows.select(*spans.columns, *named(holders)).selectExpr(
         *spans.columns, "IF(first_id < last_id, first_id, NULL) AS first_id"
     )
     return marked if how == "left" else marked.where("first_id IS NOT NULL")
 
 
+def _holders(spans: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    """(key, first_id, last_id) for the most frequent ``hot`` keys. Any others are just gathered."""
+    listed = hot.orderBy(F.desc("count"), key).limit(MAX_SPREAD_KEYS)
+    counted = spans.join(F.broadcast(listed), key, "left")
+    # All other keys share one row, whose null matches no span.
+    groups = counted.groupBy(F.expr(f"IF(count IS NULL, NULL, {key}) AS {key}"))
+    return materialize(groups.agg(*named({"first_id": "min(doc_id)", "last_id": "max(doc_id)"})))
+
+
 def _later(spans: DataFrame) -> DataFrame:
     return spans.where("doc_id > first_id").select(*DOCUMENT, "start", "stop")
 

@@ -1,5 +1,6 @@
 """What the search for passages shuffles when the repeats are too many to broadcast."""
 
+from corate.llm import passages
 from corate.llm.passages import repeated_passages
 from corate.llm.spans import merged
 from tests.helpers import assert_same_rows, frame, shuffled_columns
@@ -11,3 +12,20 @@ def test_windows_are_shuffled_once(unbroadcast):
     spans = repeated_passages(frame(unbroadcast, rows, "doc_id bigint, text string"), 50)
     assert len(shuffled_columns(spans)) == 1
     assert_same_rows(merged(spans).select("doc_id", "start", "stop"), [(2, 31, 151)])
+
+
+def test_a_passage_in_very_many_documents_takes_no_further_shuffle(unbroadcast):
+    rows = [(n, f"{prose(n, 30)} own{n} {prose(100, 52)} own{n}") for n in range(1, 41)]
+    spans = repeated_passages(frame(unbroadcast, rows, "doc_id bigint, text string"), 50)
+    assert len(shuffled_columns(spans)) == 1
+    expected = [(n, 31, 83) for n in range(2, 41)]
+    assert_same_rows(merged(spans).select("doc_id", "start", "stop"), expected)
+
+
+def test_frequent_and_rare_keys_find_their_first_holder_in_one_shuffle(unbroadcast):
+    frequent, in_one = [(n, 0, 7) for n in range(5, 45)], [(3, n, 8) for n in range(40)]
+    rows = [*frequent, *in_one, (1, 0, 9), (2, 0, 9), (1, 1, 10)]
+    spans = frame(unbroadcast, rows, "doc_id bigint, start int, digest bigint")
+    marked = passages._in_several_documents(spans, how="left")
+    assert len(shuffled_columns(marked)) == 1
+    assert_same_rows(marked, [(*row, {7: 5, 9: 1}.get(row[2])) for row in rows])
