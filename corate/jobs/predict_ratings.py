@@ -58,6 +58,8 @@ def run_cases(
     methods = {case_no: method_for_case(case_no) for case_no in cases}
     folders = [f"{output}/{method}" for method in methods.values()]
     matrix, validation = _read_inputs(spark, train_path, validation_path, folders)
+    if sum(method != "als" for method in methods.values()) > 1:
+        matrix.expect(validation)
 
     def run(case_no: int) -> DataFrame:
         report = _run(matrix, validation, methods[case_no], output).report
