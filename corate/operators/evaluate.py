@@ -15,6 +15,7 @@ from corate.operators.matrix import IS_WARM, RatingMatrix, Ratings
 from corate.operators.overlap import ID_PAIR
 from corate.operators.ratings import HAS_IDS, IS_RATING, PAIR, distinct_pairs
 from corate.plans.scratch import materialize
+from corate.plans.skew import likely_matches
 
 ERROR = "stars - prediction"
 
@@ -119,9 +120,10 @@ def pair_quality(found: DataFrame, truth: DataFrame) -> DataFrame:
 def relevant_pairs(ratings: Ratings, truth: DataFrame, min_stars: float = 4.0) -> DataFrame:
     """What a top list should contain: good held-out ratings, new to a user who has ratings."""
     matrix = RatingMatrix.of(ratings)
-    liked = distinct_pairs(truth.where(f"{IS_RATING} AND stars >= {double(min_stars)}"))
-    unrated = liked.join(matrix.ratings, PAIR, "left_anti")
-    return matrix.locate(unrated).where("user IS NOT NULL").select(*PAIR)
+    liked = truth.where(f"{IS_RATING} AND stars >= {double(min_stars)}")
+    rated = likely_matches(matrix.ratings, liked, *PAIR)
+    unrated = distinct_pairs(liked).join(rated, PAIR, "left_anti")
+    return matrix.hot.join(unrated, matrix.lookup("user"), "user_id", "left_semi").select(*PAIR)
 
 
 def ranking_quality(lists: DataFrame, relevant: DataFrame, k: int = 10) -> DataFrame:
@@ -132,7 +134,8 @@ def ranking_quality(lists: DataFrame, relevant: DataFrame, k: int = 10) -> DataF
     users = relevant.groupBy("user_id").agg(*named({"n_relevant": "count(*)"}))
     judged = materialize(lists.where(f"rank_no <= {k}").join(users, "user_id", "left_semi"))
     hits = (
-        judged.join(relevant, PAIR)
+        likely_matches(judged, relevant, *PAIR)
+        .join(relevant, PAIR)
         .groupBy("user_id")
         .agg(*named({"n_hits": "count(*)", "gain": "sum(1 / log2(rank_no + 1))"}))
     )

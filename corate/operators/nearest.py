@@ -13,7 +13,7 @@ from corate.operators.hubs import (
     summed_with_hubs,
 )
 from corate.operators.matrix import Vectors
-from corate.operators.overlap import ID_PAIR, both_ways, summed
+from corate.operators.overlap import ID_PAIR, both_ways, overlaps_by_vector, summed
 from corate.operators.repeated import repeated_overlaps
 from corate.plans.ordering import top_k
 from corate.plans.scratch import materialize
@@ -69,6 +69,10 @@ def _acquaintances(sources: Vectors, candidates: Vectors, measure: Measure) -> D
         return materialize(vectors.tail().join(profiles(vectors), "left").entries)
 
     symmetric, bound = candidates is sources, sources.tail().group_bound
+    if symmetric and not sources.hubs and not sources.crowded:
+        overlaps = overlaps_by_vector(sources).where("id_1 != id_2")
+        weight = f"{measure.weight()} AS weight"
+        return overlaps.selectExpr(*ID_PAIR, "n_common", weight, "bigint(NULL) AS target")
     if symmetric:
         met = tiled_self_join(tail_entries(sources), ["feature"], bound)
     else:

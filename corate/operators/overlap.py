@@ -4,12 +4,17 @@ An overlap is a row (id_1, id_2, size_1, size_2) with the sums of ``functions.me
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from corate.functions.measures import moment_terms
+from corate.functions import overlap_blocks as kernels
+from corate.functions.bundles import bundle_schema
+from corate.functions.measures import MOMENTS, moment_terms
 from corate.functions.scalars import named
 from corate.operators.matrix import Vectors
+from corate.plans import settings
+from corate.plans.blocks import block_count
 from corate.plans.scratch import materialize, materialize_measured
 from corate.plans.skew import HotKeys, side, sieved, spread, tiled_join
 
@@ -17,6 +22,13 @@ ID_PAIR = ["id_1", "id_2"]
 SIZED_PAIR = [*ID_PAIR, "size_1", "size_2"]
 SIZES = {"size_1": "max(size_1)", "size_2": "max(size_2)"}
 
+# A task that sends lists makes several copies of each, so it gets this many times fewer rows.
+SENDER_LOAD = 4
+
+_ACROSS = {"id": "feature", "feature": "id"}
+_SIZE_OF = {"id": "size", "feature": "feature_size"}
+_TYPES = {"id": "bigint", "size": "bigint", "n_common": "bigint"}
+
 
 def shared_entries(
     entries: DataFrame, pairs: DataFrame, hot: HotKeys, few: bool = False
@@ -83,11 +95,65 @@ def listed_overlaps(vectors: Vectors, pairs: DataFrame, few: bool = False) -> Da
 def all_overlaps(vectors: Vectors, with_self: bool = False) -> DataFrame:
     """The overlap of every two vectors that share a feature, smaller id first.
 
-    This costs one row per meeting. Unless that is the size of the result itself, check first that
+    This costs one step per meeting. Unless that is the size of the result itself, check first that
     the vectors are not ``crowded``.
     """
-    met = tiled_join(vectors.entries, vectors.entries, ["feature"], vectors.group_bound)
-    return summed(met.where("id_1 <= id_2" if with_self else "id_1 < id_2"))
+    in_order = "id_1 <= id_2" if with_self else "id_1 < id_2"
+    if vectors.crowded:
+        return overlaps_of(vectors, vectors.entries).where(in_order)
+    return overlaps_by_vector(vectors, onward=True).where(in_order)
+
+
+def overlaps_of(vectors: Vectors, entries: DataFrame) -> DataFrame:
+    """The overlaps of the vectors in ``entries`` with all ``vectors``, at one row per meeting."""
+    return summed(tiled_join(entries, vectors.entries, ["feature"], vectors.group_bound))
+
+
+def overlaps_by_vector(vectors: Vectors, onward: bool = False) -> DataFrame:
+    """Every overlap in both orders, for vectors that are not ``crowded``; each meets itself too.
+
+    A vector's overlaps are all summed in its block, from the lists of its features, so no pair is
+    shuffled. Only those of a hot vector are. If ``onward``, a smaller ``id_2`` may be left out.
+    """
+    limit = settings.hot_key_rows(vectors.entries.sparkSession)
+    rows = vectors.entries.selectExpr("*", f"size <= {limit} AS is_wanted", "false AS is_request")
+    overlaps = _lists_in_blocks(rows, "feature", ["size"], onward).mapInArrow(
+        partial(kernels.all_pairs, ["size"]), _overlap_schema(["size"])
+    )
+    if vectors.longest <= limit:
+        return overlaps
+    return overlaps.unionByName(overlaps_of(vectors, vectors.entries.where(f"size > {limit}")))
+
+
+def asked_overlaps(
+    vectors: Vectors, requests: DataFrame, site: str, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Per (id, size, target, target_size), the overlaps with the vectors that have the target.
+
+    Requests are dealt to blocks by their ``site``, which must not be hot. If that is their ``id``,
+    a block gets the lists of its ids' features. If it is their target ``feature``, a block gets the
+    vectors that have one. ``value_2`` is the other vector's value in the target. Of size and mean,
+    only the ``carried`` are returned, for both sides.
+    """
+    asked = requests.withColumnsRenamed({"target": "feature", "target_size": "feature_size"})
+    size = _SIZE_OF[site]
+    n_sites, largest = asked.selectExpr(
+        f"approx_count_distinct({site})", f"coalesce(max({size}), 0)"
+    ).first()
+    likely, rest = (sieved(vectors.entries, asked, site, n_sites, how) for how in ("semi", "anti"))
+    # The limit on the size keeps out a hot site that passes the sieve by chance.
+    rows = (
+        likely.selectExpr("*", f"{size} <= {largest} AS is_wanted", "false AS is_request")
+        .union(rest.selectExpr("*", "false", "false"))
+        .unionByName(
+            asked.selectExpr("*", "true AS is_wanted", "true AS is_request"),
+            allowMissingColumns=True,
+        )
+    )
+    return _lists_in_blocks(rows, _ACROSS[site], carried).mapInArrow(
+        partial(kernels.asked_pairs, _ACROSS[site], carried),
+        f"{_overlap_schema(carried)}, target bigint, value_2 double",
+    )
 
 
 def lone_and_other(meetings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -115,3 +181,31 @@ def with_both_sides(pairs: DataFrame, per_id: DataFrame) -> DataFrame:
     for number in (1, 2):
         pairs = hot.join(pairs, side(per_id, number), f"id_{number}", "left")
     return pairs
+
+
+def _lists_in_blocks(
+    rows: DataFrame, owner: str, carried: Sequence[str], onward: bool = False
+) -> DataFrame:
+    """Bring the entries of each ``owner`` to the blocks of those of its rows that are wanted."""
+    spark, site = rows.sparkSession, _ACROSS[owner]
+    rows = rows.where("id IS NOT NULL AND feature IS NOT NULL")
+    n_rows, n_sent = rows.selectExpr(
+        "count(*)", f"coalesce(sum(IF(is_wanted, {_SIZE_OF[owner]}, 0)), 0)"
+    ).first()
+    n_blocks, columns = block_count(spark, n_sent), ["id", "feature", *carried]
+    block = f"int(IF(is_wanted, pmod(xxhash64({site}), {n_blocks}), -1)) AS block"
+    return (
+        rows.repartition(block_count(spark, SENDER_LOAD * n_rows), owner)
+        .selectExpr(*columns, "double(value) AS value", "is_request", block)
+        .mapInArrow(
+            partial(kernels.send_lists, owner, onward),
+            bundle_schema([*columns, "value", *kernels.LIST_ARRAYS]),
+        )
+        .repartitionById(n_blocks, "block")
+    )
+
+
+def _overlap_schema(carried: Sequence[str]) -> str:
+    sides = [(f"{name}_{number}", name) for name in ("id", *carried) for number in (1, 2)]
+    columns = [*sides, *zip(MOMENTS, MOMENTS)]
+    return ", ".join(f"{column} {_TYPES.get(name, 'double')}" for column, name in columns)

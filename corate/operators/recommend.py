@@ -81,19 +81,33 @@ def recommend_by_user_neighbors(ratings: Ratings, k: int = 10, n_neighbors: int
 def recommend_popular(ratings: Ratings, k: int = 10, users: DataFrame | None = None) -> DataFrame:
     """(user_id, rank_no, business_id): the most-rated businesses that each user has not rated.
 
-    A user with n ratings finds them among the first n + k of the chart.
+    A user with n ratings finds them among the first n + k of the chart, so only ratings of its top
+    are shuffled. The places that they take are gathered in one row, unless the user is hot.
     """
     matrix = RatingMatrix.of(ratings)
     businesses = matrix.ids.where("axis = 'business'").selectExpr("id AS business_id", "size")
-    chart = materialize(
-        numbered(businesses, [], [F.desc("size"), "business_id"], "place").drop("size")
-    )
+    ranked = numbered(businesses, [], [F.desc("size"), "business_id"], "place").drop("size")
+    chart = materialize(ranked.where(f"place < {matrix.size_bound('user') + k}"))
     audience = matrix.ids.where("axis = 'user'").selectExpr("id AS user_id", "size")
     if users is not None:
         audience = audience.join(users.select("user_id").distinct(), "user_id", "left_semi")
     rated = matrix.hot.join(matrix.ratings, chart, "business_id")
-    unrated = count_up(audience, f"size + {k}", "place").join(rated, ["user_id", "place"], "anti")
-    lists = materialize(top_k(unrated, ["user_id"], "place", k))
+
+    is_hot = F.expr(matrix.hot.contains("user_id") if matrix.hot_codes("user") else "false")
+    free = f"slice(array_except(sequence(0L, size(taken) + {k}), taken), 1, {k})"
+    lists = (
+        audience.where(~is_hot)
+        .join(rated.where(~is_hot), "user_id", "left")
+        .groupBy("user_id")
+        .agg(F.expr("collect_list(place) AS taken"))
+        .selectExpr("user_id", f"posexplode({free}) AS (n_before, place)")
+        .selectExpr("user_id", "place", "n_before + 1 AS rank_no")
+    )
+    if matrix.hot_codes("user"):
+        places = count_up(audience.where(is_hot), f"size + {k}", "place")
+        unrated = places.join(rated.where(is_hot), ["user_id", "place"], "anti")
+        lists = lists.union(top_k(unrated, ["user_id"], "place", k).select(*lists.columns))
+    lists = materialize(lists)
     return HotKeys.of(lists, "place").join(lists, chart, "place").select(*LIST_COLUMNS)
 
 
