@@ -4,11 +4,13 @@
 here: it has one hash per band, and it drops pairs that lie exactly on the threshold.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.functions import bundles
 from corate.functions.measures import jaccard, jaccard_ceiling
 from corate.functions.minhash import MinHash, band_values
 from corate.functions.scalars import named
@@ -17,6 +19,7 @@ from corate.operators.overlap import ID_PAIR, SIZED_PAIR, shared_entries, summed
 from corate.operators.ratings import BUSINESS_PAIR, HAS_IDS, PAIR
 from corate.operators.similarity import check_threshold, similar_pairs
 from corate.plans import settings
+from corate.plans.blocks import block_count, bundled
 from corate.plans.scratch import materialize, materialize_measured
 from corate.plans.skew import HotKeys, side, sieved, spread, tiled_self_join, with_group_totals
 
@@ -139,9 +142,29 @@ def verified_pairs(
     )
 
 
-def band_collisions(sets: DataFrame, family: MinHash) -> DataFrame:
-    """One row per band on which two rows with an ``id`` and a ``signature`` agree."""
-    return _Buckets.of(band_postings(sets, family), sets.count() * family.n_bands).pairs()
+def band_collisions(sets: DataFrame, family: MinHash, n_sets: int | None = None) -> DataFrame:
+    """One row per band on which two rows with an ``id`` and a ``signature`` agree.
+
+    Where a numeric id is all that a band takes along, it goes straight to the block of its bucket.
+    Given about their number ``n_sets``, the signatures are then read once and need not be stored.
+    """
+    postings = band_postings(sets, family)
+    n_postings = (sets.count() if n_sets is None else n_sets) * family.n_bands
+    if sets.drop("signature").dtypes != [("id", "bigint")]:
+        return _Buckets.of(postings, n_postings).pairs()
+    n_blocks = block_count(sets.sparkSession, n_postings)
+    # Buckets of one block agree in their leading bits, which then take no room.
+    block = f"shiftright(shiftrightunsigned(bucket, 32) * {n_blocks}, 32)"
+    shared = (
+        bundled(postings.where("id IS NOT NULL"), block)
+        .repartitionById(n_blocks, "block")
+        .mapInArrow(
+            partial(bundles.repeated, "bucket"),
+            "id bigint, band_rows int, bucket bigint, bucket_size bigint",
+        )
+    )
+    members, found = materialize_measured(shared, largest="coalesce(max(bucket_size), 0)")
+    return _paired(members, found["largest"])
 
 
 def _as_sets(signatures: DataFrame) -> DataFrame:
@@ -195,9 +218,12 @@ class _Buckets(NamedTuple):
 
     def pairs(self) -> DataFrame:
         """One row for every two members of a bucket."""
-        fits_a_tile = self.largest <= settings.tile_rows(self.members.sparkSession)
-        bound = self.largest if fits_a_tile else "bucket_size"
-        return tiled_self_join(materialize(self.members), ["bucket", "band_rows"], bound)
+        return _paired(materialize(self.members), self.largest)
+
+
+def _paired(members: DataFrame, largest: int) -> DataFrame:
+    bound = largest if largest <= settings.tile_rows(members.sparkSession) else "bucket_size"
+    return tiled_self_join(members, ["bucket", "band_rows"], bound)
 
 
 def _counted(collisions: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from corate.operators.copies import without_copies
 from corate.operators.lsh import band_collisions, minhash_signatures
 from corate.operators.matrix import RatingMatrix, Ratings
 from corate.operators.overlap import ID_PAIR, all_overlaps
-from corate.plans.scratch import materialize
-from corate.plans.skew import side
+from corate.plans.scratch import materialize_measured
+from corate.plans.skew import side, sieved
 
 
 def lsh_band_tuning(
@@ -31,12 +31,17 @@ def lsh_band_tuning(
         .selectExpr("business AS id", "signature")
         .join(copies.where("id != leader"), "id", "left_anti")
     )
-    agreed = (
-        band_collisions(materialize(signatures), family)
-        .groupBy(*ID_PAIR)
-        .agg(*named({f"by_{width}": f"bool_or(band_rows = {width})" for width in family.band_rows}))
+    collisions = band_collisions(signatures, family, matrix.lookup("business").count())
+    by_width = {f"by_{width}": f"bool_or(band_rows = {width})" for width in family.band_rows}
+    agreed, found = materialize_measured(
+        collisions.groupBy(*ID_PAIR).agg(*named(by_width)), n="count(*)"
     )
-    pairs = all_overlaps(distinct).join(agreed, ID_PAIR, "left")
+    # Most pairs agree on no band, and are counted without a shuffle.
+    overlaps = all_overlaps(distinct)
+    likely, rest = (
+        sieved(overlaps, agreed, ", ".join(ID_PAIR), found["n"], how) for how in ("semi", "anti")
+    )
+    pairs = likely.join(agreed, ID_PAIR, "left").unionByName(rest, allowMissingColumns=True)
     for number in (1, 2):
         pairs = matrix.hot.join(pairs, side(leaders, number), f"id_{number}", "left")
     across = pairs.selectExpr(
