@@ -17,16 +17,18 @@ from corate.operators.matrix import Vectors
 from corate.operators.overlap import (
     ID_PAIR,
     all_overlaps,
+    asked_overlaps,
     intersected,
     listed_overlaps,
+    overlaps_of,
     packed,
     summed,
 )
 from corate.plans import settings
 from corate.plans.concurrency import side_by_side
-from corate.plans.ordering import top_k
+from corate.plans.ordering import first_rows, top_k
 from corate.plans.scratch import materialize
-from corate.plans.skew import HotKeys, side, tiled_join
+from corate.plans.skew import MAX_HOT_KEYS, HotKeys, key_filter, side, tiled_join
 
 REQUEST = ["id_1", "target"]
 _NEIGHBOR = [*REQUEST, "id_2", "vote", "n_common", "weight"]
@@ -63,7 +65,10 @@ class Neighborhoods:
     def of(
         cls, vectors: Vectors, requests: DataFrame, measure: Measure, vote: str
     ) -> "Neighborhoods":
-        """``requests`` are distinct (id, size, target, target_size); ``vote`` is SQL on entries."""
+        """``requests`` are distinct (id, size, target, target_size).
+
+        ``vote`` is SQL on a neighbour's size and mean, and its value in the target.
+        """
         ordinary = requests.where(f"NOT {vectors.is_hub('target')}")
         listed = _all_neighbors(vectors, ordinary, measure, vote)
         listed = listed.selectExpr("*", "double(NULL) AS hub_weight")
@@ -146,9 +151,10 @@ class Neighborhoods:
 def _all_neighbors(vectors: Vectors, requests: DataFrame, measure: Measure, vote: str) -> DataFrame:
     """Every neighbour for ordinary targets, weighed in the way that the counts make cheapest.
 
-    If the requests need many of all pairs, one pass over all meetings weighs them. If they need
-    very few, each is looked up entry by entry. In between, short vectors are packed into rows and
-    compared where they meet, and only the pairs with a long vector are looked up.
+    If the requests need many of all pairs, one pass over the meetings weighs them, in blocks of
+    askers unless the vectors are crowded. If they need very few, each is looked up entry by entry.
+    In between, short vectors are compared at their targets, and only the pairs with a long vector
+    are looked up.
     """
     spark = requests.sparkSession
     n_possible, most_askers, n_targets = (
@@ -157,6 +163,8 @@ def _all_neighbors(vectors: Vectors, requests: DataFrame, measure: Measure, vote
         .selectExpr("coalesce(sum(count * target_size), 0)", "coalesce(max(count), 0)", "count(*)")
         .first()
     )
+    if not vectors.crowded and vectors.n_entries <= LOOKUP_COST * n_possible:
+        return _at_askers(vectors, requests, measure, vote)
     possible = _possible_neighbors(vectors, requests, vote)
     if vectors.n_meetings <= min(LOOKUP_COST, settings.pairs_per_row(spark)) * n_possible:
         return _weighed(possible, all_overlaps(vectors, with_self=True), measure)
@@ -165,16 +173,62 @@ def _all_neighbors(vectors: Vectors, requests: DataFrame, measure: Measure, vote
         return _weighed(possible, listed_overlaps(vectors, possible, few=True), measure)
 
     limit = settings.tile_rows(spark)
-    neighbors = _among_short_vectors(vectors, requests, measure, vote, n_targets, most_askers)
+    is_long = f"size > {limit}"
+    quiet, busy = _quiet_and_busy(requests.where(f"NOT {is_long}"))
+    neighbors = _in_blocks(vectors.where(f"NOT {is_long}"), quiet, measure, vote, "feature")
+    if busy is not None:
+        tiled = _among_short_vectors(vectors, busy, measure, vote, n_targets, most_askers)
+        neighbors = neighbors.unionByName(tiled)
     if vectors.longest <= limit:
         return neighbors
-    is_long = f"size > {limit}"
     possible = _possible_neighbors(vectors, requests.where(is_long), vote).union(
         _possible_neighbors(vectors.where(is_long), requests.where(f"NOT {is_long}"), vote)
     )
     return neighbors.unionByName(_weighed(possible, listed_overlaps(vectors, possible), measure))
 
 
+def _at_askers(vectors: Vectors, requests: DataFrame, measure: Measure, vote: str) -> DataFrame:
+    """Weigh neighbours in the block of their asker. Only busy requests shuffle their pairs."""
+    quiet, busy = _quiet_and_busy(requests)
+    neighbors = _in_blocks(vectors, quiet, measure, vote, "id")
+    if busy is None:
+        return neighbors
+    voters = vectors.entries.selectExpr("feature AS target", "id AS id_2", f"{vote} AS vote")
+    possible = vectors.hot.join(
+        key_filter(busy, "target")(voters), busy.selectExpr("id AS id_1", "target"), "target"
+    )
+    overlaps = overlaps_of(vectors, key_filter(busy, "id")(vectors.entries))
+    weights = overlaps.selectExpr(*ID_PAIR, "n_common", f"{measure.weight()} AS weight")
+    return neighbors.unionByName(possible.join(weights, ID_PAIR))
+
+
+def _quiet_and_busy(requests: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Set apart the requests, if any, of ids and targets with too many entries and requests."""
+    loads = (
+        requests.selectExpr("stack(2, id, size, target, target_size) AS (code, size)")
+        .groupBy("code")
+        .agg(F.expr("max(size) + count(*) AS n"))
+        .where(f"n > {settings.hot_key_rows(requests.sparkSession)}")
+    )
+    codes = [row.code for row in first_rows(loads, [F.desc("n"), "code"], MAX_HOT_KEYS)]
+    if not codes:
+        return requests, None
+    is_busy = F.col("id").isin(codes) | F.col("target").isin(codes)
+    return requests.where(~is_busy), requests.where(is_busy)
+
+
+def _in_blocks(
+    vectors: Vectors, requests: DataFrame, measure: Measure, vote: str, site: str
+) -> DataFrame:
+    carried = [name for name in ("size", "mean") if name in vote or name in measure.weight()]
+    return (
+        asked_overlaps(vectors, requests, site, carried)
+        .selectExpr("*", *(f"{name}_2 AS {name}" for name in ("value", *carried)))
+        .selectExpr("*", f"{vote} AS vote", f"{measure.weight()} AS weight")
+        .select(*_NEIGHBOR)
+    )
+
+
 def _possible_neighbors(vectors: Vectors, requests: DataFrame, vote: str) -> DataFrame:
     """Askers with their target's voters, smaller id first; ``in_order`` if that is the asker."""
     voters = vectors.entries.selectExpr(
