@@ -57,6 +57,16 @@ class Side(NamedTuple):
         return self._replace(hot=hot, other_hot=other_hot)
 
 
+class Placement(NamedTuple):
+    """The number of ``pieces`` of each large community, and the ``homes`` chosen for linked ones.
+
+    Both are keyed by label. Any other community stays whole, in a block drawn from its label.
+    """
+
+    pieces: dict[int, int]
+    homes: dict[int, int]
+
+
 def hold(block: int, pairs: Iterable[tuple]) -> list[tuple]:
     """A block's layout as one table, from the (block, parcel) pairs that ``lay_out`` made."""
     return [(block, _from_rows(parcel for _, parcel in pairs))]
@@ -184,7 +194,8 @@ def first_labels(side: Side, layout: pa.Table, inbox: pa.Table) -> pa.Table:
 def vote(side: Side, layout: pa.Table, inbox: pa.Table, *, send: bool, keep: bool) -> pa.Table:
     """Like ``solve``, but each id takes the label that most of its partners have, or the highest.
 
-    What is kept of an id is a vector of two: its label and its number of ratings.
+    What is kept of an id is a vector of two: its label and its number of ratings. Labels that are
+    not sent are final, so the ``links`` between different ones are kept as well.
     """
     block, held = layout["block"][0].as_py(), _opened(layout)
     codes, bounds = (np.frombuffer(held[kind, 0], np.int64) for kind in ("codes", "bounds"))
@@ -195,7 +206,10 @@ def vote(side: Side, layout: pa.Table, inbox: pa.Table, *, send: bool, keep: boo
     best = np.full(len(codes), NO_LABEL, np.int64)
     np.maximum.at(best, ballots >> 32, votes << 32 | ballots & 0xFFFFFFFF)
     labels = best.astype(np.int32)
-    parcels = list(_copies(side, held, labels)) if send else []
+    if send:
+        parcels = list(_copies(side, held, labels))
+    else:
+        parcels = [(block, "links", 0, _links(labels[_owners(bounds)], offered))]
     if keep:
         kept = np.empty(len(codes), _record(2))
         kept["code"], kept["factors"] = codes, np.column_stack([labels, np.diff(bounds)])
@@ -204,33 +218,34 @@ def vote(side: Side, layout: pa.Table, inbox: pa.Table, *, send: bool, keep: boo
     return _with_passed_on(parcels, inbox)
 
 
-def new_codes(n_blocks: int, pieces: dict, codes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Codes in the same order that deal each label to one block, or to as many as ``pieces`` says.
+def new_codes(n_blocks: int, plan: Placement, codes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Codes in the same order that deal each label to its block, or blocks, in the ``plan``.
 
     An id without a label stays where it is.
     """
     labels = labels.astype(np.int64)
     distinct, which = np.unique(labels, return_inverse=True)
-    n_pieces = np.array([pieces.get(label, 1) for label in distinct.tolist()], np.int64)[which]
-    scattered = labels * 2_654_435_761 >> 24
-    homes = np.where(labels == NO_LABEL, codes, scattered + codes % n_pieces)
+    n_pieces = np.array([plan.pieces.get(label, 1) for label in distinct.tolist()], np.int64)[which]
+    firsts = [plan.homes.get(label, label * 2_654_435_761 >> 24) for label in distinct.tolist()]
+    placed = np.array(firsts, np.int64)[which] + codes % n_pieces
+    homes = np.where(labels == NO_LABEL, codes, placed)
     return codes * n_blocks + homes % n_blocks
 
 
-def announce(side: Side, pieces: dict, layout: pa.Table, inbox: pa.Table) -> pa.Table:
+def announce(side: Side, plan: Placement, layout: pa.Table, inbox: pa.Table) -> pa.Table:
     """Send the ``new_codes`` that follow from a block's kept labels."""
     kept, rest = _taken_out(side, 2, inbox)
-    codes = new_codes(side.n_blocks, pieces, kept["code"], kept["factors"][:, 0])
+    codes = new_codes(side.n_blocks, plan, kept["code"], kept["factors"][:, 0])
     return _with_passed_on(_copies(side, _opened(layout), codes), rest)
 
 
-def move(side: Side, pieces: dict, layout: pa.Table, inbox: pa.Table) -> pa.Table:
+def move(side: Side, plan: Placement, layout: pa.Table, inbox: pa.Table) -> pa.Table:
     """A block's ratings in bundles, by its own ``new_codes`` and those announced to it."""
     held, (kept, rest) = _opened(layout), _taken_out(side, 2, inbox)
     rows, split = np.divmod(_owners(np.frombuffer(held["bounds", 0], np.int64)), side.n_splits)
     if not len(rows):
         return _table([])
-    own = new_codes(side.n_blocks, pieces, kept["code"], kept["factors"][:, 0])[rows]
+    own = new_codes(side.n_blocks, plan, kept["code"], kept["factors"][:, 0])[rows]
     other = _joined(_opened(rest), "vectors", np.int64)[np.frombuffer(held["slots", 0], np.int32)]
     arrays = {"own": own, "other": other, "stars": np.frombuffer(held["stars", 0]), "split": split}
     return pa.Table.from_batches(dealt(own % side.n_blocks, arrays))
@@ -262,6 +277,15 @@ def unpack_errors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(keys | sums)
 
 
+def _links(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """From the two labels of each rating: a label, with a higher one and their shared ratings."""
+    low, high = np.minimum(own, other).astype(np.int64), np.maximum(own, other)
+    pairs, n = np.unique((low << 32 | high)[(low != high) & (low != NO_LABEL)], return_counts=True)
+    links = np.empty(len(pairs), _record(2))
+    links["code"], links["factors"] = pairs >> 32, np.column_stack([pairs & 0xFFFFFFFF, n])
+    return links
+
+
 def _copies(side: Side, held: dict, values: np.ndarray) -> Iterator[Parcel]:
     """For each block of the other axis, the values of the ids that it needs."""
     part = _block_of(side, held)

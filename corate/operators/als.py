@@ -18,7 +18,7 @@ from corate.functions.scalars import dot, double
 from corate.operators.matrix import FALLBACK_BASIS, RatingMatrix, Ratings
 from corate.operators.ratings import AXES, PAIR, distinct_pairs, other_axis
 from corate.plans import settings
-from corate.plans.blocks import bundled
+from corate.plans.blocks import bundled, shared_homes
 from corate.plans.concurrency import side_by_side
 from corate.plans.ordering import first_rows
 from corate.plans.scratch import discard, materialize, scratch_scope
@@ -38,6 +38,8 @@ ITERATIONS_PER_WRITE = 3
 # Passes that look for communities, and into how many pieces one of a block's size is cut.
 LABEL_PASSES = 4
 PIECES_PER_BLOCK = 16
+# Only this many of the strongest links between communities have a say in where they are put.
+MAX_LINKS = 200_000
 
 
 @dataclass(frozen=True)
@@ -267,8 +269,8 @@ class _Layout:
         return _unpacked(kept, rank).selectExpr(f"code DIV {self.stride} AS code", "factors")
 
 
-def _unpacked(kept: DataFrame, rank: int) -> DataFrame:
-    vectors = kept.where(F.col("kind").isin(*AXES))
+def _unpacked(kept: DataFrame, rank: int, kinds: Sequence[str] = AXES) -> DataFrame:
+    vectors = kept.where(F.col("kind").isin(*kinds))
     return vectors.mapInArrow(partial(kernels.unpack, rank), "code bigint, factors array<double>")
 
 
@@ -320,16 +322,16 @@ def _regrouped(layout: _Layout, n_rows: int, cleanup: ExitStack) -> _Layout:
     with scratch_scope(spark) as keep, ExitStack() as steps:
         parcels = _community_labels(layout, steps)
         labels = spark.createDataFrame(parcels.values(), kernels.PARCELS_SCHEMA)
-        pieces = _large_communities(labels, n_rows, PIECES_PER_BLOCK * n_blocks)
+        plan = _placement(labels, n_rows, n_blocks)
 
         def moved(own: _Blocks, other: _Blocks) -> tuple[DataFrame, kernels.Side]:
-            announced = _posted(other.receive(parcels, kernels.announce, pieces), steps)
-            ratings = own.receive(announced, kernels.move, pieces).values()
+            announced = _posted(other.receive(parcels, kernels.announce, plan), steps)
+            ratings = own.receive(announced, kernels.move, plan).values()
             return spark.createDataFrame(ratings, kernels.RATINGS_SCHEMA), own.side.recoded()
 
         @F.arrow_udf("bigint")
         def new_code(code: pa.Array, label: pa.Array) -> pa.Array:
-            return pa.array(kernels.new_codes(n_blocks, pieces, code.to_numpy(), label.to_numpy()))
+            return pa.array(kernels.new_codes(n_blocks, plan, code.to_numpy(), label.to_numpy()))
 
         recoded = _unpacked(labels.where("kind = 'business'"), 2).select(
             "code", new_code("code", F.expr("factors[0]")).alias("business")
@@ -355,12 +357,24 @@ def _community_labels(layout: _Layout, cleanup: ExitStack) -> RDD:
     return made
 
 
-def _large_communities(labels: DataFrame, n_rows: int, n_pieces: int) -> dict[int, int]:
-    """The labels that take more than one of ``n_pieces`` equal shares of the rows, and how many."""
+def _placement(labels: DataFrame, n_rows: int, n_blocks: int) -> kernels.Placement:
+    """Cut up the communities that exceed a piece of a block, and join linked ones that fit one."""
+    n_pieces = PIECES_PER_BLOCK * n_blocks
     members = _unpacked(labels, 2).selectExpr("int(factors[0]) AS label", "factors[1] AS n")
-    shares = F.expr(f"ceil(sum(n) / 2 * {n_pieces} / {n_rows}) AS shares")
-    large = members.groupBy("label").agg(shares).where("shares > 1")
-    return dict(first_rows(large, [F.desc("shares"), "label"], n_pieces))
+    sizes = members.groupBy("label").agg(F.expr("sum(n) / 2 AS size"))
+    shares = sizes.selectExpr("label", f"ceil(size * {n_pieces} / {n_rows}) AS shares")
+    pieces = first_rows(shares.where("shares > 1"), [F.desc("shares"), "label"], n_pieces)
+
+    links = (
+        _unpacked(labels, 2, ["links"])
+        .groupBy(F.expr("int(code) AS label_1"), F.expr("int(factors[0]) AS label_2"))
+        .agg(F.expr("sum(factors[1]) AS n"))
+        .where("n > 1")
+        .join(sizes.toDF("label_1", "size_1"), "label_1")
+        .join(sizes.toDF("label_2", "size_2"), "label_2")
+    )
+    strongest = first_rows(links, [F.desc("n"), "label_1", "label_2"], MAX_LINKS)
+    return kernels.Placement(dict(pieces), shared_homes(strongest, n_rows / n_pieces, n_blocks))
 
 
 def _iterated(

@@ -1,8 +1,10 @@
 """Dealing rows of numbers to blocks that each fit one task."""
 
+import heapq
 import math
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from corate.functions import bundles
 from corate.plans import settings
@@ -18,6 +20,32 @@ def block_count(spark: SparkSession, n_rows: float) -> int:
     return max(math.ceil(n_full), n_useful)
 
 
+def shared_homes(links: Iterable[Row], limit: float, n_blocks: int) -> dict[int, int]:
+    """A block for each label that ``links`` join into a group whose sizes stay within ``limit``.
+
+    ``links`` have label_1, label_2, size_1 and size_2, and the earlier ones take precedence. The
+    groups go, largest first, to the block that holds least.
+    """
+    heads, members, sizes = {}, {}, {}
+    for link in links:
+        for label, size in ((link.label_1, link.size_1), (link.label_2, link.size_2)):
+            if label not in heads:
+                heads[label], members[label], sizes[label] = label, [label], size
+        small, large = sorted((heads[link.label_1], heads[link.label_2]), key=sizes.get)
+        if small != large and sizes[small] + sizes[large] <= limit:
+            heads.update(dict.fromkeys(members[small], large))
+            members[large] += members.pop(small)
+            sizes[large] += sizes.pop(small)
+
+    homes, loads = {}, [(0.0, block) for block in range(n_blocks)]
+    for head in sorted(members, key=sizes.get, reverse=True):
+        if len(members[head]) > 1:
+            load, block = loads[0]
+            heapq.heapreplace(loads, (load + sizes[head], block))
+            homes.update(dict.fromkeys(members[head], block))
+    return homes
+
+
 def bundled(rows: DataFrame, block: str) -> DataFrame:
     """Pack numbers without nulls into bundles by the SQL ``block``, ready for a shuffle."""
     addressed = rows.selectExpr(f"int({block}) AS block", "*")
