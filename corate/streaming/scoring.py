@@ -7,7 +7,8 @@ from corate.operators.feed import GIVES_STARS, with_outcomes
 from corate.operators.matrix import RatingMatrix, Ratings
 from corate.operators.predict import ITEM_CF, Method, predict
 from corate.operators.ratings import HAS_IDS, PAIR
-from corate.plans.skew import key_filter
+from corate.plans.scratch import materialize
+from corate.plans.skew import key_filter, likely_matches
 from corate.sources.tables import SCHEMAS
 from corate.streaming.job import StreamingJob
 
@@ -38,8 +39,9 @@ class PredictionFeedback(StreamingJob):
     """Matches each request with the rating that follows it, and keeps the ``daily`` RMSE.
 
     Run it on ``together(requests, feed)``. Either side may arrive first, and a late event may
-    replace a request's outcome with an earlier one, so both sides are stored. A batch revisits
-    only the pairs that it names, and adds the difference that they make to the totals of each day.
+    replace a request's outcome with an earlier one, so both sides are stored. A batch settles its
+    own requests and those that its events may answer, and adds the difference that they make to the
+    totals of each day.
     """
 
     def __init__(
@@ -81,8 +83,8 @@ class PredictionFeedback(StreamingJob):
         self.answers.write_changes(_answered(self.matrix, requests, self.method), version)
         self.events.write_changes(batch.where("event_id IS NOT NULL").distinct(), version)
 
-        named_in_batch = key_filter(batch, *PAIR)
-        answers, events = (named_in_batch(t.read(version)) for t in (self.answers, self.events))
+        answers = self._unsettled(version)
+        events = likely_matches(self.events.read(version), answers, *PAIR)
         outcomes = with_outcomes(answers, events, self.within_hours)
         day = f"{utc_date('requested_at')} AS requested_on"
         self.outcomes.write_changes(outcomes.selectExpr("*", day), version)
@@ -104,6 +106,14 @@ class PredictionFeedback(StreamingJob):
         old = self.outcomes.lookup(new, version - 1)
         return new.selectExpr("*", "1 AS sign").union(old.selectExpr("*", "-1"))
 
+    def _unsettled(self, version: int) -> DataFrame:
+        """The answers of ``version``, and the earlier ones for the pairs of its events."""
+        new, earlier = self.answers.changes(version - 1, version), self.answers.read(version - 1)
+        if earlier.isEmpty():
+            return new
+        newly_rated = key_filter(self.events.changes(version - 1, version), *PAIR)
+        return new.unionByName(materialize(newly_rated(earlier)))
+
 
 def _answered(matrix: RatingMatrix, requests: DataFrame, method: Method) -> DataFrame:
     return requests.join(predict(matrix, requests, method), PAIR)
