@@ -6,27 +6,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from corate.functions.scalars import double, named, root_mean_square
-from corate.operators.evaluate import held_out_with
 from corate.operators.matrix import Ratings
 from corate.operators.predict import ITEM_CF, USER_CF, Requests
 from corate.operators.ratings import IS_RATING, PAIR
-from corate.plans.concurrency import side_by_side
-from corate.plans.scratch import materialize, materialize_measured
+from corate.plans.scratch import materialize_measured
 
 
 def blend_predictions(ratings: Ratings, truth: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Fit a ridge blend of the user-based and item-based predictions and the business mean."""
-    requests = Requests(ratings, truth.where(IS_RATING))
-    by_users, by_items = side_by_side(requests.predict, [USER_CF, ITEM_CF])
-    features = by_users.selectExpr(*PAIR, "prediction AS user_cf").join(
-        by_items.selectExpr(
-            *PAIR,
-            "prediction AS item_cf",
-            f"coalesce(business_mean, {double(requests.matrix.mean)}) AS business_mean",
-        ),
-        PAIR,
+    requests = Requests(ratings, truth.where(IS_RATING).select(*PAIR, "stars"), anonymous=True)
+    examples = requests.predict_each({"user_cf": USER_CF, "item_cf": ITEM_CF}).selectExpr(
+        "stars",
+        "user_cf",
+        "item_cf",
+        f"coalesce(business_mean, {double(requests.matrix.mean)}) AS business_mean",
     )
-    examples = held_out_with(materialize(features), truth)
     return ridge_blend(examples, ["user_cf", "item_cf", "business_mean"], penalty)
 
 

@@ -128,6 +128,7 @@ class RatingMatrix:
         self._heaviest = first_rows(heavy, [F.desc("size"), "code"], MAX_HOT_KEYS)
         if len(self._heaviest) == MAX_HOT_KEYS:
             self._light_size = self._heaviest[-1].size
+        self._light_sizes = self._largest_unlisted()
         self.hot = HotKeys.from_hashes(
             spark, [(key, size) for _, _, size, hashes, _ in self._heaviest for key in hashes]
         )
@@ -233,7 +234,18 @@ class RatingMatrix:
     def size_bound(self, axis: str, skipping: int = 0) -> int:
         """A size that no id of ``axis`` exceeds, but for the ``skipping`` largest."""
         sizes = [row.size for row in self._heaviest if row.axis == axis][skipping:]
-        return sizes[0] if sizes else self._light_size
+        return sizes[0] if sizes else self._light_sizes.get(axis, self._light_size)
+
+    def _largest_unlisted(self) -> dict[str, int]:
+        """Per axis, the size of the largest id that is not among the heaviest.
+
+        The bound that follows from the number of ratings grows with it. Beyond a tile it would
+        choose plans for long vectors where there are none, so only then is the size measured.
+        """
+        if self._light_size <= settings.tile_rows(self.ids.sparkSession):
+            return {}
+        light = self.ids.where(f"size <= {self._light_size}")
+        return dict(light.groupBy("axis").max("size").collect())
 
     def _coded(self) -> DataFrame:
         """Where the ids are many, their hashes go to the joins instead, unless two are equal."""

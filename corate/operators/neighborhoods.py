@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.measures import Measure
+from corate.functions.measures import MOMENTS, Measure
 from corate.functions.scalars import named
 from corate.operators.hubs import first_strangers, hub_members, hub_sums, profiles, summed_with_hubs
 from corate.operators.matrix import Vectors
@@ -20,6 +20,7 @@ from corate.operators.overlap import (
     asked_overlaps,
     intersected,
     listed_overlaps,
+    overlaps_in_blocks,
     overlaps_of,
     packed,
     summed,
@@ -181,10 +182,23 @@ def _all_neighbors(vectors: Vectors, requests: DataFrame, measure: Measure, vote
         neighbors = neighbors.unionByName(tiled)
     if vectors.longest <= limit:
         return neighbors
-    possible = _possible_neighbors(vectors, requests.where(is_long), vote).union(
-        _possible_neighbors(vectors.where(is_long), requests.where(f"NOT {is_long}"), vote)
+    return neighbors.unionByName(_with_long_vectors(vectors, requests, measure, vote, is_long))
+
+
+def _with_long_vectors(
+    vectors: Vectors, requests: DataFrame, measure: Measure, vote: str, is_long: str
+) -> DataFrame:
+    """The neighbours where asker or voter ``is_long``. Only the entries of those pairs move."""
+    long_askers = requests.where(is_long)
+    votes = key_filter(long_askers, "target")(vectors.entries, ["feature"])
+    possible = materialize(
+        _possible_neighbors(replace(vectors, entries=votes), long_askers, vote).union(
+            _possible_neighbors(vectors.where(is_long), requests.where(f"NOT {is_long}"), vote)
+        )
     )
-    return neighbors.unionByName(_weighed(possible, listed_overlaps(vectors, possible), measure))
+    paired = key_filter(possible.selectExpr("explode(array(id_1, id_2)) AS id"), "id")
+    overlaps = listed_overlaps(replace(vectors, entries=paired(vectors.entries)), possible)
+    return _weighed(possible, overlaps, measure)
 
 
 def _at_askers(vectors: Vectors, requests: DataFrame, measure: Measure, vote: str) -> DataFrame:
@@ -288,9 +302,14 @@ def _acquaintances(
     """For hub targets, the voters who also meet the asker outside the hubs."""
     tail = vectors.tail()
     entries = tail.entries.select("id", "feature", "feature_size", "value")
-    left, right = (vectors.hot.join(entries, rows, "id") for rows in (askers, voters))
-    met = tiled_join(left, right, ["feature", "target"], tail.group_bound)
-    return summed_with_hubs(vectors, met, ["target", *ID_PAIR], vote="max(vote_2)").selectExpr(
+    has_hot = max(tail.longest, tail.widest_tail) > settings.hot_key_rows(entries.sparkSession)
+    if tail.crowded or has_hot:
+        left, right = (vectors.hot.join(entries, rows, "id") for rows in (askers, voters))
+        met = tiled_join(left, right, ["feature", "target"], tail.group_bound)
+        overlaps = summed_with_hubs(vectors, met, ["target", *ID_PAIR], vote="max(vote_2)")
+    else:
+        overlaps = _met_in_blocks(vectors, entries, askers, voters)
+    return overlaps.selectExpr(
         *REQUEST,
         "id_2",
         "vote",
@@ -298,3 +317,46 @@ def _acquaintances(
         f"{measure.weight()} AS weight",
         f"IF(hub_n_common > 0, {measure.weight('hub_')}, NULL) AS hub_weight",
     )
+
+
+def _met_in_blocks(
+    vectors: Vectors, entries: DataFrame, askers: DataFrame, voters: DataFrame
+) -> DataFrame:
+    """Like ``summed_with_hubs``, but summed in each asker's block, so that no pair is shuffled.
+
+    A vector takes part once for each hub and role, under a code that tells both. Features are set
+    apart by hub too, so an asker meets only those who have to do with its target.
+    """
+    n_hubs, hubs = len(vectors.hubs), f"array({', '.join(f'{hub}L' for hub in vectors.hubs)})"
+    slot = f"array_position({hubs}, target) - 1"
+    cells = {f"cell{n}": f"coalesce(double(profile[{n}]), double('NaN'))" for n in range(n_hubs)}
+    asked_voters = voters.join(F.broadcast(askers.select("target").distinct()), "target", "semi")
+    members = askers.selectExpr("*", "0D AS vote", "0 AS role").unionByName(
+        asked_voters.selectExpr("*", "1 AS role")
+    )
+    recoded = vectors.hot.join(entries.where("value IS NOT NULL"), members, "id").selectExpr(
+        f"(id * {n_hubs} + {slot}) * 2 + role AS id",
+        f"feature * {n_hubs} + {slot} AS feature",
+        "feature_size",
+        "value",
+        "size",
+        "vote",
+        *(f"{cell} AS {name}" for name, cell in cells.items()),
+    )
+    met = overlaps_in_blocks(
+        materialize(recoded, compression="zstd"), "id % 2 = 0", ["size", "vote", *cells]
+    ).where("id_2 % 2 = 1")
+    both_profiles = {
+        f"profile_{number}": f"array({', '.join(f'nanvl({c}_{number}, NULL)' for c in cells)})"
+        for number in (1, 2)
+    }
+    in_hubs = hub_sums(vectors)
+    return met.select("*", *named(both_profiles)).selectExpr(
+        f"{hubs}[int(id_1 DIV 2 % {n_hubs})] AS target",
+        *(f"{name} DIV {2 * n_hubs} AS {name}" for name in ID_PAIR),
+        "size_1",
+        "size_2",
+        "vote_2 AS vote",
+        *(f"{name} + ({in_hubs[name]}) AS {name}" for name in MOMENTS),
+        *(f"{in_hubs[name]} AS hub_{name}" for name in MOMENTS),
+    )

@@ -116,15 +116,25 @@ def overlaps_by_vector(vectors: Vectors, onward: bool = False) -> DataFrame:
     shuffled. Only those of a hot vector are. If ``onward``, a smaller ``id_2`` may be left out.
     """
     limit = settings.hot_key_rows(vectors.entries.sparkSession)
-    rows = vectors.entries.selectExpr("*", f"size <= {limit} AS is_wanted", "false AS is_request")
-    overlaps = _lists_in_blocks(rows, "feature", ["size"], onward).mapInArrow(
-        partial(kernels.all_pairs, ["size"]), _overlap_schema(["size"])
-    )
+    overlaps = overlaps_in_blocks(vectors.entries, f"size <= {limit}", ["size"], onward)
     if vectors.longest <= limit:
         return overlaps
     return overlaps.unionByName(overlaps_of(vectors, vectors.entries.where(f"size > {limit}")))
 
 
+def overlaps_in_blocks(
+    entries: DataFrame, wanted: str, carried: Sequence[str], onward: bool = False
+) -> DataFrame:
+    """The overlaps of the vectors that satisfy ``wanted``, none of them hot, with all others.
+
+    The ``carried`` columns hold one number per vector, and are returned for both sides.
+    """
+    rows = entries.selectExpr("*", f"{wanted} AS is_wanted", "false AS is_request")
+    return _lists_in_blocks(rows, "feature", carried, onward).mapInArrow(
+        partial(kernels.all_pairs, carried), _overlap_schema(carried)
+    )
+
+
 def asked_overlaps(
     vectors: Vectors, requests: DataFrame, site: str, carried: Sequence[str] = ()
 ) -> DataFrame:

@@ -10,6 +10,7 @@ neighbour. ``basis`` tells where a prediction comes from:
 - ``cold_both``: the mean of all ratings
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from corate.functions.scalars import double, named
 from corate.operators.matrix import FALLBACK_BASIS, IS_WARM, RatingMatrix, Ratings
 from corate.operators.neighborhoods import REQUEST, Neighborhoods
 from corate.operators.ratings import AXES, PAIR, other_axis
-from corate.plans.concurrency import both
+from corate.plans.concurrency import both, side_by_side
 from corate.plans.scratch import materialize
 
 _BASIS = """CASE
@@ -29,6 +30,7 @@ _BASIS = """CASE
     WHEN n_neighbors IS NULL THEN 'no_neighbors'
     WHEN n_weighted = 0 THEN 'zero_weight'
     ELSE 'neighbors' END"""
+_MEAN_VOTE = "vote_sum / weight_sum"
 
 
 @dataclass(frozen=True)
@@ -51,17 +53,26 @@ METHODS = {"user_cf": USER_CF, "item_cf": ITEM_CF, "item_jaccard": ITEM_JACCARD}
 
 
 class Requests:
-    """Distinct requests, looked up in a rating matrix once for any number of methods."""
+    """Distinct requests, looked up in a rating matrix once for any number of methods.
 
-    def __init__(self, ratings: Ratings, requests: DataFrame) -> None:
+    If ``anonymous``, every row stays, with its other columns but without its ids. Those are most
+    of its bytes, and a caller that only sums over the rows has no use for them.
+    """
+
+    def __init__(self, ratings: Ratings, requests: DataFrame, anonymous: bool = False) -> None:
         self.matrix = RatingMatrix.of(ratings)
-        located = self.matrix.located_pairs(requests)
+        if anonymous:
+            located = self.matrix.locate(requests).drop(*PAIR)
+        else:
+            located = self.matrix.located_pairs(requests)
         self.located, _ = both(lambda: materialize(located), lambda: self.matrix.entries)
+        warm = self.located.where(IS_WARM).select(*AXES, "user_size", "business_size")
+        self._warm = materialize(warm.distinct()) if anonymous else warm
 
     def neighborhoods(self, method: Method) -> Neighborhoods:
         """The neighbours of the requests whose user and business both have ratings."""
         own, other = method.axis, other_axis(method.axis)
-        warm = self.located.where(IS_WARM).selectExpr(
+        warm = self._warm.selectExpr(
             f"{own} AS id",
             f"{own}_size AS size",
             f"{other} AS target",
@@ -72,20 +83,47 @@ class Requests:
 
     def attach(self, results: DataFrame, method: Method) -> DataFrame:
         """Left-join what was computed per neighbourhood. Cold requests bypass the join."""
-        axes = {"id_1": method.axis, "target": other_axis(method.axis)}
-        warm = self.located.where(IS_WARM).join(results.withColumnsRenamed(axes), [*AXES], "left")
-        return warm.unionByName(self.located.where(f"NOT ({IS_WARM})"), allowMissingColumns=True)
+        return self._joined(_by_axes(results, method))
 
     def predict(self, method: Method) -> DataFrame:
         """The located requests with their ``prediction`` and ``basis``."""
-        tally = self.neighborhoods(method).tally(f"weight >= {double(method.threshold)}")
-        voted = f"{'user_mean + ' if method.centered else ''}vote_sum / weight_sum"
-        return self.attach(tally, method).selectExpr(
+        return self.attach(self._tally(method), method).selectExpr(
             *self.located.columns,
-            f"IF(n_weighted > 0, {voted}, {self.matrix.fallback}) AS prediction",
+            f"{self._prediction(method, 'n_weighted > 0', _MEAN_VOTE)} AS prediction",
             f"{_BASIS} AS basis",
         )
 
+    def predict_each(self, methods: Mapping[str, Method]) -> DataFrame:
+        """The located requests with a column of predictions for each named method."""
+
+        def votes(name: str) -> DataFrame:
+            tally = _by_axes(self._tally(methods[name]), methods[name]).where("n_weighted > 0")
+            return tally.selectExpr(*AXES, f"{_MEAN_VOTE} AS {name}")
+
+        predictions = {
+            name: self._prediction(method, f"{name} IS NOT NULL", name)
+            for name, method in methods.items()
+        }
+        voted = self._joined(*side_by_side(votes, methods))
+        return voted.select(*self.located.columns, *named(predictions))
+
+    def _tally(self, method: Method) -> DataFrame:
+        return self.neighborhoods(method).tally(f"weight >= {double(method.threshold)}")
+
+    def _prediction(self, method: Method, has_votes: str, mean_vote: str) -> str:
+        voted = f"{'user_mean + ' if method.centered else ''}{mean_vote}"
+        return f"IF({has_votes}, {voted}, {self.matrix.fallback})"
+
+    def _joined(self, *results: DataFrame) -> DataFrame:
+        warm = self.located.where(IS_WARM)
+        for table in results:
+            warm = warm.join(table, [*AXES], "left")
+        return warm.unionByName(self.located.where(f"NOT ({IS_WARM})"), allowMissingColumns=True)
+
+
+def _by_axes(results: DataFrame, method: Method) -> DataFrame:
+    return results.withColumnsRenamed({"id_1": method.axis, "target": other_axis(method.axis)})
+
 
 def predict(ratings: Ratings, requests: DataFrame, method: Method) -> DataFrame:
     """(user_id, business_id, prediction, basis) by any neighbourhood method."""
