@@ -18,6 +18,9 @@ from corate.plans.skew import HotKeys, count_up, spread
 LIST_COLUMNS = ["user_id", "rank_no", "business_id"]
 # A task scores about this many offers, which it can do without spilling them.
 OFFERS_PER_TASK = 1_500_000
+# Like-minded users mostly offer different businesses, so adding their offers up hardly shrinks
+# them. A task then holds each in both steps of the aggregation, and again in the ranking's sort.
+COPIES_PER_USER_OFFER = 3
 
 
 def recommend_by_item_neighbors(
@@ -50,7 +53,7 @@ def recommend_by_user_neighbors(ratings: Ratings, k: int = 10, n_neighbors: int
     the user-based prediction from those of them who rated the business.
     """
     matrix = RatingMatrix.of(ratings)
-    users = matrix.by("user")
+    users, businesses = matrix.by("user"), matrix.by("business")
     like_minded = nearest(
         users, PEARSON, n_neighbors, min_common=2, condition=f"{billionths('weight - 1')} > 0"
     )
@@ -58,10 +61,9 @@ def recommend_by_user_neighbors(ratings: Ratings, k: int = 10, n_neighbors: int
         like_minded.join(matrix.ids.selectExpr("code AS id_1", "mean"), "id_1").selectExpr(
             "id_2 AS id", "id_1 AS user", "mean AS own_mean", "weight"
         ),
-        n="count(*)",
+        n_fans=f"count_if({businesses.is_hub('id')})",
     )
     rated = users.entries.withColumnRenamed("feature", "business")
-    businesses = matrix.by("business")
     baskets = _baskets(rated.where(f"NOT {businesses.is_hub('id')}"))
     bundles = HotKeys.of(neighbors, "id").join(neighbors, baskets, "id")
     if businesses.hubs:
@@ -72,10 +74,10 @@ def recommend_by_user_neighbors(ratings: Ratings, k: int = 10, n_neighbors: int
             {"businesses": F.array("business"), "amounts": F.array("value")}
         )
         bundles = bundles.union(singles.select(*bundles.columns))
-    # Users become neighbours about in proportion to their number of ratings.
-    usual_size = 1 + 2 * businesses.tail().n_meetings / max(matrix.n_ratings, 1)
+    # A very active neighbour adds about k businesses to those seen anyway. Vetoes are held too.
+    n_offers = _count_offers(matrix, neighbors) + k * found["n_fans"] + matrix.n_ratings
     score = "max(own_mean) + sum(weight * (amount - mean)) / sum(weight)"
-    return _best_unrated(matrix, bundles, found["n"] * usual_size, score, k)
+    return _best_unrated(matrix, bundles, COPIES_PER_USER_OFFER * n_offers, score, k)
 
 
 def recommend_popular(ratings: Ratings, k: int = 10, users: DataFrame | None = None) -> DataFrame:
@@ -111,6 +113,14 @@ def recommend_popular(ratings: Ratings, k: int = 10, users: DataFrame | None = N
     return HotKeys.of(lists, "place").join(lists, chart, "place").select(*LIST_COLUMNS)
 
 
+def _count_offers(matrix: RatingMatrix, neighbors: DataFrame) -> int:
+    """The ratings of all ``neighbors`` but the hubs, once for each user whom they advise."""
+    sizes = matrix.lookup("user").selectExpr("user AS id", "user_size")
+    ordinary = neighbors.where(f"NOT {matrix.by('business').is_hub('id')}")
+    advised = ordinary.groupBy("id").count().join(sizes, "id")
+    return advised.selectExpr("coalesce(sum(count * user_size), 0)").first()[0]
+
+
 def _worth_asking_hubs_about(
     businesses: Vectors, fans: DataFrame, seen: DataFrame, k: int
 ) -> DataFrame:

@@ -1,7 +1,10 @@
 """Recommendations are added up where their user's bundles of offers arrive."""
 
+import re
+
 import pytest
 
+from corate.operators import recommend
 from corate.queries import predictions
 from tests.helpers import assert_same_rows, random_ratings, run_sql, shuffled_columns
 from tests.market import write_tables
@@ -19,3 +22,39 @@ def test_single_offers_to_ordinary_users_are_not_shuffled(unbroadcast, tmp_path,
     lists = query(unbroadcast, folder)
     assert not any({"user", "business", "sum"} <= columns for columns in shuffled_columns(lists))
     assert_same_rows(lists, run_sql(folder, STATEMENTS[query]))
+
+
+def test_scoring_tasks_follow_the_offers_that_neighbours_really_make(spark, tmp_path, monkeypatch):
+    # Made up: one keen user, with 30 ratings, is the only neighbour of 14 users with two each.
+    keen = [("keen", f"b{n}", 1.0 + n % 2) for n in range(30)]
+    casual = [(f"u{n // 2}", f"b{n}", 3.0 + n % 2) for n in range(28)]
+    rows = [(n, *row) for n, row in enumerate(keen + casual)]
+    folder = write_tables(tmp_path, {"ratings_train": rows})
+    monkeypatch.setattr(recommend, "OFFERS_PER_TASK", 100)
+
+    lists = predictions.recommend_by_user_neighbors(spark, folder)
+    plan = lists._jdf.queryExecution().sparkPlan().toString()
+    n_tasks = max(map(int, re.findall(r"hashpartitioning\(user#\d+L, (\d+)\)", plan)))
+    n_offers_and_vetoes = 14 * 30 + 14 * 2 + len(rows)
+    assert n_tasks == 3 * n_offers_and_vetoes // 100
+    assert_same_rows(lists, run_sql(folder, predictions.USER_NEIGHBOR_LISTS_SQL))
+
+
+# Made up: missing ids, an empty id, unusable stars and a rating that is written three times.
+ODD_ROWS = [
+    (None, "b000", 4.0),
+    ("u002", None, 4.0),
+    ("", "b001", 2.0),
+    ("u003", "b002", None),
+    ("u004", "b002", float("nan")),
+    *[("u005", "b000", stars) for stars in (1.0, 5.0, 5.0)],
+]
+
+
+@pytest.mark.parametrize(
+    "ratings", [[], ODD_ROWS, random_ratings() + ODD_ROWS], ids=["empty", "no neighbours", "mixed"]
+)
+def test_odd_rows_change_no_list(unbroadcast, tmp_path, ratings):
+    folder = write_tables(tmp_path, {"ratings_train": [(n, *row) for n, row in enumerate(ratings)]})
+    lists = predictions.recommend_by_user_neighbors(unbroadcast, folder)
+    assert_same_rows(lists, run_sql(folder, predictions.USER_NEIGHBOR_LISTS_SQL))
