rmse_by_method_and_basis: find the item methods' neighbours once

Symptom: Comparing the three methods read about 26 times the rows of its two input tables.
Evidence: On 2.2 million ratings, item_cf and item_jaccard each planned, scanned and shuffled the same overlaps between businesses, though they differ only in the formula for the weight.
Fix: Methods that compare the same vectors now share one search, which yields all their weights and is tallied in one aggregation; vectors with hubs are still searched per method.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2902 -> 2221 s, shuffle 11.93 -> 10.22 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 6.18 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 15198 -> 10116 s, shuffle 75.90 -> 64.22 GB, spill 0.00 -> 0.00 GB, read 42.71 -> 37.32 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 3084 -> 2617 s, shuffle 12.68 -> 12.68 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 7.68 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -5,7 +5,7 @@ on the map side, assembled from parts and updated in place. For whole and half s
 exact.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from corate.functions.scalars import billionths
@@ -83,3 +83,12 @@ class Measure:
 
 JACCARD = Measure(jaccard, uses_sizes=True, merit=("weight",))
 PEARSON = Measure(pearson_weight, uses_sizes=False, merit=(billionths("weight"), "n_common"))
+
+
+def combined(measures: Sequence[Measure]) -> Measure:
+    """A measure whose weight is the array of the given ones' weights. It has no order."""
+
+    def weights(prefix: str = "") -> str:
+        return f"array({', '.join(measure.weight(prefix) for measure in measures)})"
+
+    return Measure(weights, any(measure.uses_sizes for measure in measures), merit=())

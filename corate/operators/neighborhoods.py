@@ -5,13 +5,14 @@ vectors that have that feature and share any feature with it. With users as vect
 user-based filtering, and with businesses as vectors it is item-based filtering.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.measures import MOMENTS, Measure
-from corate.functions.scalars import named
+from corate.functions.scalars import double, named
 from corate.operators.hubs import first_strangers, hub_members, hub_sums, profiles, summed_with_hubs
 from corate.operators.matrix import Vectors
 from corate.operators.overlap import (
@@ -118,6 +119,18 @@ class Neighborhoods:
         both = terms(corrections, REQUEST).unionByName(implied.select(*REQUEST, "level", *_TALLY))
         return added(both, REQUEST).where("n_neighbors > 0")
 
+    def tally_each(self, thresholds: Sequence[float]) -> DataFrame:
+        """The ``tally`` of each part of a ``combined`` measure, for vectors without hubs.
+
+        ``level`` is the number of the part. Its neighbours count from its own threshold on.
+        """
+        singles = self.listed.selectExpr(
+            *REQUEST, "posexplode(weight) AS (level, weight)", "1L AS n", "vote AS votes"
+        )
+        counted = singles.where(f"weight >= array({', '.join(map(double, thresholds))})[level]")
+        totals = {name: f"sum({term})" for name, term in _TALLY.items()}
+        return counted.groupBy(*REQUEST, "level").agg(*named(totals))
+
     def best(self, k: int, condition: str = "true") -> DataFrame:
         """Each request's first ``k`` neighbours with a positive weight, with their ``rank_no``.
 

@@ -10,12 +10,13 @@ neighbour. ``basis`` tells where a prediction comes from:
 - ``cold_both``: the mean of all ratings
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from corate.functions.measures import JACCARD, PEARSON, Measure
+from corate.functions.measures import JACCARD, PEARSON, Measure, combined
 from corate.functions.scalars import double, named
 from corate.operators.matrix import FALLBACK_BASIS, IS_WARM, RatingMatrix, Ratings
 from corate.operators.neighborhoods import REQUEST, Neighborhoods
@@ -121,6 +122,31 @@ class Requests:
         return warm.unionByName(self.located.where(f"NOT ({IS_WARM})"), allowMissingColumns=True)
 
 
+class ComparedRequests(Requests):
+    """Requests for several ``methods``. Those that differ only in their weights share one search.
+
+    Methods on vectors with hubs search on their own, since each measure groups the crowds there in
+    its own way.
+    """
+
+    def __init__(self, ratings: Ratings, requests: DataFrame, methods: Iterable[Method]) -> None:
+        super().__init__(ratings, requests)
+        self._shared: dict[Method, DataFrame] = {}
+        alike = defaultdict(list)
+        for method in dict.fromkeys(methods):
+            alike[method.axis, method.centered].append(method)
+        for (axis, centered), group in alike.items():
+            if len(group) > 1 and not self.matrix.by(axis).hubs:
+                joint = Method(axis, combined([method.measure for method in group]), centered)
+                thresholds = [method.threshold for method in group]
+                tallies = materialize(self.neighborhoods(joint).tally_each(thresholds))
+                for level, method in enumerate(group):
+                    self._shared[method] = tallies.where(f"level = {level}")
+
+    def _tally(self, method: Method) -> DataFrame:
+        return self._shared[method] if method in self._shared else super()._tally(method)
+
+
 def _by_axes(results: DataFrame, method: Method) -> DataFrame:
     return results.withColumnsRenamed({"id_1": method.axis, "target": other_axis(method.axis)})
 
